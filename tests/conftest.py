@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import write_tables
+from tests.tangled import tangled_tables
 from trailkeeper.session import build_session
 from trailkeeper.sources.table import Table
 
@@ -11,6 +13,7 @@ from trailkeeper.sources.table import Table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +30,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tangled() -> dict[str, list[dict]]:
+    return tangled_tables()
+
+
+@pytest.fixture(scope="session")
+def tangled_dir(tangled: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("tangled"), **tangled)
+
+
 @pytest.fixture
 def quarantine(spark: SparkSession, tmp_path: Path) -> Table:
     return Table(spark, str(tmp_path / "quarantine"))

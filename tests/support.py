@@ -1,19 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trailkeeper import layouts
+from trailkeeper.sources.table import Table
 
 Record = Mapping[str, Any]
 
@@ -74,11 +79,37 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, open_columns: Iterable[str] = ()) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     """Names, order and types of the columns must agree, and the rows as multisets."""
-    actual, expected = result.drop(*open_columns).toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = bag(actual), bag(expected)
     unexpected, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not unexpected and not missing, f"unexpected: {unexpected[:2]}\nmissing: {missing[:2]}"
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before_commit(number: int) -> Iterator[None]:
+    """Stops the enclosed job as it is about to make its `number`-th commit to any table."""
+    commit, attempts = Table.commit, count(1)
+
+    def commit_or_stop(*args: Any, **kwargs: Any) -> None:
+        if next(attempts) == number:
+            raise RuntimeError("stopped by the test")
+        commit(*args, **kwargs)
+
+    with patch.object(Table, "commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -56,11 +56,15 @@ def ascii_upper(text: Column | str) -> Column:
     )
 
 
+def _mask_lists(text: Column, literal: str) -> Column:
+    """Replace each `literal`, and each list of them, with one `?`. Possessive loops need no stack."""
+    return F.regexp_replace(text, rf"(?:{literal})(?:[,\s]*+(?:{literal}))*+", "?")
+
+
 def statement_shape(text: Column | str) -> Column:
     """A statement in upper case with single spaces, and each literal or list of literals as `?`."""
-    masked = F.regexp_replace(F.replace(text, F.lit(NUL)), "'[^']*'|[0-9]+", "?")
-    folded = F.regexp_replace(masked, r"\?[?,\s]*\?", "?")
-    return ascii_upper(F.trim(F.regexp_replace(folded, r"\s+", " ")))
+    masked = _mask_lists(F.replace(ascii_upper(text), F.lit(NUL)), "[0-9?]++|'[^']*+'")
+    return F.trim(F.regexp_replace(masked, r"\s\s++|[\t-\r]", " "))
 
 
 def bare_statement(text: Column | str) -> Column:
@@ -70,7 +74,6 @@ def bare_statement(text: Column | str) -> Column:
     around names and masks bind variables.
     """
     # One scan finds strings and comments, since either may hold the other's opening mark.
-    uncommented = F.regexp_replace(text, r"(?s)(')[^']*'|--[^\n]*|/\*.*?(?:\*/|\z)", "$1 ")
-    masked = F.regexp_replace(uncommented, r"(?:' ?)++|:\w+|(?<![\p{L}\w$#])\d[\d.]*", "?")
-    folded = F.regexp_replace(F.replace(masked, F.lit('"')), r"\?[?,\s]*\?", "?")
-    return ascii_upper(F.trim(F.regexp_replace(folded, rf"[\x00\x85{WHITE_SPACE}]+", " ")))
+    uncommented = F.regexp_replace(ascii_upper(text), r"(?s)(')[^']*+'|--[^\n]*|/\*.*?(?:\*/|\z)", "$1 ")
+    masked = _mask_lists(F.replace(uncommented, F.lit('"')), r"\d(?<![\p{L}\w$#]\d)[\d.]*+|' ?|:\w++|\?")
+    return F.trim(F.regexp_replace(masked, r"[\p{Z}\p{Cc}\x{FEFF}]++", " "))

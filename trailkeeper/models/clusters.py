@@ -1,19 +1,24 @@
-"""Grouping accounts by their mix of actions."""
+"""Grouping accounts by their mix of actions, with k-means.
+
+MLlib's `KMeans` fails when fewer than k profiles differ, and cannot keep a group from ending up empty.
+So the steps are written as aggregations here.
+"""
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.workspace import pin, side_by_side, small_frame
+from trailkeeper.functions.values import evaluated_once
+from trailkeeper.workspace import pin, small_frame
 
-Centre = list[float]
+# The starting centres are the best of this many tries on a sample of this many profiles.
+_SEEDING_TRIES = 30
+_SEEDING_SAMPLE = 1000
 
-# Centres closer than this to their group's mean, in every action, have settled.
-_SETTLED = 1e-12
+# Distances below this are floating-point noise.
+_SAME = 1e-12
 
 
 class Clustering(NamedTuple):
@@ -23,29 +28,31 @@ class Clustering(NamedTuple):
     means: DataFrame
 
 
-def cluster_accounts(trail: DataFrame, groups: int = 5, restarts: int = 4, max_steps: int = 100) -> Clustering:
-    """Split the accounts into `groups` groups of similar action shares, by k-means.
+def cluster_accounts(trail: DataFrame, groups: int = 5, tolerance: float = 1e-4, max_steps: int = 100) -> Clustering:
+    """Split the accounts into `groups` groups of similar action shares; fewer only if fewer profiles differ.
 
-    The best of several starts is kept. No group is empty unless there are fewer distinct profiles.
+    Every step assigns all accounts and moves the centres to the means, until none moves by `tolerance`.
     """
-    spark = trail.sparkSession
     counts = pin(trail.dropna(subset=["dbusername", "action_name"]).groupBy("dbusername", "action_name").count())
     # The distinct actions are the model's dimensions.
     actions = sorted(name for [name] in counts.select("action_name").distinct().collect())
     profiles = pin(_profiles(counts, actions))
 
-    def search(seed: int) -> tuple[float, list[Centre]]:
-        model = KMeans(featuresCol="profile", k=groups, seed=seed, maxIter=max_steps, tol=0.0).fit(profiles)
-        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
-
-    centres: list[Centre] = []
-    if actions:
-        _, best = min(side_by_side(spark, search, range(restarts)))
-        centres = _settle(profiles, best, groups, max_steps)
-    means = [(number, *pair) for number, centre in enumerate(centres) for pair in zip(actions, centre)]
+    centres = means = _starting_centres(profiles, groups)
+    for _ in range(max_steps if actions else 0):
+        means, misfit = _group_means(profiles, centres)
+        if len(means) < groups and misfit is not None:
+            centres = np.vstack([means, misfit])
+        elif len(means) < len(centres) or np.abs(means - centres).max() > tolerance:
+            centres = means
+        else:
+            break
+
+    accounts = _assign(profiles, centres).withColumn("distance", _distance(_literal(means)[F.col("cluster_no")]))
+    shares = [(number, *pair) for number, mean in enumerate(means.tolist()) for pair in zip(actions, mean)]
     return Clustering(
-        _assign(profiles, centres).select("dbusername", "event_count", "cluster_no", "distance"),
-        small_frame(spark, means, "cluster_no int, action_name string, mean_share double"),
+        accounts.select("dbusername", "event_count", "cluster_no", "distance"),
+        small_frame(trail.sparkSession, shares, "cluster_no int, action_name string, mean_share double"),
     )
 
 
@@ -62,38 +69,54 @@ def _profiles(counts: DataFrame, actions: list[str]) -> DataFrame:
     return accounts.withColumn("profile", F.transform(F.lit(actions).cast("array<string>"), share)).drop("counts")
 
 
-def _assign(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _literal(centres: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
 
-    distances = F.transform(F.from_json(F.lit(str(centres)), "array<array<double>>"), distance)
-    nearest = F.array_min("distances")
-    return profiles.withColumn("distances", distances).withColumns(
-        {"cluster_no": F.array_position("distances", nearest).cast("int") - 1, "distance": nearest}
-    )
 
+def _distance(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
-def _settle(profiles: DataFrame, centres: list[Centre], groups: int, max_steps: int) -> list[Centre]:
-    """Move centres onto their groups' means, giving any missing group the worst-fitting profile.
 
-    MLlib can return fewer or empty groups when few profiles differ.
-    """
-    for _ in range(max_steps):
-        assigned = _assign(profiles, centres)
-        found = assigned.groupBy("cluster_no").agg(
-            Summarizer.mean(array_to_vector("profile")).alias("mean"),
-            F.max(F.struct("distance", "profile")).alias("farthest"),
-        )
-        summaries = sorted(found.collect(), key=lambda group: group.cluster_no)
-        means = [group.mean.toArray().tolist() for group in summaries]
-        moved = len(means) < len(centres) or any(
-            abs(new - old) > _SETTLED for mean, centre in zip(means, centres) for new, old in zip(mean, centre)
-        )
-        centres = means
-        if not moved:
-            distance, profile = max(group.farthest for group in summaries)
-            if len(centres) == groups or distance <= _SETTLED:
-                break
-            centres.append(profile)
-    return centres
+def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `cluster_no` of the nearest centre and the `distance` to it."""
+    measured = profiles.withColumn("distances", evaluated_once(F.transform(_literal(centres), _distance)))
+    nearest = F.array_min("distances")
+    number = F.array_position("distances", nearest).cast("int") - 1
+    return measured.withColumns({"cluster_no": number, "distance": nearest})
+
+
+def _group_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[float] | None]:
+    """The means of the groups that have members, and the profile farthest from its centre, unless all fit."""
+    mean = ", ".join(f"avg(profile[{index}])" for index in range(centres.shape[1]))
+    summaries = (
+        _assign(profiles, centres)
+        .groupBy("cluster_no")
+        .agg(F.expr(f"array({mean})").alias("mean"), F.max(F.struct("distance", "profile")).alias("farthest"))
+        .collect()
+    )
+    distance, misfit = max(group.farthest for group in summaries)
+    return np.array([group.mean for group in sorted(summaries)]), misfit if distance > _SAME else None
+
+
+def _starting_centres(profiles: DataFrame, groups: int) -> np.ndarray:
+    """A start near a good optimum, which saves most passes over the full table. The sample is repeatable."""
+    sample = np.array([row.profile for row in profiles.orderBy(F.xxhash64("dbusername")).take(_SEEDING_SAMPLE)])
+    if not len(sample):
+        return sample
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    def attempt(random: np.random.Generator) -> np.ndarray:
+        # k-means++ draws each centre in proportion to its squared distance from those before.
+        centres = random.choice(sample, 1)
+        while len(centres) < groups and (weights := squared_distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
+        for _ in range(15):
+            nearest = squared_distances(centres).argmin(axis=1)
+            centres = np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+        return centres
+
+    attempts = (attempt(np.random.default_rng(seed)) for seed in range(_SEEDING_TRIES))
+    return min(attempts, key=lambda centres: squared_distances(centres).min(axis=1).sum())

@@ -1,52 +1,56 @@
-"""How likely each kind of event is to fail, to tell surprising failures from routine ones."""
+"""How likely each kind of event is to fail, to tell surprising failures from routine ones.
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a one-dependence Bayes classifier: the action sets the odds of failing, and the program,
+the schema and the audit type each multiply them by what they mean for that action. It consists of
+counts, so it is learned in one aggregation, and models of different periods can be added up.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.values import is_failure
 from trailkeeper.operators.joins import join_null_safe
-from trailkeeper.workspace import pin, stage
-
-KIND_COLUMNS = ("action_name", "client_program_name", "object_schema", "audit_type")
 
-# Each column by itself, and the pairs in which one changes what the other means.
-_TERMS = [
-    *((name,) for name in KIND_COLUMNS),
-    ("action_name", "client_program_name"),
-    ("action_name", "object_schema"),
-]
-_FEATURE_SLOTS = 2**15
+CIRCUMSTANCES = ("client_program_name", "object_schema", "audit_type")
+KIND_COLUMNS = ("action_name", *CIRCUMSTANCES)
 
 
-def train_failure_model(trail: DataFrame, shrinkage: float = 5.0) -> LogisticRegressionModel:
-    """Fit a logistic regression to the events with a known outcome.
-
-    It learns from one weighted row per kind of event and outcome, so only the first count reads the
-    trail. `shrinkage` pulls rare values toward no effect; it fades as evidence grows.
-    """
-    outcomes = trail.where(F.isnotnull("return_code")).select(*KIND_COLUMNS, is_failure().cast("long").alias("label"))
-    # One imagined success and one failure keep the model defined whatever the trail holds.
-    prior = trail.sparkSession.range(2).toDF("label")
-    counts = pin(outcomes.unionByName(prior, allowMissingColumns=True).groupBy(outcomes.columns).count())
-    [[events]] = counts.agg(F.sum("count")).collect()
-    regression = LogisticRegression(
-        weightCol="count", regParam=shrinkage / events, standardization=False, family="binomial", tol=1e-5
+def train_failure_model(trail: DataFrame) -> DataFrame:
+    """Count `events` and `failures` per action and `value` of each `feature`, the action itself included."""
+    kinds = (
+        trail.where(F.isnotnull("return_code"))
+        .groupBy(*KIND_COLUMNS)
+        .agg(F.count("*").alias("events"), F.count_if(is_failure()).alias("failures"))
+    )
+    return (
+        kinds.unpivot(["action_name", "events", "failures"], list(KIND_COLUMNS), "feature", "value")
+        .groupBy("feature", "action_name", "value")
+        .agg(F.sum("events").alias("events"), F.sum("failures").alias("failures"))
     )
-    return regression.fit(_with_features(counts))
-
 
-def score_failures(trail: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add each event's `probability` of failing. The model runs once per kind of event."""
-    kinds = model.transform(_with_features(trail.select(*KIND_COLUMNS).distinct()))
-    chances = stage(kinds.select(*KIND_COLUMNS, vector_to_array("probability")[1].alias("probability")))
-    return join_null_safe(trail, chances, KIND_COLUMNS, "left")
 
+def score_failures(trail: DataFrame, model: DataFrame, prior_weight: float = 50.0) -> DataFrame:
+    """Add each event's `probability` of failing. Pass a stored model, so that Spark knows its size.
 
-def _with_features(kinds: DataFrame) -> DataFrame:
-    """Hashing bounds the model's size and needs no vocabulary, so null and unseen values can be scored."""
-    terms = {f"term_{index}": F.to_json(F.array(*term)) for index, term in enumerate(_TERMS)}
-    hasher = FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(kinds.withColumns(terms))
+    Every rate is pulled toward the broader one as if `prior_weight` events had shown that. So a rare value
+    changes little, and an unseen one nothing.
+    """
+    scored = trail
+    for feature in KIND_COLUMNS:
+        counts = model.where(F.col("feature") == feature).withColumn(feature, F.col("value"))
+        key = list(dict.fromkeys(["action_name", feature]))
+        seen = counts.select(*key, F.struct("events", "failures").alias(f"_{feature}"))
+        scored = join_null_safe(scored, seen, key, "left")
+
+    def rate(feature: str, broader: Column) -> Column:
+        failures, events = F.zeroifnull(f"_{feature}.failures"), F.zeroifnull(f"_{feature}.events")
+        return (failures + prior_weight * broader) / (events + prior_weight)
+
+    def log_odds(chance: Column) -> Column:
+        return -F.ln(1 / chance - 1)
+
+    totals = model.where("feature = 'action_name'").agg((F.sum("failures") + 1) / (F.sum("events") + 2))
+    scored = scored.withColumn("_usual", rate("action_name", F.coalesce(totals.scalar(), F.lit(0.5))))
+    usual = log_odds(F.col("_usual"))
+    evidence = sum((log_odds(rate(feature, F.col("_usual"))) - usual for feature in CIRCUMSTANCES), start=usual)
+    return scored.select(*trail.columns, (1 / (1 + F.exp(-evidence))).alias("probability"))

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from trailkeeper.layouts import EVENT_KEY
 from trailkeeper.models import clusters, failures, forecast, rarity, sketches, templates
 from trailkeeper.sources.files import Folder, scan_base, scan_legacy, scan_trail
 from trailkeeper.sources.table import Table
-from trailkeeper.workspace import new_folder, pin
+from trailkeeper.workspace import pin
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +41,10 @@ def predict_failed_events(spark: SparkSession, data_dir: str, split: datetime =
     """The events from `split` on, each with its chance of failing as learned from the events before."""
     trail = scan_trail(Folder(spark, data_dir)).where(F.isnotnull("return_code"))
     earlier = F.col("event_timestamp") < time_literal(split)
-    model_path = new_folder(spark, "failure-model")
-    failures.train_failure_model(trail.where(earlier)).save(model_path)
+    model = Table.scratch(spark, "failure-model")
+    model.replace(failures.train_failure_model(trail.where(earlier)))
     later = trail.where(~earlier).select(*EVENT_KEY, *failures.KIND_COLUMNS, is_failure().alias("failed"))
-    return failures.score_failures(later, LogisticRegressionModel.load(model_path))
+    return failures.score_failures(later, model.read())
 
 
 def score_session_rarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,7 @@ _NOT_A_SOURCE = r"\b(?:EXTRACT|TRIM) ?\([^()]*? FROM\b|\bDISTINCT FROM\b"
 _SUBQUERY_NAME = rf"(?:\bWITH|,) ?({_NAME}) AS ?\("
 
 _INSERTED_COLUMNS = rf"\bINSERT(?: INTO {_TABLE})? ?\( ?({_PATH}(?: ?, ?{_PATH})*+) ?\)"
+_INSERTS_WHOLE_ROWS = rf"^INSERT INTO {_TABLE} (?:VALUES|SELECT|WITH)\b"
 _ASSIGNED_COLUMN = rf"(?:\bSET |, ?)({_PATH}) ?="
 _DEFINED_COLUMN = rf"[(,] ?({_NAME}) {_WORD}"
 _READ_COLUMN = rf"{_WORD_START}(?<!\bAS )({_PATH}(?:\.\*)?+)(?! ?\()|(?<=SELECT |DISTINCT |, |,)\*"
@@ -88,6 +89,7 @@ def _names_in(statements: DataFrame) -> DataFrame:
     not_read = "|".join([_INSERTED_COLUMNS, _WRITTEN_TABLE, _READ_TABLES, _SUBQUERY_NAME, _ASSIGNED_COLUMN])
     used = F.concat(
         _listed(text, _INSERTED_COLUMNS, "write"),
+        _listed(F.when(text.rlike(_INSERTS_WHOLE_ROWS), "*").otherwise(""), r"(\*)", "write"),
         _listed(text, _ASSIGNED_COLUMN, "write"),
         _listed(F.regexp_replace(text, not_read, " ; "), _READ_COLUMN, "read", group=0),
     )
