@@ -1,10 +1,13 @@
 """How likely each kind of event is to fail, to tell surprising failures from routine ones.
 
-The model is a one-dependence Bayes classifier: the action sets the odds of failing, and the program,
-the schema and the audit type each multiply them by what they mean for that action. It consists of
-counts, so it is learned in one aggregation, and models of different periods can be added up.
+A common kind of event is judged by its own failure rate. A rare or unseen one falls back on a
+one-dependence Bayes estimate: the action sets the odds, and the program, the schema and the audit type
+each multiply them by what they mean for that action. The model consists of counts, so it is learned
+in one aggregation, and models of different periods can be added up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,41 +19,32 @@ KIND_COLUMNS = ("action_name", *CIRCUMSTANCES)
 
 
 def train_failure_model(trail: DataFrame) -> DataFrame:
-    """Count `events` and `failures` per action and `value` of each `feature`, the action itself included."""
-    kinds = (
+    """The `events` with a known outcome, and the `failures` among them, for each kind of event."""
+    return (
         trail.where(F.isnotnull("return_code"))
         .groupBy(*KIND_COLUMNS)
         .agg(F.count("*").alias("events"), F.count_if(is_failure()).alias("failures"))
     )
-    return (
-        kinds.unpivot(["action_name", "events", "failures"], list(KIND_COLUMNS), "feature", "value")
-        .groupBy("feature", "action_name", "value")
-        .agg(F.sum("events").alias("events"), F.sum("failures").alias("failures"))
-    )
 
 
 def score_failures(trail: DataFrame, model: DataFrame, prior_weight: float = 50.0) -> DataFrame:
     """Add each event's `probability` of failing. Pass a stored model, so that Spark knows its size.
 
-    Every rate is pulled toward the broader one as if `prior_weight` events had shown that. So a rare value
-    changes little, and an unseen one nothing.
+    Every rate is pulled toward the broader estimate as if `prior_weight` events had shown that.
     """
-    scored = trail
-    for feature in KIND_COLUMNS:
-        counts = model.where(F.col("feature") == feature).withColumn(feature, F.col("value"))
-        key = list(dict.fromkeys(["action_name", feature]))
-        seen = counts.select(*key, F.struct("events", "failures").alias(f"_{feature}"))
-        scored = join_null_safe(scored, seen, key, "left")
-
-    def rate(feature: str, broader: Column) -> Column:
-        failures, events = F.zeroifnull(f"_{feature}.failures"), F.zeroifnull(f"_{feature}.events")
-        return (failures + prior_weight * broader) / (events + prior_weight)
-
-    def log_odds(chance: Column) -> Column:
-        return -F.ln(1 / chance - 1)
-
-    totals = model.where("feature = 'action_name'").agg((F.sum("failures") + 1) / (F.sum("events") + 2))
-    scored = scored.withColumn("_usual", rate("action_name", F.coalesce(totals.scalar(), F.lit(0.5))))
-    usual = log_odds(F.col("_usual"))
-    evidence = sum((log_odds(rate(feature, F.col("_usual"))) - usual for feature in CIRCUMSTANCES), start=usual)
-    return scored.select(*trail.columns, (1 / (1 + F.exp(-evidence))).alias("probability"))
+
+    def with_rate(rows: DataFrame, key: Sequence[str], broader: Column, name: str) -> DataFrame:
+        counts = model.groupBy(*key).agg(F.sum("events").alias("_events"), F.sum("failures").alias("_failures"))
+        rate = (F.zeroifnull("_failures") + prior_weight * broader) / (F.zeroifnull("_events") + prior_weight)
+        return join_null_safe(rows, counts, key, "left").withColumn(name, rate).drop("_events", "_failures")
+
+    def odds(chance: str) -> Column:
+        return F.col(chance) / F.greatest(1 - F.col(chance), F.lit(1e-12))
+
+    overall = model.agg((F.sum("failures") + 1) / (F.sum("events") + 2)).scalar()
+    scored = with_rate(trail, ["action_name"], F.coalesce(overall, F.lit(0.5)), "_action")
+    combined = odds("_action")
+    for name in CIRCUMSTANCES:
+        scored = with_rate(scored, ["action_name", name], F.col("_action"), f"_{name}")
+        combined *= odds(f"_{name}") / odds("_action")
+    return with_rate(scored, KIND_COLUMNS, 1 - 1 / (1 + combined), "probability").select(*trail.columns, "probability")
