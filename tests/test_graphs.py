@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from tests.support import at, bag, column
 from trailkeeper.operators import graphs
 from trailkeeper.replication.backlog import gate_polls
@@ -28,7 +30,9 @@ def test_shortest_paths(spark):
     assert bag(graphs.shortest_paths(small_frame(spark, edges, "source int, target int"))) == expected
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("last_edges", [0, 100])
+def test_connected_components(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(graphs, "LAST_EDGES", last_edges)
     edges = awkward_edges()
     both_ways = edges + [(b, a) for a, b in edges]
     found = graphs.connected_components(small_frame(spark, edges, "source int, target int")).collect()

@@ -56,15 +56,11 @@ def ascii_upper(text: Column | str) -> Column:
     )
 
 
-def _mask_lists(text: Column, literal: str) -> Column:
-    """Replace each `literal`, and each list of them, with one `?`. Possessive loops need no stack."""
-    return F.regexp_replace(text, rf"(?:{literal})(?:[,\s]*+(?:{literal}))*+", "?")
-
-
 def statement_shape(text: Column | str) -> Column:
     """A statement in upper case with single spaces, and each literal or list of literals as `?`."""
-    masked = _mask_lists(F.replace(ascii_upper(text), F.lit(NUL)), "[0-9?]++|'[^']*+'")
-    return F.trim(F.regexp_replace(masked, r"\s\s++|[\t-\r]", " "))
+    unquoted = F.regexp_replace(F.replace(ascii_upper(text), F.lit(NUL)), "'[^']*'", "?")
+    masked = F.regexp_replace(unquoted, r"[0-9?](?:[0-9?,\s]*[0-9?])?", "?")
+    return F.trim(F.regexp_replace(masked, r"\s+", " "))
 
 
 def bare_statement(text: Column | str) -> Column:
@@ -73,7 +69,13 @@ def bare_statement(text: Column | str) -> Column:
     Unlike `statement_shape` it keeps digits inside names, and it also drops comments and the quotes
     around names and masks bind variables.
     """
-    # One scan finds strings and comments, since either may hold the other's opening mark.
-    uncommented = F.regexp_replace(ascii_upper(text), r"(?s)(')[^']*+'|--[^\n]*|/\*.*?(?:\*/|\z)", "$1 ")
-    masked = _mask_lists(F.replace(uncommented, F.lit('"')), r"\d(?<![\p{L}\w$#]\d)[\d.]*+|' ?|:\w++|\?")
-    return F.trim(F.regexp_replace(masked, r"[\p{Z}\p{Cc}\x{FEFF}]++", " "))
+    upper = ascii_upper(text)
+    # Strings and comments are found in one scan, since either may hold the other's opening mark.
+    uncommented = F.when(
+        F.contains(text, F.lit("--")) | F.contains(text, F.lit("/*")),
+        F.regexp_replace(upper, r"(?s)((?:'[^']*+')++)|--[^\n]*|/\*.*?(?:\*/|\z)", "$1\0"),
+    ).otherwise(upper)
+    unquoted = F.replace(F.regexp_replace(uncommented, r"'[^']*'\x00?", "?"), F.lit('"'))
+    unbound = F.regexp_replace(unquoted, r":\w+", "?")
+    masked = F.regexp_replace(unbound, r"[0-9?](?<![\p{L}\w$#].)(?:[0-9?,.\s]*[0-9?])?", "?")
+    return F.trim(F.regexp_replace(masked, r"[\p{Z}\p{Cc}\x{FEFF}]+", " "))

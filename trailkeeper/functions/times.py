@@ -41,6 +41,11 @@ def floor_time(time: Column | str, width: timedelta) -> Column:
     return time - F.expr(_MICROSECOND) * F.pmod(epoch_micros(time), F.lit(micros(width)))
 
 
+def slot_start(time: Column | str, width: timedelta) -> Column:
+    """A much cheaper `floor_time` for use as a grouping key. It drops the rows whose time is null."""
+    return F.window(time, f"{micros(width)} microseconds")["start"]
+
+
 def to_millis(time: Column | str) -> Column:
     """The time cut to milliseconds, the precision at which admission policies compare."""
     return floor_time(time, timedelta(milliseconds=1))

@@ -7,7 +7,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.times import floor_time, time_literal
+from trailkeeper.functions.times import slot_start, time_literal
 from trailkeeper.workspace import small_frame
 
 HOUR, WEEK = timedelta(hours=1), timedelta(weeks=1)
@@ -33,7 +33,7 @@ def forecast_hourly_volume(trail: DataFrame, start: datetime, history: timedelta
         raise ValueError(f"a forecast starts on the hour, got {start}")
     time = F.col("event_timestamp_utc")
     recent = trail.where((time >= time_literal(start - history)) & (time < time_literal(start + WEEK)))
-    counts = dict(recent.groupBy(floor_time(time, HOUR)).count().collect())
+    counts = dict(recent.groupBy(slot_start(time, HOUR)).count().collect())
     past = {hour: counts.get(hour, 0) for hour in _hours(min(counts, default=start), start)}
 
     def trial_error(season: Season) -> float:

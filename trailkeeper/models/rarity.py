@@ -1,6 +1,6 @@
 """Scoring sessions and account-days by how much they surprise."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import ascii_lower
@@ -52,22 +52,50 @@ def detect_unusual_account_days(trail: DataFrame, legacy: DataFrame) -> DataFram
     For each of hours, machines, actions and objects, the day's mix is compared (Kullback-Leibler) with
     the account's past mix, blended with its peers'. A value is therefore most surprising if it is new to
     the account and rare among the others. Scores shrink where the day or the past has few events.
-    `main_facet` and `main_value` name what contributed most.
+    `main_facet` and `main_value` name the value whose use was most out of proportion.
     """
     history = trail.withColumnRenamed("object_schema", "obj_name").unionByName(legacy_only(trail, legacy), True)
-    surprises = _surprises(pin(_daily_usage(history)))
-    surprise, facet = F.col("surprise"), F.col("facet")
-    main = F.max(F.struct(surprise, facet, "value"))
-    days = surprises.groupBy("dbusername", "event_day").agg(
-        F.sum(F.when(facet == "hour", F.col("count"))).alias("event_count"),
-        F.max(F.when(facet == "hour", F.col("past_total"))).alias("past_event_count"),
-        *(F.sum(F.when(facet == name, surprise).otherwise(0.0)).alias(f"{name}_score") for name in FACETS),
-        # A decimal sum does not depend on the order of its terms, so equal days tie in every run.
-        F.sum(surprise.cast("decimal(16, 12)")).cast("double").alias("score"),
-        main["facet"].alias("main_facet"),
-        main["value"].alias("main_value"),
+    usage = pin(_daily_usage(history))
+    count, is_facet = F.col("count"), {name: F.col("facet") == name for name in FACETS}
+
+    # The divergence sums ln(count / habit) over a day's values; the totals of both enter afterwards.
+    habits = usage.withColumn("past", _before_today("count", "dbusername", "facet", "value"))
+    excess = F.ln(count / (F.col("past") + _PEER_WEIGHT * F.col("peer_share")))
+    # A decimal sum does not depend on the order of its terms, so the ranks are the same in every run.
+    weighted = (count * excess).cast("decimal(24, 9)")
+    days = (
+        habits.join(_peer_shares(usage), ["facet", "value"])
+        .groupBy("dbusername", "event_day")
+        .agg(
+            *(F.sum(F.when(is_facet[name], count)).alias(f"{name}_total") for name in FACETS),
+            *(F.sum(F.when(is_facet[name], weighted)).cast("double").alias(f"{name}_excess") for name in FACETS),
+            F.max(F.struct(excess, "facet", "value")).alias("main"),
+        )
     )
-    return number_rows(days, [F.desc("score"), F.asc("dbusername"), F.asc("event_day")], "day_rank")
+    scores = {f"{name}_score": _divergence(name) for name in FACETS}
+    scored = days.select(
+        "dbusername",
+        "event_day",
+        F.col("hour_total").alias("event_count"),
+        _before_today("hour_total", "dbusername").alias("past_event_count"),
+        *(score.alias(name) for name, score in scores.items()),
+        F.col("main.facet").alias("main_facet"),
+        F.col("main.value").alias("main_value"),
+    ).withColumn("score", F.expr(" + ".join(scores)))
+    return number_rows(scored, [F.desc("score"), F.asc("dbusername"), F.asc("event_day")], "day_rank")
+
+
+def _before_today(column: str, *keys: str) -> Column:
+    """The sum of `column` over the earlier days of `keys`, whose window holds one row per calendar day."""
+    earlier = Window.partitionBy(*keys).orderBy("event_day").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+
+def _divergence(facet: str) -> Column:
+    total, past = F.col(f"{facet}_total"), _before_today(f"{facet}_total", "dbusername")
+    divergence = F.col(f"{facet}_excess") / total + F.ln((past + _PEER_WEIGHT) / total)
+    evidence = total / (total + _HALF_EVIDENCE) * (past + 1) / (past + 1 + _HALF_EVIDENCE)
+    return F.coalesce(evidence * divergence, F.lit(0.0))
 
 
 def _daily_usage(history: DataFrame) -> DataFrame:
@@ -83,27 +111,6 @@ def _daily_usage(history: DataFrame) -> DataFrame:
     return uses.groupBy(uses.columns).count()
 
 
-def _surprises(usage: DataFrame) -> DataFrame:
-    """Add each value's term of the divergence. The windows hold one row per calendar day."""
-
-    def before_today(rows: DataFrame, column: str, keys: list[str], name: str) -> DataFrame:
-        earlier = Window.partitionBy(*keys).orderBy("event_day").rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumn(name, F.coalesce(F.sum(column).over(earlier), F.lit(0)))
-
-    habit = ["dbusername", "facet"]
-    totals = usage.groupBy(*habit, "event_day").agg(F.sum("count").alias("total"))
-    compared = (
-        before_today(usage, "count", [*habit, "value"], "past")
-        .join(before_today(totals, "total", habit, "past_total"), [*habit, "event_day"])
-        .join(_peer_shares(usage), ["facet", "value"])
-    )
-    total, past_total = F.col("total"), F.col("past_total")
-    share = F.col("count") / total
-    expected = (F.col("past") + _PEER_WEIGHT * F.col("peer_share")) / (past_total + _PEER_WEIGHT)
-    evidence = total / (total + _HALF_EVIDENCE) * (past_total + 1) / (past_total + 1 + _HALF_EVIDENCE)
-    return compared.withColumn("surprise", evidence * share * F.ln(share / expected))
-
-
 def _peer_shares(usage: DataFrame) -> DataFrame:
     """How common each value is, counting every account once so that a busy one does not set the norm."""
     users = stage(usage.groupBy("facet", "value").agg(F.count_distinct("dbusername").alias("users")))

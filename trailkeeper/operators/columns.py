@@ -45,12 +45,16 @@ def pad_to_layout(rows: DataFrame, layout: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
+def name_array(names: Sequence[str]) -> Column:
+    """Column names as a constant array."""
+    return F.split(F.lit(",".join(names)), ",")
+
+
 def cells_of(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per row and column: the `keys`, the `column_name` and the `value` as text."""
     texts = ", ".join(f"string(`{name}`)" for name in columns)
-    names = ", ".join(f"'{name}'" for name in columns)
     cells = rows.selectExpr(*keys, f"posexplode(array({texts})) AS (_position, value)")
-    return cells.selectExpr(*keys, f"array({names})[_position] AS column_name", "value")
+    return cells.select(*keys, name_array(columns)[F.col("_position")].alias("column_name"), "value")
 
 
 def first_offence(checks: Mapping[str, Column]) -> Column:
@@ -61,7 +65,9 @@ def first_offence(checks: Mapping[str, Column]) -> Column:
 def too_long_column(rows: DataFrame, lengths: Mapping[str, int]) -> Column:
     """The first string column of `rows` that exceeds its declared length, or null."""
     strings = [name for name, kind in rows.dtypes if kind == "string" and name in lengths]
-    return first_offence({name: F.length(name) > lengths[name] for name in strings})
+    # A value's bytes are known at once, while its characters have to be counted.
+    exceeds = "octet_length(`{0}`) > {1} AND length(`{0}`) > {1}"
+    return first_offence({name: F.expr(exceeds.format(name, lengths[name])) for name in strings})
 
 
 def split_rejected(rows: DataFrame, reason: Column, name: str = "reason") -> tuple[DataFrame, DataFrame]:

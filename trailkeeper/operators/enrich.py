@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trailkeeper.functions.text import text_prefix
 from trailkeeper.functions.times import time_literal
 from trailkeeper.layouts import TEXT_KEY
-from trailkeeper.operators.ordering import rank_newest_first
+from trailkeeper.operators.joins import left_join_spread
+from trailkeeper.operators.ordering import rank_newest_first, time_first
 
 
 def attach_sql_text(trail: DataFrame, base: DataFrame, flag_matches: bool = False) -> DataFrame:
@@ -18,12 +19,20 @@ def attach_sql_text(trail: DataFrame, base: DataFrame, flag_matches: bool = Fals
     `flag_matches`, the column `matched` tells a missing base row from one without text. The text is
     cut before the shuffle, and the time in the key spreads even a pooled session over all tasks.
     """
-    texts = base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text"), F.lit(True).alias("_found"))
-    added = ["sql_text", "_found IS NOT NULL AS matched"] if flag_matches else ["sql_text"]
-    joined = trail.join(texts, list(TEXT_KEY), "left")
+    joined = left_join_spread(trail, _texts(base), TEXT_KEY)
+    added = ["sql_text", "_matched AS matched"] if flag_matches else ["sql_text"]
     return joined.selectExpr(*(f"`{name}`" for name in trail.columns), *added)
 
 
+def least_texts(base: DataFrame) -> DataFrame:
+    """One `sql_text` per session and time, for jobs that must not multiply events: the least, once cut."""
+    return _texts(base).dropna().groupBy(time_first(TEXT_KEY)).agg(F.min("sql_text").alias("sql_text"))
+
+
+def _texts(base: DataFrame) -> DataFrame:
+    return base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
+
+
 def filter_day(rows: DataFrame, day: date | None = None) -> DataFrame:
     """The rows of one day, today by default, as a range that Spark pushes into the scan."""
     day = day or date.today()
@@ -40,9 +49,3 @@ def events_of_day(trail: DataFrame, base: DataFrame, day: date | None = None) ->
 def ranked_batch(trail: DataFrame, base: DataFrame) -> DataFrame:
     """All of `trail` as one page, ready for a replication policy: `rn` and `rnum` are the same."""
     return rank_newest_first(attach_sql_text(trail, base)).withColumn("rnum", F.col("rn"))
-
-
-def least_texts(base: DataFrame) -> DataFrame:
-    """One `sql_text` per session and time, for jobs that must not multiply events: the least, once cut."""
-    texts = base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text")).dropna()
-    return texts.groupBy(*TEXT_KEY).agg(F.min("sql_text").alias("sql_text"))

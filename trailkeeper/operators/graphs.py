@@ -7,7 +7,10 @@ from true sizes and split its hot keys. No node's neighbours are ever collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import small_frame, stage
+
+# Once contraction has left no more edges than this, further passes would be all overhead.
+LAST_EDGES = 20_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -41,17 +44,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     edges = stage(edges.select("source", "target").distinct())
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > LAST_EDGES:
         merges.append(stage(_merge_targets(edges, seed=len(merges))))
         edges = stage(_contract(edges, merges[-1]))
 
-    components = merges.pop()
+    components = _merge_remainder(edges)
     for earlier in reversed(merges):
         merged = earlier.join(components.toDF("component", "later"), "component", "left")
         components = merged.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """Union-find over at most `LAST_EDGES` edges, as pairs of a node and its component."""
+    parents: dict[object, object] = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for source, target in edges.collect():
+        parents[root(source)] = root(target)
+    return small_frame(edges.sparkSession, [(node, root(node)) for node in list(parents)], edges.schema)
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in edges.columns]
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("offer"))

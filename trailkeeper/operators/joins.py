@@ -1,21 +1,25 @@
-"""Joins on keys in which null equals null, and ways to shrink a table before a batch is joined to it."""
+"""Joins for keys that hold nulls or are hot, and for small batches against large tables."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.times import end_of_millisecond, time_literal
-from trailkeeper.operators.ordering import first_row_per_key
+from trailkeeper.functions.times import end_of_millisecond, time_literal, to_millis
+from trailkeeper.operators.ordering import Order, first_row_per_key, time_first
+from trailkeeper.workspace import estimated_bytes, small_frame
 
-# The largest batch whose keys, a few numbers per row, are broadcast.
-BROADCAST_KEYS = 1_000_000
+# The largest batch whose keys, one short value per row, are broadcast.
+BROADCAST_KEYS = 100_000
+
+# A key is hot from this many rows on. Tables under the given size are not searched for hot keys.
+HOT_KEY_ROWS = 1_000_000
+SEARCHED_BYTES = 256 * 2**20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on `keys`, which appear once in the result."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: f"_right_{key}" for key in time_first(keys)}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -37,9 +41,7 @@ def count_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return sides.groupBy(*keys).agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
 
 
-def first_of_missing_keys(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_of_missing_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """For each key that `stored` lacks, the first of its `rows`. Null equals null.
 
     The stored keys enter the ranking ahead of every row, so one shuffle both compares and deduplicates.
@@ -49,6 +51,36 @@ def first_of_missing_keys(
     return ranked.where(F.col("_stored").isNull()).drop("_stored")
 
 
+def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that also spreads keys which are hot on the `right`. `_matched` tells the matches apart.
+
+    Adaptive execution can only split the left side of a left join. Here the right rows of a hot key are
+    dealt out by input partition, and its left rows are repeated for every share.
+    """
+    keys, right = time_first(keys), right.withColumn("_matched", F.lit(True))
+    hot = _hot_keys(right, keys)
+    if hot is None:
+        joined = left.join(right, keys, "left")
+    else:
+        shares = F.coalesce("_shares", F.lit(1))
+        dealt = right.join(hot, keys, "left").withColumn("_share", F.spark_partition_id() % shares)
+        repeated = left.join(hot, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        # A hot key has matches, so a share that happens to be empty must not yield an unmatched row.
+        joined = repeated.join(dealt.drop("_shares"), [*keys, "_share"], "left").where("_shares IS NULL OR _matched")
+    return joined.drop("_shares", "_share").withColumn("_matched", F.isnotnull("_matched"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hottest keys, judged from a sample, with the `_shares` each needs. The others are joined as usual."""
+    if estimated_bytes(rows) < SEARCHED_BYTES:
+        return None
+    hits_per_share = 100
+    hits = rows.select(*keys).dropna().sample(hits_per_share / HOT_KEY_ROWS, seed=0).groupBy(*keys).count()
+    hot = hits.select(*keys, F.ceil(F.col("count") / hits_per_share).cast("int").alias("_shares")).where("_shares > 1")
+    hottest = hot.orderBy(F.desc("_shares")).take(BROADCAST_KEYS)
+    return F.broadcast(small_frame(rows.sparkSession, hottest, hot.schema)) if hottest else None
+
+
 class Reach:
     """How far a batch reaches, so that joining it to a much larger table does not shuffle that table."""
 
@@ -57,13 +89,12 @@ class Reach:
         extent = batch.agg(F.count("*"), F.min("event_timestamp"), F.max("event_timestamp"))
         [[self._size, self._oldest, self._newest]] = extent.collect()
 
-    def in_time(self, rows: DataFrame) -> DataFrame:
+    def in_time(self, rows: DataFrame, with_null_times: bool = False) -> DataFrame:
         """The rows from the batch's first millisecond to its last, as a filter that reaches the scan."""
-        if self._oldest is None:
-            return rows.limit(0)
-        first = end_of_millisecond(self._oldest) - timedelta(microseconds=999)
-        last = end_of_millisecond(self._newest)
-        return rows.where(F.col("event_timestamp").between(time_literal(first), time_literal(last)))
+        time = F.col("event_timestamp")
+        first = to_millis(time_literal(self._oldest))
+        last = time_literal(self._newest and end_of_millisecond(self._newest))
+        return rows.where(time.between(first, last) | (time.isNull() & F.lit(with_null_times)))
 
     def by_key(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows that share `key` with the batch; all rows if it has too many keys to broadcast."""

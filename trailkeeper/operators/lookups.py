@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import text_prefix
-from trailkeeper.functions.times import epoch_micros, parse_timestamp_12h, parse_timestamp_24h
+from trailkeeper.functions.times import epoch_micros, parse_timestamp_12h, parse_timestamp_24h, time_literal
 from trailkeeper.layouts import TEXT_KEY
+from trailkeeper.operators.admission import high_water_mark
 from trailkeeper.operators.ordering import first_row_per_key, newest_first, sort_newest_first, top_per_key
 from trailkeeper.operators.paging import PAGE_SIZE
+from trailkeeper.workspace import stage
 
 # Ignores case and accents, as the key-checked replica's database does.
 FOLDING_COLLATION = "UNICODE_CI_AI"
@@ -54,8 +56,9 @@ def value_lists(replica: DataFrame, collation: str | None = None) -> DataFrame:
 
 def latest_record(replica: DataFrame) -> DataFrame:
     """The first row in newest-first order, if any, with the `high_water_mark`, which ignores null times."""
-    mark = replica.agg(F.max("event_timestamp")).scalar()
-    return sort_newest_first(replica).limit(1).withColumn("high_water_mark", mark)
+    time, mark = F.col("event_timestamp"), time_literal(high_water_mark(replica))
+    candidates = replica.where(time.isNull() | (time == mark))
+    return sort_newest_first(candidates).limit(1).withColumn("high_water_mark", mark)
 
 
 def newest_per_user_action(replica: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -101,9 +104,9 @@ def lookup_replica_rows(replica: DataFrame, requests: DataFrame) -> DataFrame:
         _probes("event_timestamp"),
     )
     key = ["probe", "key"]
-    matches = stored.join(asked.select(key).distinct(), key, "left_semi")
+    matches = stored.join(stage(asked.select(key).distinct()), key, "left_semi")
     newest = first_row_per_key(matches, key, [F.desc_nulls_first("stored_timestamp"), "stored_uuid"])
-    return asked.join(newest, key, "left").select("request_id", "probe", "stored_uuid", "stored_timestamp")
+    return asked.join(stage(newest), key, "left").select("request_id", "probe", "stored_uuid", "stored_timestamp")
 
 
 def _probes(time_column: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from trailkeeper.workspace import pin
 
+Order = Sequence[Column | str]
+
 # The most rows that are numbered in one task, after a top-k. Longer heads use a distributed sort.
 TOP_K_ROWS = 100_000
 
@@ -29,6 +31,11 @@ def newest_first(columns: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_first("event_timestamp"), *ascending(others, first=_TIE_BREAKERS)]
 
 
+def time_first(keys: Sequence[str]) -> list[str]:
+    """The keys of a join or window, led by the time. Spark sorts fastest when the first key rarely ties."""
+    return sorted(keys, key=lambda name: name != "event_timestamp")
+
+
 def sort_newest_first(events: DataFrame) -> DataFrame:
     """The events in `newest_first` order."""
     return events.orderBy(newest_first(events.columns))
@@ -66,27 +73,22 @@ def _first_numbers(rows: DataFrame, partition: Column) -> Column:
     return F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, name: str
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first `count` rows of each key, with their position in the column `name`. Null is a key.
 
     Every input partition is cut to `count` rows per key before the shuffle, so a hot key stays small.
     """
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Beyond this threshold Spark does not make that first cut by itself.
-        by_origin = rows.withColumn("_origin", F.spark_partition_id())
-        rows = _first_rows(by_origin, [*keys, "_origin"], order, count, name).drop("_origin", name)
-    return _first_rows(rows, keys, order, count, name)
 
+    def cut(rows: DataFrame, *extra_keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*time_first(keys), *extra_keys).orderBy(*order))
+        return rows.withColumn(name, position).where(F.col(name) <= count)
 
-def _first_rows(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, name: str
-) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= count)
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Beyond this threshold Spark does not make that first cut by itself.
+        rows = cut(rows.withColumn("_origin", F.spark_partition_id()), "_origin").drop("_origin", name)
+    return cut(rows)
 
 
-def first_row_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Null is a key."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")

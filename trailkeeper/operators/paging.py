@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.times import floor_time, time_literal
+from trailkeeper.functions.times import slot_start, time_literal
 from trailkeeper.operators.columns import project_core
 from trailkeeper.operators.enrich import attach_sql_text
 from trailkeeper.operators.ordering import TOP_K_ROWS, ascending, number_rows, rank_newest_first
@@ -117,8 +117,7 @@ def _head_filter(rows: DataFrame, column: str, depth: int, newest: bool) -> Colu
     time = F.col(column)
     edge, order = (F.min(time), F.desc("edge")) if newest else (F.max(time), F.asc("edge"))
     minutes = (
-        rows.where(time.isNotNull())
-        .groupBy(floor_time(time, timedelta(minutes=1)))
+        rows.groupBy(slot_start(time, timedelta(minutes=1)))
         .agg(edge.alias("edge"), F.count("*").alias("size"))
         .orderBy(order)
         .limit(min(depth, TOP_K_ROWS))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import floor_time
+from trailkeeper.operators.ordering import Order
 
 # A month has about 4,500 chunks of this length.
 TIME_CHUNK = timedelta(minutes=10)
@@ -25,9 +26,7 @@ def time_chunk(time: str) -> Column:
     return floor_time(time, TIME_CHUNK)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column, **columns: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, **columns: str) -> DataFrame:
     """For each `name=column`, add that column's value in the key's previous row, or null in its first."""
     inside = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     marked = rows.withColumn("_chunk", chunk).select(
@@ -45,16 +44,14 @@ def with_previous(
     return marked.withColumns(linked).drop("_chunk", "_first", "_last")
 
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column, **totals: Total
-) -> DataFrame:
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, **totals: Total) -> DataFrame:
     """For each `name=(aggregate, value)`, add the aggregate over the key's earlier rows, or null.
 
     Each chunk is led by an extra row that carries the totals of the chunks before it.
     """
     valued = rows.withColumns({"_chunk": chunk} | {name: value for name, (_, value) in totals.items()})
 
-    def running(partition: Sequence[str], along: Sequence[Column | str]) -> dict[str, Column]:
+    def running(partition: Sequence[str], along: Order) -> dict[str, Column]:
         earlier = Window.partitionBy(*partition).orderBy(*along).rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(earlier) for name, (aggregate, _) in totals.items()}
 

@@ -15,7 +15,7 @@ from trailkeeper.layouts import CORE_COLUMNS, EVENT_KEY, TEXT_KEY
 from trailkeeper.operators.admission import high_water_mark
 from trailkeeper.operators.enrich import least_texts
 from trailkeeper.operators.joins import join_null_safe, without_keys_of
-from trailkeeper.operators.ordering import ascending, first_row_per_key
+from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
 from trailkeeper.replication.policies import UNRANKED
 from trailkeeper.sources.table import Table
 
@@ -48,15 +48,12 @@ def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
 def backfill_sql_text(base: DataFrame, replica: Table) -> DataFrame:
     """Fill in text that reached the source after its event was stored. Returns the table with `was_filled`.
 
-    Only the rows without text take part in the join.
+    Only the rows without text, and the texts that they ask for, take part in the join.
     """
     stored, has_text = replica.read(), F.col("sql_text").isNotNull()
-    filled = (
-        stored.where(~has_text)
-        .drop("sql_text")
-        .join(least_texts(base), list(TEXT_KEY), "left")
-        .withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
-    )
+    lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
+    texts = stage(least_texts(base.join(stage(lacking.select(key).distinct()), key, "left_semi")))
+    filled = lacking.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
     untouched = stored.where(has_text).withColumn("was_filled", F.lit(False))
     return replica.replace(untouched.unionByName(filled), notes=["was_filled"])
 

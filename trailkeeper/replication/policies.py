@@ -14,9 +14,9 @@ from trailkeeper import layouts
 from trailkeeper.functions.text import clean_text
 from trailkeeper.operators import admission
 from trailkeeper.operators.columns import drop_rank, split_too_long, with_uuid
-from trailkeeper.operators.enrich import attach_sql_text, least_texts, ranked_batch
+from trailkeeper.operators.enrich import least_texts, ranked_batch
 from trailkeeper.operators.joins import Reach, first_of_missing_keys
-from trailkeeper.operators.ordering import newest_first
+from trailkeeper.operators.ordering import newest_first, time_first
 from trailkeeper.sources.replicas import Target, append_by_name, append_columns, scan_replica
 from trailkeeper.sources.table import Table
 
@@ -83,5 +83,5 @@ def sync_by_event_key(
 ) -> DataFrame:
     """Store one row for each `key` the replica lacks. Nothing is lost, however late it comes."""
     missing = first_of_missing_keys(trail, scan_replica(target), key, newest_first(trail.columns))
-    batch = attach_sql_text(missing, least_texts(base))
+    batch = missing.join(least_texts(base), time_first(layouts.TEXT_KEY), "left")
     return sync_append_all(batch.withColumns({"rn": F.lit(UNRANKED), "rnum": F.lit(UNRANKED)}), target)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import NUL, STORED_TEXT_LENGTH, strip_after_keyword, text_prefix
-from trailkeeper.functions.times import epoch_micros, event_day, floor_time, micros
+from trailkeeper.functions.times import epoch_micros, event_day, micros, slot_start
 from trailkeeper.layouts import EVENT_KEY, TEXT_KEY
 from trailkeeper.operators.admission import millisecond_key
 from trailkeeper.operators.joins import count_both
@@ -44,7 +44,7 @@ def _losses(policy: str, groups: DataFrame, day: Column, kept: Column) -> DataFr
 def poll_overflow(trail: DataFrame, interval_seconds: Sequence[int] = (10, 300), size: int = PAGE_SIZE) -> DataFrame:
     """Per timer setting and UTC day: the events that polling one page of `size` rows per tick would miss."""
     finest = timedelta(seconds=gcd(*interval_seconds, 86_400))
-    slots = trail.dropna(subset="event_timestamp_utc").groupBy(floor_time("event_timestamp_utc", finest).alias("slot"))
+    slots = trail.groupBy(slot_start("event_timestamp_utc", finest).alias("slot"))
     second_of_day = F.pmod(epoch_micros("slot"), F.lit(micros(timedelta(days=1)))) / 1e6
     tick, events = F.floor(second_of_day / F.col("interval_seconds")), F.col("events")
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,24 +10,27 @@ from pyspark.sql import functions as F
 from trailkeeper import layouts
 from trailkeeper.functions.text import ascii_lower
 from trailkeeper.functions.times import epoch_micros, event_day, micros
-from trailkeeper.operators.columns import cells_of
+from trailkeeper.operators.columns import cells_of, name_array
 from trailkeeper.operators.lookups import list_columns
 
+# Spark neither vectorises nor compiles a scan of over 100 columns. Narrow scans also run side by side.
+_COLUMNS_PER_SCAN = 15
+
 
 def check_layout_fit(rows: DataFrame, lengths: Mapping[str, int] = layouts.MYSQL_LENGTHS) -> DataFrame:
     """Per string column with a declared length: its longest value, and the rows too long or null."""
     findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(lengths[name]).alias("declared_length"),
-            F.max(F.length(name)).alias("longest"),
-            F.count_if(F.length(name) > lengths[name]).alias("too_long"),
-            F.count_if(F.isnull(name)).alias("null_rows"),
-        )
+        f"""struct(
+            '{name}' AS column_name,
+            {lengths[name]} AS declared_length,
+            max(length({name})) AS longest,
+            count_if(length({name}) > {lengths[name]}) AS too_long,
+            count_if({name} IS NULL) AS null_rows
+        )"""
         for name, kind in rows.dtypes
         if kind == "string" and name in lengths
     ]
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return rows.selectExpr(f"inline(array({', '.join(findings)}))")
 
 
 def profile_columns(records: DataFrame, by: str = "audit_type") -> DataFrame:
@@ -34,10 +38,12 @@ def profile_columns(records: DataFrame, by: str = "audit_type") -> DataFrame:
 
     Most cells are null and are dropped right after the scan; null counts follow from the group sizes.
     """
-    values = cells_of(records, [by], records.columns).dropna(subset="value").groupBy(by, "column_name", "value")
-    filled = values.agg(F.count("*").alias("filled")).drop("value")
+    names = records.columns
+    slices = [names[start : start + _COLUMNS_PER_SCAN] for start in range(0, len(names), _COLUMNS_PER_SCAN)]
+    cells = reduce(DataFrame.union, (cells_of(records, [by], columns) for columns in slices))
+    filled = cells.where("value IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("filled")).drop("value")
     sizes = records.groupBy(by).agg(F.count("*").alias("size"))
-    every_column = sizes.withColumn("column_name", F.explode(F.lit(records.columns)))
+    every_column = sizes.withColumn("column_name", F.explode(name_array(names)))
     filled_rows = F.coalesce(F.sum("filled"), F.lit(0))
     return (
         filled.unionByName(every_column, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailkeeper.functions.times import epoch_micros, event_day
 from trailkeeper.layouts import CORE_COLUMNS, EVENT_KEY
 from trailkeeper.operators.columns import cells_of
-from trailkeeper.operators.joins import count_both, join_null_safe, with_keys_of, without_keys_of
+from trailkeeper.operators.joins import Reach, count_both, join_null_safe, with_keys_of, without_keys_of
 from trailkeeper.operators.sequences import with_preceding
 from trailkeeper.workspace import stage
 
@@ -35,12 +35,15 @@ def find_altered_rows(trail: DataFrame, replica: DataFrame) -> DataFrame:
 
     Whole rows are compared first. Only the few without an exact twin are split into their values.
     """
-    suspects = stage(without_keys_of(replica.select(*CORE_COLUMNS), trail, CORE_COLUMNS))
-    originals = stage(with_keys_of(trail, suspects, EVENT_KEY))
     payload = [name for name in CORE_COLUMNS if name not in EVENT_KEY]
-    stored = cells_of(with_keys_of(suspects, originals, EVENT_KEY), EVENT_KEY, payload)
-    altered = without_keys_of(stored, cells_of(originals, EVENT_KEY, payload), stored.columns)
-    return altered.groupBy(*EVENT_KEY, "column_name").agg(F.count("*").alias("altered_rows"))
+    comparable = Reach(replica).in_time(trail, with_null_times=True)
+    suspects = stage(count_both(comparable, replica, [*EVENT_KEY, *payload]).where("left_rows = 0"))
+    originals = stage(with_keys_of(comparable, suspects, EVENT_KEY))
+
+    stored = cells_of(with_keys_of(suspects, originals, EVENT_KEY), [*EVENT_KEY, "right_rows"], payload)
+    source = cells_of(originals, EVENT_KEY, payload)
+    altered = without_keys_of(stored, source, source.columns)
+    return altered.groupBy(*EVENT_KEY, "column_name").agg(F.sum("right_rows").alias("altered_rows"))
 
 
 def missing_entry_ranges(trail: DataFrame, replica: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeeper import layouts
+from trailkeeper.sources.replicas import create_replica
 from trailkeeper.sources.table import Table
+from trailkeeper.workspace import new_folder
 
 
 class Source(Protocol):
@@ -32,8 +34,8 @@ class Folder:
 
     def working_copy(self, table: str) -> Table:
         """A writable copy of `table` in the shared folder. The original is never changed."""
-        copy = Table.scratch(self.spark, table, layout=layouts.BY_TABLE[table])
-        return copy.create(seed=self.location(table))
+        path = new_folder(self.spark, table)
+        return create_replica(self.spark, path, layouts.BY_TABLE[table], seed=self.location(table))
 
 
 def scan_trail(source: Source) -> DataFrame:

@@ -10,6 +10,7 @@ from trailkeeper import layouts
 from trailkeeper.functions.text import ascii_lower
 from trailkeeper.functions.times import parse_timestamp_exact
 from trailkeeper.functions.values import evaluated_once, parse_integer
+from trailkeeper.operators.columns import name_array
 from trailkeeper.sources.table import Table
 
 POLL_KEY = ("poll_id", "polled_at")
@@ -22,10 +23,19 @@ def well_shaped() -> Column:
 
 
 def with_fields(polls: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add each field as text: the cell under its first occurrence among the names, in any ASCII case."""
-    named = polls.withColumn("_names", evaluated_once(F.transform("column_names", ascii_lower)))
-    cells = [f"get(cells, int(array_position(_names, '{name}')) - 1) AS `{name}`" for name in fields]
-    return named.selectExpr("*", *cells).drop("_names")
+    """Add some of `FIELDS` as text: the cell under the first occurrence of the name, in any ASCII case.
+
+    Searching the names costs more than reading the row, so it is skipped where they start as usual.
+    """
+    unusual = F.slice("column_names", 1, len(FIELDS)) != name_array([name.upper() for name in FIELDS])
+    names = F.when(unusual, F.transform("column_names", ascii_lower))
+    places = F.transform(name_array(fields), lambda name: F.array_position("_names", name).cast("int") - 1)
+    cells = [f"get(cells, coalesce(_places[{n}], {FIELDS.index(name)})) AS {name}" for n, name in enumerate(fields)]
+    return (
+        polls.withColumn("_names", evaluated_once(names))
+        .withColumn("_places", evaluated_once(F.when(F.isnotnull("_names"), places)))
+        .selectExpr(*polls.columns, *cells)
+    )
 
 
 def usable_fields(polls: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -38,6 +38,7 @@ class Version:
 
     number: int = 0
     layout: dict[str, Any] | None = None
+    partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
 
@@ -58,7 +59,10 @@ def partition_value(folder: str, column: str) -> str | None:
 
 @dataclass
 class Table:
-    """The table at `path`. Without a declared `layout` it keeps the one of its first rows."""
+    """The table at `path`. An existing one knows its layout and partitioning.
+
+    A new one without a declared `layout` takes that of its first rows.
+    """
 
     spark: SparkSession
     path: str
@@ -81,6 +85,8 @@ class Table:
         the copy is free; they must stay in place and are never written to.
         """
         if not self.version().number:
+            if self._files.glob(f"{self.path}/*.{self.file_format}"):
+                raise ValueError(f"{self.path} holds plain files; give it as the seed of a table elsewhere")
             self.commit(add=[FileSystem(self.spark, seed).resolve(seed)] if seed else [])
         return self
 
@@ -96,10 +102,9 @@ class Table:
         if layout is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(layout)
-        locations = self.locations(folders)
-        if any(f"/{name}=" in folder for folder in folders[:1] if _is_load(folder) for name in layout.names):
-            return reader.option("basePath", self.path).load(locations).to(layout)
-        return reader.load(locations)
+        if self.partition_by and folders:
+            return reader.option("basePath", self.path).load(self.locations(folders)).to(layout)
+        return reader.load(self.locations(folders))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, matched to the layout by name, and return them as stored."""
@@ -129,6 +134,11 @@ class Table:
         self.commit(add=written, drop=outdated, after=current)
         return self.read(written)
 
+    def merge_newest(self, count: int) -> None:
+        """Rewrite the newest `count` folders as one load, so that many small appends do not slow down reads."""
+        newest = [folder for folder in self.folders() if _is_load(folder)][-count:]
+        self.replace(self.read(newest), newest)
+
     def write(self, rows: DataFrame, notes: Sequence[str] = (), split_by: Sequence[str] = ()) -> list[str]:
         """Write `rows` to new folders, which stay invisible until they are committed.
 
@@ -162,6 +172,7 @@ class Table:
         following = Version(
             number=current.number + 1,
             layout=self.layout.jsonValue(),
+            partition_by=self.partition_by,
             folders=[*(folder for folder in current.folders if folder not in dropped), *add],
             progress={**current.progress, **(progress or {}), **done},
         )
@@ -181,7 +192,7 @@ class Table:
             stored = StructType.fromJson(found.layout)
             if self.layout and self.layout.simpleString() != stored.simpleString():
                 raise ValueError(f"the table at {self.path} has another layout: {stored.simpleString()}")
-            self._seen, self.layout = found, stored
+            self._seen, self.layout, self.partition_by = found, stored, found.partition_by
         return self._seen
 
     def folders(self, **wanted: Collection[Any]) -> list[str]:

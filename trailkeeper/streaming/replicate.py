@@ -13,7 +13,7 @@ from trailkeeper.operators.joins import Reach
 from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.periods import PeriodTable
-from trailkeeper.streaming.runner import start_stream
+from trailkeeper.streaming.runner import merge_appends, start_stream
 
 # The base store, or a function that reads it afresh for every micro-batch and so sees new files.
 Base = DataFrame | Callable[[], DataFrame]
@@ -43,6 +43,7 @@ def _stream_policy(
 ) -> StreamingQuery:
     def apply(batch: DataFrame, step: Step) -> None:
         policy(ranked_batch(batch, _texts_for(batch, base)), target.once(step), quarantine.once(step))
+        merge_appends(step, target, quarantine)
 
     return start_stream(trail, apply, target.create(), interval)
 
@@ -53,6 +54,7 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
     def apply(batch: DataFrame, step: Step) -> None:
         events = attach_sql_text(batch, _texts_for(batch, base))
         target.once(step).append(events.withColumn("sql_text", clean_text("sql_text")))
+        merge_appends(step, target)
 
     target.layout = target.layout or trail.withColumn("sql_text", F.lit("")).schema.toNullable()
     return start_stream(trail, apply, target.create(), interval)

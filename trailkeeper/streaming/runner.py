@@ -11,6 +11,9 @@ from trailkeeper.sources.files import Folder
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.workspace import new_folder
 
+# After this many micro-batches, their small appends are merged into one.
+MERGE_EVERY = 256
+
 
 def read_arrivals(spark: SparkSession, path: str, layout: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in the folder `path`, as a stream."""
@@ -46,3 +49,10 @@ def start_stream(
 
     writer = arrivals.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{target.path}/_stream")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def merge_appends(step: Step, *tables: Table) -> None:
+    """Keep tables that grow by a folder per micro-batch quick to list. Call it at the end of each one."""
+    if (step.number + 1) % MERGE_EVERY == 0:
+        for table in tables:
+            table.merge_newest(MERGE_EVERY)

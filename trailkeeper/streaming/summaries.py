@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkeeper.functions.text import ascii_lower
-from trailkeeper.functions.times import floor_time, micros, parse_timestamp_24h
+from trailkeeper.functions.times import micros, parse_timestamp_24h, slot_start
 from trailkeeper.functions.values import is_failure
 from trailkeeper.layouts import EVENT_KEY
 from trailkeeper.operators.columns import cells_of
@@ -19,7 +19,7 @@ from trailkeeper.operators.lookups import LISTED_COLUMNS, value_lists
 from trailkeeper.sources.polls import usable_fields, well_shaped
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.periods import PeriodTable
-from trailkeeper.streaming.runner import start_stream
+from trailkeeper.streaming.runner import merge_appends, start_stream
 
 _UTC = "event_timestamp_utc"
 _COUNTS = ("event_count", "failure_count")
@@ -35,7 +35,7 @@ def stream_activity_windows(
     """Count events and failures per action in UTC windows of length `width`."""
     key = ["window_start", "action_name"]
     events = _counted(trail.where(F.isnotnull(_UTC)))
-    arrivals = events.withColumn("window_start", floor_time(_UTC, width)).select(*key, *_COUNTS)
+    arrivals = events.withColumn("window_start", slot_start(_UTC, width)).select(*key, *_COUNTS)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
@@ -95,6 +95,7 @@ def stream_dedup_polls(
     def apply(batch: DataFrame, step: Step) -> None:
         quarantine.once(step).append(batch.where(~well_shaped()))
         target.merge(deliveries(batch), time, combine, step)
+        merge_appends(step, quarantine)
 
     return start_stream(polls, apply, target.create(deliveries(polls), time).table, interval)
 
@@ -106,7 +107,7 @@ def merge_spans(spans: DataFrame, idle: timedelta) -> DataFrame:
     So even a pooled session gives its window only one row per slot.
     """
     totals = [F.max("ended_at").alias("ended_at"), *(F.sum(name).alias(name) for name in _COUNTS)]
-    slots = spans.groupBy("sessionid", floor_time("started_at", idle)).agg(F.min("started_at").alias("start"), *totals)
+    slots = spans.groupBy("sessionid", slot_start("started_at", idle)).agg(F.min("started_at").alias("start"), *totals)
     in_order = Window.partitionBy("sessionid").orderBy("start")
     busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + idle
     return (

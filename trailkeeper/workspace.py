@@ -50,8 +50,9 @@ def pin(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into Parquet.
 
-    Use this instead of `pin` for one side of a join. Spark knows the true size of a written table,
-    so it broadcasts the table if that is under its threshold and shuffles it otherwise.
+    Use this instead of `pin` for one side of a join. Spark knows the true size of a written table, so
+    it broadcasts the table if that is under its threshold. Otherwise it shuffles both sides and can split
+    their hot keys, which it does not do when a side comes straight from an aggregation on the join key.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
@@ -59,6 +60,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of `rows`, which starts from the sizes of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], layout: StructType | str) -> DataFrame:
     """A few Python rows as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
     layout = StructType.fromDDL(layout) if isinstance(layout, str) else layout
