@@ -62,7 +62,7 @@ def tangled_tables(seed: int = 1, size: int = 700) -> dict[str, list[dict]]:
         "unified_trail": trail,
         "unified_base": _base(random, trail),
         "legacy_trail": _legacy(random, trail),
-        "wide_trail": _with_copies(random, [_record(random) for _ in range(size // 2)]),
+        "wide_trail": _with_copies(random, [_record(random) for _ in range(size // 2)] + _brief_grants()),
         "mysql_replica": mysql,
         "pg_replica": _paged_replica(random, early),
         "polled_rows": _with_copies(random, [_polled(random, poll) for poll in range(120) for _ in range(2)]),
@@ -156,6 +156,16 @@ def _record(random: Random) -> dict:
     }
 
 
+def _brief_grants() -> list[dict]:
+    """Roles that are revoked at once, after exactly a day, and a microsecond later than that."""
+    lifetimes = [timedelta(), timedelta(days=1), timedelta(days=1, microseconds=1)]
+    return [
+        {"action_name": action, "event_timestamp_utc": time, "target_user": "BO", "role": f"T{n}", "return_code": 0}
+        for n, lifetime in enumerate(lifetimes)
+        for action, time in [("GRANT", ANCHORS[1]), ("REVOKE", ANCHORS[1] + lifetime)]
+    ]
+
+
 def _as_text(random: Random, row: dict, uuid: str | None) -> dict:
     spellings = ["{}"] * 30 + ["0{}", "+{}", "{}e0", " {}", "", "{}" + "0" * 20]
     numbers = {n: random.choice(spellings).format(row[n]) for n in layouts.TEXT_IDENTIFIERS if row[n] is not None}

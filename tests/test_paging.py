@@ -36,7 +36,7 @@ def test_impossible_pages_are_refused(seven, request_):
 def test_the_join_comes_before_the_ranking(spark):
     trail = [event(1, at(9)), event(1, at(9)), event(None, at(8)), event(2, at(7)), event(3, None)]
     base = [event(1, at(9), sql_text="b"), event(1, at(9), sql_text="a")]
-    base += [event(session, time, sql_text="no match") for session, time in [(None, at(8)), (2, at(7.000001)), (3, None)]]
+    base += [event(*key, sql_text="no match") for key in [(None, at(8)), (2, at(7.000001)), (3, None)]]
     page = paging.page_enriched(frame(spark, TRAIL, trail), frame(spark, BASE, base))
     expected = [(3, None), (1, "a"), (1, "a"), (1, "b"), (1, "b"), (None, None), (2, None)]
     assert [row[1:] for row in sorted(bag(page, "rn", "sessionid", "sql_text"))] == expected

@@ -38,7 +38,8 @@ def test_quantiles_are_real_lengths_of_about_the_right_rank(spark, folder):
         assert count == len(lengths)
         for share, estimate in zip([0.5, 0.9, 0.99], estimates):
             assert estimate in lengths
-            assert bisect_left(lengths, estimate) + 1 - slack <= share * count <= bisect_right(lengths, estimate) + slack
+            first_rank, last_rank = bisect_left(lengths, estimate) + 1, bisect_right(lengths, estimate)
+            assert first_rank - slack <= share * count <= last_rank + slack
     assert not exact
 
 

@@ -16,11 +16,13 @@ from tests.support import (
     write_parquet,
 )
 from trailkeeper import layouts
+from trailkeeper.operators.admission import millisecond_key, session_key
 from trailkeeper.plans import equivalent_sql
 from trailkeeper.plans.streams import jobs
+from trailkeeper.plans.syncing import jobs as syncing
 from trailkeeper.sources.files import Folder, scan_base
 from trailkeeper.sources.table import Table
-from trailkeeper.streaming import replicate, summaries
+from trailkeeper.streaming import replicate, runner, summaries
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import read_arrivals, replay_table, start_stream
 
@@ -144,6 +146,28 @@ def test_a_micro_batch_that_was_stored_but_not_acknowledged_is_not_stored_again(
     assert target.read().count() == 1
 
 
+def test_small_appends_are_merged_as_the_stream_goes_on(spark, tangled_dir, monkeypatch):
+    monkeypatch.setattr(runner, "MERGE_EVERY", 2)
+    data, target = Folder(spark, tangled_dir), Table.scratch(spark, "events")
+    replicate.stream_append_all(replay_table(data, "unified_trail"), scan_base(data), target, None).awaitTermination()
+    assert len(target.folders()) == 2
+    assert_matches_sql(target.read().toArrow(), equivalent_sql(jobs.stream_append_all), tangled_dir)
+
+
+@pytest.mark.parametrize(
+    "job, in_one_batch, key",
+    [
+        (jobs.stream_by_session, syncing.sync_by_session, session_key),
+        (jobs.stream_by_timestamp, syncing.sync_by_timestamp, millisecond_key),
+    ],
+    ids=["session", "timestamp"],
+)
+def test_a_stream_stores_the_same_keys_as_one_batch(spark, tangled_dir, job, in_one_batch, key):
+    streamed = job(spark, tangled_dir)
+    assert bag(streamed.select(key())) == bag(in_one_batch(spark, tangled_dir).select(key()))
+    assert set(bag(streamed, "uuid").values()) == {1}
+
+
 def test_a_timed_stream_picks_up_files_as_they_land(spark, landing):
     target = Table.scratch(spark, "events")
     landing.add("unified_trail", [event(1, at())])
@@ -159,8 +183,8 @@ def test_a_timed_stream_picks_up_files_as_they_land(spark, landing):
 
 def test_a_replay_delivers_the_whole_table_in_several_micro_batches(spark, tangled_dir):
     data, batches = Folder(spark, tangled_dir), []
-    arrivals = replay_table(data, "unified_trail")
-    start_stream(arrivals, lambda batch, _: batches.append(bag(batch)), Table.scratch(spark, "x"), None).awaitTermination()
+    arrivals, target = replay_table(data, "unified_trail"), Table.scratch(spark, "unused")
+    start_stream(arrivals, lambda batch, _: batches.append(bag(batch)), target, None).awaitTermination()
     assert len(batches) == 3
     assert sum(batches, Counter()) == bag(data.read("unified_trail"))
 

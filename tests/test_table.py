@@ -85,6 +85,12 @@ def test_a_seeded_table_leaves_its_seed_alone(spark, tmp_path):
     assert [path.read_bytes() for path in seed.parent.iterdir()] == [content]
 
 
+def test_plain_files_are_not_mistaken_for_an_empty_table(spark, tmp_path):
+    write_parquet(tmp_path / "rows.parquet", layouts.TRAIL, [event(1, at())])
+    with pytest.raises(ValueError, match="plain files"):
+        Table(spark, str(tmp_path), layouts.TRAIL).create()
+
+
 def test_a_missing_table_or_another_layout_is_an_error(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trailkeeper import layouts
 from trailkeeper.operators import enrich, lookups, paging
 from trailkeeper.plans import all_jobs
-from trailkeeper.replication import requests
+from trailkeeper.replication import maintenance, policies, requests
 from trailkeeper.session import build_session
 from trailkeeper.sources.files import Folder, Source, scan_base, scan_trail
 from trailkeeper.sources.jdbc import Database, database_replica
 from trailkeeper.sources.json_lines import as_json, export_json
-from trailkeeper.sources.replicas import Target
+from trailkeeper.sources.replicas import Target, create_replica
 from trailkeeper.sources.table import Table
 from trailkeeper.streaming import replicate
 from trailkeeper.streaming.runner import read_arrivals
@@ -30,6 +30,8 @@ PRINTABLE_ROWS = 100_000
 
 REPLICAS = ("mysql_replica", "pg_replica")
 
+_LOADS = {"event-key": policies.sync_by_event_key, "mark": policies.sync_newer_rows}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Bad arguments are refused before Spark starts or anything is written."""
@@ -66,6 +68,38 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(receipt._asdict()))
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a page-appended replica up to date from the whole source."""
+    source, target = _source(spark, options), _target(spark, options, "pg_replica")
+    stored = _LOADS[options.by](scan_trail(source), scan_base(source), target)
+    print(json.dumps({"admitted": stored.count()}))
+
+
+def _create(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create a replica that starts from existing Parquet files."""
+    create_replica(spark, options.target, layouts.BY_TABLE[options.layout], options.seed)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Correct a page-appended replica from the source, and fill in SQL text that came late."""
+    source, replica = _source(spark, options), Table(spark, options.target)
+    merged = maintenance.upsert_replica(scan_trail(source), replica).groupBy("change_kind").count()
+    filled = maintenance.backfill_sql_text(scan_base(source), replica).where("was_filled")
+    print(json.dumps(dict(merged.collect()) | {"filled": filled.count()}))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove the duplicates from a page-appended replica."""
+    print(json.dumps({"replica_rows": maintenance.compact_replica(Table(spark, options.target)).count()}))
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move a replica's old days to an archive."""
+    replica, archive = Table(spark, options.target), Table(spark, options.archive)
+    maintenance.expire_replica_rows(replica, archive, timedelta(days=options.days))
+    print(json.dumps({"replica_rows": replica.read().count(), "archive_rows": archive.read().count()}))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replicate the files that land in a source folder, continuously."""
     source, target = Folder(spark, options.source), Table(spark, options.target)
@@ -178,9 +212,21 @@ def _parser() -> argparse.ArgumentParser:
     sync = add(_sync, *source, *target, "--quarantine", "--page", "--size")
     sync.add_argument("--policy", required=True, choices=requests.POLICIES)
 
+    load = add(_load, *source, *target)
+    load.add_argument("--by", choices=_LOADS, default="event-key", help="how to find new rows (default: %(default)s)")
+
+    create = add(_create)
+    create.add_argument("--layout", required=True, choices=REPLICAS)
+    create.add_argument("--seed", required=True, help="file or folder; it must stay in place and is never changed")
+
+    expire = add(_expire)
+    expire.add_argument("--archive", required=True, help="folder of the archive")
+    expire.add_argument("--days", type=_positive, default=maintenance.RETENTION.days, help="days to keep live")
+
     stream = add(_stream, "--quarantine")
+    for in_files_only in (create, expire, stream, add(_repair, *source), add(_compact)):
+        in_files_only.add_argument("--target", required=True, help="folder of the replica")
     stream.add_argument("--source", required=True, help="folder of tables")
-    stream.add_argument("--target", required=True, help="folder of the replica")
     stream.add_argument("--policy", required=True, choices=("session", "timestamp", "append"))
     timing = stream.add_mutually_exclusive_group()
     timing.add_argument("--interval", help="time between micro-batches, such as '30 seconds'")

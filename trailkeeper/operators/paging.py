@@ -21,6 +21,7 @@ from trailkeeper.operators.ordering import TOP_K_ROWS, ascending, number_rows, r
 
 PAGE_SIZE = 100
 
+LEGACY_ORDER = ("extended_timestamp", "entryid")
 BASE_PAGE_COLUMNS = ("audit_type", "os_username", "event_timestamp", "userhost", "dbusername", "action_name")
 SUMMARY_COLUMNS = ("audit_type", "os_username", "sessionid", "userhost", "event_timestamp", "action_name")
 
@@ -52,7 +53,7 @@ def filter_rank_range(rows: DataFrame, first: Column | int, last: Column | int)
 
 def page_legacy(legacy: DataFrame, pages: Pages = 1, size: int = PAGE_SIZE) -> DataFrame:
     """Fixed pages of the legacy trail, oldest first. `rnum` is the position in the whole trail."""
-    return _oldest_first_pages(legacy, ("extended_timestamp", "entryid"), locate_pages(pages, size))
+    return _oldest_first_pages(legacy, LEGACY_ORDER, locate_pages(pages, size))
 
 
 def page_base(base: DataFrame, pages: Pages = 1, size: int = PAGE_SIZE) -> DataFrame:

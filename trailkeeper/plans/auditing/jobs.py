@@ -40,6 +40,22 @@ def failed_logon_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return security.failed_logon_bursts(scan_trail(Folder(spark, data_dir)))
 
 
+def refusals_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused logons by machine and day, flagging machines that tried several accounts."""
+    return security.refusals_by_machine(scan_trail(Folder(spark, data_dir)))
+
+
+def dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that acted again after two idle weeks or more."""
+    data = Folder(spark, data_dir)
+    return security.dormant_account_wakeups(scan_trail(data), scan_legacy(data))
+
+
+def short_lived_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles that were granted and revoked again within a day."""
+    return security.short_lived_grants(Folder(spark, data_dir).read("wide_trail"))
+
+
 def account_lock_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each account was locked, and the logons that were tried meanwhile."""
     data = Folder(spark, data_dir)

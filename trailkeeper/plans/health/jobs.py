@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailkeeper.reports import losses, profiling, reconciliation
+from trailkeeper.reports import losses, profiling, reconciliation, seals
 from trailkeeper.sources.files import Folder, scan_base, scan_trail
+from trailkeeper.sources.table import Table
 
 
 def reconcile_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,11 @@ def find_altered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.find_altered_rows(scan_trail(data), data.read("pg_replica"))
 
 
+def seal_replica_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored digest of each day of the replica, against which it can be checked without the source."""
+    return Table.scratch(spark, "seals").replace(seals.seal_days(Folder(spark, data_dir).read("pg_replica")))
+
+
 def missing_entry_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in each session's entry numbers at the source, and how much of each the replica holds."""
     data = Folder(spark, data_dir)
@@ -40,6 +46,12 @@ def poll_overflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.poll_overflow(scan_trail(Folder(spark, data_dir)))
 
 
+def missed_by_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events the recorded polls really missed, by day."""
+    data = Folder(spark, data_dir)
+    return losses.missed_by_polls(scan_trail(data), data.read("polled_rows"))
+
+
 def text_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well events and SQL text match, by day: gaps, fan-out and orphans."""
     data = Folder(spark, data_dir)

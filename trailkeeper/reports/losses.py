@@ -1,4 +1,4 @@
-"""What replication would drop, miss or rewrite, measured before it runs."""
+"""What replication drops, misses or rewrites."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import NUL, STORED_TEXT_LENGTH, strip_after_keyword, text_prefix
-from trailkeeper.functions.times import epoch_micros, event_day, micros, slot_start
+from trailkeeper.functions.times import epoch_micros, event_day, micros, parse_timestamp_exact, slot_start
+from trailkeeper.functions.values import parse_integer
 from trailkeeper.layouts import EVENT_KEY, TEXT_KEY
 from trailkeeper.operators.admission import millisecond_key
 from trailkeeper.operators.joins import count_both
 from trailkeeper.operators.paging import PAGE_SIZE
+from trailkeeper.sources.polls import usable_fields
 
 
 def admission_loss_report(trail: DataFrame) -> DataFrame:
@@ -62,6 +64,32 @@ def poll_overflow(trail: DataFrame, interval_seconds: Sequence[int] = (10, 300),
     )
 
 
+def missed_by_polls(trail: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per day from which anything was polled: its events, those no poll fetched, and the longest wait for one."""
+    fetched = usable_fields(polls, EVENT_KEY).select(
+        parse_integer(F.col("sessionid")).alias("sessionid"),
+        parse_integer(F.col("entry_id")).alias("entry_id"),
+        parse_timestamp_exact(F.col("event_timestamp")).alias("event_timestamp"),
+        "polled_at",
+    )
+    wait = epoch_micros(F.min("polled_at")) - epoch_micros(F.min("event_timestamp_utc"))
+    return (
+        trail.select(*EVENT_KEY, "event_timestamp_utc", F.lit(True).alias("in_source"))
+        .unionByName(fetched, allowMissingColumns=True)
+        .groupBy(*EVENT_KEY)
+        .agg(F.max("in_source").alias("in_source"), F.count("polled_at").alias("deliveries"), wait.alias("wait"))
+        .where("in_source")
+        .groupBy(event_day().alias("event_day"))
+        .agg(
+            F.count("*").alias("source_events"),
+            F.count_if(F.col("deliveries") == 0).alias("missed_events"),
+            F.sum("deliveries").alias("deliveries"),
+            F.max("wait").alias("longest_wait_micros"),
+        )
+        .where("deliveries > 0")
+    )
+
+
 def text_match_report(trail: DataFrame, base: DataFrame) -> DataFrame:
     """Per day: events with no, one and several texts, the size of their join, and texts without an event."""
     events, texts = F.col("left_rows"), F.col("right_rows")

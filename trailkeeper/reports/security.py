@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import ascii_lower
-from trailkeeper.functions.times import floor_time
+from trailkeeper.functions.times import event_day, floor_time
 from trailkeeper.functions.values import is_failure
 from trailkeeper.operators.graphs import connected_components, shortest_paths
-from trailkeeper.operators.sequences import time_chunk, with_preceding
+from trailkeeper.operators.sequences import time_chunk, with_preceding, with_previous
 from trailkeeper.workspace import stage
 
 _UTC = "event_timestamp_utc"
+_HOLDING = ("grantee", "role_name")
 
 
 def failed_logon_bursts(trail: DataFrame, gap: timedelta = timedelta(minutes=5), at_least: int = 5) -> DataFrame:
@@ -69,6 +70,29 @@ def _bursts_by_slot(by_host: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def refusals_by_machine(trail: DataFrame, spraying_from: int = 3) -> DataFrame:
+    """Per machine and UTC day: its refused logons, the accounts it tried, and how many it then entered.
+
+    `is_spraying` marks tries on `spraying_from` accounts or more, which no threshold per account would catch.
+    """
+    time, failed = F.col(_UTC), is_failure()
+    entered = F.max(F.when(F.col("return_code") == 0, time)) > F.min(F.when(failed, time))
+    return (
+        trail.where(F.col("action_name") == "LOGON")
+        .dropna(subset=["userhost", "dbusername", _UTC])
+        .groupBy(ascii_lower("userhost").alias("userhost"), event_day(time).alias("utc_day"), "dbusername")
+        .agg(F.count_if(failed).alias("failures"), entered.alias("entered"))
+        .where("failures > 0")
+        .groupBy("userhost", "utc_day")
+        .agg(
+            F.count("*").alias("accounts_tried"),
+            F.sum("failures").alias("failure_count"),
+            F.count_if("entered").alias("accounts_entered"),
+        )
+        .withColumn("is_spraying", F.col("accounts_tried") >= spraying_from)
+    )
+
+
 def account_lock_periods(records: DataFrame, trail: DataFrame) -> DataFrame:
     """When each account was locked and unlocked, and how many logons were tried in between.
 
@@ -130,16 +154,50 @@ def first_seen_user_hosts(trail: DataFrame, replica: DataFrame, legacy: DataFram
     )
 
 
+def dormant_account_wakeups(trail: DataFrame, legacy: DataFrame, idle_days: int = 14) -> DataFrame:
+    """The days on which an account acted again after at least `idle_days` days without an event in either trail."""
+    time = "event_timestamp"
+    events = trail.select("dbusername", time).union(legacy.select("username", "extended_timestamp")).dropna()
+    days = events.groupBy("dbusername", event_day()).agg(F.min(time).alias("woke_at"), F.max(time).alias("last"))
+    return (
+        days.withColumn("last_active_at", F.lag("last").over(Window.partitionBy("dbusername").orderBy("woke_at")))
+        .withColumn("idle_days", F.datediff(event_day("woke_at"), event_day("last_active_at")) - 1)
+        .where(F.col("idle_days") >= idle_days)
+        .select("dbusername", "last_active_at", "woke_at", "idle_days")
+    )
+
+
+def _role_changes(records: DataFrame) -> DataFrame:
+    """The successful grants and revokes of roles."""
+    return (
+        records.where("action_name IN ('GRANT', 'REVOKE') AND return_code = 0")
+        .selectExpr("target_user AS grantee", "role AS role_name", f"{_UTC} AS time", "action_name = 'GRANT' AS grants")
+        .dropna()
+    )
+
+
+def short_lived_grants(records: DataFrame, within: timedelta = timedelta(days=1)) -> DataFrame:
+    """The roles that were revoked `within` a short time of their latest grant, and so escape periodic checks.
+
+    Each revoke is paired with the change just before it. At equal times the grant comes first.
+    """
+    changes, order = _role_changes(records).distinct(), ["time", F.desc("grants")]
+    paired = with_previous(changes, _HOLDING, order, time_chunk("time"), granted_at="time", was_granted="grants")
+    return (
+        paired.where("was_granted AND NOT grants")
+        .select(*_HOLDING, "granted_at", F.col("time").alias("revoked_at"))
+        .where(F.col("revoked_at") <= F.col("granted_at") + within)
+    )
+
+
 def direct_roles(records: DataFrame) -> DataFrame:
     """The pairs of `grantee` and `role_name` whose latest change is a grant. A revoke wins a tie."""
-    action, time = F.col("action_name"), F.col(_UTC)
     return (
-        records.where(action.isin("GRANT", "REVOKE") & (F.col("return_code") == 0))
-        .dropna(subset=["target_user", "role", _UTC])
-        .groupBy(F.col("target_user").alias("grantee"), F.col("role").alias("role_name"))
-        .agg(F.max(time).alias("changed_at"), F.max(F.when(action == "REVOKE", time)).alias("revoked_at"))
+        _role_changes(records)
+        .groupBy(*_HOLDING)
+        .agg(F.max("time").alias("changed_at"), F.max(F.when(~F.col("grants"), F.col("time"))).alias("revoked_at"))
         .where("NOT changed_at <=> revoked_at")
-        .select("grantee", "role_name")
+        .select(*_HOLDING)
     )
 
 
