@@ -42,13 +42,20 @@ def test_the_join_comes_before_the_ranking(spark):
     assert [row[1:] for row in sorted(bag(page, "rn", "sessionid", "sql_text"))] == expected
 
 
-def test_a_page_too_deep_for_a_top_k_gives_the_same_rows(spark, tangled_dir, monkeypatch):
+@pytest.mark.parametrize("module, limit", [(ordering, "TOP_K_ROWS"), (paging, "TOP_K_ROWS"), (paging, "TOP_K_INPUT")])
+def test_a_page_beyond_the_limits_of_a_top_k_has_the_same_rows(spark, tangled_dir, monkeypatch, module, limit):
     data = Folder(spark, tangled_dir)
     expected = bag(paging.page_enriched(scan_trail(data), scan_base(data), 3))
-    monkeypatch.setattr(ordering, "TOP_K_ROWS", 10)
+    monkeypatch.setattr(module, limit, 10)
     assert bag(paging.page_enriched(scan_trail(data), scan_base(data), 3)) == expected
 
 
+def test_null_times_can_fill_a_page_at_either_end(spark):
+    events = [event(n, None, dbusername=str(n)) for n in range(4)] + [event(9, at(), dbusername="9")]
+    assert column(paging.page_enriched(frame(spark, TRAIL, events), frame(spark, BASE), size=2), "sessionid") == [0, 1]
+    assert column(paging.page_base(frame(spark, BASE, events), size=2), "dbusername") == ["0", "9"]
+
+
 def test_a_page_pushes_its_time_bound_into_both_scans(spark, tmp_path, capsys):
     events = [event(n, at(minutes=-n)) for n in range(9)]
     data = Folder(spark, write_tables(tmp_path, unified_trail=events, unified_base=events))

@@ -37,7 +37,7 @@ def test_catching_up_resumes_at_the_first_unfinished_day(spark, data):
     assert bag(stopped.read()) == bag(straight.read())
 
 
-@pytest.mark.parametrize("commit", [1, 2])
+@pytest.mark.parametrize("commit", [1, 2, 3])
 def test_expiry_loses_and_doubles_nothing_after_a_stop(spark, replica, commit):
     archive, everything = Table.scratch(spark, "archive"), bag(replica.read())
     with stopped_before_commit(commit):
@@ -51,6 +51,22 @@ def test_expiry_loses_and_doubles_nothing_after_a_stop(spark, replica, commit):
     assert max(column(archive.read(), "event_timestamp")) < column(replica.read(), "event_timestamp")[0]
 
 
+def test_expiry_leaves_live_days_and_other_replicas_rows_alone(spark):
+    def days(*numbers):
+        return frame(spark, layouts.PG_REPLICA, [event(n, at(days=n)) for n in numbers])
+
+    first, second, archive = (Table.scratch(spark, "table") for _ in range(3))
+    for replica in (first, second):
+        replica.append(days(0, 1, 2, 15))
+        maintenance.expire_replica_rows(replica, archive)
+    settled = first.folders(event_day=[at(days=2).date(), at(days=15).date()])
+    first.append(days(16))
+    maintenance.expire_replica_rows(first, archive)
+    assert len(settled) == 2 and set(settled) < set(first.folders())
+    assert column(first.read(), "sessionid") == [2, 15, 16]
+    assert column(archive.read(), "sessionid") == [0, 0, 1]
+
+
 REWRITES = {
     "upsert": lambda data, replica: maintenance.upsert_replica(scan_trail(data), replica),
     "backfill": lambda data, replica: maintenance.backfill_sql_text(scan_base(data), replica),

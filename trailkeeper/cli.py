@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailkeeper import layouts
 from trailkeeper.operators import enrich, lookups, paging
 from trailkeeper.plans import all_jobs
-from trailkeeper.replication import maintenance, policies, requests
+from trailkeeper.replication import maintenance, policies, requests, transfers
 from trailkeeper.session import build_session
 from trailkeeper.sources.files import Folder, Source, scan_base, scan_trail
 from trailkeeper.sources.jdbc import Database, database_replica
@@ -114,6 +114,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the rows of a key-checked replica that another, such as one in a database, lacks."""
+    rows, target = Table(spark, options.source).read(), _target(spark, options, "mysql_replica")
+    print(json.dumps({"admitted": transfers.publish_replica(rows, target, _quarantine(spark, options)).count()}))
+
+
 def _values(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the users or the actions that occur in a replica."""
     collation = lookups.FOLDING_COLLATION if options.fold else None
@@ -232,6 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     timing.add_argument("--interval", help="time between micro-batches, such as '30 seconds'")
     timing.add_argument("--once", action="store_true", help="take what has landed and stop")
 
+    publish = add(_publish, *target, "--quarantine")
+    publish.add_argument("--source", required=True, help="folder of the replica to copy from")
+
     values = add(_values, *target, "--layout", "--output")
     values.add_argument("column", choices=lookups.LISTED_COLUMNS)
     values.add_argument("--fold", action="store_true", help="ignore case and accents")

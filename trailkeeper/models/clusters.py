@@ -38,14 +38,13 @@ def cluster_accounts(trail: DataFrame, groups: int = 5, tolerance: float = 1e-4,
     actions = sorted(name for [name] in counts.select("action_name").distinct().collect())
     profiles = pin(_profiles(counts, actions))
 
-    centres = means = _starting_centres(profiles, groups)
+    centres = means = following = _starting_centres(profiles, groups)
     for _ in range(max_steps if actions else 0):
+        centres = following
         means, misfit = _group_means(profiles, centres)
-        if len(means) < groups and misfit is not None:
-            centres = np.vstack([means, misfit])
-        elif len(means) < len(centres) or np.abs(means - centres).max() > tolerance:
-            centres = means
-        else:
+        # A missing group is founded on the profile that fits worst.
+        following = np.vstack([means, misfit]) if len(means) < groups and misfit else means
+        if len(following) == len(means) == len(centres) and np.abs(means - centres).max() <= tolerance:
             break
 
     accounts = _assign(profiles, centres).withColumn("distance", _distance(_literal(means)[F.col("cluster_no")]))

@@ -72,7 +72,9 @@ def too_long_column(rows: DataFrame, lengths: Mapping[str, int]) -> Column:
 
 def split_rejected(rows: DataFrame, reason: Column, name: str = "reason") -> tuple[DataFrame, DataFrame]:
     """The rows without a `reason` to reject them, and the others with it in the column `name`."""
-    return rows.where(reason.isNull()), rows.withColumn(name, reason).where(F.col(name).isNotNull())
+    rejected = rows.withColumn(name, reason).where(F.col(name).isNotNull())
+    # Rejects are few; gathering them avoids one tiny quarantine file per input partition.
+    return rows.where(reason.isNull()), rejected.hint("rebalance", name)
 
 
 def split_too_long(rows: DataFrame, lengths: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from trailkeeper.workspace import estimated_bytes, small_frame
 # The largest batch whose keys, one short value per row, are broadcast.
 BROADCAST_KEYS = 100_000
 
-# A key is hot from this many rows on. Tables under the given size are not searched for hot keys.
+# A key is hot from this many rows on. Only files of at least the given size are searched for hot keys.
 HOT_KEY_ROWS = 1_000_000
 SEARCHED_BYTES = 256 * 2**20
 
@@ -72,7 +72,7 @@ def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hottest keys, judged from a sample, with the `_shares` each needs. The others are joined as usual."""
-    if estimated_bytes(rows) < SEARCHED_BYTES:
+    if (estimated_bytes(rows) or 0) < SEARCHED_BYTES:
         return None
     hits_per_share = 100
     hits = rows.select(*keys).dropna().sample(hits_per_share / HOT_KEY_ROWS, seed=0).groupBy(*keys).count()

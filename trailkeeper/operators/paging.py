@@ -8,7 +8,7 @@ row lies; that bound is pushed into the scans, and only the rows inside it are r
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,10 @@ from trailkeeper.operators.ordering import TOP_K_ROWS, ascending, number_rows, r
 
 PAGE_SIZE = 100
 
+# A top-k merges k rows of every partition in one task. With more candidates than this, which takes a
+# flood of equal or null times, they are sorted across the cluster instead.
+TOP_K_INPUT = 10_000_000
+
 LEGACY_ORDER = ("extended_timestamp", "entryid")
 BASE_PAGE_COLUMNS = ("audit_type", "os_username", "event_timestamp", "userhost", "dbusername", "action_name")
 SUMMARY_COLUMNS = ("audit_type", "os_username", "sessionid", "userhost", "event_timestamp", "action_name")
@@ -77,9 +81,8 @@ def page_ranked(
 ) -> DataFrame:
     """Growing pages of the core columns. `rn` is the newest-first rank and `rnum` the place in the page."""
     wanted = locate_pages(pages, size, fixed_size)
-    depth = wanted[-1].last
-    recent = _head_filter(trail, "event_timestamp", depth, newest=True)
-    return _cut(rank_newest_first(project_core(trail).where(recent), depth), wanted)
+    head = _find_head(trail, "event_timestamp", wanted[-1].last, newest=True)
+    return _cut(rank_newest_first(project_core(trail).where(head.condition), head.limit), wanted)
 
 
 def page_enriched(
@@ -90,10 +93,9 @@ def page_enriched(
     The join never drops an event, so the bound found on the trail alone also holds for the joined rows.
     """
     wanted = locate_pages(pages, size, fixed_size)
-    depth = wanted[-1].last
-    recent = _head_filter(trail, "event_timestamp", depth, newest=True)
-    events = attach_sql_text(project_core(trail).where(recent), base.where(recent))
-    return _cut(rank_newest_first(events, depth), wanted)
+    head = _find_head(trail, "event_timestamp", wanted[-1].last, newest=True)
+    events = attach_sql_text(project_core(trail).where(head.condition), base.where(head.condition))
+    return _cut(rank_newest_first(events, head.limit), wanted)
 
 
 def paginate(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -104,31 +106,37 @@ def paginate(events: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 
 def _oldest_first_pages(rows: DataFrame, leading: Sequence[str], wanted: Sequence[Page]) -> DataFrame:
-    depth = wanted[-1].last
-    early = rows.where(_head_filter(rows, leading[0], depth, newest=False))
-    return _overall_rnum(_cut(number_rows(early, ascending(rows.columns, leading), "rn", depth), wanted))
+    head = _find_head(rows, leading[0], wanted[-1].last, newest=False)
+    numbered = number_rows(rows.where(head.condition), ascending(rows.columns, leading), "rn", head.limit)
+    return _overall_rnum(_cut(numbered, wanted))
 
 
-def _head_filter(rows: DataFrame, column: str, depth: int, newest: bool) -> Column:
-    """A filter on the time `column` that keeps the `depth` newest or oldest rows, and few others.
+class _Head(NamedTuple):
+    """The rows that need ranking, and the `limit` for a top-k unless they are too many for one."""
 
-    Null times always pass, since they belong at one end of either order. If the leading minutes do not
-    hold enough rows, everything passes.
-    """
+    condition: Column
+    limit: int | None
+
+
+def _find_head(rows: DataFrame, column: str, depth: int, newest: bool) -> _Head:
+    """Find the minutes that hold the `depth` newest or oldest rows. Null times count as the newest."""
     time = F.col(column)
-    edge, order = (F.min(time), F.desc("edge")) if newest else (F.max(time), F.asc("edge"))
-    minutes = (
-        rows.groupBy(slot_start(time, timedelta(minutes=1)))
+    edge, order = (F.min(time), F.desc_nulls_first("edge")) if newest else (F.max(time), F.asc_nulls_last("edge"))
+    minute = slot_start(F.coalesce(time, time_literal(date(1970, 1, 1))), timedelta(minutes=1))
+    leading = (
+        rows.groupBy(minute, time.isNull())
         .agg(edge.alias("edge"), F.count("*").alias("size"))
         .orderBy(order)
         .limit(min(depth, TOP_K_ROWS))
+        .withColumn("reached", F.sum("size").over(Window.orderBy(order)))
+        .where(F.col("reached") - F.col("size") < depth)
     )
-    reached = minutes.select("edge", F.sum("size").over(Window.orderBy(order)).alias("reached"))
-    enough = reached.where(F.col("reached") >= depth)
-    [[bound]] = enough.agg(F.min_by("edge", "reached")).collect()
-    if bound is None:
-        return F.lit(True)
-    return time.isNull() | (time >= time_literal(bound) if newest else time <= time_literal(bound))
+    [[bound, size]] = leading.agg(F.max_by("edge", "reached"), F.coalesce(F.max("reached"), F.lit(0))).collect()
+    if size < depth or (bound is None and not newest):
+        condition = F.lit(True)
+    else:
+        condition = time.isNull() | (time >= time_literal(bound)) if newest else time <= time_literal(bound)
+    return _Head(condition, depth if size <= TOP_K_INPUT else None)
 
 
 def _cut(ranked: DataFrame, pages: Sequence[Page]) -> DataFrame:

@@ -4,7 +4,7 @@ Each job swaps the table in one commit, so a stop leaves the old rows or the new
 """
 
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from trailkeeper.operators.enrich import least_texts
 from trailkeeper.operators.joins import join_null_safe, without_keys_of
 from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
 from trailkeeper.replication.policies import UNRANKED
-from trailkeeper.sources.table import Table
+from trailkeeper.sources.table import Table, partition_value
 from trailkeeper.workspace import stage
 
 RETENTION = timedelta(days=14)
 
-_LAST_MOVE = "last_archive_move"
+_OPEN_MOVE = "open_archive_move"
 
 
 def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
@@ -69,23 +69,25 @@ def compact_replica(replica: Table) -> DataFrame:
 
 
 def expire_replica_rows(replica: Table, archive: Table, retention: timedelta = RETENTION) -> None:
-    """Move the days that ended more than `retention` before the newest stored day to `archive`.
+    """Move the days that lie more than `retention` before the newest stored day to `archive`.
 
-    The archive, which serves this one replica, gets a folder per day. It commits first, so no row is
-    ever in neither table. Both commits name the move. If the replica never confirmed the archive's last
-    one, those rows are still live, and their archived copies are dropped as the move is redone.
+    Both tables end up with a folder per day, so a later run leaves the days that are still live untouched.
+
+    The replica first announces the move, then the archive takes the rows, and last the replica lets go of
+    them, so no row is ever in neither table. If an announced move was never finished, its rows are still
+    live, and any archived copies are dropped as it is redone.
     """
+    mark = high_water_mark(replica.read())
+    move = replica.version().progress.get(_OPEN_MOVE) or f"move {uuid.uuid4().hex}"
+    replica.commit(progress={_OPEN_MOVE: move})
     before, archived = replica.version(), archive.version()
-    rows = replica.read(before.folders)
-    mark = high_water_mark(rows)
-    cutoff = time_literal(mark and mark.date() - retention)
-    time = F.col("event_timestamp")
-
-    last_move = archived.progress.get(_LAST_MOVE, {})
-    unconfirmed = last_move.get("folders", ()) if last_move.get("id") != before.progress.get(_LAST_MOVE) else ()
-    folders = archive.write(rows.where(time < cutoff).withColumn("event_day", event_day()), split_by=["event_day"])
-    move = {"id": uuid.uuid4().hex, "folders": folders}
-    archive.commit(add=folders, drop=unconfirmed, progress={_LAST_MOVE: move}, after=archived)
-    if folders:
-        live = replica.write(rows.where(time.isNull() | (time >= cutoff)))
-        replica.commit(add=live, drop=before.folders, progress={_LAST_MOVE: move["id"]}, after=before)
+
+    first_live_day = mark.date() - retention if mark else date.min
+    unsettled = [f for f in before.folders if (partition_value(f, "event_day") or "") < str(first_live_day)]
+    rows = replica.read(unsettled).withColumn("event_day", event_day())
+    is_old = F.col("event_timestamp") < time_literal(first_live_day)
+
+    old = archive.write(rows.where(is_old), split_by=["event_day"])
+    archive.commit(add=old, drop=archived.progress.get(move, ()), progress={move: old}, after=archived)
+    live = replica.write(rows.where(~is_old | is_old.isNull()), split_by=["event_day"]) if old else unsettled
+    replica.commit(add=live, drop=unsettled, progress={_OPEN_MOVE: None}, after=before)

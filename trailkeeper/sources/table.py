@@ -52,8 +52,9 @@ class Step:
 
 
 def partition_value(folder: str, column: str) -> str | None:
-    """The value of a partition column in one of a table's folders, as text."""
-    value = dict(part.split("=", 1) for part in folder.split("/"))[column]
+    """The value of a partition column in one of a table's folders, as text; None if it is null or absent."""
+    levels = dict(level.split("=", 1) for level in folder.split("/")) if _is_load(folder) else {}
+    value = levels.get(column, _NULL_PARTITION)
     return None if value == _NULL_PARTITION else unquote(value)
 
 
@@ -78,13 +79,16 @@ class Table:
         """A new table in the session's shared folder."""
         return cls(spark, new_folder(spark, label), **settings)
 
+    def exists(self) -> bool:
+        return self.version().number > 0
+
     def create(self, seed: str | None = None) -> Table:
         """Create the table unless it exists.
 
         With `seed` it starts as a copy of the files at that path. They are listed, not duplicated, so
         the copy is free; they must stay in place and are never written to.
         """
-        if not self.version().number:
+        if not self.exists():
             if self._files.glob(f"{self.path}/*.{self.file_format}"):
                 raise ValueError(f"{self.path} holds plain files; give it as the seed of a table elsewhere")
             self.commit(add=[FileSystem(self.spark, seed).resolve(seed)] if seed else [])

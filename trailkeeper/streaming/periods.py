@@ -29,7 +29,7 @@ class PeriodTable:
         """Create the table, with the columns of `like`, unless it exists."""
         self.table.layout = self.with_period(like, time).schema.toNullable()
         width = self.width.total_seconds()
-        if not self.table.version().number:
+        if not self.table.exists():
             self.table.commit(progress={"period_seconds": width})
         if self.table.version().progress.get("period_seconds") != width:
             raise ValueError(f"the table at {self.table.path} has periods of another length")

@@ -57,7 +57,7 @@ def stream_value_lists(
         "1L AS event_count",
         "event_timestamp AS last_seen",
     )
-    if not target.version().number:
+    if not target.exists():
         known = ["false AS is_new", "0L AS event_count", "CAST(NULL AS timestamp_ntz) AS last_seen"]
         target.append(value_lists(replica).selectExpr("*", *known))
 

@@ -60,9 +60,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's estimate of the size of `rows`, which starts from the sizes of their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The optimiser's estimate of the size of `rows`, from their files. None if it has no basis, as with JDBC."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # Spark assumes exabytes for a source without statistics.
+    return estimate if estimate < 2**56 else None
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[object]], layout: StructType | str) -> DataFrame:
