@@ -48,7 +48,8 @@ def landing(spark, tmp_path):
 
 @pytest.fixture
 def by_period(spark, tmp_path):
-    return PeriodTable(spark, str(tmp_path / "target"))
+    """Periods of an hour, so that windows and spans often cross their borders."""
+    return PeriodTable(spark, str(tmp_path / "target"), timedelta(hours=1))
 
 
 @pytest.fixture
@@ -193,4 +194,4 @@ def test_the_length_of_a_period_cannot_change(spark, by_period):
     rows = frame(spark, layouts.TRAIL)
     by_period.create(rows, "event_timestamp")
     with pytest.raises(ValueError, match="another length"):
-        PeriodTable(spark, by_period.table.path, timedelta(hours=1)).create(rows, "event_timestamp")
+        PeriodTable(spark, by_period.table.path, timedelta(days=1)).create(rows, "event_timestamp")

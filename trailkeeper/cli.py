@@ -109,7 +109,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         query = replicate.stream_append_all(trail, lambda: scan_base(source), target, **timing)
     else:
         start = replicate.stream_by_session if options.policy == "session" else replicate.stream_by_timestamp
-        target.layout = layouts.MYSQL_REPLICA
         query = start(trail, lambda: scan_base(source), target, _quarantine(spark, options), **timing)
     query.awaitTermination()
 

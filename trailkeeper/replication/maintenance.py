@@ -4,6 +4,7 @@ Each job swaps the table in one commit, so a stop leaves the old rows or the new
 """
 
 import uuid
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,8 @@ def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
 
     Returns the new table with `change_kind`: `inserted`, `updated`, `unchanged` or `retained`.
     """
-    stored = replica.read()
+    folders = replica.folders()
+    stored = replica.read(folders)
     source = first_row_per_key(trail, EVENT_KEY, ascending(CORE_COLUMNS))
     payload = [name for name in CORE_COLUMNS if name not in EVENT_KEY]
     current, fresh = F.struct(*payload), F.col("fresh")
@@ -43,20 +45,22 @@ def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
     inserted = without_keys_of(source, stored, EVENT_KEY).withColumns(
         {"rnum": F.lit(UNRANKED), "rn": F.lit(UNRANKED), "change_kind": F.lit("inserted")}
     )
-    return replica.replace(merged.unionByName(inserted, allowMissingColumns=True), notes=["change_kind"])
+    return replica.replace(merged.unionByName(inserted, allowMissingColumns=True), folders, notes=["change_kind"])
 
 
-def backfill_sql_text(base: DataFrame, replica: Table) -> DataFrame:
+def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] | None = None) -> DataFrame:
     """Fill in text that reached the source after its event was stored. Returns the table with `was_filled`.
 
-    Only the rows without text, and the texts that they ask for, take part in the join.
+    Only the rows without text, and the texts that they ask for, take part in the join. Text is
+    seldom very late, so a regular run can name just the replica's recent `folders`, and rewrites only those.
     """
-    stored, has_text = replica.read(), F.col("sql_text").isNotNull()
+    folders = replica.folders() if folders is None else folders
+    stored, has_text = replica.read(folders), F.col("sql_text").isNotNull()
     lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
     texts = stage(least_texts(base.join(stage(lacking.select(key).distinct()), key, "left_semi")))
     filled = lacking.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
     untouched = stored.where(has_text).withColumn("was_filled", F.lit(False))
-    return replica.replace(untouched.unionByName(filled), notes=["was_filled"])
+    return replica.replace(untouched.unionByName(filled), folders, notes=["was_filled"])
 
 
 def compact_replica(replica: Table) -> DataFrame:
@@ -64,8 +68,9 @@ def compact_replica(replica: Table) -> DataFrame:
     # The event key leads, so that sorting rarely has to compare the other columns.
     content = dict.fromkeys([*EVENT_KEY, *CORE_COLUMNS, "sql_text"])
     best_rank = F.min(F.struct("rn", "rnum"))
-    sets = replica.read().groupBy(*content).agg(best_rank.alias("best"), F.count("*").alias("copies"))
-    return replica.replace(sets.select(*content, "best.*", "copies"), notes=["copies"])
+    folders = replica.folders()
+    sets = replica.read(folders).groupBy(*content).agg(best_rank.alias("best"), F.count("*").alias("copies"))
+    return replica.replace(sets.select(*content, "best.*", "copies"), folders, notes=["copies"])
 
 
 def expire_replica_rows(replica: Table, archive: Table, retention: timedelta = RETENTION) -> None:

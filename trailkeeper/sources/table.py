@@ -106,7 +106,10 @@ class Table:
         if layout is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         reader = self.spark.read.format(self.file_format).options(**self.options).schema(layout)
-        if self.partition_by and folders:
+        if not folders:
+            # The limit tells the optimiser that there are no rows, so that it drops joins with them.
+            return reader.load([]).limit(0)
+        if self.partition_by:
             return reader.option("basePath", self.path).load(self.locations(folders)).to(layout)
         return reader.load(self.locations(folders))
 

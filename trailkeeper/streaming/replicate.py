@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkeeper.functions.text import clean_text, text_prefix
-from trailkeeper.layouts import TEXT_KEY
+from trailkeeper.layouts import MYSQL_REPLICA, TEXT_KEY
 from trailkeeper.operators.enrich import attach_sql_text, ranked_batch
 from trailkeeper.operators.joins import Reach
 from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp
@@ -45,6 +45,7 @@ def _stream_policy(
         policy(ranked_batch(batch, _texts_for(batch, base)), target.once(step), quarantine.once(step))
         merge_appends(step, target, quarantine)
 
+    target.layout = target.layout or MYSQL_REPLICA
     return start_stream(trail, apply, target.create(), interval)
 
 
