@@ -31,9 +31,9 @@ def test_a_key_that_is_hot_on_the_right_is_spread(spark, monkeypatch, input_part
     assert max(bag(joined, "task").values()) <= busiest_share * joined.num_rows
 
 
-def test_a_batch_reaches_over_whole_milliseconds(spark):
-    stored = frame(spark, TRAIL, [event(n, at(milliseconds=n / 2)) for n in range(8)] + [event(9, None)])
-    reach = joins.Reach(frame(spark, TRAIL, [event(1, at(0.0015)), event(7, at(0.002)), event(None, None)]))
+def test_a_batch_reaches_over_whole_milliseconds(as_if_large):
+    stored = frame(as_if_large, TRAIL, [event(n, at(milliseconds=n / 2)) for n in range(8)] + [event(9, None)])
+    reach = joins.Reach(frame(as_if_large, TRAIL, [event(1, at(0.0015)), event(7, at(0.002)), event(None, None)]))
     assert column(reach.in_time(stored), "sessionid") == [2, 3, 4, 5]
     assert column(reach.in_time(stored, with_null_times=True), "sessionid") == [2, 3, 4, 5, 9]
     assert column(reach.by_key(stored, F.col("sessionid")), "sessionid") == [1, 7]

@@ -2,7 +2,7 @@ import uuid
 
 import pytest
 
-from tests.support import at, bag, column, event, frame
+from tests.support import at, bag, column, event, frame, settings
 from trailkeeper import layouts
 from trailkeeper.operators import admission, joins
 from trailkeeper.replication import policies
@@ -17,6 +17,12 @@ def page(spark, rows=PAGE):
     return frame(spark, layouts.PG_REPLICA, records)
 
 
+@pytest.fixture(autouse=True)
+def nothing_is_small(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     replica = create_replica(spark, str(tmp_path / "keyed"), layouts.MYSQL_REPLICA)

@@ -59,6 +59,13 @@ def _day(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(enrich.events_of_day(scan_trail(source), scan_base(source), options.day), options)
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land the events that meet a condition. Repeating an extract number replaces that extract."""
+    params = dict(pair.split("=", 1) for pair in options.param)
+    landed = transfers.extract_events(_source(spark, options), options.landing, options.number, options.where, params)
+    print(json.dumps({"extract_no": options.number, "landed": landed.count()}))
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replicate pages under a policy and report what each request stored."""
     target = _target(spark, options, requests.policy_named(options.policy).replica)
@@ -214,6 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     day = add(_day, *source, "--output")
     day.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
 
+    extract = add(_extract, *source)
+    extract.add_argument("--landing", required=True, help="folder for the extracts")
+    extract.add_argument("--number", type=_positive, default=1, help="number of this extract (default: 1)")
+    extract.add_argument("--where", default="true", help="SQL condition, which may use :name parameters")
+    extract.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+
     sync = add(_sync, *source, *target, "--quarantine", "--page", "--size")
     sync.add_argument("--policy", required=True, choices=requests.POLICIES)
 

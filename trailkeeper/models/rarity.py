@@ -8,7 +8,7 @@ from trailkeeper.functions.times import event_day
 from trailkeeper.operators.history import legacy_only
 from trailkeeper.operators.ordering import number_rows
 from trailkeeper.operators.sequences import time_chunk, with_previous
-from trailkeeper.workspace import pin, stage
+from trailkeeper.workspace import join_side, pin, stage
 
 FACETS = ("hour", "host", "action", "object")
 
@@ -34,7 +34,7 @@ def score_session_rarity(trail: DataFrame) -> DataFrame:
     pairs = pin(steps.groupBy("before", "action_name").agg(F.sum("count").alias("seen")))
     actions = pairs.agg(F.count_distinct("action_name")).scalar()
     chance = (F.col("seen") + 1) / (F.sum("seen").over(Window.partitionBy("before")) + actions)
-    surprises = stage(pairs.select("before", "action_name", F.ln(1 / chance).alias("surprise")))
+    surprises = join_side(pairs.select("before", "action_name", F.ln(1 / chance).alias("surprise")))
     return (
         steps.join(surprises, ["before", "action_name"])
         .groupBy("sessionid")
@@ -117,4 +117,4 @@ def _peer_shares(usage: DataFrame) -> DataFrame:
     facet_totals = users.groupBy("facet").agg(F.sum("users").alias("all_users"))
     # There are only as many totals as facets.
     shares = users.join(F.broadcast(facet_totals), "facet")
-    return stage(shares.selectExpr("facet", "value", "users / all_users AS peer_share"))
+    return join_side(shares.selectExpr("facet", "value", "users / all_users AS peer_share"))

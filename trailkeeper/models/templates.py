@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import bare_statement
 from trailkeeper.functions.values import evaluated_once
-from trailkeeper.workspace import pin, stage
+from trailkeeper.workspace import join_side, pin
 
 SLOT = "<*>"
 
@@ -43,7 +43,7 @@ def learn_templates(
         .agg(F.sort_array(F.collect_list("place")).alias("slots"))
     )
     return (
-        distinct.join(stage(slots), "skeleton", "left")
+        distinct.join(join_side(slots), "skeleton", "left")
         .groupBy(_template().alias("template"), "skeleton", "slots")
         .agg(F.sum("count").alias("template_count"))
         .where(F.col("template_count") >= min_support)
@@ -60,7 +60,7 @@ def match_templates(statements: DataFrame, templates: DataFrame) -> DataFrame:
         .join(templates.select("template", "template_count"), "template", "left")
         .withColumns({"is_known": F.isnotnull("template_count"), "template_count": F.zeroifnull("template_count")})
     )
-    return statements.join(stage(matches), "statement", "left").select(
+    return statements.join(join_side(matches), "statement", "left").select(
         *statements.columns, "template", "slot_values", "template_count", "is_known"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import end_of_millisecond, time_literal, to_millis
 from trailkeeper.operators.ordering import first_row_per_key
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import join_side
 
 GateMode = Literal["batch", "row"]
 
@@ -36,7 +36,7 @@ def first_per_key(batch: DataFrame, key: Column, unless_in: DataFrame | None = N
 
 def anti_join(batch: DataFrame, replica: DataFrame, key: Column) -> DataFrame:
     """The rows whose `key` is not stored. A null key never is."""
-    stored = stage(replica.select(key.alias("_stored")).distinct())
+    stored = join_side(replica.select(key.alias("_stored")).distinct())
     return batch.join(stored, key == F.col("_stored"), "left_anti")
 
 

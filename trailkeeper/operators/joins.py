@@ -1,20 +1,22 @@
 """Joins for keys that hold nulls or are hot, and for small batches against large tables."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import end_of_millisecond, time_literal, to_millis
 from trailkeeper.operators.ordering import Order, first_row_per_key, time_first
-from trailkeeper.workspace import estimated_bytes, small_frame
+from trailkeeper.workspace import estimated_bytes, is_small, small_frame
 
 # The largest batch whose keys, one short value per row, are broadcast.
-BROADCAST_KEYS = 100_000
+BROADCAST_KEYS = 2_000_000
 
 # A key is hot from this many rows on. Only files of at least the given size are searched for hot keys.
 HOT_KEY_ROWS = 1_000_000
 SEARCHED_BYTES = 256 * 2**20
+_HOTTEST_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -77,28 +79,37 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hits_per_share = 100
     hits = rows.select(*keys).dropna().sample(hits_per_share / HOT_KEY_ROWS, seed=0).groupBy(*keys).count()
     hot = hits.select(*keys, F.ceil(F.col("count") / hits_per_share).cast("int").alias("_shares")).where("_shares > 1")
-    hottest = hot.orderBy(F.desc("_shares")).take(BROADCAST_KEYS)
+    hottest = hot.orderBy(F.desc("_shares")).take(_HOTTEST_KEYS)
     return F.broadcast(small_frame(rows.sparkSession, hottest, hot.schema)) if hottest else None
 
 
 class Reach:
-    """How far a batch reaches, so that joining it to a much larger table does not shuffle that table."""
+    """How far a batch reaches, so that joining it to a much larger table does not shuffle that table.
+
+    Each method keeps at least the rows that can match. A table that is small anyway is not narrowed.
+    """
 
     def __init__(self, batch: DataFrame):
         self._batch = batch
-        extent = batch.agg(F.count("*"), F.min("event_timestamp"), F.max("event_timestamp"))
-        [[self._size, self._oldest, self._newest]] = extent.collect()
 
     def in_time(self, rows: DataFrame, with_null_times: bool = False) -> DataFrame:
         """The rows from the batch's first millisecond to its last, as a filter that reaches the scan."""
         time = F.col("event_timestamp")
-        first = to_millis(time_literal(self._oldest))
-        last = time_literal(self._newest and end_of_millisecond(self._newest))
-        return rows.where(time.between(first, last) | (time.isNull() & F.lit(with_null_times)))
+        in_reach = time.isNotNull()
+        if not is_small(rows):
+            _, oldest, newest = self._extent
+            last = time_literal(newest and end_of_millisecond(newest))
+            in_reach = time.between(to_millis(time_literal(oldest)), last)
+        return rows.where(in_reach | time.isNull() if with_null_times else in_reach)
 
     def by_key(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows that share `key` with the batch; all rows if it has too many keys to broadcast."""
-        if self._size > BROADCAST_KEYS:
+        if is_small(rows) or self._extent.size > BROADCAST_KEYS:
             return rows
-        keys = F.broadcast(self._batch.select(key.alias("_wanted")))
+        keys = F.broadcast(self._batch.select(key.alias("_wanted")).distinct())
         return rows.join(keys, key == F.col("_wanted"), "left_semi")
+
+    @cached_property
+    def _extent(self) -> Row:
+        time = F.col("event_timestamp")
+        return self._batch.agg(F.count("*").alias("size"), F.min(time), F.max(time)).first()

@@ -12,7 +12,7 @@ from trailkeeper.layouts import TEXT_KEY
 from trailkeeper.operators.admission import high_water_mark
 from trailkeeper.operators.ordering import first_row_per_key, newest_first, sort_newest_first, top_per_key
 from trailkeeper.operators.paging import PAGE_SIZE
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import join_side
 
 # Ignores case and accents, as the key-checked replica's database does.
 FOLDING_COLLATION = "UNICODE_CI_AI"
@@ -104,9 +104,9 @@ def lookup_replica_rows(replica: DataFrame, requests: DataFrame) -> DataFrame:
         _probes("event_timestamp"),
     )
     key = ["probe", "key"]
-    matches = stored.join(stage(asked.select(key).distinct()), key, "left_semi")
+    matches = stored.join(join_side(asked.select(key).distinct()), key, "left_semi")
     newest = first_row_per_key(matches, key, [F.desc_nulls_first("stored_timestamp"), "stored_uuid"])
-    return asked.join(stage(newest), key, "left").select("request_id", "probe", "stored_uuid", "stored_timestamp")
+    return asked.join(join_side(newest), key, "left").select("request_id", "probe", "stored_uuid", "stored_timestamp")
 
 
 def _probes(time_column: str) -> Column:

@@ -76,9 +76,7 @@ def page_summary(trail: DataFrame, pages: Pages = 1, size: int = PAGE_SIZE) -> D
     return page_detail(trail, pages, size).select("page_no", *SUMMARY_COLUMNS, "rnum")
 
 
-def page_ranked(
-    trail: DataFrame, pages: Pages = 1, size: int = PAGE_SIZE, fixed_size: bool = False
-) -> DataFrame:
+def page_ranked(trail: DataFrame, pages: Pages = 1, size: int = PAGE_SIZE, fixed_size: bool = False) -> DataFrame:
     """Growing pages of the core columns. `rn` is the newest-first rank and `rnum` the place in the page."""
     wanted = locate_pages(pages, size, fixed_size)
     head = _find_head(trail, "event_timestamp", wanted[-1].last, newest=True)
@@ -122,6 +120,7 @@ def _find_head(rows: DataFrame, column: str, depth: int, newest: bool) -> _Head:
     """Find the minutes that hold the `depth` newest or oldest rows. Null times count as the newest."""
     time = F.col(column)
     edge, order = (F.min(time), F.desc_nulls_first("edge")) if newest else (F.max(time), F.asc_nulls_last("edge"))
+    # `slot_start` would drop the null times, so they get a stand-in and a group of their own.
     minute = slot_start(F.coalesce(time, time_literal(date(1970, 1, 1))), timedelta(minutes=1))
     leading = (
         rows.groupBy(minute, time.isNull())
@@ -134,8 +133,10 @@ def _find_head(rows: DataFrame, column: str, depth: int, newest: bool) -> _Head:
     [[bound, size]] = leading.agg(F.max_by("edge", "reached"), F.coalesce(F.max("reached"), F.lit(0))).collect()
     if size < depth or (bound is None and not newest):
         condition = F.lit(True)
+    elif newest:
+        condition = time.isNull() | (time >= time_literal(bound))
     else:
-        condition = time.isNull() | (time >= time_literal(bound)) if newest else time <= time_literal(bound)
+        condition = time <= time_literal(bound)
     return _Head(condition, depth if size <= TOP_K_INPUT else None)
 
 

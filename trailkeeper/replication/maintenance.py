@@ -19,7 +19,7 @@ from trailkeeper.operators.joins import join_null_safe, without_keys_of
 from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
 from trailkeeper.replication.policies import UNRANKED
 from trailkeeper.sources.table import Table, partition_value
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import join_side
 
 RETENTION = timedelta(days=14)
 
@@ -57,7 +57,7 @@ def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] |
     folders = replica.folders() if folders is None else folders
     stored, has_text = replica.read(folders), F.col("sql_text").isNotNull()
     lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
-    texts = stage(least_texts(base.join(stage(lacking.select(key).distinct()), key, "left_semi")))
+    texts = join_side(least_texts(base.join(join_side(lacking.select(key).distinct()), key, "left_semi")))
     filled = lacking.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
     untouched = stored.where(has_text).withColumn("was_filled", F.lit(False))
     return replica.replace(untouched.unionByName(filled), folders, notes=["was_filled"])
@@ -65,8 +65,7 @@ def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] |
 
 def compact_replica(replica: Table) -> DataFrame:
     """Keep the best-ranked of each set of rows that differ only in rank. Returns the table with `copies`."""
-    # The event key leads, so that sorting rarely has to compare the other columns.
-    content = dict.fromkeys([*EVENT_KEY, *CORE_COLUMNS, "sql_text"])
+    content = time_first([*CORE_COLUMNS, "sql_text"])
     best_rank = F.min(F.struct("rn", "rnum"))
     folders = replica.folders()
     sets = replica.read(folders).groupBy(*content).agg(best_rank.alias("best"), F.count("*").alias("copies"))

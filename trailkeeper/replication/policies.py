@@ -37,8 +37,8 @@ def sync_by_session(batch: DataFrame, target: Target, quarantine: Table) -> Data
 
 def sync_by_timestamp(batch: DataFrame, target: Target, quarantine: Table) -> DataFrame:
     """Store the first row of each millisecond the replica lacks, and every row without a time."""
-    stored = Reach(batch).in_time(scan_replica(target))
-    return _store_unseen(batch, admission.millisecond_key(), stored, target, quarantine)
+    key, reach = admission.millisecond_key(), Reach(batch)
+    return _store_unseen(batch, key, reach.by_key(reach.in_time(scan_replica(target)), key), target, quarantine)
 
 
 def _store_unseen(batch: DataFrame, key: Column, stored: DataFrame, target: Target, quarantine: Table) -> DataFrame:

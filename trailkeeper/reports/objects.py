@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import bare_statement
 from trailkeeper.functions.values import evaluated_once
-from trailkeeper.workspace import pin, stage
+from trailkeeper.workspace import join_side, pin, stage
 
 # Words of SQL that cannot be the name of a table, alias or column.
 _KEYWORDS = """
@@ -60,7 +60,7 @@ def extract_statement_objects(base: DataFrame, dictionary: DataFrame) -> DataFra
         "schema", F.coalesce(own_schema, F.lit(""))
     )
     statements = events.select("statement", "schema").distinct().join(parsed, "statement")
-    objects = stage(_resolve(pin(statements), dictionary.select(_COLUMN_KEY).distinct()))
+    objects = join_side(_resolve(pin(statements), dictionary.select(_COLUMN_KEY).distinct()))
     return events.join(objects, ["statement", "schema"]).select(
         "sessionid", "event_timestamp", "dbusername", *_COLUMN_KEY, "access", "in_dictionary"
     )

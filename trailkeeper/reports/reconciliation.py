@@ -8,7 +8,7 @@ from trailkeeper.layouts import CORE_COLUMNS, EVENT_KEY
 from trailkeeper.operators.columns import cells_of
 from trailkeeper.operators.joins import Reach, count_both, join_null_safe, with_keys_of, without_keys_of
 from trailkeeper.operators.sequences import with_preceding
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import join_side, stage
 
 # A task sees at most 2 ** 20 distinct entry numbers of one session at a time.
 _ENTRY_CHUNK_BITS = 20
@@ -67,7 +67,7 @@ def missing_entry_ranges(trail: DataFrame, replica: DataFrame) -> DataFrame:
 def replication_lag(trail: DataFrame, replica: DataFrame) -> DataFrame:
     """Per database and instance: both high-water marks, their distance and the rows still to be copied."""
     key, time, mark = ["dbid", "instance_id"], F.col("event_timestamp"), F.col("replica_mark")
-    marks = stage(replica.groupBy(key).agg(F.max(time).alias("replica_mark")))
+    marks = join_side(replica.groupBy(key).agg(F.max(time).alias("replica_mark")))
     return (
         join_null_safe(trail.select(*key, time), marks, key, "left")
         .unionByName(marks, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from trailkeeper.functions.times import event_day, floor_time
 from trailkeeper.functions.values import is_failure
 from trailkeeper.operators.graphs import connected_components, shortest_paths
 from trailkeeper.operators.sequences import time_chunk, with_preceding, with_previous
-from trailkeeper.workspace import stage
+from trailkeeper.workspace import join_side, stage
 
 _UTC = "event_timestamp_utc"
 _HOLDING = ("grantee", "role_name")
@@ -220,4 +220,4 @@ def linked_accounts_and_hosts(trail: DataFrame) -> DataFrame:
     )
     kind = F.when(is_account, "account").otherwise("host")
     members = nodes.select(kind.alias("node_kind"), name.alias("node_name"), "component")
-    return members.join(stage(groups), "component").drop("component")
+    return members.join(join_side(groups), "component").drop("component")

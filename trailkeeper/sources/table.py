@@ -28,6 +28,7 @@ from trailkeeper.operators.columns import select_layout
 from trailkeeper.sources.filesystem import FileSystem
 from trailkeeper.workspace import new_folder
 
+# The letter keeps Spark from reading a load's name as a number.
 _LOAD = "load=x"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -117,9 +118,7 @@ class Table:
         """Add `rows`, matched to the layout by name, and return them as stored."""
         return self.replace(rows, folders=())
 
-    def replace(
-        self, rows: DataFrame, folders: Iterable[str] | None = None, notes: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, folders: Iterable[str] | None = None, notes: Sequence[str] = ()) -> DataFrame:
         """Swap the whole table, or some of its `folders`, for `rows` and return them as stored.
 
         `notes` are columns that describe this change. They are returned but do not join the layout.

@@ -62,8 +62,12 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
 
 
 def _texts_for(batch: DataFrame, base: Base) -> DataFrame:
-    """The base rows that a micro-batch can match, so that its cost does not grow with the whole store."""
-    return Reach(batch).in_time(base if isinstance(base, DataFrame) else base())
+    """The base rows that a micro-batch can match.
+
+    Its time range limits the scan. One late event stretches that over days, so its exact times limit the shuffle.
+    """
+    reach = Reach(batch)
+    return reach.by_key(reach.in_time(base if isinstance(base, DataFrame) else base()), F.col("event_timestamp"))
 
 
 def stream_attach_text(
@@ -89,7 +93,7 @@ def stream_attach_text(
         (new_events, new_texts), (old_events, old_texts) = sides(batch), sides(arrived.read(periods))
         waiting = target.table.folders(period=periods, matched=["false"])
         pairs = (
-            attach_sql_text(new_events, new_texts.union(old_texts), flag_matches=True)
+            attach_sql_text(new_events, new_texts.union(_texts_for(new_events, old_texts)), flag_matches=True)
             .unionByName(attach_sql_text(old_events, new_texts, flag_matches=True).where("matched"))
             .unionByName(target.table.read(waiting).drop("period").join(new_texts, key, "left_anti"))
         )

@@ -48,18 +48,29 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into Parquet.
-
-    Use this instead of `pin` for one side of a join. Spark knows the true size of a written table, so
-    it broadcasts the table if that is under its threshold. Otherwise it shuffles both sides and can split
-    their hot keys, which it does not do when a side comes straight from an aggregation on the join key.
-    """
+    """Compute `rows` once, into Parquet. That is slower than `pin`, but Spark then knows their true size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """An aggregate, made ready to be joined to a large and possibly skewed table.
+
+    Unless it is sure to be small, it is staged. Spark then broadcasts it if its true size is under the
+    threshold. Otherwise Spark shuffles both sides and can split their hot keys, which it does not do when
+    one side comes straight from an aggregation on the join key.
+    """
+    return rows if is_small(rows) else stage(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` by itself."""
+    size = estimated_bytes(rows)
+    return size is not None and size <= rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(rows: DataFrame) -> int | None:
     """The optimiser's estimate of the size of `rows`, from their files. None if it has no basis, as with JDBC."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
