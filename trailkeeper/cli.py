@@ -61,8 +61,8 @@ def _day(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the events that meet a condition. Repeating an extract number replaces that extract."""
-    params = dict(pair.split("=", 1) for pair in options.param)
-    landed = transfers.extract_events(_source(spark, options), options.landing, options.number, options.where, params)
+    source = _source(spark, options)
+    landed = transfers.extract_events(source, options.landing, options.number, options.where, dict(options.param))
     print(json.dumps({"extract_no": options.number, "landed": landed.count()}))
 
 
@@ -140,7 +140,18 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    _deliver(all_jobs()[options.job](spark, options.source), options)
+    job = all_jobs()[options.job]
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    if unknown := dict(options.set).keys() - defaults.keys():
+        raise ValueError(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
+    _deliver(job(spark, options.source, **{name: _like(defaults[name], text) for name, text in options.set}), options)
+
+
+def _like(default: object, text: str) -> object:
+    """`text` as a value of the same kind as `default`. Lists are separated by commas."""
+    if isinstance(default, tuple):
+        return tuple(_like(default[0], item) for item in text.split(","))
+    return type(default).fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
@@ -185,6 +196,13 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
 # The options that several commands share.
 _OPTIONS = {
     "--source": {"required": True, "help": "folder of tables, or JDBC URL"},
@@ -225,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--landing", required=True, help="folder for the extracts")
     extract.add_argument("--number", type=_positive, default=1, help="number of this extract (default: 1)")
     extract.add_argument("--where", default="true", help="SQL condition, which may use :name parameters")
-    extract.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    extract.add_argument("--param", **_ASSIGNMENTS, help="value of a :name parameter")
 
     sync = add(_sync, *source, *target, "--quarantine", "--page", "--size")
     sync.add_argument("--policy", required=True, choices=requests.POLICIES)
@@ -262,4 +280,5 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, "--output")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("--source", required=True, help="folder of tables")
+    run.add_argument("--set", **_ASSIGNMENTS, help="a parameter of the job, such as pages=1,2 or day=2025-10-07")
     return parser

@@ -10,6 +10,7 @@ from trailkeeper.functions.times import time_literal
 from trailkeeper.layouts import TEXT_KEY
 from trailkeeper.operators.joins import left_join_spread
 from trailkeeper.operators.ordering import rank_newest_first, time_first
+from trailkeeper.workspace import is_small
 
 
 def attach_sql_text(trail: DataFrame, base: DataFrame, flag_matches: bool = False) -> DataFrame:
@@ -30,7 +31,9 @@ def least_texts(base: DataFrame) -> DataFrame:
 
 
 def _texts(base: DataFrame) -> DataFrame:
-    return base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
+    texts = base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
+    # Spark takes every string for 20 bytes, so it would broadcast the text of a store far over its threshold.
+    return texts if is_small(base) else texts.hint("merge")
 
 
 def filter_day(rows: DataFrame, day: date | None = None) -> DataFrame:

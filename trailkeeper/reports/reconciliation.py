@@ -10,8 +10,8 @@ from trailkeeper.operators.joins import Reach, count_both, join_null_safe, with_
 from trailkeeper.operators.sequences import with_preceding
 from trailkeeper.workspace import join_side, stage
 
-# A task sees at most 2 ** 20 distinct entry numbers of one session at a time.
-_ENTRY_CHUNK_BITS = 20
+# A session's entry numbers are worked through in chunks of 2 ** 13.
+_ENTRY_CHUNK_BITS = 13
 
 
 def reconcile_daily(trail: DataFrame, replica: DataFrame) -> DataFrame:
