@@ -199,10 +199,10 @@ def _polled(random: Random, poll: int) -> dict:
         {"EVENT_TIMESTAMP": None},
         {"EVENT_TIMESTAMP": "2025-10-21 01:00:00"},
         {"EVENT_TIMESTAMP_UTC": "2025-02-30 01:00:00.000000"},
-        {"Sessionid": "41", "SITE": "x"},
+        {"Sessionid": "41", "SITE": "x", None: "unnamed"},
     ]
     pairs = list((cells | random.choice([{}] * 30 + flaws)).items())
-    pairs = random.sample(pairs, len(pairs) - random.randrange(2))
+    pairs = random.choice([pairs, random.sample(pairs, len(pairs) - random.randrange(2))])
     values = [None if value is None else str(value) for _, value in pairs]
     return {
         "poll_id": poll % 50,

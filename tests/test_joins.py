@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,18 @@ def test_a_key_that_is_hot_on_the_right_is_spread(spark, monkeypatch, input_part
     assert max(bag(joined, "task").values()) <= busiest_share * joined.num_rows
 
 
+def test_copies_and_null_keys_on_the_left_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SEARCHED_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    # Key 0 is hot on both sides, 1 has a single match, 2 has none, and null never matches.
+    left = spark.range(0, 1200, 1, 12).selectExpr("nullif(id % 4, 3) AS key", "id AS l")
+    right = spark.range(0, 90, 1, 6).selectExpr("CASE WHEN id = 0 THEN 1L WHEN id < 50 THEN 0 END AS key", "id AS r")
+    with settings(spark, SHUFFLED):
+        joined = joins.left_join_spread(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(joined, "key", "l", "r") == bag(left.join(right, "key", "left"))
+    assert min(Counter(key for key, _ in bag(joined, "key", "task")).values()) >= 4
+
+
 def test_a_batch_reaches_over_whole_milliseconds(as_if_large):
     stored = frame(as_if_large, TRAIL, [event(n, at(milliseconds=n / 2)) for n in range(8)] + [event(9, None)])
     reach = joins.Reach(frame(as_if_large, TRAIL, [event(1, at(0.0015)), event(7, at(0.002)), event(None, None)]))

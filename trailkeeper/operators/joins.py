@@ -13,9 +13,9 @@ from trailkeeper.workspace import estimated_bytes, is_small, small_frame
 # The largest batch whose keys, one short value per row, are broadcast.
 BROADCAST_KEYS = 2_000_000
 
-# A key is hot from this many rows on. Only files of at least the given size are searched for hot keys.
-HOT_KEY_ROWS = 1_000_000
-SEARCHED_BYTES = 256 * 2**20
+# A key is hot from this many rows on. Hot keys are looked for in inputs of at least the given size.
+HOT_KEY_ROWS = 50_000
+SEARCHED_BYTES = 32 * 2**20
 _HOTTEST_KEYS = 10_000
 
 
@@ -54,33 +54,45 @@ def first_of_missing_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str
 
 
 def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that also spreads keys which are hot on the `right`. `_matched` tells the matches apart.
+    """A left join that spreads the hot keys of either side, null ones too. It adds the flag `_matched`.
 
-    Adaptive execution can only split the left side of a left join. Here the right rows of a hot key are
-    dealt out by input partition, and its left rows are repeated for every share.
+    Adaptive execution cannot split the right side of a left join, and overlooks copies because they
+    compress so well. Here each side deals the rows of a hot key into shares by input partition, and
+    repeats them for every share of the other side.
     """
     keys, right = time_first(keys), right.withColumn("_matched", F.lit(True))
-    hot = _hot_keys(right, keys)
+    hot = _hot_keys(left, right, keys)
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.expr(f"spark_partition_id() % nvl({own}s, 1)")
+        repeated = F.expr(f"explode(sequence(0, nvl({other}s, 1) - 1))")
+        return join_null_safe(rows, hot, keys, "left").withColumn(own, dealt).withColumn(other, repeated)
+
     if hot is None:
         joined = left.join(right, keys, "left")
     else:
-        shares = F.coalesce("_shares", F.lit(1))
-        dealt = right.join(hot, keys, "left").withColumn("_share", F.spark_partition_id() % shares)
-        repeated = left.join(hot, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-        # A hot key has matches, so a share that happens to be empty must not yield an unmatched row.
-        joined = repeated.join(dealt.drop("_shares"), [*keys, "_share"], "left").where("_shares IS NULL OR _matched")
-    return joined.drop("_shares", "_share").withColumn("_matched", F.isnotnull("_matched"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hottest keys, judged from a sample, with the `_shares` each needs. The others are joined as usual."""
-    if (estimated_bytes(rows) or 0) < SEARCHED_BYTES:
+        shares, counts = ["_left_share", "_right_share"], ["_left_shares", "_right_shares"]
+        partners = spread(right.dropna(subset=keys), *reversed(shares)).drop(*counts)
+        pairs = spread(left, *shares).join(partners, [*keys, *shares], "left")
+        # A key that is hot on the right has matches, so an empty share must not yield an unmatched row.
+        joined = pairs.where("_matched OR nvl(_right_shares, 1) = 1").drop(*shares, *counts)
+    return joined.withColumn("_matched", F.isnotnull("_matched"))
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hottest keys, judged from a sample, with the shares each side needs. Others are joined as usual."""
+    sizes = [estimated_bytes(left), estimated_bytes(right)]
+    if None in sizes or sum(sizes) < SEARCHED_BYTES:
         return None
-    hits_per_share = 100
-    hits = rows.select(*keys).dropna().sample(hits_per_share / HOT_KEY_ROWS, seed=0).groupBy(*keys).count()
-    hot = hits.select(*keys, F.ceil(F.col("count") / hits_per_share).cast("int").alias("_shares")).where("_shares > 1")
-    hottest = hot.orderBy(F.desc("_shares")).take(_HOTTEST_KEYS)
-    return F.broadcast(small_frame(rows.sparkSession, hottest, hot.schema)) if hottest else None
+    hits_per_share, most_shares = 20, left.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    sides = left.select(*keys), right.select(*keys).dropna()
+    hits = count_both(*(side.sample(hits_per_share / HOT_KEY_ROWS, seed=0) for side in sides), keys)
+    heat = F.greatest("left_rows", "right_rows")
+    shares = f"int(least(greatest(ceil({{0}}_rows / {hits_per_share}), 1), {most_shares})) AS _{{0}}_shares"
+    hottest = hits.where(heat > hits_per_share).orderBy(heat.desc()).limit(_HOTTEST_KEYS)
+    hot = hottest.selectExpr(*keys, shares.format("left"), shares.format("right"))
+    found = hot.collect()
+    return F.broadcast(small_frame(left.sparkSession, found, hot.schema)) if found else None
 
 
 class Reach:

@@ -31,7 +31,8 @@ def replay_table(folder: Folder, table: str, batches: int = 3) -> DataFrame:
         path = new_folder(folder.spark, f"{table}-arrivals")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
         rows = folder.spark.read.schema(rows.schema).parquet(path)
-    return read_arrivals(folder.spark, path, rows.schema, ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = (len(rows.inputFiles()) + batches // 2) // batches
+    return read_arrivals(folder.spark, path, rows.schema, files_per_batch)
 
 
 def start_stream(
