@@ -1,5 +1,6 @@
 """Streams that are stopped in the middle of a micro-batch end with the same rows as if they were not."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 
@@ -182,6 +183,16 @@ def test_a_timed_stream_picks_up_files_as_they_land(spark, landing):
     assert column(target.read(), "sessionid") == [1, 2]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, landing):
+    target, base = Table.scratch(spark, "events"), frame(spark, layouts.BASE)
+    for session in (1, 2):
+        landing.add("unified_trail", [event(session, at())])
+        if session == 2:
+            os.utime(landing.path / "unified_trail" / "2.parquet", (86_400, 86_400))
+        replicate.stream_append_all(landing.stream(), base, target, None).awaitTermination()
+    assert column(target.read(), "sessionid") == [1, 2]
+
+
 def test_a_replay_delivers_the_whole_table_in_several_micro_batches(spark, tangled_dir):
     data, batches = Folder(spark, tangled_dir), []
     arrivals, target = replay_table(data, "unified_trail"), Table.scratch(spark, "unused")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from trailkeeper.functions.times import end_of_millisecond, time_literal, to_mil
 from trailkeeper.operators.ordering import Order, first_row_per_key, time_first
 from trailkeeper.workspace import estimated_bytes, is_small, small_frame
 
-# The largest batch whose keys, one short value per row, are broadcast.
+# The largest batch whose keys, one short value per row, are broadcast, and the table size each key must save.
 BROADCAST_KEYS = 2_000_000
+_BYTES_WORTH_A_KEY = 200
 
 # A key is hot from this many rows on. Hot keys are looked for in inputs of at least the given size.
 HOT_KEY_ROWS = 50_000
@@ -115,8 +117,9 @@ class Reach:
         return rows.where(in_reach | time.isNull() if with_null_times else in_reach)
 
     def by_key(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows that share `key` with the batch; all rows if it has too many keys to broadcast."""
-        if is_small(rows) or self._extent.size > BROADCAST_KEYS:
+        """The rows that share `key` with the batch; all rows if its keys are too many to be worth a broadcast."""
+        worthwhile = (estimated_bytes(rows) or inf) / _BYTES_WORTH_A_KEY
+        if is_small(rows) or self._extent.size > min(BROADCAST_KEYS, worthwhile):
             return rows
         keys = F.broadcast(self._batch.select(key.alias("_wanted")).distinct())
         return rows.join(keys, key == F.col("_wanted"), "left_semi")

@@ -23,6 +23,9 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or ()
         return [status.getPath().toString() for status in found]
 
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._files.setTimes(self._path(path), epoch_millis, -1)
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

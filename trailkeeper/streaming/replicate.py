@@ -42,7 +42,7 @@ def _stream_policy(
     interval: str | None,
 ) -> StreamingQuery:
     def apply(batch: DataFrame, step: Step) -> None:
-        policy(ranked_batch(batch, _texts_for(batch, base)), target.once(step), quarantine.once(step))
+        policy(ranked_batch(batch, _partners_of(batch, base)), target.once(step), quarantine.once(step))
         merge_appends(step, target, quarantine)
 
     target.layout = target.layout or MYSQL_REPLICA
@@ -53,7 +53,7 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
     """Store every arriving event exactly once, with cleaned text."""
 
     def apply(batch: DataFrame, step: Step) -> None:
-        events = attach_sql_text(batch, _texts_for(batch, base))
+        events = attach_sql_text(batch, _partners_of(batch, base))
         target.once(step).append(events.withColumn("sql_text", clean_text("sql_text")))
         merge_appends(step, target)
 
@@ -61,13 +61,13 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
     return start_stream(trail, apply, target.create(), interval)
 
 
-def _texts_for(batch: DataFrame, base: Base) -> DataFrame:
-    """The base rows that a micro-batch can match.
+def _partners_of(batch: DataFrame, other_side: Base) -> DataFrame:
+    """The rows on the other side of the text join that a micro-batch can match.
 
-    Its time range limits the scan. One late event stretches that over days, so its exact times limit the shuffle.
+    Its time range limits the scan. One late row stretches that over days, so its exact times limit the shuffle.
     """
-    reach = Reach(batch)
-    return reach.by_key(reach.in_time(base if isinstance(base, DataFrame) else base()), F.col("event_timestamp"))
+    reach, rows = Reach(batch), other_side if isinstance(other_side, DataFrame) else other_side()
+    return reach.by_key(reach.in_time(rows), F.col("event_timestamp"))
 
 
 def stream_attach_text(
@@ -92,9 +92,10 @@ def stream_attach_text(
         periods = target.periods_of(batch, time)
         (new_events, new_texts), (old_events, old_texts) = sides(batch), sides(arrived.read(periods))
         waiting = target.table.folders(period=periods, matched=["false"])
+        revisited = _partners_of(new_texts, old_events)
         pairs = (
-            attach_sql_text(new_events, new_texts.union(_texts_for(new_events, old_texts)), flag_matches=True)
-            .unionByName(attach_sql_text(old_events, new_texts, flag_matches=True).where("matched"))
+            attach_sql_text(new_events, new_texts.union(_partners_of(new_events, old_texts)), flag_matches=True)
+            .unionByName(attach_sql_text(revisited, new_texts, flag_matches=True).where("matched"))
             .unionByName(target.table.read(waiting).drop("period").join(new_texts, key, "left_anti"))
         )
         # The target commits first: a repeated micro-batch must not find itself among the old rows.

@@ -1,5 +1,6 @@
 """Reading landing folders as streams, and applying each micro-batch exactly once."""
 
+import time
 from collections.abc import Callable
 from math import ceil
 
@@ -8,16 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from trailkeeper.sources.files import Folder
+from trailkeeper.sources.filesystem import FileSystem
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.workspace import new_folder
 
 # After this many micro-batches, their small appends are merged into one.
 MERGE_EVERY = 256
 
+# Small enough that several tasks share a replayed micro-batch.
+_REPLAYED_FILE_ROWS = 50_000
+
 
 def read_arrivals(spark: SparkSession, path: str, layout: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in the folder `path`, as a stream."""
-    reader = spark.readStream.schema(layout)
+    # By default Spark skips a file that is a week older than the newest, as a restored one may be.
+    reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
@@ -27,14 +33,26 @@ def replay_table(folder: Folder, table: str, batches: int = 3) -> DataFrame:
     A stream takes whole files, so a table with too few is first copied into more, in its own order.
     """
     rows, path = folder.read(table), folder.location(table)
-    if len(rows.inputFiles()) < batches:
+    files = len(rows.inputFiles())
+    if files < batches:
         path = new_folder(folder.spark, f"{table}-arrivals")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
-        rows = folder.spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = (len(rows.inputFiles()) + batches // 2) // batches
+        files = _split_into_files(rows, path, min(ceil(rows.count() / batches), _REPLAYED_FILE_ROWS))
+    # An even share of the files, but not so many that none is left for the last micro-batch.
+    files_per_batch = min(ceil(files / batches), (files - 1) // max(batches - 1, 1))
     return read_arrivals(folder.spark, path, rows.schema, files_per_batch)
 
 
+def _split_into_files(rows: DataFrame, path: str, rows_per_file: int) -> int:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    file_system = FileSystem(rows.sparkSession, path)
+    files = sorted(file_system.glob(f"{path}/*.parquet"))
+    # A stream takes the oldest file first, and tasks finish in no particular order.
+    now = time.time_ns() // 1_000_000
+    for position, file in enumerate(files):
+        file_system.set_modified(file, now - len(files) + position)
+    return len(files)
+
+
 def start_stream(
     arrivals: DataFrame, apply: Callable[[DataFrame, Step], object], target: Table, interval: str | None
 ) -> StreamingQuery:
