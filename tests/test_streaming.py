@@ -184,7 +184,7 @@ def test_a_timed_stream_picks_up_files_as_they_land(spark, landing):
 
 
 def test_a_file_with_an_old_date_is_not_skipped(spark, landing):
-    target, base = Table.scratch(spark, "events"), frame(spark, layouts.BASE)
+    target, base = Table.scratch(spark, "replica", layout=layouts.PG_REPLICA), frame(spark, layouts.BASE)
     for session in (1, 2):
         landing.add("unified_trail", [event(session, at())])
         if session == 2:

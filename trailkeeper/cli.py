@@ -110,7 +110,7 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replicate the files that land in a source folder, continuously."""
     source, target = Folder(spark, options.source), Table(spark, options.target)
-    trail = read_arrivals(spark, source.location("unified_trail"), layouts.TRAIL)
+    trail = read_arrivals(spark, source.location("unified_trail"), layouts.TRAIL, options.files_per_batch)
     timing = {"interval": options.interval} if options.interval or options.once else {}
     if options.policy == "append":
         query = replicate.stream_append_all(trail, lambda: scan_base(source), target, **timing)
@@ -264,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
         in_files_only.add_argument("--target", required=True, help="folder of the replica")
     stream.add_argument("--source", required=True, help="folder of tables")
     stream.add_argument("--policy", required=True, choices=("session", "timestamp", "append"))
+    stream.add_argument("--files-per-batch", type=_positive, help="work off a backlog in steps of this many files")
     timing = stream.add_mutually_exclusive_group()
     timing.add_argument("--interval", help="time between micro-batches, such as '30 seconds'")
     timing.add_argument("--once", action="store_true", help="take what has landed and stop")

@@ -11,7 +11,7 @@ from trailkeeper.functions.text import clean_text
 from trailkeeper.functions.times import event_day, time_literal
 from trailkeeper.operators.admission import high_water_mark, passes_gate
 from trailkeeper.operators.enrich import attach_sql_text
-from trailkeeper.replication.policies import UNRANKED
+from trailkeeper.replication.policies import unranked
 from trailkeeper.sources.replicas import scan_replica
 from trailkeeper.sources.table import Table, partition_value
 from trailkeeper.workspace import small_frame
@@ -77,5 +77,5 @@ def _gate_days(events: DataFrame, mark: datetime | None) -> Iterator[DayOutcome]
 
 
 def _write_days(events: DataFrame, target: Table) -> dict[str, str]:
-    rows = events.withColumns({"sql_text": clean_text("sql_text"), "rn": F.lit(UNRANKED), "rnum": F.lit(UNRANKED)})
+    rows = unranked(events).withColumn("sql_text", clean_text("sql_text"))
     return {partition_value(folder, "event_day"): folder for folder in target.write(rows, split_by=["event_day"])}

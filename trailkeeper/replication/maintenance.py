@@ -17,7 +17,7 @@ from trailkeeper.operators.admission import high_water_mark
 from trailkeeper.operators.enrich import least_texts
 from trailkeeper.operators.joins import join_null_safe, without_keys_of
 from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
-from trailkeeper.replication.policies import UNRANKED
+from trailkeeper.replication.policies import unranked
 from trailkeeper.sources.table import Table, partition_value
 from trailkeeper.workspace import join_side
 
@@ -42,9 +42,7 @@ def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
         .withColumns({"change_kind": change_kind, "fresh": F.coalesce(fresh, current)})
         .select(*EVENT_KEY, "fresh.*", "sql_text", "rnum", "rn", "change_kind")
     )
-    inserted = without_keys_of(source, stored, EVENT_KEY).withColumns(
-        {"rnum": F.lit(UNRANKED), "rn": F.lit(UNRANKED), "change_kind": F.lit("inserted")}
-    )
+    inserted = unranked(without_keys_of(source, stored, EVENT_KEY)).withColumn("change_kind", F.lit("inserted"))
     return replica.replace(merged.unionByName(inserted, allowMissingColumns=True), folders, notes=["change_kind"])
 
 

@@ -22,8 +22,10 @@ from trailkeeper.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# The `rn` and `rnum` of rows that were not loaded as part of a page.
-UNRANKED = 0
+
+def unranked(rows: DataFrame) -> DataFrame:
+    """Set `rn` and `rnum` to 0, which marks rows that were not loaded as part of a page."""
+    return rows.withColumns({"rn": F.lit(0), "rnum": F.lit(0)})
 
 
 def sync_by_session(batch: DataFrame, target: Target, quarantine: Table) -> DataFrame:
@@ -84,4 +86,4 @@ def sync_by_event_key(
     """Store one row for each `key` the replica lacks. Nothing is lost, however late it comes."""
     missing = first_of_missing_keys(trail, scan_replica(target), key, newest_first(trail.columns))
     batch = missing.join(least_texts(base), time_first(layouts.TEXT_KEY), "left")
-    return sync_append_all(batch.withColumns({"rn": F.lit(UNRANKED), "rnum": F.lit(UNRANKED)}), target)
+    return sync_append_all(unranked(batch), target)

@@ -10,7 +10,7 @@ from trailkeeper.functions.text import clean_text, text_prefix
 from trailkeeper.layouts import MYSQL_REPLICA, TEXT_KEY
 from trailkeeper.operators.enrich import attach_sql_text, ranked_batch
 from trailkeeper.operators.joins import Reach
-from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp
+from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp, unranked
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import merge_appends, start_stream
@@ -50,11 +50,11 @@ def _stream_policy(
 
 
 def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str | None = "1 minute") -> StreamingQuery:
-    """Store every arriving event exactly once, with cleaned text."""
+    """Store every arriving event exactly once, with cleaned text, in a new table or a page-appended replica."""
 
     def apply(batch: DataFrame, step: Step) -> None:
         events = attach_sql_text(batch, _partners_of(batch, base))
-        target.once(step).append(events.withColumn("sql_text", clean_text("sql_text")))
+        target.once(step).append(unranked(events).withColumn("sql_text", clean_text("sql_text")))
         merge_appends(step, target)
 
     target.layout = target.layout or trail.withColumn("sql_text", F.lit("")).schema.toNullable()
