@@ -7,10 +7,7 @@ from true sizes and split its hot keys. No node's neighbours are ever collected.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.workspace import small_frame, stage
-
-# Once contraction has left no more edges than this, further passes would be all overhead.
-LAST_EDGES = 20_000
+from trailkeeper.workspace import stage
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -39,38 +36,26 @@ def _shortest(paths: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected `source`, `target` edges: each `node` with a `component`, which is one of its members.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its neighbour with
-    the least hash, and a fresh hash per pass keeps even long chains shrinking by a constant share.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its least neighbour,
+    until no edge is left. An order of the nodes serves two passes, which is enough to swallow a star of
+    any size. The next order is drawn afresh, which keeps long chains shrinking by a constant share.
     """
-    merges: list[DataFrame] = []
     edges = stage(edges.select("source", "target").distinct())
-    while not merges or edges.count() > LAST_EDGES:
-        merges.append(stage(_merge_targets(edges, seed=len(merges))))
-        edges = stage(_contract(edges, merges[-1]))
+    merges = [stage(_merge_targets(edges, draw=0))]
+    while not (edges := stage(_contract(edges, merges[-1]))).isEmpty():
+        merges.append(stage(_merge_targets(edges, draw=len(merges) // 2)))
 
-    components = _merge_remainder(edges)
+    components = merges.pop()
     for earlier in reversed(merges):
         merged = earlier.join(components.toDF("component", "later"), "component", "left")
         components = merged.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over at most `LAST_EDGES` edges, as pairs of a node and its component."""
-    parents: dict[object, object] = {}
-
-    def root(node: object) -> object:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node], node = parents[parent], parent
-        return node
-
-    for source, target in edges.collect():
-        parents[root(source)] = root(target)
-    return small_frame(edges.sparkSession, [(node, root(node)) for node in list(parents)], edges.schema)
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in edges.columns]
+def _merge_targets(edges: DataFrame, draw: int) -> DataFrame:
+    """Each node's least neighbour, itself included. The first draw is the nodes' own order."""
+    ranks = [F.xxhash64(F.lit(draw), end) if draw else F.lit(0) for end in edges.columns]
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("end")) for rank, end in zip(ranks, edges.columns)]
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
 
