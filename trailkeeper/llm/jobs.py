@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeeper.llm import decontamination, language, packing, sharding, token_counts, token_matrices
+from trailkeeper.llm import (
+    decontamination,
+    extraction,
+    jaccard_join,
+    language,
+    lm_scoring,
+    neighbours,
+    packing,
+    sharding,
+    token_counts,
+    token_matrices,
+)
 from trailkeeper.workspace import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -29,6 +40,12 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
 
 
+def extract_page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, and its length in code points."""
+    extracted = extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, with a digest of which items."""
     docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
@@ -43,6 +60,11 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 85% of their four-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def pack_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
     docs = read_table(spark, sf_dir, "documents")
@@ -74,6 +96,21 @@ def export_token_matrices(
     )
 
 
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a trigram model of four fifths of them, beside a unigram baseline."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = lm_scoring.train_language_model(docs.where(~in_fold(1)))
+    trained = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    scored = lm_scoring.score_texts(docs, model)
+    return scored.select("doc_id", in_fold(1).alias("held_out"), "n_tokens", "n_known", trained, "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str, query_step: int = 100) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is a multiple of `query_step`."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.search_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0)).neighbours
+
+
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", in_fold(0))

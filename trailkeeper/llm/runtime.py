@@ -16,6 +16,7 @@ from trailkeeper.workspace import new_folder, stage
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_BYTES_PER_WORD = 6
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -77,11 +78,6 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
-def replayable(rows: DataFrame) -> DataFrame:
-    """`rows` such that a retried task sees them in the same order. Files promise that; a shuffle does not."""
-    return settle(rows) if "Exchange " in rows._jdf.queryExecution().executedPlan().toString() else rows
-
-
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     """Only the two columns that operators read, so that no other column can clash with theirs."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
@@ -92,6 +88,26 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def with_handles(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text`, and a `handle` that rows share only if they agree in both.
+
+    It is the id where that is unique, since ids compress far better than hashes, and else a hash of both.
+    """
+    rows = id_and_text(docs)
+    ambiguous = settle(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL"))
+    if ambiguous.isEmpty():
+        return rows.withColumn("handle", F.col("doc_id"))
+    # Without the constant, a row of nulls would hash to the seed, which is small enough to be an id.
+    handle = F.coalesce(F.when(F.isnull("count"), F.col("doc_id")), F.xxhash64(F.lit(0), "doc_id", "text"))
+    return rows.join(ambiguous, "doc_id", "left").select("doc_id", "text", handle.alias("handle"))
+
+
+def corpus_size(docs: DataFrame) -> tuple[int, int]:
+    """The number of texts and a guess at their words, by which work is cut into groups of even size."""
+    texts, size = docs.select(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return texts, (size or 0) // _BYTES_PER_WORD
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A variant of `name` that no column of `rows` has."""
     taken = {column.lower() for column in rows.columns}
