@@ -28,8 +28,9 @@ BROADCAST_BYTES = 128 << 20
 _ROW_BYTES = 96
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Runs of ASCII digits, ASCII letters and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII digits, ASCII letters and anything beyond ASCII. The separators are listed one by one, because
+# Java then tests a character against a bit set instead of against range after range.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def measure_contamination(
