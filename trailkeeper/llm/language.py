@@ -26,6 +26,8 @@ _SETTLED_LENGTH = 500
 # Nothing within this many median deviations is rejected, so a clean corpus loses no fixed share.
 _SAFE_DEVIATIONS = 12
 
+_TAIL = 0.1
+
 
 @dataclass(frozen=True)
 class Language:
@@ -41,13 +43,13 @@ class Language:
 
 
 def learn_languages(
-    labelled: DataFrame, order: int = 5, sample_bytes: int = 16 << 20, false_rejections: float = 0.01
+    labelled: DataFrame, order: int = 5, sample_bytes: int = 16 << 20, false_rejections: float = 0.001
 ) -> dict[str, Language]:
     """Fit and calibrate one model of `order` characters for each `lang`, from a bounded sample of `text`.
 
     The languages share `sample_bytes` equally. Each takes distinct whole texts in random order until its share
     is reached, which bounds the fitting tasks and the models. The limit for rejection is set on texts that
-    the model has not seen, so that at most the share `false_rejections` of them lies beyond it. A language with
+    the model has not seen, so that about the share `false_rejections` of such texts is beyond it. A language with
     too few texts for that rejects nothing. Rows without a label or a letter are ignored.
     """
     texts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
@@ -115,7 +117,9 @@ def _fit_language(texts: pa.Array, order: int, false_rejections: float) -> Langu
     entropies = model.bits(trial) / trial.characters()
     typical = np.median(entropies)
     excesses = (entropies - typical) / _spread(trial.characters())
-    rare = np.quantile(excesses, 1 - false_rejections, method="higher")
+    # A sample shows no quantile rarer than its own size, so its top tenth is continued as an exponential tail.
+    knee = np.quantile(excesses, 1 - _TAIL)
+    rare = knee + np.mean(excesses[excesses >= knee] - knee) * math.log(_TAIL / false_rejections)
     return Language(model, float(typical), float(max(rare, _SAFE_DEVIATIONS * np.median(np.abs(excesses)))))
 
 
