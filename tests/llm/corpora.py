@@ -51,7 +51,7 @@ def odd_documents(long_words: int = 30_000) -> list[Document]:
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "One"),
         (9005, "oNE"),
-        (9006, "ÉA éa b  c\x00d   e\n\n  f 你好 世界 😀 it's 12 <|endoftext|> !  "),
+        (9006, "ÉA éa\u00A0b  c\x00d \u2003 e\n\n  f 你好 世界 😀 it's 12 <|endoftext|> !  "),
         (9007, prose(draw, long_words)),
         (9008, "x" * 20_000),
         (9009, repeated),

@@ -21,12 +21,14 @@ from trailkeeper.workspace import small_frame
 UNMARKED = {
     "bare": "<div>Home Shop Contact</div><div>{article}</div><div>We keep all rights to this site.</div>",
     "table": "<table><tr><td>Home<br>Shop<td>{article}<td>Open daily<tr><td>We keep all rights.</table>",
-    "rotating": "<div class=x1><p>{teaser}</div><div class=y><div class=z>{article}</div><div class=w>{teaser}</div></div>",
+    "rotating": "<div class=x1><p>{teaser}</div><div id=y><div class=z>{article}</div><div id=w>{teaser}</div></div>",
     "optional": "{maybe}<div><div>Home Shop</div><div>{article}<div>Tell a friend</div></div></div>{maybe}",
     "closing line": "<div>Home</div><div>{article}<p>Thank you for reading.</p></div>",
     "links": "<div>{article}<ul><li><a href=/a>{teaser}</a><li><a href=/b>{teaser}</a></ul></div>",
 }
 
+SCRAPS = "<p> </p> <div> </div> <a> </a> <nav> <td> <li> <svg> <!-- <![ < & x".split()
+
 
 def articles(*markup: str) -> list[str]:
     return extract_articles([parse_page(page) for page in markup])
@@ -39,7 +41,8 @@ def site(layout: str, size: int, seed: int = 0) -> list[tuple[str, str]]:
         title, *paragraphs = [prose(draw, 6)] + [prose(draw, 30) for _ in range(draw.randint(1, 6))]
         article = f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         maybe = draw.choice(["", "<section>Sale this week</section>"])
-        made.append((layout.format(article=article, teaser=prose(draw, 5), maybe=maybe), "\n".join([title, *paragraphs])))
+        markup = layout.format(article=article, teaser=prose(draw, 5), maybe=maybe)
+        made.append((markup, "\n".join([title, *paragraphs])))
     return made
 
 
@@ -92,7 +95,7 @@ def test_deep_and_wide_pages_lose_nothing():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <nav> <td> <li> <svg> <!-- <![ < & x".split()))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_any_markup_gives_clean_lines(soups):
     for text in articles(*map("".join, soups)):
         assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -100,15 +103,19 @@ def test_any_markup_gives_clean_lines(soups):
 
 def test_each_host_has_its_own_wrapper_and_a_large_one_is_split(spark):
     sites = {"a.example": site(UNMARKED["bare"], 150, 1), "b.example": site(UNMARKED["table"], 4, 2)}
-    made = [(f"https://{host.upper() if n % 2 else host}/{n}", *page) for host in sites for n, page in enumerate(sites[host])]
+    made = [
+        (f"https://{host.upper() if n % 2 else host}/{n}", *page)
+        for host in sites
+        for n, page in enumerate(sites[host])
+    ]
     extracted = extract_main_text(pages(spark, [(n, url, markup) for n, (url, markup, _) in enumerate(made)]), 20)
     assert bag(extracted) == Counter((n, url, text) for n, (url, _, text) in enumerate(made))
 
 
 def test_odd_rows(spark):
     long = prose(random.Random(0), 200_000)
-    rows = [(1, None, "<p>a"), (2, None, "<p>a"), (None, "no address", "b"), (3, "http://h/", None), (4, "http://h/", "")]
-    rows += [(5, "http://h/", f"<p>{long}")] * 2
+    rows = [(1, None, "<p>a"), (2, None, "<p>a"), (None, "no address", "b")]
+    rows += [(3, "http://h/", None), (4, "http://h/", "")] + [(5, "http://h/", f"<p>{long}")] * 2
     expected = zip(rows, ["a", "a", "b", "", "", long, long])
     assert bag(extract_main_text(pages(spark, rows))) == Counter((*row[:2], text) for row, text in expected)
     assert extract_main_text(pages(spark, [])).isEmpty()

@@ -37,7 +37,8 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 
 def test_clustered_vectors_need_only_a_narrow_window_even_if_a_third_are_equal(as_if_large):
     random = np.random.default_rng(8)
-    matrix = (random.normal(size=(150, 32))[random.integers(150, size=6000)] + random.normal(0, 0.03, (6000, 32))).astype("f4")
+    centres = random.choice(random.normal(size=(150, 32)), 6000)
+    matrix = random.normal(centres, 0.03).astype("f4")
     matrix[::3] = matrix[0]
     vectors = embeddings(as_if_large, list(enumerate(matrix.tolist())))
     search = search_neighbours(vectors, vectors.where("vec_id % 10 = 0"), block_points=100)

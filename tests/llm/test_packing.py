@@ -19,7 +19,7 @@ from trailkeeper.llm.packing import pack_first_fit
 from trailkeeper.llm.token_ids import Encoder
 from trailkeeper.llm.token_matrices import load_matrix, read_sequences, write_token_matrices
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0  　aZ9.'éßП你😀", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u2028\u3000aZ9.'éßП你😀", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -68,7 +68,8 @@ def test_counts_agree_with_a_separate_search_for_every_word(spark, vocabulary):
     rows = count_tokens(documents(spark, docs), vocabulary, trie_nodes=300).collect()
     assert sorted(((row.doc_id, row.text) for row in rows), key=str) == sorted(docs, key=str)
     for row in rows:
-        splits = [viterbi(WORD_START + word, vocabulary, byte_score) for word in row.text.split(" ")] if row.text else []
+        words = row.text.split(" ") if row.text else []
+        splits = [viterbi(WORD_START + word, vocabulary, byte_score) for word in words]
         assert (row.n_pretokens, row.n_tokens) == (len(splits), -sum(fewer for _, fewer in splits))
         assert row.log_probability == pytest.approx(sum(score for score, _ in splits))
 
