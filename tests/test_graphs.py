@@ -1,8 +1,7 @@
 """The graph operators agree with plain searches in Python."""
 
 from random import Random
-
-import pytest
+from unittest.mock import patch
 
 from tests.support import at, bag, column
 from trailkeeper.operators import graphs
@@ -30,12 +29,13 @@ def test_shortest_paths(spark):
     assert bag(graphs.shortest_paths(small_frame(spark, edges, "source int, target int"))) == expected
 
 
-@pytest.mark.parametrize("last_edges", [0, 100])
-def test_connected_components(spark, monkeypatch, last_edges):
-    monkeypatch.setattr(graphs, "LAST_EDGES", last_edges)
+def test_connected_components_without_collecting(spark):
     edges = awkward_edges()
     both_ways = edges + [(b, a) for a, b in edges]
-    found = graphs.connected_components(small_frame(spark, edges, "source int, target int")).collect()
+    given = small_frame(spark, edges, "source int, target int")
+    with patch.object(type(given), "collect", side_effect=AssertionError("rows were collected")):
+        components = graphs.connected_components(given)
+    found = components.collect()
     assert sorted(node for node, _ in found) == sorted({node for node, _ in both_ways})
     for node, component in found:
         members = {other for other, label in found if label == component}

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, column, event, frame, write_parquet
+from tests.support import at, bag, column, event, frame, write_parquet, write_tables
 from trailkeeper import layouts
+from trailkeeper.plans.paging.jobs import enrich_trail
 from trailkeeper.sources.json_lines import export_json
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.workspace import new_folder, shared_root, small_frame
@@ -102,12 +103,38 @@ def test_a_missing_table_or_another_layout_is_an_error(spark, table):
 def test_an_export_spells_out_nulls_and_is_replaced_by_a_rerun(spark, tmp_path):
     export_json(frame(spark, layouts.PG_REPLICA, [event(1, at())] * 2), str(tmp_path))
     row = event(2**63 - 1, at(), sql_text='"é"\0\r\n')
-    [folder] = export_json(frame(spark, layouts.PG_REPLICA, [row]), str(tmp_path)).locations()
-    [line] = [line for path in Path(folder).glob("*.json") for line in path.read_bytes().splitlines()]
+    export_json(frame(spark, layouts.PG_REPLICA, [row]), str(tmp_path))
+    assert spark.read.json(str(tmp_path)).count() == 1
+    [line] = [line for path in tmp_path.glob("*.json") for line in path.read_bytes().splitlines()]
     written = "2025-10-07T12:00:00.000000"
     assert json.loads(line) == dict.fromkeys(layouts.PG_REPLICA.names) | row | event(2**63 - 1, written)
 
 
+def test_an_export_leaves_a_folder_of_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.json").write_text("{}")
+    with pytest.raises(FileExistsError):
+        export_json(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.json"]
+
+
+def test_a_plain_reader_sees_each_enriched_day_once_after_a_rerun(spark, tmp_path):
+    runs = [[event(1, at()), event(2, at(days=1)), event(3, None)], [event(4, at(days=1)), event(5, None)]]
+    for number, events in enumerate(runs):
+        enrich_trail(spark, write_tables(tmp_path / str(number), unified_trail=events), str(tmp_path / "out"))
+    assert column(spark.read.parquet(str(tmp_path / "out")), "sessionid") == [1, 4, 5]
+    assert len(list((tmp_path / "out").glob("event_day=*"))) == 3
+
+
+def test_vacuum_frees_only_what_its_own_writer_has_replaced(spark, tmp_path):
+    seed = write_parquet(tmp_path / "seed.parquet", layouts.TRAIL, [event(1, at())])
+    Table(spark, str(tmp_path / "copy"), layouts.TRAIL).create(seed).append(frame(spark, layouts.TRAIL, [{}]))
+    table = Table(spark, str(tmp_path / "copy"))
+    for _ in range(3):
+        table.replace(table.read())
+    assert (table.vacuum(), table.vacuum(), len(table.unused_locations())) == (2, 0, 1)
+    assert table.read().count() == 2 and Path(seed).exists()
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

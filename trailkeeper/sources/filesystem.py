@@ -1,6 +1,7 @@
-"""The few file operations that tables need, on any file system Spark can reach. Nothing here deletes."""
+"""The few file operations that tables need, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,23 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern)) or ()
         return [status.getPath().toString() for status in found]
 
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in `folder`; nothing if there is no such folder."""
+        found = self._files.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return [status.getPath().getName() for status in found]
+
+    def move(self, names: Collection[str], source: str, target: str) -> None:
+        """Move some files or folders from the folder `source` into the folder `target`, which lacks such names."""
+        if names:
+            self._files.mkdirs(self._path(target))
+        for name in names:
+            if not self._files.rename(self._path(f"{source}/{name}"), self._path(f"{target}/{name}")):
+                raise OSError(f"could not move {name} from {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder. Callers pass only one that they have created in this run."""
+        self._files.delete(self._path(folder), True)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._files.setTimes(self._path(path), epoch_millis, -1)
 

@@ -1,13 +1,10 @@
 """Serving rows as JSON objects, one per line."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trailkeeper.operators.columns import lowercase_columns
-from trailkeeper.sources.table import Table
+from trailkeeper.sources.exports import export
 
 _OPTIONS = {
     "ignoreNullFields": "false",
@@ -17,21 +14,12 @@ _OPTIONS = {
 }
 
 
-def json_table(
-    spark: SparkSession, path: str, layout: StructType | None = None, partition_by: Sequence[str] = ()
-) -> Table:
-    """A table of UTF-8 JSON lines that spell out nulls and keep microseconds."""
-    return Table(spark, path, layout, partition_by, file_format="json", options=_OPTIONS)
-
-
-def export_json(rows: DataFrame, path: str) -> Table:
-    """Replace the export at `path` with `rows`, under lower-case names.
+def export_json(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the export at `path` with `rows`, as `export` does, and return it as read back.
 
-    `locations()` of the result names the folder to hand out; `read()` parses it again.
+    The lines are UTF-8, have lower-case names, spell out nulls and keep microseconds.
     """
-    export = json_table(rows.sparkSession, path)
-    export.replace(lowercase_columns(rows))
-    return export
+    return export(lowercase_columns(rows), path, "json", partition_by, **_OPTIONS)
 
 
 def as_json(rows: DataFrame) -> DataFrame:

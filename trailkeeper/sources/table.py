@@ -7,7 +7,7 @@ that make up the table:
     replica/load=x3f9c.../part-*.parquet
     replica/_versions/2.json
 
-Files are never changed or deleted. A table has one writer at a time.
+Files are never changed, and only the writer that made them may delete them. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -70,10 +70,9 @@ class Table:
     path: str
     layout: StructType | None = None
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
     step: Step | None = None
     _seen: Version = field(default=Version(), repr=False, compare=False)
+    _own_loads: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, **settings: Any) -> Table:
@@ -90,7 +89,7 @@ class Table:
         the copy is free; they must stay in place and are never written to.
         """
         if not self.exists():
-            if self._files.glob(f"{self.path}/*.{self.file_format}"):
+            if self._files.glob(f"{self.path}/*.parquet"):
                 raise ValueError(f"{self.path} holds plain files; give it as the seed of a table elsewhere")
             self.commit(add=[FileSystem(self.spark, seed).resolve(seed)] if seed else [])
         return self
@@ -99,6 +98,10 @@ class Table:
         """This table, ignoring a change that `step` has made before. That makes a replay harmless."""
         return dataclasses.replace(self, step=step)
 
+    def has_taken_step(self) -> bool:
+        """Whether the step that `once` was given has changed the table already."""
+        return bool(self.step) and self.version().progress.get(self.step.writer, -1) >= self.step.number
+
     def read(self, folders: Sequence[str] | None = None, layout: StructType | None = None) -> DataFrame:
         """The rows as of now, or those of some `folders`. Later changes do not show in the result."""
         current = self.version()
@@ -106,7 +109,7 @@ class Table:
         layout = layout or self.layout
         if layout is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(layout)
+        reader = self.spark.read.format("parquet").schema(layout)
         if not folders:
             # The limit tells the optimiser that there are no rows, so that it drops joins with them.
             return reader.load([]).limit(0)
@@ -124,7 +127,7 @@ class Table:
         `notes` are columns that describe this change. They are returned but do not join the layout.
         """
         current = self.version()
-        if self.step and current.progress.get(self.step.writer, -1) >= self.step.number:
+        if self.has_taken_step():
             return self.read([])
         written = self.write(rows, notes=notes)
         self.commit(add=written, drop=current.folders if folders is None else folders, after=current)
@@ -145,19 +148,23 @@ class Table:
         newest = [folder for folder in self.folders() if _is_load(folder)][-count:]
         self.replace(self.read(newest), newest)
 
-    def write(self, rows: DataFrame, notes: Sequence[str] = (), split_by: Sequence[str] = ()) -> list[str]:
+    def write(
+        self, rows: DataFrame, notes: Sequence[str] = (), split_by: Sequence[str] = (), gather: bool = True
+    ) -> list[str]:
         """Write `rows` to new folders, which stay invisible until they are committed.
 
-        `split_by` names extra columns whose values get a folder each, to be committed separately.
+        `split_by` names extra columns whose values get a folder each, to be committed separately. With just a
+        few folders, `gather` can be turned off to save a shuffle.
         """
         self.version()
         self.layout = self.layout or rows.drop(*notes, *split_by).schema.toNullable()
         load, levels = _LOAD + uuid.uuid4().hex, [*self.partition_by, *split_by]
         rows = select_layout(rows, self.layout, also=[*notes, *split_by])
-        if levels:
+        if levels and gather:
             # Gathers each partition into few files, and still splits one that is too big for a task.
             rows = rows.hint("rebalance", *levels)
-        rows.write.options(**self.options).partitionBy(levels).save(f"{self.path}/{load}", self.file_format)
+        rows.write.partitionBy(levels).parquet(f"{self.path}/{load}")
+        self._own_loads.add(load)
         if not levels:
             return [load]
         found = self._files.glob("/".join([self.path, load, *(f"{name}=*" for name in levels)]))
@@ -216,10 +223,26 @@ class Table:
 
     def unused_locations(self) -> list[str]:
         """Loads that were replaced or never committed. They may be deleted while no job is running."""
-        used = {folder.partition("/")[0] for folder in self.folders()}
-        loads = self._files.glob(f"{self.path}/{_LOAD}*")
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        used, loads = self._used_loads(), self._files.glob(f"{self.path}/{_LOAD}*")
         return [location for location in loads if location.rpartition("/")[2] not in used]
 
+    def vacuum(self) -> int:
+        """Delete the loads that this object has written and the table no longer uses, and return their number.
+
+        Rows that were read from them earlier become unreadable. Seeds and the loads of other runs are left alone;
+        `unused_locations` lists the latter for the table's owner.
+        """
+        unused = self._own_loads - self._used_loads()
+        for load in unused:
+            self._files.remove(f"{self.path}/{load}")
+        self._own_loads -= unused
+        return len(unused)
+
+    def _used_loads(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders()}
+
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
