@@ -1,12 +1,15 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, column, event, frame, settings
+from tests.support import at, bag, column, event, frame, settings, write_tables
 from trailkeeper.layouts import TRAIL
 from trailkeeper.operators import joins
-from trailkeeper.workspace import small_frame
+from trailkeeper.replication.transfers import query_source
+from trailkeeper.sources.files import Folder
+from trailkeeper.workspace import join_side, small_frame
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -20,9 +23,9 @@ def test_null_is_a_key_like_any_other(spark):
     assert set(bag(joins.count_both(rows, stored, ["key"]))) == {(None, 2, 2), (0, 2, 0), (5, 1, 1), (6, 0, 1)}
 
 
-@pytest.mark.parametrize("input_partitions, busiest_share", [(24, 0.5), (1, 1.0)])
-def test_a_key_that_is_hot_on_the_right_is_spread(spark, monkeypatch, input_partitions, busiest_share):
-    monkeypatch.setattr(joins, "SEARCHED_BYTES", 0)
+@pytest.mark.parametrize("input_partitions, broadcast_hot_keys", [(24, 100), (1, 100), (1, 0)])
+def test_a_key_that_is_hot_on_the_right_is_spread(spark, monkeypatch, input_partitions, broadcast_hot_keys):
+    monkeypatch.setattr(joins, "BROADCAST_HOT_KEYS", broadcast_hot_keys)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
     left = small_frame(spark, [(0,), (0,), (10,), (11,), (None,)], "key long")
     right = spark.range(0, 6000, 1, input_partitions).selectExpr("nullif(IF(id % 10 = 0, id, 0), 20) AS key", "id")
@@ -30,11 +33,10 @@ def test_a_key_that_is_hot_on_the_right_is_spread(spark, monkeypatch, input_part
         joined = joins.left_join_spread(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toArrow()
     expected = left.join(right, "key", "left").withColumn("_matched", F.isnotnull("id"))
     assert bag(joined, "key", "id", "_matched") == bag(expected)
-    assert max(bag(joined, "task").values()) <= busiest_share * joined.num_rows
+    assert max(bag(joined, "task").values()) <= 0.5 * joined.num_rows
 
 
 def test_copies_and_null_keys_on_the_left_are_spread(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SEARCHED_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     # Key 0 is hot on both sides, 1 has a single match, 2 has none, and null never matches.
     left = spark.range(0, 1200, 1, 12).selectExpr("nullif(id % 4, 3) AS key", "id AS l")
@@ -51,3 +53,38 @@ def test_a_batch_reaches_over_whole_milliseconds(as_if_large):
     assert column(reach.in_time(stored), "sessionid") == [2, 3, 4, 5]
     assert column(reach.in_time(stored, with_null_times=True), "sessionid") == [2, 3, 4, 5, 9]
     assert column(reach.by_key(stored, F.col("sessionid")), "sessionid") == [1, 7]
+
+
+def test_copies_from_one_file_are_spread_while_filters_still_reach_every_scan(as_if_large, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    events = [event(1, at(), sql_text="x")] * 301 + [event(2, at(1)), event(3, at(days=-1))]
+    data = Folder(as_if_large, write_tables(tmp_path, unified_trail=events, unified_base=events[-52:]))
+    recent = query_source(data, "SELECT * FROM {events} WHERE event_timestamp >= :since", {"since": at()})
+    with settings(as_if_large, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = re.findall(r"PushedFilters: \[(.*?)\]", recent._jdf.queryExecution().executedPlan().toString())
+    assert len(pushed) == 4 and all("GreaterThanOrEqual(event_timestamp" in filters for filters in pushed)
+
+    rows = recent.withColumn("task", F.spark_partition_id()).toArrow()
+    assert bag(rows, "sessionid") == {(1,): 301 * 50, (2,): 1}
+    assert max(bag(rows, "task").values()) < 0.4 * rows.num_rows
+
+
+def test_a_late_row_adds_only_its_own_time_to_the_reach(as_if_large):
+    stored = frame(as_if_large, TRAIL, [event(n, at(hours=n)) for n in range(-120, 3)])
+    reach = joins.Reach(frame(as_if_large, TRAIL, [event(0, at(hours=n)) for n in (-100, 0, 1)]))
+    assert column(reach.in_time(stored), "sessionid") == [-100, 0, 1]
+    scattered = joins.Reach(stored.where("sessionid % 2 = 0"))
+    assert set(range(-120, 3, 2)) < set(column(scattered.in_time(stored), "sessionid")) < set(range(-120, 3))
+
+
+def test_keys_too_many_to_broadcast_still_narrow_a_table(as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 50)
+    reach = joins.Reach(frame(as_if_large, TRAIL, [event(n, at()) for n in range(300)]))
+    kept = column(reach.by_key(as_if_large.range(20_000).toDF("sessionid"), F.col("sessionid")), "sessionid")
+    assert kept[:300] == list(range(300)) and len(kept) < 1500
+
+
+def test_long_text_is_not_broadcast_for_compressing_well(spark):
+    texts = join_side(spark.range(4000).selectExpr("id", "repeat('x', 4000) AS text"), long_text=True)
+    joined = spark.range(10).join(texts, "id", "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

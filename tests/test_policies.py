@@ -1,12 +1,13 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, bag, column, event, frame, settings
 from trailkeeper import layouts
 from trailkeeper.operators import admission, joins
 from trailkeeper.replication import policies
-from trailkeeper.sources.replicas import create_replica
+from trailkeeper.sources.replicas import append_columns, create_replica
 
 # A page, newest first, that is offered to a replica holding session 1 at noon.
 PAGE = [(2, at(5.0009)), (3, at(5.0001)), (2, at(4)), (None, at(3)), (None, at(2)), (1, at(1)), (4, at(0.0009))]
@@ -108,3 +109,26 @@ def test_the_event_key_is_a_parameter(spark, paged):
     trail = frame(spark, layouts.TRAIL, [event(1, at(9)), event(2, at(1)), event(2, at(2))])
     admitted = policies.sync_by_event_key(trail, frame(spark, layouts.BASE), paged, key=["sessionid"])
     assert bag(admitted, "sessionid", "event_timestamp") == {(2, at(2)): 1}
+
+
+def test_a_load_with_nothing_missing_reads_no_text(spark, paged):
+    unreadable = frame(spark, layouts.BASE, [event(1, at())]).withColumn("sql_text", F.raise_error("text was read"))
+    version = paged.version()
+    assert policies.sync_by_event_key(frame(spark, layouts.TRAIL, [event(1, at())]), unreadable, paged).isEmpty()
+    assert paged.version() == version
+
+
+def test_a_position_beyond_32_bits_is_refused_before_any_write(spark, keyed, quarantine, monkeypatch):
+    with pytest.raises(OverflowError):
+        policies.sync_by_session(page(spark).withColumn("rnum", F.lit(2**31)), keyed, quarantine)
+    assert not quarantine.exists()
+    monkeypatch.setattr(layouts, "MYSQL_LAST_POSITION", 6)
+    with pytest.raises(OverflowError):
+        policies.whole_trail_batch(page(spark), frame(spark, layouts.BASE))
+
+
+@pytest.mark.parametrize("listed", [["sessionid"], ["sessionid", "rn", "rnum"]])
+def test_a_replica_refuses_rows_without_their_ranks(spark, empty, listed):
+    with pytest.raises(Exception, match="must not be null"):
+        append_columns(frame(spark, layouts.PG_REPLICA, [event(1, at(), rn=1)]), empty, listed)
+    assert empty.read().isEmpty()

@@ -51,12 +51,17 @@ def to_millis(time: Column | str) -> Column:
     return floor_time(time, timedelta(milliseconds=1))
 
 
+def start_of_millisecond(value: datetime) -> datetime:
+    """The first microsecond of the millisecond that holds `value`."""
+    return value.replace(microsecond=value.microsecond // 1000 * 1000)
+
+
 def end_of_millisecond(value: datetime) -> datetime:
     """The last microsecond of the millisecond that holds `value`.
 
     `time > end_of_millisecond(mark)` compares in milliseconds and can still be pushed into a scan.
     """
-    return value.replace(microsecond=value.microsecond // 1000 * 1000 + 999)
+    return start_of_millisecond(value) + timedelta(microseconds=999)
 
 
 def event_day(time: Column | str = "event_timestamp") -> Column:

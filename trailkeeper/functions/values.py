@@ -22,3 +22,12 @@ def evaluated_once(value: Column) -> Column:
     however costly it is. It does not look through a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def bloom_position(key: Column, words: int, bits_per_key: int = 7) -> tuple[Column, Column]:
+    """In a Bloom filter of 64-bit `words`: the one word that holds `key`, and the key's bits in it."""
+    second_hash, bits = F.xxhash64(key, F.lit("bits")), F.lit(0)
+    for index in range(bits_per_key):
+        place = F.shiftright(second_hash, 6 * index).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    return F.pmod(F.xxhash64(key), F.lit(words)), bits

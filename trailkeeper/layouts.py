@@ -112,6 +112,12 @@ MYSQL_LENGTHS = {
     if field.dataType == STRING and field.name != "sql_text"
 }
 
+# The largest `rnum` that the key-checked replica's 32-bit column holds.
+MYSQL_LAST_POSITION = 2**31 - 1
+
+# The columns that replication itself fills. In a replica that has them they are never null.
+REQUIRED_COLUMNS = ("rn", "rnum", "uuid")
+
 # The replica that takes whole pages: source types, cleaned text and both positions.
 PG_REPLICA = _layout(**_CORE, sql_text=STRING, rnum=BIGINT, rn=BIGINT)
 
@@ -138,6 +144,7 @@ BY_TABLE = {
     "wide_trail": WIDE,
     "mysql_replica": MYSQL_REPLICA,
     "pg_replica": PG_REPLICA,
+    "pg_replica_later": PG_REPLICA,
     "polled_rows": POLLED_ROWS,
     "replica_dump": DUMP_LINES,
     "lookup_requests": LOOKUP_REQUESTS,

@@ -1,10 +1,11 @@
 """Estimates from summaries that are small, can be merged, and are built without shuffling the events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import text_prefix
 from trailkeeper.functions.times import epoch_micros, event_day
+from trailkeeper.functions.values import bloom_position
 from trailkeeper.operators.admission import session_key
 
 _COUNTED = {"session_count": "sessionid", "user_count": "os_username", "host_count": "userhost"}
@@ -12,12 +13,11 @@ _COUNTED = {"session_count": "sessionid", "user_count": "os_username", "host_cou
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# Frequent-item sketches of the input partitions are merged in this many groups before the last merge.
-_MERGE_GROUPS = 512
+# Frequent-item sketches of the input partitions are merged in this many groups, level after level.
+_MERGE_GROUPS = (4096, 256, 16, 1)
 
-# A blocked Bloom filter with these settings says "maybe" for about 0.2% of the keys it does not hold.
+# A blocked Bloom filter with this load says "maybe" for about 0.2% of the keys it does not hold.
 _KEYS_PER_WORD = 3
-_BITS_PER_KEY = 7
 
 
 def daily_sketches(trail: DataFrame) -> DataFrame:
@@ -59,16 +59,16 @@ def frequent_statements(base: DataFrame, error: float = 0.001) -> DataFrame:
     """
     # The sketch's error is under 3.5 / tracked of all rows, which leaves room on both sides of the cut.
     tracked, reported = int(10 / error), int(1 / error)
-    groups = (
+    merged = (
         base.where(F.col("sql_text") != "")
-        .select(text_prefix("sql_text").alias("text"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .select(text_prefix("sql_text").alias("text"), (F.spark_partition_id() % _MERGE_GROUPS[0]).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(text, {tracked})").alias("sketch"), F.count("*").alias("total"))
     )
-    # Grouping by a constant gives no row for no input, where merging zero sketches would fail.
-    merged = groups.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
-    )
+    for groups in _MERGE_GROUPS[1:]:
+        merged = merged.groupBy((F.col("group") % groups).alias("group")).agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
+        )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (sql_text, estimated_count)", "total")
         .where(F.col("estimated_count") >= 1.5 * error * F.col("total"))
@@ -85,7 +85,7 @@ def session_filter(replica: DataFrame) -> DataFrame:
     keys = replica.select(session_key().alias("key")).dropna()
     [[sessions]] = keys.agg(F.approx_count_distinct("key")).collect()
     words = sessions // _KEYS_PER_WORD + 1
-    word_no, bits = _filter_position(F.col("key"), words)
+    word_no, bits = bloom_position(F.col("key"), words)
     filled = keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("bits"))
     return filled.withColumn("words", F.lit(words).cast("long"))
 
@@ -93,17 +93,8 @@ def session_filter(replica: DataFrame) -> DataFrame:
 def screen_sessions(trail: DataFrame, stored: DataFrame) -> DataFrame:
     """Each session with its events and `maybe_stored`, which is never false for a session in the filter."""
     [[words]] = stored.select("words").take(1) or [[1]]
-    word_no, bits = _filter_position(session_key(), words)
+    word_no, bits = bloom_position(session_key(), words)
     sessions = trail.where(F.isnotnull("sessionid")).groupBy("sessionid").agg(F.count("*").alias("event_count"))
     return sessions.join(stored, word_no == F.col("word_no"), "left").select(
         "sessionid", "event_count", F.col("bits").bitwiseAND(bits).eqNullSafe(bits).alias("maybe_stored")
     )
-
-
-def _filter_position(key: Column, words: int) -> tuple[Column, Column]:
-    """The word that holds a key, and the key's bits in it. Each bit takes six bits of a second hash."""
-    second_hash, bits = F.xxhash64(key, F.lit("bits")), F.lit(0)
-    for index in range(_BITS_PER_KEY):
-        place = F.shiftright(second_hash, 6 * index).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return F.pmod(F.xxhash64(key), F.lit(words)), bits

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import end_of_millisecond, time_literal, to_millis
+from trailkeeper.operators.joins import left_join_flagged, left_join_spread
 from trailkeeper.operators.ordering import first_row_per_key
-from trailkeeper.workspace import join_side
+from trailkeeper.workspace import is_small, join_side
 
 GateMode = Literal["batch", "row"]
 
@@ -35,9 +36,10 @@ def first_per_key(batch: DataFrame, key: Column, unless_in: DataFrame | None = N
 
 
 def anti_join(batch: DataFrame, replica: DataFrame, key: Column) -> DataFrame:
-    """The rows whose `key` is not stored. A null key never is."""
-    stored = join_side(replica.select(key.alias("_stored")).distinct())
-    return batch.join(stored, key == F.col("_stored"), "left_anti")
+    """The rows whose `key` is not stored. A null key never is. A pooled session and null keys are spread."""
+    stored, keyed = join_side(replica.select(key.alias("_key")).distinct()), batch.withColumn("_key", key)
+    join = left_join_flagged if is_small(stored) else left_join_spread
+    return join(keyed, stored, ["_key"]).where("NOT _matched").select(batch.columns)
 
 
 def anti_join_session(batch: DataFrame, replica: DataFrame) -> DataFrame:

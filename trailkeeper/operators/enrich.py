@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailkeeper.functions.text import text_prefix
 from trailkeeper.functions.times import time_literal
 from trailkeeper.layouts import TEXT_KEY
-from trailkeeper.operators.joins import left_join_spread
+from trailkeeper.operators.joins import left_join_flagged, left_join_spread
 from trailkeeper.operators.ordering import rank_newest_first, time_first
 from trailkeeper.workspace import is_small
 
@@ -20,18 +20,21 @@ def attach_sql_text(trail: DataFrame, base: DataFrame, flag_matches: bool = Fals
     `flag_matches`, the column `matched` tells a missing base row from one without text. The text is
     cut before the shuffle, and the time in the key spreads even a pooled session over all tasks.
     """
-    joined = left_join_spread(trail, _texts(base), TEXT_KEY)
+    # A broadcast shuffles nothing, so then no key can be hot.
+    join = left_join_flagged if is_small(base) else left_join_spread
+    joined = join(trail, texts_of(base), TEXT_KEY)
     added = ["sql_text", "_matched AS matched"] if flag_matches else ["sql_text"]
     return joined.selectExpr(*(f"`{name}`" for name in trail.columns), *added)
 
 
 def least_texts(base: DataFrame) -> DataFrame:
     """One `sql_text` per session and time, for jobs that must not multiply events: the least, once cut."""
-    return _texts(base).dropna().groupBy(time_first(TEXT_KEY)).agg(F.min("sql_text").alias("sql_text"))
+    return texts_of(base).dropna().groupBy(time_first(TEXT_KEY)).agg(F.min("sql_text").alias("sql_text"))
 
 
-def _texts(base: DataFrame) -> DataFrame:
-    texts = base.select(*TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
+def texts_of(base: DataFrame, *more: str) -> DataFrame:
+    """Some `more` columns of the base store, its key and its cut text, ready to be joined."""
+    texts = base.select(*more, *TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
     # Spark takes every string for 20 bytes, so it would broadcast the text of a store far over its threshold.
     return texts if is_small(base) else texts.hint("merge")
 

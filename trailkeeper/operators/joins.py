@@ -1,24 +1,32 @@
 """Joins for keys that hold nulls or are hot, and for small batches against large tables."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import cached_property
+from itertools import pairwise
 from math import inf
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.times import end_of_millisecond, time_literal, to_millis
+from trailkeeper.functions.times import end_of_millisecond, floor_time, start_of_millisecond
+from trailkeeper.functions.values import bloom_position
 from trailkeeper.operators.ordering import Order, first_row_per_key, time_first
-from trailkeeper.workspace import estimated_bytes, is_small, small_frame
+from trailkeeper.workspace import estimated_bytes, is_small, small_frame, stage
 
-# The largest batch whose keys, one short value per row, are broadcast, and the table size each key must save.
+# The most keys, one short value each, that are broadcast, and the table size each of them must save.
 BROADCAST_KEYS = 2_000_000
 _BYTES_WORTH_A_KEY = 200
 
-# A key is hot from this many rows on. Hot keys are looked for in inputs of at least the given size.
+# A batch with more keys is broadcast as a Bloom filter, in which this many share a value.
+_KEYS_PER_FILTER_WORD = 8
+
+# A key is hot from this many rows on. Up to the given number of hot keys are broadcast; more are joined as a table.
 HOT_KEY_ROWS = 50_000
-SEARCHED_BYTES = 32 * 2**20
-_HOTTEST_KEYS = 10_000
+BROADCAST_HOT_KEYS = 10_000
+
+# A scan is given at most this many ranges of time. Beyond that, the nearest ones are joined.
+_TIME_RANGES = 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -59,41 +67,67 @@ def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     """A left join that spreads the hot keys of either side, null ones too. It adds the flag `_matched`.
 
     Adaptive execution cannot split the right side of a left join, and overlooks copies because they
-    compress so well. Here each side deals the rows of a hot key into shares by input partition, and
-    repeats them for every share of the other side.
+    compress so well. Here each side deals the rows of a hot key into shares, and repeats them for every
+    share of the other side. Shares depend on the rows alone, so later filters still reach the scans.
     """
-    keys, right = time_first(keys), right.withColumn("_matched", F.lit(True))
+    keys = time_first(keys)
     hot = _hot_keys(left, right, keys)
-
-    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
-        dealt = F.expr(f"spark_partition_id() % nvl({own}s, 1)")
-        repeated = F.expr(f"explode(sequence(0, nvl({other}s, 1) - 1))")
-        return join_null_safe(rows, hot, keys, "left").withColumn(own, dealt).withColumn(other, repeated)
-
     if hot is None:
-        joined = left.join(right, keys, "left")
-    else:
-        shares, counts = ["_left_share", "_right_share"], ["_left_shares", "_right_shares"]
-        partners = spread(right.dropna(subset=keys), *reversed(shares)).drop(*counts)
-        pairs = spread(left, *shares).join(partners, [*keys, *shares], "left")
+        return left_join_flagged(left, right, keys)
+
+    right, shares = right.dropna(subset=keys), ["_left_share", "_right_share"]
+    usual = left_join_flagged(*(join_null_safe(side, hot, keys, "left_anti") for side in (left, right)), keys)
+    partners = _deal(right, hot, keys, "_right", "_left").drop("_left_shares", "_right_shares")
+    pairs = (
+        left_join_flagged(_deal(left, hot, keys, "_left", "_right"), partners, [*keys, *shares])
         # A key that is hot on the right has matches, so an empty share must not yield an unmatched row.
-        joined = pairs.where("_matched OR nvl(_right_shares, 1) = 1").drop(*shares, *counts)
+        .where("_matched OR _right_shares = 1")
+        .withColumn("_left_copies", F.explode(F.expr("sequence(1, _left_copies)")))
+        .withColumn("_right_copies", F.explode(F.expr("sequence(1, nvl(_right_copies, 1))")))
+    )
+    return usual.union(pairs.select(usual.columns))
+
+
+def left_join_flagged(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join that adds the flag `_matched`."""
+    joined = left.join(right.withColumn("_matched", F.lit(True)), time_first(keys), "left")
     return joined.withColumn("_matched", F.isnotnull("_matched"))
 
 
+def _deal(rows: DataFrame, hot: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """The rows of hot keys, placed by their own share and each of the other side's.
+
+    Copies would all hash alike, so they are counted first and dealt as bundles with a number of `copies`.
+    """
+    bundles = f"greatest(least(_count, {own}_shares), ceil(_count / {HOT_KEY_ROWS}))"
+    dealt = (
+        join_null_safe(rows, hot, keys, "inner")
+        .groupBy(*rows.columns, "_left_shares", "_right_shares")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_bundle", F.explode(F.expr(f"sequence(0, {bundles} - 1)")))
+        .withColumn(f"{own}_copies", F.expr(f"(_count + _bundle) DIV {bundles}"))
+        .withColumn(f"{own}_share", F.pmod(F.hash(*rows.columns) + F.col("_bundle"), f"{own}_shares").cast("int"))
+        .withColumn(f"{other}_share", F.explode(F.expr(f"sequence(0, {other}_shares - 1)")))
+    )
+    # With a stated number of partitions, Spark does not merge shares again for looking small.
+    return dealt.drop("_count", "_bundle").repartition(_partitions(rows), *keys, "_left_share", "_right_share")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hottest keys, judged from a sample, with the shares each side needs. Others are joined as usual."""
-    sizes = [estimated_bytes(left), estimated_bytes(right)]
-    if None in sizes or sum(sizes) < SEARCHED_BYTES:
-        return None
-    hits_per_share, most_shares = 20, left.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    """All hot keys, judged from a sample, with the shares each side needs."""
+    hits_per_share = 20
     sides = left.select(*keys), right.select(*keys).dropna()
     hits = count_both(*(side.sample(hits_per_share / HOT_KEY_ROWS, seed=0) for side in sides), keys)
-    heat = F.greatest("left_rows", "right_rows")
-    shares = f"int(least(greatest(ceil({{0}}_rows / {hits_per_share}), 1), {most_shares})) AS _{{0}}_shares"
-    hottest = hits.where(heat > hits_per_share).orderBy(heat.desc()).limit(_HOTTEST_KEYS)
-    hot = hottest.selectExpr(*keys, shares.format("left"), shares.format("right"))
-    found = hot.collect()
+    shares = f"int(least(greatest(ceil({{0}}_rows / {hits_per_share}), 1), {_partitions(left)})) AS _{{0}}_shares"
+    is_hot = F.greatest("left_rows", "right_rows") > hits_per_share
+    hot = hits.where(is_hot).selectExpr(*keys, shares.format("left"), shares.format("right"))
+    found = hot.take(BROADCAST_HOT_KEYS + 1)
+    if len(found) > BROADCAST_HOT_KEYS:
+        return stage(hot)
     return F.broadcast(small_frame(left.sparkSession, found, hot.schema)) if found else None
 
 
@@ -107,24 +141,42 @@ class Reach:
         self._batch = batch
 
     def in_time(self, rows: DataFrame, with_null_times: bool = False) -> DataFrame:
-        """The rows from the batch's first millisecond to its last, as a filter that reaches the scan."""
-        time = F.col("event_timestamp")
-        in_reach = time.isNotNull()
+        """The rows in the stretches of whole milliseconds that the batch covers, as a filter that reaches the scan."""
+        in_reach = ["event_timestamp IS NOT NULL"]
         if not is_small(rows):
-            _, oldest, newest = self._extent
-            last = time_literal(newest and end_of_millisecond(newest))
-            in_reach = time.between(to_millis(time_literal(oldest)), last)
-        return rows.where(in_reach | time.isNull() if with_null_times else in_reach)
+            between = "event_timestamp BETWEEN TIMESTAMP_NTZ '{}' AND TIMESTAMP_NTZ '{}'"
+            in_reach = [between.format(start_of_millisecond(a), end_of_millisecond(b)) for a, b in self._stretches()]
+        return rows.where(" OR ".join([*in_reach, "event_timestamp IS NULL" if with_null_times else "false"]))
 
     def by_key(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows that share `key` with the batch; all rows if its keys are too many to be worth a broadcast."""
-        worthwhile = (estimated_bytes(rows) or inf) / _BYTES_WORTH_A_KEY
-        if is_small(rows) or self._extent.size > min(BROADCAST_KEYS, worthwhile):
+        """The rows that may share `key` with the batch; all rows if its keys are too many to be worth a broadcast."""
+        if is_small(rows):
+            return rows
+        size = sum(hour.size for hour in self._hours)
+        affordable = min(BROADCAST_KEYS, (estimated_bytes(rows) or inf) / _BYTES_WORTH_A_KEY)
+        if size <= affordable:
+            keys = F.broadcast(self._batch.select(key.alias("_wanted")).distinct())
+            return rows.join(keys, key == F.col("_wanted"), "left_semi")
+        if (words := size // _KEYS_PER_FILTER_WORD + 1) > affordable:
             return rows
-        keys = F.broadcast(self._batch.select(key.alias("_wanted")).distinct())
-        return rows.join(keys, key == F.col("_wanted"), "left_semi")
+        word, bits = bloom_position(key, words)
+        summary = F.broadcast(self._batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        return rows.join(summary, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+    def at_times(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have the exact time of a row of the batch."""
+        return self.by_key(self.in_time(rows), F.col("event_timestamp"))
+
+    def _stretches(self) -> list[tuple[datetime, datetime]]:
+        """The first and last time of each run of hours with rows. A late row is a stretch of its own."""
+        hours = sorted((hour.first, hour.last) for hour in self._hours if hour.first)
+        gaps = [(later[0] - earlier[1], place) for place, (earlier, later) in enumerate(pairwise(hours), start=1)]
+        cuts = sorted(place for gap, place in sorted(gaps)[1 - _TIME_RANGES :] if gap > timedelta(hours=1))
+        return [(hours[first][0], hours[end - 1][1]) for first, end in pairwise([0, *cuts, len(hours)]) if hours]
 
     @cached_property
-    def _extent(self) -> Row:
+    def _hours(self) -> list[Row]:
+        """One row for each hour of the calendar that the batch touches."""
         time = F.col("event_timestamp")
-        return self._batch.agg(F.count("*").alias("size"), F.min(time), F.max(time)).first()
+        by_hour = self._batch.groupBy(floor_time(time, timedelta(hours=1)))
+        return by_hour.agg(F.count("*").alias("size"), F.min(time).alias("first"), F.max(time).alias("last")).collect()

@@ -6,13 +6,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.text import text_prefix
 from trailkeeper.functions.times import epoch_micros, parse_timestamp_12h, parse_timestamp_24h, time_literal
 from trailkeeper.layouts import TEXT_KEY
 from trailkeeper.operators.admission import high_water_mark
+from trailkeeper.operators.enrich import texts_of
+from trailkeeper.operators.joins import Reach, left_join_spread
 from trailkeeper.operators.ordering import first_row_per_key, newest_first, sort_newest_first, top_per_key
 from trailkeeper.operators.paging import PAGE_SIZE
-from trailkeeper.workspace import join_side
+from trailkeeper.workspace import join_side, small_frame
 
 # Ignores case and accents, as the key-checked replica's database does.
 FOLDING_COLLATION = "UNICODE_CI_AI"
@@ -20,6 +21,8 @@ FOLDING_COLLATION = "UNICODE_CI_AI"
 # The columns whose values are offered as lists to choose from.
 LISTED_COLUMNS = ("os_username", "action_name")
 
+LOOKUPS = ("session", "moment", "newest", "columns")
+
 
 def list_columns(dictionary: DataFrame, table: str) -> DataFrame:
     """The names of a table's columns, once for each owner that has the table."""
@@ -84,10 +87,18 @@ def parse_request_times(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("time_form", form)
 
 
+def requested_moments(requests: DataFrame) -> DataFrame:
+    """Each request's id, session and `event_timestamp`, which is null unless its time is valid."""
+    return parse_request_times(requests).selectExpr("request_id", "sessionid", "parsed_time AS event_timestamp")
+
+
 def lookup_sql_text(base: DataFrame, requests: DataFrame) -> DataFrame:
-    """The user and statement of every base row at each request's session and exact time."""
-    keys = parse_request_times(requests).selectExpr("request_id", "sessionid", "parsed_time AS event_timestamp")
-    texts = base.select("os_user", *TEXT_KEY, text_prefix("sql_text").alias("sql_text"))
+    """The user and statement of every base row at each request's session and exact time.
+
+    A large store is first narrowed to the requested times, so that little text besides the answers is shuffled.
+    """
+    keys = requested_moments(requests)
+    texts = texts_of(Reach(keys).at_times(base), "os_user")
     return keys.join(texts, list(TEXT_KEY)).select("request_id", *texts.columns)
 
 
@@ -106,7 +117,8 @@ def lookup_replica_rows(replica: DataFrame, requests: DataFrame) -> DataFrame:
     key = ["probe", "key"]
     matches = stored.join(join_side(asked.select(key).distinct()), key, "left_semi")
     newest = first_row_per_key(matches, key, [F.desc_nulls_first("stored_timestamp"), "stored_uuid"])
-    return asked.join(join_side(newest), key, "left").select("request_id", "probe", "stored_uuid", "stored_timestamp")
+    answered = left_join_spread(asked, join_side(newest), key)
+    return answered.select("request_id", "probe", "stored_uuid", "stored_timestamp")
 
 
 def _probes(time_column: str) -> Column:
@@ -117,3 +129,27 @@ def _probes(time_column: str) -> Column:
     }
     pairs = [F.struct(F.lit(probe).alias("probe"), key.cast("string").alias("key")) for probe, key in keys.items()]
     return F.inline(F.array(*pairs))
+
+
+def look_up(name: str, stored: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Answer one of `LOOKUPS` from the rows of a replica of either layout.
+
+    `session` gives each request the newest row of its session, and `moment` every row at its session and exact
+    time. `newest` is the newest row of all, and `columns` lists each `column_name`.
+    """
+    order = newest_first(stored.columns, first=("sessionid", "entry_id", "sql_text"))
+    if name == "columns":
+        return small_frame(stored.sparkSession, [(column,) for column in stored.columns], "column_name string")
+    if name == "newest":
+        return stored.orderBy(order).limit(1)
+    if name not in LOOKUPS:
+        raise ValueError(f"unknown lookup {name!r}; choose from {', '.join(LOOKUPS)}")
+    if requests is None:
+        raise ValueError(f"the lookup {name!r} needs requests")
+
+    key = ["sessionid"] if name == "session" else list(TEXT_KEY)
+    session = F.col("sessionid").cast(stored.schema["sessionid"].dataType)
+    asked = requested_moments(requests).withColumn("sessionid", session).select("request_id", *key)
+    matches = stored.join(join_side(asked.select(key).distinct()), key, "left_semi")
+    answers = join_side(first_row_per_key(matches, key, order) if name == "session" else matches, long_text=True)
+    return left_join_spread(asked, answers, key).where("_matched").select("request_id", *stored.columns)

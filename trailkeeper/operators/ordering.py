@@ -25,10 +25,10 @@ def ascending(columns: Sequence[str], first: Sequence[str] = ()) -> list[Column]
     return [F.asc_nulls_last(name) for name in names]
 
 
-def newest_first(columns: Sequence[str]) -> list[Column]:
+def newest_first(columns: Sequence[str], first: Sequence[str] = _TIE_BREAKERS) -> list[Column]:
     """Order by descending time, null times first. The other columns break ties, so only copies tie."""
     others = [name for name in columns if name != "event_timestamp"]
-    return [F.desc_nulls_first("event_timestamp"), *ascending(others, first=_TIE_BREAKERS)]
+    return [F.desc_nulls_first("event_timestamp"), *ascending(others, first)]
 
 
 def time_first(keys: Sequence[str]) -> list[str]:

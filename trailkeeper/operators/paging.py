@@ -41,10 +41,10 @@ class Page(NamedTuple):
 
 
 def locate_pages(pages: Pages, size: int = PAGE_SIZE, fixed_size: bool = True) -> list[Page]:
-    """Where each of the distinct `pages` lies. Refuses a page or size below 1."""
-    numbers = sorted({pages} if isinstance(pages, int) else set(pages))
-    if not numbers or numbers[0] < 1:
-        raise ValueError(f"pages count from 1, got {pages}")
+    """Where each of the distinct `pages` lies. Refuses a page that is no whole number from 1, or a size below 1."""
+    numbers = sorted(set(pages)) if isinstance(pages, Sequence) else [pages]
+    if not numbers or any(type(number) is not int or number < 1 for number in numbers):
+        raise ValueError(f"pages count from 1, got {pages!r}")
     if size < 1:
         raise ValueError(f"a page holds at least one row, got {size}")
     return [Page(p, (p - 1) * size + 1, (p if fixed_size else 2 * p - 1) * size) for p in numbers]

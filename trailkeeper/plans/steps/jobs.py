@@ -16,7 +16,7 @@ from trailkeeper.workspace import new_folder, small_frame
 _REFUSED_STATEMENTS = """
     SELECT SESSIONID, EVENT_TIMESTAMP, DBUSERNAME, RETURN_CODE, SQL_TEXT
     FROM {events}
-    WHERE EVENT_TIMESTAMP >= :since AND RETURN_CODE <> 0 AND SQL_TEXT IS NOT NULL
+    WHERE SQL_TEXT IS NOT NULL
 """
 
 
@@ -45,7 +45,8 @@ def scan_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_source(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 10, 1)) -> DataFrame:
     """The statements that the database has refused, asked for in SQL with `since` as a bound parameter."""
-    return transfers.query_source(Folder(spark, data_dir), _REFUSED_STATEMENTS, {"since": since})
+    refused = "EVENT_TIMESTAMP >= :since AND RETURN_CODE <> 0"
+    return transfers.query_source(Folder(spark, data_dir), _REFUSED_STATEMENTS, {"since": since}, refused)
 
 
 # Choosing and ordering
@@ -56,11 +57,11 @@ def filter_day(spark: SparkSession, data_dir: str, day: date | None = date(2025,
     return enrich.filter_day(scan_trail(spark, data_dir), day)
 
 
-def lookup_by_key(spark: SparkSession, data_dir: str, key: str = "sessionid") -> DataFrame:
-    """The newest stored row under the value of `key` that the replica holds most often."""
+def lookup_by_key(spark: SparkSession, data_dir: str, key: str = "sessionid", value: str = "") -> DataFrame:
+    """The newest stored row whose `key` has `value`, by default the value that the replica holds most often."""
     replica = Folder(spark, data_dir).read("mysql_replica")
-    busiest = replica.agg(F.mode(key, deterministic=True)).scalar()
-    return lookups.lookup_by_key(replica, key, busiest)
+    by_rows = replica.dropna(subset=[key]).groupBy(key).count().orderBy(F.desc("count"), key)
+    return lookups.lookup_by_key(replica, key, value or by_rows.limit(1).select(key).scalar())
 
 
 def attach_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,10 +202,11 @@ def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core columns and statements of the full records, as stored in the page-appended replica."""
+    """The core columns and statements of the full records, ranked, as stored in the page-appended replica."""
     data = Folder(spark, data_dir)
-    listed = [*layouts.CORE_COLUMNS, "sql_text"]
-    return replicas.append_columns(data.read("wide_trail"), data.working_copy("pg_replica"), listed)
+    records = data.read("wide_trail").select(*layouts.CORE_COLUMNS, "sql_text")
+    ranked = ordering.rank_newest_first(records).withColumn("rnum", F.col("rn"))
+    return replicas.append_columns(ranked, data.working_copy("pg_replica"), layouts.PG_REPLICA.names)
 
 
 def append_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ from trailkeeper.workspace import side_by_side, small_frame
 def sync_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest event of each session that the key-checked replica lacks."""
     data = Folder(spark, data_dir)
-    batch = ranked_batch(scan_trail(data), scan_base(data))
+    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data))
     return policies.sync_by_session(batch, data.working_copy("mysql_replica"), Table.scratch(spark, "quarantine"))
 
 
 def sync_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one event for each millisecond that the key-checked replica lacks."""
     data = Folder(spark, data_dir)
-    batch = ranked_batch(scan_trail(data), scan_base(data))
+    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data))
     return policies.sync_by_timestamp(batch, data.working_copy("mysql_replica"), Table.scratch(spark, "quarantine"))
 
 

@@ -55,7 +55,8 @@ def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] |
     folders = replica.folders() if folders is None else folders
     stored, has_text = replica.read(folders), F.col("sql_text").isNotNull()
     lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
-    texts = join_side(least_texts(base.join(join_side(lacking.select(key).distinct()), key, "left_semi")))
+    wanted = base.join(join_side(lacking.select(key).distinct()), key, "left_semi")
+    texts = join_side(least_texts(wanted), long_text=True)
     filled = lacking.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
     untouched = stored.where(has_text).withColumn("was_filled", F.lit(False))
     return replica.replace(untouched.unionByName(filled), folders, notes=["was_filled"])

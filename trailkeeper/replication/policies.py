@@ -15,10 +15,11 @@ from trailkeeper.functions.text import clean_text
 from trailkeeper.operators import admission
 from trailkeeper.operators.columns import drop_rank, split_too_long, with_uuid
 from trailkeeper.operators.enrich import least_texts, ranked_batch
-from trailkeeper.operators.joins import Reach, first_of_missing_keys
-from trailkeeper.operators.ordering import newest_first, time_first
+from trailkeeper.operators.joins import Reach, count_both, join_null_safe
+from trailkeeper.operators.ordering import first_row_per_key, newest_first, time_first
 from trailkeeper.sources.replicas import Target, append_by_name, append_columns, scan_replica
 from trailkeeper.sources.table import Table
+from trailkeeper.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,20 @@ def sync_by_timestamp(batch: DataFrame, target: Target, quarantine: Table) -> Da
     return _store_unseen(batch, key, reach.by_key(reach.in_time(scan_replica(target)), key), target, quarantine)
 
 
+def whole_trail_batch(trail: DataFrame, base: DataFrame) -> DataFrame:
+    """`ranked_batch` for a key-checked replica. A trail too long for its `rnum` is refused before it is sorted."""
+    _check_position(trail.count())
+    return ranked_batch(trail, base)
+
+
+def _check_position(last: int | None) -> None:
+    if (last or 0) > layouts.MYSQL_LAST_POSITION:
+        raise OverflowError(f"rnum cannot hold position {last}; load the trail in several batches")
+
+
 def _store_unseen(batch: DataFrame, key: Column, stored: DataFrame, target: Target, quarantine: Table) -> DataFrame:
     """Rows too long for the replica are quarantined first, so they never stand for their key."""
+    _check_position(batch.agg(F.max("rnum")).first()[0])
     fitting, too_long = split_too_long(batch.select(*layouts.PG_REPLICA.names), layouts.MYSQL_LENGTHS)
     quarantine.append(too_long)
     admitted = admission.first_per_key(fitting, key, unless_in=stored)
@@ -81,9 +94,24 @@ def sync_newer_rows(trail: DataFrame, base: DataFrame, target: Target) -> DataFr
 
 
 def sync_by_event_key(
-    trail: DataFrame, base: DataFrame, target: Target, key: Sequence[str] = layouts.EVENT_KEY
+    trail: DataFrame,
+    base: DataFrame,
+    target: Target,
+    key: Sequence[str] = layouts.EVENT_KEY,
+    archived: DataFrame | None = None,
 ) -> DataFrame:
-    """Store one row for each `key` the replica lacks. Nothing is lost, however late it comes."""
-    missing = first_of_missing_keys(trail, scan_replica(target), key, newest_first(trail.columns))
+    """Store one row for each `key` that the replica and the `archived` rows lack, however late it comes.
+
+    The missing keys are found on the key columns alone. Whole rows and text are then read just for those.
+    """
+    stored, key = scan_replica(target), time_first(key)
+    compared = count_both(trail, stored if archived is None else stored.unionByName(archived), key)
+    keys = stage(compared.where("right_rows = 0").select(key))
+    if keys.isEmpty():
+        return stored.limit(0)
+    if "event_timestamp" in key:
+        reach = Reach(keys)
+        trail, base = reach.in_time(trail, with_null_times=True), reach.at_times(base)
+    missing = first_row_per_key(join_null_safe(trail, keys, key, "left_semi"), key, newest_first(trail.columns))
     batch = missing.join(least_texts(base), time_first(layouts.TEXT_KEY), "left")
     return sync_append_all(unranked(batch), target)

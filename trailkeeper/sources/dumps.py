@@ -23,10 +23,15 @@ _IS_ONE_OBJECT = r"""
     line_text RLIKE r'\A\s*\{' AND json_array_length(concat('[', line_text, ', 0]')) <=> 2
 """
 
+# A number as the value of a text field. The JSON reader would respell it, `1e3` as `1000.0`, so it is put in quotes.
+_TEXT_NAMES = "|".join(field.name for field in MYSQL_REPLICA if field.dataType == STRING)
+_BARE_NUMBER = rf'([{{,]\s*"(?:{_TEXT_NAMES})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+
 
 def parse_dump(lines: DataFrame) -> DataFrame:
     """Each line's `line_id` and fields. A line to be rejected also has a `reason` and its `line_text`."""
-    parsed = lines.withColumn("line", evaluated_once(F.from_json("line_text", _LINE, _STRICT)))
+    quoted = F.regexp_replace("line_text", _BARE_NUMBER, '$1"$2"')
+    parsed = lines.withColumn("line", evaluated_once(F.from_json(quoted, _LINE, _STRICT)))
     line = F.col("line")
     times = {name: parse_timestamp_exact(line[name], "T") for name in _TIMES}
     checks = {

@@ -11,7 +11,7 @@ from trailkeeper.functions.text import ascii_lower
 from trailkeeper.functions.times import parse_timestamp_exact
 from trailkeeper.functions.values import evaluated_once, parse_integer
 from trailkeeper.operators.columns import name_array
-from trailkeeper.sources.table import Table
+from trailkeeper.sources.table import Table, partition_value
 
 POLL_KEY = ("poll_id", "polled_at")
 FIELDS = (*layouts.CORE_COLUMNS, "sql_text", "rn", "rnum")
@@ -59,8 +59,14 @@ def _parse(field: StructField) -> Column:
 
 def ingest_polled_rows(polls: DataFrame, landing: Table, quarantine: Table) -> DataFrame:
     """Land the good rows typed, and quarantine the bad ones raw. Returns all; bad rows have null fields."""
-    typed = type_polled_rows(polls)
-    bad = quarantine.append(typed.where("status <> 'ok'").select(*POLL_KEY, "status", "column_names", "cells"))
-    good = landing.append(typed.where("status = 'ok'").select(*POLL_KEY, *FIELDS))
+    is_bad, raw = F.col("status") != "ok", ["status", "column_names", "cells"]
+    kept_raw = {name: F.when(is_bad, F.col(name)) for name in raw}
+    typed = type_polled_rows(polls).withColumns({"is_bad": is_bad} | kept_raw)
+    # One pass writes both kinds into the landing table's folder. Only the good rows are then committed there.
+    folders = landing.write(typed.select(*POLL_KEY, *FIELDS, *raw, "is_bad"), raw, split_by=["is_bad"], gather=False)
+    fitting, rejected = ([f for f in folders if partition_value(f, "is_bad") == flag] for flag in ("false", "true"))
+    bad = quarantine.append(landing.read(rejected, typed.select(*POLL_KEY, *raw).schema))
+    landing.commit(add=fitting)
+    good = landing.read(fitting)
     landed = good.select(*POLL_KEY, F.lit("ok").alias("status"), *FIELDS)
     return landed.unionByName(bad.select(*POLL_KEY, "status"), allowMissingColumns=True)

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailkeeper.layouts import REQUIRED_COLUMNS
 from trailkeeper.operators.columns import lowercase_columns, pad_to_layout
 from trailkeeper.sources.table import Table
 
@@ -33,12 +35,20 @@ def scan_replica(target: Target) -> DataFrame:
 
 
 def append_by_name(rows: DataFrame, target: Target) -> DataFrame:
-    """Append as an insert that names its columns: others stay null, and an unknown name is an error."""
+    """Append as an insert that names its columns: others stay null, and an unknown name is an error.
+
+    So is a null in one of `REQUIRED_COLUMNS`, whether it is given or left out.
+    """
     rows = lowercase_columns(rows)
     unknown = [name for name in rows.columns if name not in target.layout.names]
     if unknown:
         raise ValueError(f"the target has no column {', '.join(unknown)}")
-    return target.append(pad_to_layout(rows, target.layout))
+    required = {
+        name: F.coalesce(name, F.raise_error(f"{name} must not be null"))
+        for name in REQUIRED_COLUMNS
+        if name in target.layout.names
+    }
+    return target.append(pad_to_layout(rows, target.layout).withColumns(required))
 
 
 def append_columns(rows: DataFrame, target: Target, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,20 +56,31 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def join_side(rows: DataFrame) -> DataFrame:
+def join_side(rows: DataFrame, long_text: bool = False) -> DataFrame:
     """An aggregate, made ready to be joined to a large and possibly skewed table.
 
     Unless it is sure to be small, it is staged. Spark then broadcasts it if its true size is under the
     threshold. Otherwise Spark shuffles both sides and can split their hot keys, which it does not do when
-    one side comes straight from an aggregation on the join key.
+    one side comes straight from an aggregation on the join key. Rows with `long_text` can be twenty times the
+    size of their files, so they are measured.
     """
-    return rows if is_small(rows) else stage(rows)
+    if is_small(rows) and not long_text:
+        return rows
+    staged = stage(rows)
+    if long_text and is_small(staged):
+        [[size]] = staged.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+        return staged if (size or 0) <= _broadcast_threshold(rows) else staged.hint("merge")
+    return staged
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows` by itself."""
     size = estimated_bytes(rows)
-    return size is not None and size <= rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return size is not None and size <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(rows: DataFrame) -> int | None:
