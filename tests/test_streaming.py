@@ -22,7 +22,7 @@ from trailkeeper.plans import equivalent_sql
 from trailkeeper.plans.streams import jobs
 from trailkeeper.plans.syncing import jobs as syncing
 from trailkeeper.sources.files import Folder, scan_base
-from trailkeeper.sources.table import Table
+from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming import replicate, runner, summaries
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import read_arrivals, replay_table, start_stream
@@ -206,3 +206,13 @@ def test_the_length_of_a_period_cannot_change(spark, by_period):
     by_period.create(rows, "event_timestamp")
     with pytest.raises(ValueError, match="another length"):
         PeriodTable(spark, by_period.table.path, timedelta(days=1)).create(rows, "event_timestamp")
+
+
+def test_the_rows_written_grow_about_linearly_over_many_micro_batches_of_one_day(spark, tmp_path):
+    target = PeriodTable(spark, str(tmp_path))
+    target.create(frame(spark, layouts.TRAIL), "event_timestamp", "SELECT DISTINCT * FROM {rows}")
+    for number in range(20):
+        arrivals = [event(9 * number + n, at()) for n in range(10)]
+        target.merge(frame(spark, layouts.TRAIL, arrivals), "event_timestamp", Step("test", number))
+    assert column(PeriodTable(spark, str(tmp_path)).read(), "sessionid") == list(range(181))
+    assert spark.read.parquet(str(tmp_path)).count() < 2 * 200 and len(target.table.folders()) == 6

@@ -1,15 +1,21 @@
-"""Tables partitioned by event time, so that a micro-batch reads and rewrites only the periods it touches."""
+"""Tables partitioned by event time, so that the work of a micro-batch follows its own size."""
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import floor_time, time_literal
 from trailkeeper.sources.table import Step, Table, partition_value
 
 Periods = Collection[datetime | None]
 
+# This many partial summaries of one period and level are merged into one of the next level.
+MERGED_AT = 8
+
 
 class PeriodTable:
     """The table at `path`, with one folder per period of length `width`. Null times have their own.
@@ -25,14 +31,22 @@ class PeriodTable:
         """A table with the same periods, in a subfolder, for what a job keeps besides its result."""
         return PeriodTable(self.table.spark, f"{self.table.path}/{name}", self.width)
 
-    def create(self, like: DataFrame, time: Column | str) -> "PeriodTable":
-        """Create the table, with the columns of `like`, unless it exists."""
+    def create(self, like: DataFrame, time: Column | str, summary: str | None = None) -> "PeriodTable":
+        """Create the table, with the columns of `like`, unless it exists.
+
+        `summary` is a query that combines partial `{rows}` into final ones of the same columns. It is stored
+        with the table, which then takes rows through `merge`, and is applied whenever the table is read.
+        """
+        if summary:
+            self.table.partition_by, like = ["period", "level"], like.withColumn("level", F.lit(0))
         self.table.layout = self.with_period(like, time).schema.toNullable()
         width = self.width.total_seconds()
         if not self.table.exists():
-            self.table.commit(progress={"period_seconds": width})
+            self.table.commit(progress={"period_seconds": width, "summary": summary})
         if self.table.version().progress.get("period_seconds") != width:
             raise ValueError(f"the table at {self.table.path} has periods of another length")
+        if self._summary != summary:
+            raise ValueError(f"the table at {self.table.path} holds another summary")
         return self
 
     def with_period(self, rows: DataFrame, time: Column | str) -> DataFrame:
@@ -52,13 +66,35 @@ class PeriodTable:
 
     def read(self, periods: Periods | None = None) -> DataFrame:
         """All rows, or those of some `periods`."""
-        return self.table.read(None if periods is None else self.table.folders(period=periods)).drop("period")
+        rows = self.table.read(None if periods is None else self.table.folders(period=periods)).drop("period")
+        return self._combine(rows.drop("level")) if self._summary else rows
 
     def replace(self, rows: DataFrame, time: Column | str, periods: Periods, step: Step) -> None:
         """Drop what `periods` hold and add `rows`, once for `step`."""
         self.table.once(step).replace(self.with_period(rows, time), self.table.folders(period=periods))
 
-    def merge(self, rows: DataFrame, time: Column | str, combine: Callable[[DataFrame], DataFrame], step: Step) -> None:
-        """Rewrite the periods that `rows` fall in as `combine` of their stored rows and `rows`."""
-        if periods := self.periods_of(rows, time):
-            self.replace(combine(rows.unionByName(self.read(periods))), time, periods, step)
+    def merge(self, rows: DataFrame, time: Column | str, step: Step) -> None:
+        """Add the partial summary of `rows` to each of their periods, once for `step`.
+
+        A period's partial summaries are carried upward like the digits of a counter. So a row is rewritten, and a
+        reader meets folders, only in proportion to the logarithm of the number of micro-batches.
+        """
+        periods, stored = self.periods_of(rows, time), defaultdict(list)
+        for folder in self.table.folders(period=periods):
+            stored[partition_value(folder, "period"), int(partition_value(folder, "level"))].append(folder)
+        level, absorbed = F.lit(0), []
+        for period in periods:
+            name = period and str(period)
+            if free := next(n for n in count() if len(stored[name, n]) < MERGED_AT - 1):
+                absorbed += [folder for n in range(free) for folder in stored[name, n]]
+                level = F.when(F.col("period").eqNullSafe(time_literal(period)), free).otherwise(level)
+        if periods:
+            combined = self._combine(rows.unionByName(self.table.read(absorbed).drop("period", "level")))
+            self.table.once(step).replace(self.with_period(combined, time).withColumn("level", level), absorbed)
+
+    @property
+    def _summary(self) -> str | None:
+        return self.table.version().progress.get("summary")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self._summary, rows=rows)

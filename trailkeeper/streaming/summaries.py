@@ -1,12 +1,12 @@
 """Summaries that stay current as events arrive. The order of arrival never changes a final result.
 
-Each arriving row is first put in the form of a summary of just that row. One aggregation can then
-combine a micro-batch with what is stored.
+Each arriving row is first put in the form of a summary of just that row. One query then combines
+any number of such partial summaries: those of a micro-batch when it is stored, and the stored ones when they are read.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,38 @@ from trailkeeper.streaming.runner import merge_appends, start_stream
 _UTC = "event_timestamp_utc"
 _COUNTS = ("event_count", "failure_count")
 
+_WINDOW_TOTALS = """
+    SELECT window_start, action_name, sum(event_count) AS event_count, sum(failure_count) AS failure_count
+    FROM {rows} GROUP BY ALL
+"""
+
+_DELIVERY_TOTALS = """
+    SELECT sessionid, entry_id, event_timestamp, sum(deliveries) AS deliveries,
+        min(first_polled_at) AS first_polled_at, max(last_polled_at) AS last_polled_at
+    FROM {rows} GROUP BY ALL
+"""
+
+# Spans that start in the same slot of the idle time's length always join, and are added up before the window.
+# So even a pooled session gives its window only one row per slot.
+_JOINED_SPANS = """
+    WITH slots AS (
+        SELECT sessionid, min(started_at) AS opened_at, max(ended_at) AS ended_at,
+            sum(event_count) AS event_count, sum(failure_count) AS failure_count
+        FROM {{rows}} GROUP BY sessionid, window(started_at, '{idle} microseconds')
+    ), marked AS (
+        SELECT *, opened_at - INTERVAL {idle} MICROSECONDS < max(ended_at) OVER (
+            PARTITION BY sessionid ORDER BY opened_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS continues
+        FROM slots
+    ), started AS (
+        SELECT *, max(IF(continues, NULL, opened_at)) OVER (PARTITION BY sessionid ORDER BY opened_at) AS started_at
+        FROM marked
+    )
+    SELECT sessionid, started_at, max(ended_at) AS ended_at,
+        sum(event_count) AS event_count, sum(failure_count) AS failure_count
+    FROM started GROUP BY ALL
+"""
+
 
 def _counted(trail: DataFrame) -> DataFrame:
     return trail.withColumns({"event_count": F.lit(1).cast("long"), "failure_count": is_failure().cast("long")})
@@ -37,13 +69,10 @@ def stream_activity_windows(
     events = _counted(trail.where(F.isnotnull(_UTC)))
     arrivals = events.withColumn("window_start", slot_start(_UTC, width)).select(*key, *_COUNTS)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-
     def apply(batch: DataFrame, step: Step) -> None:
-        target.merge(batch, "window_start", combine, step)
+        target.merge(batch, "window_start", step)
 
-    return start_stream(arrivals, apply, target.create(arrivals, "window_start").table, interval)
+    return start_stream(arrivals, apply, target.create(arrivals, "window_start", _WINDOW_TOTALS).table, interval)
 
 
 def stream_value_lists(
@@ -85,53 +114,29 @@ def stream_dedup_polls(
         once = ["1L AS deliveries", "polled_at AS first_polled_at", "polled_at AS last_polled_at"]
         return usable_fields(rows, EVENT_KEY).selectExpr(*EVENT_KEY, *once)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EVENT_KEY).agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.min("first_polled_at").alias("first_polled_at"),
-            F.max("last_polled_at").alias("last_polled_at"),
-        )
-
     def apply(batch: DataFrame, step: Step) -> None:
         quarantine.once(step).append(batch.where(~well_shaped()))
-        target.merge(deliveries(batch), time, combine, step)
+        target.merge(deliveries(batch), time, step)
         merge_appends(step, quarantine)
 
-    return start_stream(polls, apply, target.create(deliveries(polls), time).table, interval)
-
-
-def merge_spans(spans: DataFrame, idle: timedelta) -> DataFrame:
-    """Join each session's spans that overlap or lie less than `idle` apart.
-
-    Spans that start in the same slot of length `idle` always join, and are added up before the window.
-    So even a pooled session gives its window only one row per slot.
-    """
-    totals = [F.max("ended_at").alias("ended_at"), *(F.sum(name).alias(name) for name in _COUNTS)]
-    slots = spans.groupBy("sessionid", slot_start("started_at", idle)).agg(F.min("started_at").alias("start"), *totals)
-    in_order = Window.partitionBy("sessionid").orderBy("start")
-    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + idle
-    return (
-        slots.withColumn("opens", F.coalesce(F.col("start") >= busy_until, F.lit(True)))
-        .withColumn("started_at", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
-        .groupBy("sessionid", "started_at")
-        .agg(*totals)
-    )
+    return start_stream(polls, apply, target.create(deliveries(polls), time, _DELIVERY_TOTALS).table, interval)
 
 
 def stream_session_spans(
     trail: DataFrame, target: PeriodTable, idle: timedelta = timedelta(minutes=30), interval: str | None = "1 minute"
 ) -> StreamingQuery:
-    """Track each session's spans of activity, split at pauses of `idle`. A late event may join two spans."""
+    """Track each session's spans of activity, split at pauses of `idle`. A late event may join two spans.
+
+    The parts of a span may lie in several periods, so read all periods to get whole spans.
+    """
     events = _counted(trail.dropna(subset=["sessionid", _UTC]))
     arrivals = events.selectExpr("sessionid", f"{_UTC} AS started_at", f"{_UTC} AS ended_at", *_COUNTS)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        # Spans are filed by their end. One that ended a whole pause before the batch begins cannot change.
-        if reached := target.periods_of(batch, F.col("started_at") - idle):
-            periods = {period for period in target.stored_periods() if period >= min(reached)}
-            target.replace(merge_spans(batch.unionByName(target.read(periods)), idle), "ended_at", periods, step)
+        target.merge(batch, "ended_at", step)
 
-    return start_stream(arrivals, apply, target.create(arrivals, "ended_at").table, interval)
+    target.create(arrivals, "ended_at", _JOINED_SPANS.format(idle=micros(idle)))
+    return start_stream(arrivals, apply, target.table, interval)
 
 
 def stream_failed_logon_alerts(
@@ -147,7 +152,7 @@ def stream_failed_logon_alerts(
     The distinct refusals are kept too, so that a copy counts once in whichever micro-batch it comes.
     """
     arrivals = trail.where((F.col("action_name") == "LOGON") & is_failure()).dropna(subset=["userhost", _UTC])
-    refusals = target.beside("refusals").create(arrivals, _UTC)
+    refusals = target.beside("refusals").create(arrivals, _UTC, "SELECT DISTINCT * FROM {rows}")
 
     def windows(rows: DataFrame) -> DataFrame:
         window = F.window(_UTC, f"{micros(width)} microseconds", f"{micros(slide)} microseconds")
@@ -159,7 +164,7 @@ def stream_failed_logon_alerts(
 
     def apply(batch: DataFrame, step: Step) -> None:
         if periods := target.periods_of(windows(batch), "window_start"):
-            refusals.merge(batch, _UTC, lambda rows: rows.distinct(), step)
+            refusals.merge(batch, _UTC, step)
             # A window that starts in one period can reach into the following ones.
             reach = target.width + width
             needed = {
