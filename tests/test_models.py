@@ -66,6 +66,24 @@ def test_there_are_as_many_groups_as_distinct_profiles_allow(spark, selects, gro
     assert column(accounts, "distance") == pytest.approx([0] * len(selects), abs=1e-9)
 
 
+def test_a_small_group_among_thousands_of_accounts_is_found(spark):
+    # Four crowds that differ a little within, and three accounts that do nothing like them.
+    crowds = spark.range(5000 * 20).selectExpr(
+        "concat('U', id % 5000) AS dbusername",
+        "IF(pmod(hash(id), 200) = 0, 'LOGON', concat('WORK ', id % 4)) AS action_name",
+    )
+    few = spark.range(3).selectExpr("concat('X', id)", "'DROP USER'")
+    accounts = clusters.cluster_accounts(crowds.union(few), attempts=3).accounts
+    assert sorted(bag(accounts, "cluster_no").values()) == [3, 1250, 1250, 1250, 1250]
+
+
+def test_the_forecast_learns_from_hours_of_any_age(spark):
+    start = datetime(2025, 10, 24)
+    daily = [event(1, start - timedelta(days=days)) for days in range(29, 99) for _ in range(4)]
+    trail = frame(spark, TRAIL, daily + [event(1, datetime(1970, 1, 1, 5))])
+    assert bag(forecast.forecast_hourly_volume(trail, start), "forecast") == {(4.0,): 7, (0.0,): 161}
+
+
 def test_the_forecast_beats_repeating_the_week_before(spark, data_root):
     folder = str(data_root / "sf0.1")
     counts = bag(run_sql("SELECT date_trunc('hour', event_timestamp_utc) FROM unified_trail", folder))
@@ -100,3 +118,14 @@ def test_a_day_unlike_the_accounts_past_ranks_first(spark):
     assert (second.dbusername, second.main_facet, second.main_value) == ("B", "hour", "3")
     assert second.score > 1.2 * others[0].score
     assert {day.event_count for day in others} == {12}
+
+
+def test_the_change_of_trail_alone_raises_no_score(spark):
+    def days(numbers):
+        return [(account, at(n, days=day)) for account in "ABCD" for day in numbers for n in range(12)]
+
+    legacy = [dict(username=name, extended_timestamp=time, obj_name=f"T{name}") for name, time in days(range(-9, 0))]
+    trail = [event(1, time, dbusername=name, object_schema=f"S{name}") for name, time in days(range(9))]
+    scored = rarity.detect_unusual_account_days(frame(spark, TRAIL, trail), frame(spark, LEGACY, legacy))
+    scores = [row.score for row in scored.where("dbusername = 'A'").orderBy("event_day").collect()]
+    assert scores[9] <= scores[8] and max(scores[9:]) <= max(scores[:9]) + 1e-6

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import bag, frame
+from tests.support import at, bag, event, frame
 from trailkeeper.layouts import BASE, COLUMN_DICTIONARY
 from trailkeeper.models import templates
 from trailkeeper.reports.objects import extract_statement_objects
@@ -13,7 +13,7 @@ from trailkeeper.sources.files import Folder, scan_base
 
 DICTIONARY = {"S.T": ["ID", "A"], "S.U": ["ID", "B"], "ANA.OWN": ["C"]}
 
-# Each statement with the objects it reads and those it writes.
+# Each statement with the objects it reads and those it writes. A tilde stands for a space in a name.
 OBJECTS = {
     "select a, count(*) as n from s.t where zone = 'FROM s.u' -- join s.u": ("S.T S.T.A S.T.ZONE", ""),
     "SELECT * FROM own FOR UPDATE NOWAIT\0": ("ANA.OWN ANA.OWN.C", ""),
@@ -32,42 +32,84 @@ OBJECTS = {
     "CREATE TABLE s.v (id NUMBER(9, 2), note VARCHAR(80))": ("", "S.V S.V.ID S.V.NOTE"),
     "DROP TABLE s.t PURGE": ("", "S.T"),
     "SELECT a FROM s.t WHERE " + "id = 1 OR " * 3000 + "last_one = 2": ("S.T S.T.A S.T.ID S.T.LAST_ONE", ""),
+    "SELECT b FROM (SELECT a FROM s.t) x, s.u": ("S.T S.T.A S.U S.U.B", ""),
+    "SELECT b FROM s.t x JOIN s.v y ON x.id = nvl(y.id, f(y.n, 1)), s.u": ("S.T S.V S.U S.U.B S.T.ID S.V.ID S.V.N", ""),
+    "INSERT ALL INTO s.t (id) VALUES (1) INTO own VALUES (2) SELECT b FROM s.u": (
+        "S.U S.U.B",
+        "S.T S.T.ID ANA.OWN ANA.OWN.C",
+    ),
+    "UPDATE s.t SET (id, a) = (SELECT id, b FROM s.u)": ("S.U S.U.ID S.U.B", "S.T S.T.ID S.T.A"),
+    "SELECT id FROM s.t UNION SELECT b FROM s.u": ("S.T S.T.ID S.U S.U.B", ""),
+    "SELECT a FROM s.\"Pay Roll\" WHERE \"it's\" = '\"'": ("S.Pay~Roll S.Pay~Roll.A S.Pay~Roll.it's", ""),
+    "SELECT 1 FROM s.t x WHERE EXISTS (SELECT max(b) FROM s.u WHERE id = x.id AND b = (a))": (
+        "S.T S.U S.U.B S.U.ID S.T.ID S.T.A",
+        "",
+    ),
+    "SELECT sum(a) a, id total FROM s.t ORDER BY total": ("S.T S.T.A S.T.ID", ""),
+    "CREATE TABLE s.v AS SELECT * FROM s.u": ("S.U S.U.ID S.U.B", "S.V"),
+    "SELECT a FROM s.t WHERE id IN (SELECT": ("S.T S.T.A S.T.ID", ""),
+    "SELECT 1 FROM TABLE(rows_of(3))": ("", ""),
     "REVOKE r1 FROM ana": ("", ""),
     "BEGIN s.t_api.post(1); END;": ("", ""),
     "": ("", ""),
     None: ("", ""),
 }
 
+UNRESOLVED = {
+    'SELECT y.*, nowhere FROM "S"."T", s.u y',
+    "SELECT a FROM s.t WHERE id IN (SELECT",
+    "SELECT 1 FROM TABLE(rows_of(3))",
+    "BEGIN s.t_api.post(1); END;",
+}
+
 
 def base_of(spark, statements):
     return frame(spark, BASE, [{"sessionid": n, "dbusername": "ANA", "sql_text": s} for n, s in enumerate(statements)])
 
 
+def matched(spark, runs):
+    """The templates of statements that are given with their account and time."""
+    events = [event(n, time, dbusername=account, sql_text=text) for n, (account, time, text) in enumerate(runs)]
+    statements = templates.bare_statements(frame(spark, BASE, events))
+    return templates.match_templates(statements, templates.learn_templates(statements))
+
+
 def test_tables_and_columns_are_found_with_their_access(spark):
     listed = [(*table.split("."), name) for table, names in DICTIONARY.items() for name in names]
     dictionary = frame(spark, COLUMN_DICTIONARY, [dict(zip(COLUMN_DICTIONARY.names, row)) for row in listed])
     found = defaultdict(list)
     for row in extract_statement_objects(base_of(spark, OBJECTS), dictionary).collect():
         path = tuple(filter(None, [row.owner_name, row.table_name, row.column_name]))
-        assert row.in_dictionary == any(entry[: len(path)] == path for entry in listed)
-        found[row.sessionid, row.access].append(".".join(path))
+        assert row.in_dictionary == any(path and entry[: len(path)] == path for entry in listed)
+        found[row.sessionid, row.access].append(".".join(path).replace(" ", "~"))
     for number, (statement, (read, written)) in enumerate(OBJECTS.items()):
         assert sorted(found[number, "read"]) == sorted(read.split()), statement
         assert sorted(found[number, "write"]) == sorted(written.split()), statement
+        assert len(found[number, "unresolved"]) == (statement in UNRESOLVED), statement
 
 
-def test_varying_words_become_slots_and_misfits_are_flagged(spark):
+def test_varying_words_become_slots_and_a_template_is_known_after_its_third_account(spark):
     texts = [f"alter user u{n} account {change}" for n in range(6) for change in ("lock", "UNLOCK ")]
     texts += ["SELECT a FROM t WHERE id IN (1)"] * 200 + [f"SELECT c{n} FROM t WHERE id IN (:1, 2)" for n in range(3)]
-    statements = templates.bare_statements(base_of(spark, [*texts, "SELECT a FROM t WHERE 1 = 1", "", None]))
-    matched = templates.match_templates(statements, templates.learn_templates(statements))
-    assert bag(matched, "template", "is_known") == {
-        ("ALTER USER <*> ACCOUNT LOCK", True): 6,
-        ("ALTER USER <*> ACCOUNT UNLOCK", True): 6,
-        ("SELECT <*> FROM T WHERE ID IN ( ? )", True): 203,
+    texts += ["SELECT a FROM t WHERE 1 = 1", "", None]
+    rows = matched(spark, [("ABC"[n % 3], at(n), text) for n, text in enumerate(texts)])
+    assert bag(rows, "template", "is_known") == {
+        ("ALTER USER <*> ACCOUNT LOCK", False): 3,
+        ("ALTER USER <*> ACCOUNT LOCK", True): 3,
+        ("ALTER USER <*> ACCOUNT UNLOCK", False): 3,
+        ("ALTER USER <*> ACCOUNT UNLOCK", True): 3,
+        ("SELECT <*> FROM T WHERE ID IN ( ? )", False): 3,
+        ("SELECT <*> FROM T WHERE ID IN ( ? )", True): 200,
         ("SELECT A FROM T WHERE ? = ?", False): 1,
     }
-    assert matched.where("sessionid = 0").first().slot_values == "U0"
+    assert rows.where("sessionid = 0").first().slot_values == "U0"
+
+
+def test_repeating_an_injection_does_not_make_it_known_but_a_week_of_routine_does(spark):
+    injected = [("APP", at(n), "SELECT a FROM t WHERE id = 1 OR 1 = 1") for n in range(500)]
+    nightly = [("BATCH", at(days=n), "TRUNCATE TABLE scratch") for n in range(9)]
+    rows = matched(spark, injected + nightly)
+    assert bag(rows, "dbusername", "is_known") == {("APP", False): 500, ("BATCH", False): 7, ("BATCH", True): 2}
 
 
 def test_a_few_templates_cover_later_statements(spark, data_root):

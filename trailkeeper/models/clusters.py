@@ -1,121 +1,116 @@
 """Grouping accounts by their mix of actions, with k-means.
 
 MLlib's `KMeans` fails when fewer than k profiles differ, and cannot keep a group from ending up empty.
-So the steps are written as aggregations here.
+So the steps are written as joins and aggregations here, on one row per profile and action. Several attempts
+run side by side, and only a few numbers per attempt and group are ever collected.
 """
 
+from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeeper.functions.values import evaluated_once
-from trailkeeper.workspace import pin, small_frame
+from trailkeeper.workspace import pin, small_frame, stage
 
-# The starting centres are the best of this many tries on a sample of this many profiles.
-_SEEDING_TRIES = 30
-_SEEDING_SAMPLE = 1000
+_GROUP = ["attempt", "cluster_no"]
 
-# Distances below this are floating-point noise.
-_SAME = 1e-12
+# Squared distances below this are floating-point noise.
+_SAME = 1e-20
 
 
 class Clustering(NamedTuple):
-    """Each account's group and distance from its mean, and each group's `mean_share` of every action."""
+    """Each account's group and distance from its mean, and each group's `mean_share` of every action it has."""
 
     accounts: DataFrame
     means: DataFrame
 
 
-def cluster_accounts(trail: DataFrame, groups: int = 5, tolerance: float = 1e-4, max_steps: int = 100) -> Clustering:
+def cluster_accounts(trail: DataFrame, groups: int = 5, attempts: int = 12, tolerance: float = 0.002) -> Clustering:
     """Split the accounts into `groups` groups of similar action shares; fewer only if fewer profiles differ.
 
-    Every step assigns all accounts and moves the centres to the means, until none moves by `tolerance`.
+    An attempt starts with one group. Every step moves the accounts to their nearest mean and, while a group is
+    missing, founds one on a profile drawn from all of them. An attempt has settled once no more than the share
+    `tolerance` of the accounts would move, and when all have, the one with the least cost is taken.
     """
-    counts = pin(trail.dropna(subset=["dbusername", "action_name"]).groupBy("dbusername", "action_name").count())
-    # The distinct actions are the model's dimensions.
-    actions = sorted(name for [name] in counts.select("action_name").distinct().collect())
-    profiles = pin(_profiles(counts, actions))
-
-    centres = means = following = _starting_centres(profiles, groups)
-    for _ in range(max_steps if actions else 0):
-        centres = following
-        means, misfit = _group_means(profiles, centres)
-        # A missing group is founded on the profile that fits worst.
-        following = np.vstack([means, misfit]) if len(means) < groups and misfit else means
-        if len(following) == len(means) == len(centres) and np.abs(means - centres).max() <= tolerance:
+    accounts, shares = _profiles(trail)
+    assigned = shares.select("profile", "weight", F.lit(0).alias("cluster_no")).distinct()
+    assigned = assigned.withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
+    for step in count():
+        means = stage(_means(shares, assigned))
+        measured = pin(_measure(shares, means).join(assigned, ["profile", "attempt"]))
+        summaries = _summarise(measured, step).collect()
+        founders = [
+            (row.attempt, row.founder, min(set(range(groups)) - set(row.taken)))
+            for row in summaries
+            if len(row.taken) < groups and row.founder is not None
+        ]
+        if all(row.moving <= tolerance and (row.groups == groups or not row.cost) for row in summaries):
             break
-
-    accounts = _assign(profiles, centres).withColumn("distance", _distance(_literal(means)[F.col("cluster_no")]))
-    shares = [(number, *pair) for number, mean in enumerate(means.tolist()) for pair in zip(actions, mean)]
-    return Clustering(
-        accounts.select("dbusername", "event_count", "cluster_no", "distance"),
-        small_frame(trail.sparkSession, shares, "cluster_no int, action_name string, mean_share double"),
+        founded = small_frame(trail.sparkSession, founders, "attempt int, profile decimal(38), founded int")
+        assigned = measured.join(F.broadcast(founded), ["attempt", "profile"], "left").select(
+            "profile", "weight", "attempt", F.coalesce("founded", "nearest.cluster_no").alias("cluster_no")
+        )
+        assigned = stage(assigned)
+
+    _, best = min(((row.cost, row.attempt) for row in summaries), default=(0, 0))
+    chosen = F.col("attempt") == best
+    placed = measured.where(chosen).selectExpr("profile", "cluster_no", "sqrt(squares[cluster_no]) AS distance")
+    return Clustering(accounts.join(placed, "profile").drop("profile"), means.where(chosen).drop("attempt"))
+
+
+def _profiles(trail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts with a digest of their `profile`, and each distinct profile's shares and `weight` in accounts."""
+    counts = trail.dropna(subset=["dbusername", "action_name"]).groupBy("dbusername", "action_name").count()
+    own = pin(
+        counts.selectExpr("*", "sum(count) OVER (PARTITION BY dbusername) AS event_count")
+        .selectExpr("*", "count / event_count AS share")
+        .selectExpr("*", "sum(xxhash64(action_name, share)::decimal(28)) OVER (PARTITION BY dbusername) AS profile")
     )
-
-
-def _profiles(counts: DataFrame, actions: list[str]) -> DataFrame:
-    """Each account's shares, in the order of `actions`. An account's group has one row per action."""
-    accounts = counts.groupBy("dbusername").agg(
-        F.sum("count").alias("event_count"),
-        F.map_from_entries(F.collect_list(F.struct("action_name", "count"))).alias("counts"),
+    shares = own.groupBy("profile", "action_name", "share").agg(F.count("*").alias("weight"))
+    return own.select("dbusername", "event_count", "profile").distinct(), stage(shares)
+
+
+def _means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
+    sizes = assigned.groupBy(_GROUP).agg(F.sum("weight").alias("size"))
+    members = shares.join(assigned.drop("weight"), "profile")
+    totals = members.groupBy(*_GROUP, "action_name").agg(F.sum(F.col("share") * F.col("weight")).alias("total"))
+    return totals.join(F.broadcast(sizes), _GROUP).selectExpr(*_GROUP, "action_name", "total / size AS mean_share")
+
+
+def _measure(shares: DataFrame, means: DataFrame) -> DataFrame:
+    """Per profile and attempt: the `squares` of its distances to the means by group, and the `nearest` of them."""
+    mean = F.zeroifnull("mean_share")
+    norms = means.groupBy(_GROUP).agg(F.sum(mean**2).alias("norm"), F.count("*").alias("actions"))
+    every_group = F.inline(norms.select(F.collect_list(F.struct("*"))).scalar())
+    unshared = F.when(F.count("mean_share") < F.first("actions"), F.first("norm") - F.sum(mean**2))
+    square = F.sum((F.col("share") - mean) ** 2) + F.greatest(unshared, F.lit(0.0))
+    return (
+        shares.select("*", every_group)
+        .join(means, [*_GROUP, "action_name"], "left")
+        .groupBy("profile", *_GROUP)
+        .agg(square.alias("square"))
+        .groupBy("profile", "attempt")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("cluster_no", "square"))).alias("squares"),
+            F.min(F.struct("square", "cluster_no")).alias("nearest"),
+        )
     )
 
-    def share(action: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", action) / F.col("event_count"), F.lit(0.0))
-
-    return accounts.withColumn("profile", F.transform(F.lit(actions).cast("array<string>"), share)).drop("counts")
-
-
-def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
 
+def _summarise(measured: DataFrame, step: int) -> DataFrame:
+    """Per attempt: its cost and groups, the share of accounts that would move, and who should found a group.
 
-def _distance(centre: Column) -> Column:
-    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the `cluster_no` of the nearest centre and the `distance` to it."""
-    measured = profiles.withColumn("distances", evaluated_once(F.transform(_literal(centres), _distance)))
-    nearest = F.array_min("distances")
-    number = F.array_position("distances", nearest).cast("int") - 1
-    return measured.withColumns({"cluster_no": number, "distance": nearest})
-
-
-def _group_means(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[float] | None]:
-    """The means of the groups that have members, and the profile farthest from its centre, unless all fit."""
-    mean = ", ".join(f"avg(profile[{index}])" for index in range(centres.shape[1]))
-    summaries = (
-        _assign(profiles, centres)
-        .groupBy("cluster_no")
-        .agg(F.expr(f"array({mean})").alias("mean"), F.max(F.struct("distance", "profile")).alias("farthest"))
-        .collect()
+    A founder is drawn in proportion to its squared distance, as in k-means++. The first attempt takes the
+    farthest profile instead, which finds a small group that lies well apart.
+    """
+    own, nearest, weight = F.expr("squares[cluster_no]"), F.col("nearest.square"), F.col("weight")
+    uniform = (F.pmod(F.xxhash64("profile", "attempt", F.lit(step)), F.lit(2**40)) + 0.5) / 2**40
+    claim = F.when(F.col("attempt") == 0, nearest).otherwise(nearest * weight / -F.ln(uniform))
+    return measured.groupBy("attempt").agg(
+        F.sum(F.when(own > _SAME, own * weight).otherwise(0)).alias("cost"),
+        F.size(F.collect_set("cluster_no")).alias("groups"),
+        (F.sum(F.when(nearest < own * (1 - 1e-9), weight).otherwise(0)) / F.sum(weight)).alias("moving"),
+        F.collect_set("nearest.cluster_no").alias("taken"),
+        F.max_by("profile", F.when(nearest > _SAME, claim)).alias("founder"),
     )
-    distance, misfit = max(group.farthest for group in summaries)
-    return np.array([group.mean for group in sorted(summaries)]), misfit if distance > _SAME else None
-
-
-def _starting_centres(profiles: DataFrame, groups: int) -> np.ndarray:
-    """A start near a good optimum, which saves most passes over the full table. The sample is repeatable."""
-    sample = np.array([row.profile for row in profiles.orderBy(F.xxhash64("dbusername")).take(_SEEDING_SAMPLE)])
-    if not len(sample):
-        return sample
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt(random: np.random.Generator) -> np.ndarray:
-        # k-means++ draws each centre in proportion to its squared distance from those before.
-        centres = random.choice(sample, 1)
-        while len(centres) < groups and (weights := squared_distances(centres).min(axis=1)).any():
-            centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-        for _ in range(15):
-            nearest = squared_distances(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == number].mean(axis=0) for number in np.unique(nearest)])
-        return centres
-
-    attempts = (attempt(np.random.default_rng(seed)) for seed in range(_SEEDING_TRIES))
-    return min(attempts, key=lambda centres: squared_distances(centres).min(axis=1).sum())

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.values import is_failure
-from trailkeeper.operators.joins import join_null_safe
+from trailkeeper.operators.joins import join_null_safe, left_join_spread
+from trailkeeper.workspace import stage
 
 CIRCUMSTANCES = ("client_program_name", "object_schema", "audit_type")
 KIND_COLUMNS = ("action_name", *CIRCUMSTANCES)
@@ -30,7 +31,8 @@ def train_failure_model(trail: DataFrame) -> DataFrame:
 def score_failures(trail: DataFrame, model: DataFrame, prior_weight: float = 50.0) -> DataFrame:
     """Add each event's `probability` of failing. Pass a stored model, so that Spark knows its size.
 
-    Every rate is pulled toward the broader estimate as if `prior_weight` events had shown that.
+    Every rate is pulled toward the broader estimate as if `prior_weight` events had shown that. The distinct
+    kinds are scored, and the events are joined to them once.
     """
 
     def with_rate(rows: DataFrame, key: Sequence[str], broader: Column, name: str) -> DataFrame:
@@ -42,9 +44,12 @@ def score_failures(trail: DataFrame, model: DataFrame, prior_weight: float = 50.
         return F.col(chance) / F.greatest(1 - F.col(chance), F.lit(1e-12))
 
     overall = model.agg((F.sum("failures") + 1) / (F.sum("events") + 2)).scalar()
-    scored = with_rate(trail, ["action_name"], F.coalesce(overall, F.lit(0.5)), "_action")
+    kinds = trail.select(*KIND_COLUMNS).distinct()
+    scored = with_rate(kinds, ["action_name"], F.coalesce(overall, F.lit(0.5)), "_action")
     combined = odds("_action")
     for name in CIRCUMSTANCES:
         scored = with_rate(scored, ["action_name", name], F.col("_action"), f"_{name}")
         combined *= odds(f"_{name}") / odds("_action")
-    return with_rate(scored, KIND_COLUMNS, 1 - 1 / (1 + combined), "probability").select(*trail.columns, "probability")
+    kind = F.struct(*KIND_COLUMNS).alias("_kind")
+    chances = with_rate(scored, KIND_COLUMNS, 1 - 1 / (1 + combined), "probability").select(kind, "probability")
+    return left_join_spread(trail.select("*", kind), stage(chances), ["_kind"]).select(*trail.columns, "probability")

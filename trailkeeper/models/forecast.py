@@ -1,9 +1,9 @@
 """Forecasting a week of hourly audit volume."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,37 +22,47 @@ SEASONS: dict[str, Season] = {
 }
 
 
-def forecast_hourly_volume(trail: DataFrame, start: datetime, history: timedelta = 4 * WEEK) -> DataFrame:
-    """For the 168 UTC hours from `start`: the `actual` events and a `forecast` from the `history` before.
+def forecast_hourly_volume(trail: DataFrame, start: datetime, half_life: timedelta = 8 * WEEK) -> DataFrame:
+    """For the 168 UTC hours from `start`: the `actual` events and a `forecast` from all the hours before.
 
-    An hour's forecast is the median of comparable earlier hours. What is comparable is decided by which
-    of `SEASONS` would have done best in the last week of the history. Spark scans only the weeks involved
-    and reduces them to one count per hour, which is all that is collected.
+    An hour's forecast is the median of comparable earlier hours, whose weight halves with every `half_life` of
+    age. What is comparable is decided by which of `SEASONS` would have done best in the latest week on record.
+    An empty hour counts as zero, but a whole empty week is a gap in the record. Spark reduces the trail to one
+    count per hour, which is all that is collected.
     """
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"a forecast starts on the hour, got {start}")
     time = F.col("event_timestamp_utc")
-    recent = trail.where((time >= time_literal(start - history)) & (time < time_literal(start + WEEK)))
-    counts = dict(recent.groupBy(slot_start(time, HOUR)).count().collect())
-    past = {hour: counts.get(hour, 0) for hour in _hours(min(counts, default=start), start)}
+    counts = dict(trail.where(time < time_literal(start + WEEK)).groupBy(slot_start(time, HOUR)).count().collect())
+    weeks = sorted({start + (hour - start) // WEEK * WEEK for hour in counts if hour < start})
+    first = min(counts, default=start)
+    past = {hour: counts.get(hour, 0) for week in weeks for hour in _hours_of(week) if hour >= first}
 
     def trial_error(season: Season) -> float:
-        trial = _forecast_week(past, start - WEEK, season)
+        trial = _forecast_week(past, max(weeks, default=start), season, half_life)
         return sum(abs(forecast - past[hour]) for hour, forecast in trial.items() if hour in past)
 
-    week = _forecast_week(past, start, min(SEASONS.values(), key=trial_error))
+    week = _forecast_week(past, start, min(SEASONS.values(), key=trial_error), half_life)
     rows = [(hour, counts.get(hour, 0), forecast) for hour, forecast in week.items()]
     return small_frame(trail.sparkSession, rows, "hour_start timestamp_ntz, actual long, forecast double")
 
 
-def _forecast_week(counts: Mapping[datetime, int], start: datetime, season: Season) -> dict[datetime, float]:
+def _forecast_week(
+    counts: Mapping[datetime, int], start: datetime, season: Season, half_life: timedelta
+) -> dict[datetime, float]:
     forecasts = {}
-    for coming in _hours(start, start + WEEK):
+    for coming in _hours_of(start):
         same_time = [hour for hour in counts if hour < start and hour.hour == coming.hour]
         comparable = [hour for hour in same_time if season(hour, coming)] or same_time
-        forecasts[coming] = float(median([counts[hour] for hour in comparable] or [0]))
+        weighted = [(counts[hour], 0.5 ** ((comparable[-1] - hour) / half_life)) for hour in comparable]
+        forecasts[coming] = _weighted_median(weighted) if weighted else 0.0
     return forecasts
 
 
-def _hours(start: datetime, end: datetime) -> list[datetime]:
-    return [start + index * HOUR for index in range((end - start) // HOUR)]
+def _weighted_median(weighted: Sequence[tuple[int, float]]) -> float:
+    values, weights = np.array(sorted(weighted)).T
+    return float(np.interp(weights.sum() / 2, np.cumsum(weights) - weights / 2, values))
+
+
+def _hours_of(week: datetime) -> list[datetime]:
+    return [week + index * HOUR for index in range(WEEK // HOUR)]

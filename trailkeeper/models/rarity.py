@@ -10,7 +10,11 @@ from trailkeeper.operators.ordering import number_rows
 from trailkeeper.operators.sequences import time_chunk, with_previous
 from trailkeeper.workspace import join_side, pin, stage
 
-FACETS = ("hour", "host", "action", "object")
+FACETS = ("hour", "host", "action", "object", "schema")
+
+# The legacy trail names only objects and the unified one only their schemas. So these facets start in the middle
+# of an account's history, and count half only once it has this many days of them.
+_PARTIAL_FACETS, _WARM_UP_DAYS = ("object", "schema"), 14
 
 # An account's habits start as those of its peers, worth this many events of its own.
 _PEER_WEIGHT = 20.0
@@ -49,12 +53,12 @@ def score_session_rarity(trail: DataFrame) -> DataFrame:
 def detect_unusual_account_days(trail: DataFrame, legacy: DataFrame) -> DataFrame:
     """Rank every day of every account by how unlike its earlier days and the other accounts it was.
 
-    For each of hours, machines, actions and objects, the day's mix is compared (Kullback-Leibler) with
+    For each of hours, machines, actions, objects and schemas, the day's mix is compared (Kullback-Leibler) with
     the account's past mix, blended with its peers'. A value is therefore most surprising if it is new to
     the account and rare among the others. Scores shrink where the day or the past has few events.
     `main_facet` and `main_value` name the value whose use was most out of proportion.
     """
-    history = trail.withColumnRenamed("object_schema", "obj_name").unionByName(legacy_only(trail, legacy), True)
+    history = trail.unionByName(legacy_only(trail, legacy), allowMissingColumns=True)
     usage = pin(_daily_usage(history))
     count, is_facet = F.col("count"), {name: F.col("facet") == name for name in FACETS}
 
@@ -85,7 +89,7 @@ def detect_unusual_account_days(trail: DataFrame, legacy: DataFrame) -> DataFram
     return number_rows(scored, [F.desc("score"), F.asc("dbusername"), F.asc("event_day")], "day_rank")
 
 
-def _before_today(column: str, *keys: str) -> Column:
+def _before_today(column: Column | str, *keys: str) -> Column:
     """The sum of `column` over the earlier days of `keys`, whose window holds one row per calendar day."""
     earlier = Window.partitionBy(*keys).orderBy("event_day").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
@@ -95,6 +99,9 @@ def _divergence(facet: str) -> Column:
     total, past = F.col(f"{facet}_total"), _before_today(f"{facet}_total", "dbusername")
     divergence = F.col(f"{facet}_excess") / total + F.ln((past + _PEER_WEIGHT) / total)
     evidence = total / (total + _HALF_EVIDENCE) * (past + 1) / (past + 1 + _HALF_EVIDENCE)
+    if facet in _PARTIAL_FACETS:
+        days = _before_today(total.isNotNull().cast("int"), "dbusername")
+        evidence *= days / (days + _WARM_UP_DAYS)
     return F.coalesce(evidence * divergence, F.lit(0.0))
 
 
@@ -106,6 +113,7 @@ def _daily_usage(history: DataFrame) -> DataFrame:
         ascii_lower("userhost").alias("host"),
         F.col("action_name").alias("action"),
         F.col("obj_name").alias("object"),
+        F.col("object_schema").alias("schema"),
     )
     uses = events.unpivot(["dbusername", "event_day"], list(FACETS), "facet", "value").dropna()
     return uses.groupBy(uses.columns).count()

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import bare_statement
+from trailkeeper.functions.times import event_day
 from trailkeeper.functions.values import evaluated_once
-from trailkeeper.workspace import join_side, pin
+from trailkeeper.operators.joins import left_join_spread
+from trailkeeper.operators.ordering import top_per_key
+from trailkeeper.workspace import join_side, pin, stage
 
 SLOT = "<*>"
 
@@ -18,20 +21,26 @@ _WORD = r"[\p{L}\w$#]+"
 
 
 def bare_statements(base: DataFrame) -> DataFrame:
-    """The base rows that have text, with it reduced to a `statement`. The input of learning and matching."""
-    return base.where(F.col("sql_text") != "").select(
+    """The base rows that have text, reduced to a `statement` and its `digest`. The input of learning and matching."""
+    rows = base.where(F.col("sql_text") != "").select(
         "sessionid", "event_timestamp", "dbusername", bare_statement("sql_text").alias("statement")
     )
+    return rows.withColumn("digest", F.unhex(F.sha2("statement", 256)))
 
 
 def learn_templates(
-    statements: DataFrame, min_support: int = 5, min_variety: int = 3, prevailing_share: float = 0.9
+    statements: DataFrame,
+    min_accounts: int = 3,
+    min_days: int = 7,
+    min_variety: int = 3,
+    prevailing_share: float = 0.9,
 ) -> DataFrame:
-    """The templates that at least `min_support` statements follow, with their `skeleton` and `slots`.
+    """The established templates, with their `skeleton`, their `slots` and the time they are `known_since`.
 
-    Words are counted per distinct statement, so a flood of one statement cannot hide a slot.
+    A template is established by its use from `min_accounts` accounts, or on `min_days` days. Mere repetition
+    counts for nothing, neither here nor in finding slots, where words are counted per distinct statement.
     """
-    distinct = pin(_with_tokens(statements.groupBy("statement").count()))
+    distinct = pin(_with_tokens(statements.groupBy("digest", "statement").count()))
     slots = (
         distinct.select("skeleton", F.posexplode("tokens").alias("place", "token"))
         .groupBy("skeleton", "place", "token")
@@ -42,26 +51,44 @@ def learn_templates(
         .groupBy("skeleton")
         .agg(F.sort_array(F.collect_list("place")).alias("slots"))
     )
+    shaped = distinct.join(join_side(slots), "skeleton", "left").withColumn("template", _template())
+    shaped = stage(shaped.withColumn("shape", F.unhex(F.sha2("template", 256))).drop("statement", "tokens"))
+
+    def reached(witness: Column, needed: int) -> DataFrame:
+        """When each template was first used by its `needed`-th different `witness`."""
+        first_use = F.min("event_timestamp").alias("event_timestamp")
+        uses = statements.groupBy("digest", witness.alias("witness")).agg(first_use).dropna()
+        firsts = uses.join(shaped.select("digest", "shape"), "digest").groupBy("shape", "witness").agg(first_use)
+        ranked = top_per_key(firsts, ["shape"], ["event_timestamp"], needed, "place")
+        return ranked.where(F.col("place") == needed).select("shape", "event_timestamp")
+
+    established = reached(F.col("dbusername"), min_accounts).union(reached(event_day(), min_days))
     return (
-        distinct.join(join_side(slots), "skeleton", "left")
-        .groupBy(_template().alias("template"), "skeleton", "slots")
+        shaped.groupBy("shape", "template", "skeleton", "slots")
         .agg(F.sum("count").alias("template_count"))
-        .where(F.col("template_count") >= min_support)
+        .join(established.groupBy("shape").agg(F.min("event_timestamp").alias("known_since")), "shape")
+        .drop("shape")
     )
 
 
 def match_templates(statements: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add each statement's `template` and `slot_values`, and `is_known`: whether `templates` has it."""
+    """Add each statement's `template`, its `slot_values`, and whether that template `is_known` from before it ran.
+
+    A statement without a time is judged by all templates.
+    """
     slot_values = F.filter("tokens", lambda _, place: F.array_contains("slots", place))
     matches = (
-        _with_tokens(statements.select("statement").distinct())
+        _with_tokens(statements.select("digest", "statement").distinct())
         .join(templates.select("skeleton", "slots").distinct(), "skeleton", "left")
-        .select("statement", _template().alias("template"), F.array_join(slot_values, " ").alias("slot_values"))
-        .join(templates.select("template", "template_count"), "template", "left")
-        .withColumns({"is_known": F.isnotnull("template_count"), "template_count": F.zeroifnull("template_count")})
+        .select("digest", _template().alias("template"), F.array_join(slot_values, " ").alias("slot_values"))
+        .join(templates.select("template", "template_count", "known_since"), "template", "left")
     )
-    return statements.join(join_side(matches), "statement", "left").select(
-        *statements.columns, "template", "slot_values", "template_count", "is_known"
+    return left_join_spread(statements, join_side(matches, long_text=True), ["digest"]).select(
+        *statements.drop("digest").columns,
+        "template",
+        "slot_values",
+        F.zeroifnull("template_count").alias("template_count"),
+        F.expr("nvl(known_since < event_timestamp, known_since IS NOT NULL)").alias("is_known"),
     )
 
 

@@ -11,7 +11,7 @@ from trailkeeper.layouts import EVENT_KEY
 from trailkeeper.models import clusters, failures, forecast, rarity, sketches, templates
 from trailkeeper.sources.files import Folder, scan_base, scan_legacy, scan_trail
 from trailkeeper.sources.table import Table
-from trailkeeper.workspace import pin
+from trailkeeper.workspace import stage
 
 
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def forecast_hourly_volume(spark: SparkSession, data_dir: str, start: datetime =
 
 
 def mine_statement_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each audited statement with its learned template, flagged if that is not a known one."""
-    statements = pin(templates.bare_statements(scan_base(Folder(spark, data_dir))))
+    """Each audited statement with its learned template, flagged if that was not yet a known one."""
+    statements = stage(templates.bare_statements(scan_base(Folder(spark, data_dir))))
     known = Table.scratch(spark, "templates").replace(templates.learn_templates(statements))
     return templates.match_templates(statements, known)

@@ -1,15 +1,25 @@
 """Which tables and columns audited statements read and write.
 
-Names are picked out by their place after keywords and checked against the column dictionary. That is
-not a full parse: it does not see into views or procedures, and all aliases of a statement share a scope.
+Within each query block, names are picked out by their place after keywords and checked against the column
+dictionary. That is not a full parse and does not see into views or procedures, so a statement in which
+something could not be placed is flagged instead of guessed at.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import bare_statement
 from trailkeeper.functions.values import evaluated_once
-from trailkeeper.workspace import join_side, pin, stage
+from trailkeeper.operators.joins import left_join_spread
+from trailkeeper.reports.query_blocks import (
+    QUOTED_CHARACTERS,
+    SUBQUERY,
+    as_written,
+    outside_brackets,
+    query_blocks,
+    shelter_quoted_names,
+)
+from trailkeeper.workspace import stage
 
 # Words of SQL that cannot be the name of a table, alias or column.
 _KEYWORDS = """
@@ -21,49 +31,60 @@ _KEYWORDS = """
     VALUES WHEN WHERE WITH
 """.split()
 
-_WORD = r"[\p{L}_][\p{L}\w$#]*+"
-_WORD_START = r"(?<![\p{L}\w$#.])"
-_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![\p{{L}}\w$#])){_WORD}"
+_IN_WORD = rf"\p{{L}}\w$#{QUOTED_CHARACTERS}"
+_WORD = rf"[\p{{L}}_{QUOTED_CHARACTERS}][{_IN_WORD}]*+"
+_WORD_START = rf"(?<![{_IN_WORD}.])"
+_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})(?![{_IN_WORD}])){_WORD}"
 _PATH = rf"{_NAME}(?:\.{_WORD}){{0,2}}+"
+_PATHS = rf"{_PATH}(?: ?, ?{_PATH})*+"
 _TABLE = rf"{_PATH}(?: (?:AS )?{_NAME})?"
 
 _WRITING = "INSERT INTO|MERGE INTO|DELETE FROM|DELETE|(?<!FOR )UPDATE|(?:CREATE|ALTER|DROP|TRUNCATE) TABLE"
 _WRITTEN_TABLE = rf"{_WORD_START}(?:{_WRITING}) (?:IF (?:NOT )?EXISTS )?({_TABLE})"
-_READ_TABLES = rf"{_WORD_START}(?:FROM|JOIN|USING) ({_TABLE}(?: ?, ?{_TABLE})*+)"
-_NOT_A_SOURCE = r"\b(?:EXTRACT|TRIM) ?\([^()]*? FROM\b|\bDISTINCT FROM\b"
-_SUBQUERY_NAME = rf"(?:\bWITH|,) ?({_NAME}) AS ?\("
-
-_INSERTED_COLUMNS = rf"\bINSERT(?: INTO {_TABLE})? ?\( ?({_PATH}(?: ?, ?{_PATH})*+) ?\)"
-_INSERTS_WHOLE_ROWS = rf"^INSERT INTO {_TABLE} (?:VALUES|SELECT|WITH)\b"
+_LEADING_SOURCE = rf"{_WORD_START}(?:FROM|JOIN|USING) {_TABLE}(?: ?, ?{_TABLE})*+"
+_SOURCES = r"\b(?:FROM|USING) .*?(?= (?:WHERE|GROUP|HAVING|ORDER|CONNECT|START|FOR|FETCH|LIMIT|SET|RETURNING)\b|$)"
+_SOURCE = rf"(?:\b(?:FROM|JOIN|USING) |, ?)({_TABLE})(?![{_IN_WORD}!])"
+_NOT_A_SOURCE = r"\b(EXTRACT ?\(|TRIM ?\()[^()]*? FROM\b|\bDISTINCT FROM\b"
+_SUBQUERY_NAME = rf"(?:\bWITH|,) ?({_NAME})(?: ?\([^()]*\))? AS ?\("
+
+_LISTED_TARGETS = rf"(?:\bINSERT(?: INTO {_TABLE})?|(?:\bSET|,)(?= ?\([^()]*\) ?=)) ?\( ?({_PATHS}) ?\)"
+_INSERTS_WHOLE_ROWS = rf"^INSERT INTO {_TABLE}(?: VALUES\b| WITH\b|$)"
 _ASSIGNED_COLUMN = rf"(?:\bSET |, ?)({_PATH}) ?="
 _DEFINED_COLUMN = rf"[(,] ?({_NAME}) {_WORD}"
-_READ_COLUMN = rf"{_WORD_START}(?<!\bAS )({_PATH}(?:\.\*)?+)(?! ?\()|(?<=SELECT |DISTINCT |, |,)\*"
+_READ_COLUMN = rf"{_WORD_START}({_PATH}(?:\.\*)?+)(?! ?\()|(?<=SELECT |DISTINCT |, |,)\*"
+_RESULT_NAME = rf"(?:\bAS|[)?]|\bEND|{_WORD_START}{_PATH}) ({_NAME})(?= ?[,)]| FROM\b)"
+
+# Procedural code, table functions, bracketed joins and tables in other databases.
+_OPAQUE = rf"^(?:BEGIN|DECLARE|CALL|EXEC|EXECUTE)\b|\b(?:FROM|JOIN) ?(?:TABLE|{_PATH})? ?\(|@"
 
 _TABLE_KEY = ["owner_name", "table_name"]
 _COLUMN_KEY = [*_TABLE_KEY, "column_name"]
+_STATEMENT_KEY = ["digest", "schema"]
 
 
 def extract_statement_objects(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per audited statement and table or column it touches, with the `access`: `read` or `write`.
 
-    A table's own row has a null `column_name`. A table named without an owner belongs to the account
-    that ran the statement. Each distinct statement is analysed once, however often it ran.
+    A table's own row has a null `column_name`. A table named without an owner belongs to the account that ran
+    the statement. A statement that may touch more than was found has one more row, without names, whose access
+    is `unresolved`. Each distinct statement is analysed once, and events find theirs by a digest.
     """
-    events = pin(
-        base.where(F.col("sql_text") != "").select(
-            "sessionid", "event_timestamp", "dbusername", bare_statement("sql_text").alias("statement")
-        )
-    )
-    parsed = stage(_names_in(events.select("statement").distinct()))
-    own_schema = F.when(F.col("needs_owner"), F.col("dbusername"))
-    events = events.join(parsed.select("statement", "needs_owner"), "statement").withColumn(
-        "schema", F.coalesce(own_schema, F.lit(""))
-    )
-    statements = events.select("statement", "schema").distinct().join(parsed, "statement")
-    objects = join_side(_resolve(pin(statements), dictionary.select(_COLUMN_KEY).distinct()))
-    return events.join(objects, ["statement", "schema"]).select(
-        "sessionid", "event_timestamp", "dbusername", *_COLUMN_KEY, "access", "in_dictionary"
+    statement = bare_statement(F.col("sql_text"))
+    events = stage(
+        base.where(F.col("sql_text") != "")
+        .withColumn("sql_text", evaluated_once(shelter_quoted_names(F.col("sql_text"))))
+        .select("sessionid", "event_timestamp", "dbusername", statement.alias("statement"))
+        .withColumn("digest", F.unhex(F.sha2("statement", 256)))
     )
+    blocks = stage(_names_in(events.select("digest", "statement").distinct()))
+    ownerless = blocks.where(F.exists("tables", lambda table: table["owner"].isNull() & ~table["derived"]))
+    events = left_join_spread(events.drop("statement"), stage(ownerless.select("digest").distinct()), ["digest"])
+    events = events.withColumn("schema", F.expr("nvl(IF(_matched, dbusername, NULL), '')")).drop("_matched")
+
+    statements = stage(events.select(_STATEMENT_KEY).distinct().join(blocks, "digest"))
+    objects = stage(_resolve(statements, dictionary.select(_COLUMN_KEY).distinct()))
+    touched = left_join_spread(events, objects, _STATEMENT_KEY).where("_matched")
+    return touched.select("sessionid", "event_timestamp", "dbusername", *_COLUMN_KEY, "access", "in_dictionary")
 
 
 def _listed(text: Column, pattern: str, access: str, group: int = 1) -> Column:
@@ -74,91 +95,121 @@ def _listed(text: Column, pattern: str, access: str, group: int = 1) -> Column:
 
 
 def _names_in(statements: DataFrame) -> DataFrame:
-    """Add the `tables` and `columns` as each statement spells them. Statements without a table are dropped."""
+    """Per query block: its `tables` and `columns` as spelled, the `outer` tables it may see, and if it is `opaque`."""
     text = F.col("text")
-    subqueries = F.regexp_extract_all(text, F.lit(_SUBQUERY_NAME))
-    mentions = F.concat(
-        _listed(text, _WRITTEN_TABLE, "write"),
-        _listed(F.regexp_replace(text, _WRITTEN_TABLE, ""), _READ_TABLES, "read"),
-    )
-    tables = F.filter(
-        F.transform(mentions, _table),
-        lambda table: table["owner"].isNotNull() | ~F.array_contains(subqueries, table["name"]),
-    )
+    plain = F.regexp_replace("statement", _NOT_A_SOURCE, "$1 ")
+    sources = F.regexp_extract(outside_brackets(F.regexp_replace(text, _WRITTEN_TABLE, "")), _SOURCES, 0)
+    mentions = F.concat(_listed(text, _WRITTEN_TABLE, "write"), _listed(sources, _SOURCE, "read"))
 
-    not_read = "|".join([_INSERTED_COLUMNS, _WRITTEN_TABLE, _READ_TABLES, _SUBQUERY_NAME, _ASSIGNED_COLUMN])
+    not_read = "|".join([_LISTED_TARGETS, _WRITTEN_TABLE, _LEADING_SOURCE, _ASSIGNED_COLUMN])
+    other_names = F.concat(
+        F.regexp_extract_all(text, F.lit(_RESULT_NAME)), "subqueries", "tables.alias", "tables.path"
+    )
+    read = _listed(F.regexp_replace(text, not_read, " ; "), _READ_COLUMN, "read", group=0)
     used = F.concat(
-        _listed(text, _INSERTED_COLUMNS, "write"),
+        _listed(text, _LISTED_TARGETS, "write"),
         _listed(F.when(text.rlike(_INSERTS_WHOLE_ROWS), "*").otherwise(""), r"(\*)", "write"),
         _listed(text, _ASSIGNED_COLUMN, "write"),
-        _listed(F.regexp_replace(text, not_read, " ; "), _READ_COLUMN, "read", group=0),
+        read,
     )
-    defines = text.rlike("^(?:CREATE|ALTER|DROP|TRUNCATE) TABLE ") & ~text.contains("SELECT ")
-    columns = F.when(defines, _listed(text, _DEFINED_COLUMN, "write")).otherwise(used)
+    defines = text.rlike("^(?:CREATE|ALTER|DROP|TRUNCATE) TABLE ")
+    columns = F.when(defines, _listed(text, _DEFINED_COLUMN, "write")).when(F.size("tables") > 0, used)
+    everywhere = F.flatten(F.collect_list("tables").over(Window.partitionBy("digest")))
     return (
         statements.where(~F.col("statement").rlike("^(?:GRANT|REVOKE|AUDIT|NOAUDIT) "))
-        .withColumn("text", evaluated_once(F.regexp_replace("statement", _NOT_A_SOURCE, ";")))
-        .withColumn("tables", evaluated_once(tables))
-        .where(F.size("tables") > 0)
+        .withColumn("subqueries", F.array_append(F.regexp_extract_all("statement", F.lit(_SUBQUERY_NAME)), SUBQUERY))
+        .withColumn("cut", evaluated_once(query_blocks(plain)))
+        .select("digest", "subqueries", "cut.paired", F.posexplode("cut.blocks").alias("block", "parts"))
+        .select("*", "parts.*")
+        .withColumn("tables", evaluated_once(F.transform(mentions, _table)))
+        .withColumn("other_names", evaluated_once(other_names))
         .select(
-            "statement",
+            "digest",
+            "block",
             "tables",
+            F.when(F.col("nested"), F.array_except(everywhere, "tables")).otherwise(F.array()).alias("outer"),
             F.transform(columns, _column).alias("columns"),
-            F.exists("tables", lambda table: table["owner"].isNull()).alias("needs_owner"),
+            (~F.col("paired") | text.rlike(_OPAQUE)).alias("opaque"),
         )
     )
 
 
 def _table(mention: Column) -> Column:
-    """`OWNER.NAME ALIAS` taken apart. A table without an alias goes by its name."""
-    path = F.split(F.substring_index(mention["text"], " ", 1), r"\.")
+    """`OWNER.NAME ALIAS` taken apart. A table without an alias goes by its name. A `derived` one is a subquery."""
+    path = F.substring_index(mention["text"], " ", 1)
     return F.struct(
-        F.try_element_at(path, F.lit(-2)).alias("owner"),
-        F.element_at(path, -1).alias("name"),
+        path.alias("path"),
+        F.try_element_at(F.split(path, r"\."), F.lit(-2)).alias("owner"),
+        F.substring_index(path, ".", -1).alias("name"),
         F.element_at(F.split(mention["text"], "[ .]"), -1).alias("alias"),
         mention["access"].alias("access"),
+        F.array_contains("subqueries", path).alias("derived"),
     )
 
 
 def _column(mention: Column) -> Column:
+    """A column is `doubtful` if the block also has a table, an alias or a result of that name."""
     path = F.split(mention["text"], r"\.")
     return F.struct(
         F.try_element_at(path, F.lit(-2)).alias("qualifier"),
         F.element_at(path, -1).alias("name"),
         mention["access"].alias("access"),
+        ((mention["access"] == "read") & F.array_contains("other_names", mention["text"])).alias("doubtful"),
     )
 
 
-def _resolve(statements: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Give each column its table: by qualifier, by being the only candidate, or else by the dictionary."""
-    column = F.col("column")
+def _resolve(blocks: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The distinct tables and columns of each statement, and its `unresolved` row if it needs one."""
+    listed = dictionary.withColumn("in_dictionary", F.lit(True))
+    tables = _with_table_key(blocks.withColumn("table", F.explode("tables")).where("NOT table.derived"))
+    tables = tables.join(listed.drop("column_name").distinct(), _TABLE_KEY, "left")
+    columns = stage(_place_columns(blocks, listed))
+    placed, is_star = columns.where("placed").drop("placed"), F.col("column_name") == "*"
+    starred = placed.where(is_star).drop("column_name", "in_dictionary").join(listed, _TABLE_KEY)
+    unresolved = blocks.where("opaque").select(_STATEMENT_KEY).union(columns.where("NOT placed").select(_STATEMENT_KEY))
+    return (
+        starred.unionByName(placed.where(~is_star))
+        .unionByName(tables.select(*_STATEMENT_KEY, *_TABLE_KEY, "table.access", "in_dictionary"), True)
+        .unionByName(unresolved.withColumn("access", F.lit("unresolved")), True)
+        .fillna({"in_dictionary": False})
+        .distinct()
+    )
 
-    def may_hold(table: Column) -> Column:
-        # A written column is in the written table. What an INSERT reads comes from its other tables.
-        same_side = (column["access"] == "write") | F.col("statement").startswith("INSERT ")
-        fits = ~same_side | (table["access"] == column["access"])
-        return F.coalesce(column["qualifier"] == table["alias"], fits)
 
-    def named(rows: DataFrame, *others: Column | str) -> DataFrame:
-        owner = F.coalesce("table.owner", F.nullif("schema", F.lit(""))).alias("owner_name")
-        return rows.select("statement", "schema", owner, F.col("table.name").alias("table_name"), *others)
+def _with_table_key(rows: DataFrame) -> DataFrame:
+    owner = F.coalesce(as_written("table.owner"), F.nullif("schema", F.lit("")))
+    return rows.withColumns({"owner_name": owner, "table_name": as_written("table.name")})
 
-    listed = dictionary.withColumn("in_dictionary", F.lit(True))
-    tables = named(statements.withColumn("table", F.explode("tables")), "table.access")
-    candidates = named(
-        statements.withColumn("column", F.explode("columns"))
-        .withColumn("holders", evaluated_once(F.filter("tables", may_hold)))
-        .withColumn("table", F.explode("holders")),
-        column["name"].alias("column_name"),
-        "column.access",
-        (F.size("holders") == 1).alias("certain"),
+
+def _place_columns(blocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Give each column to the table with the best claim, or mark it as not `placed`.
+
+    The claims, best first: the block's table that the column names or the dictionary lists it under; a subquery of
+    the block, which reports its own columns; such a table of another block; the only table of the block.
+    """
+    column, table, is_own = F.col("column"), F.col("table"), F.col("place") < F.size("own")
+
+    def may_hold(candidate: Column) -> Column:
+        writable = (column["access"] == "read") | (candidate["access"] == "write")
+        return F.coalesce(column["qualifier"] == candidate["alias"], writable)
+
+    named = column["qualifier"].isNotNull() | (column["name"] == "*") | F.col("in_dictionary")
+    claim = (
+        F.when(is_own & named, 1)
+        .when(is_own & table["derived"], 2)
+        .when(table.isNotNull() & named, 3)
+        .when(is_own & (F.size("own") == 1) & ~column["doubtful"], 4)
     )
-    is_star = F.col("column_name") == "*"
-    starred = candidates.where(is_star).drop("column_name").join(listed, _TABLE_KEY)
-    spelled = candidates.where(~is_star).join(listed, _COLUMN_KEY, "left").where("certain OR in_dictionary")
+    best = F.min("claim").over(Window.partitionBy(*_STATEMENT_KEY, "block", "column"))
     return (
-        tables.join(listed.drop("column_name").distinct(), _TABLE_KEY, "left")
-        .unionByName(starred.unionByName(spelled).drop("certain"), allowMissingColumns=True)
-        .fillna({"in_dictionary": False})
-        .distinct()
+        blocks.withColumn("column", F.explode("columns"))
+        .withColumn("own", evaluated_once(F.filter("tables", may_hold)))
+        .select("*", F.posexplode_outer(F.concat("own", F.filter("outer", may_hold))).alias("place", "table"))
+        .transform(_with_table_key)
+        .withColumn("column_name", as_written(column["name"]))
+        .join(listed, _COLUMN_KEY, "left")
+        .withColumn("claim", claim)
+        .withColumn("best", best)
+        .where("IF(best IS NULL, NOT column.doubtful, claim = best AND NOT table.derived)")
+        .select(*_STATEMENT_KEY, *_COLUMN_KEY, "column.access", "in_dictionary", F.isnotnull("best").alias("placed"))
     )
