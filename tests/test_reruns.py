@@ -3,10 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, bag, column, event, frame, stopped_before_commit
+from tests.support import assert_matches_sql, at, bag, column, event, frame, stopped_before_commit, write_tables
 from trailkeeper import layouts
-from trailkeeper.replication import catch_up, maintenance, transfers
+from trailkeeper.plans import equivalent_sql
+from trailkeeper.plans.upkeep import jobs as upkeep_jobs
+from trailkeeper.replication import catch_up, maintenance, transfers, upkeep
+from trailkeeper.replication.rebuild import rebuild_trail
 from trailkeeper.replication.users import append_with_defaults
 from trailkeeper.sources.files import Folder, scan_base, scan_trail
 from trailkeeper.sources.polls import ingest_polled_rows
@@ -67,6 +71,44 @@ def test_expiry_leaves_live_days_and_other_replicas_rows_alone(spark):
     assert column(archive.read(), "sessionid") == [0, 0, 1]
 
 
+def test_upkeep_resumes_after_stops_and_frees_only_its_own_files(spark, data, replica, tangled_dir):
+    archive = Table.scratch(spark, "archive")
+
+    def tiers():
+        live = replica.read().withColumn("tier", F.lit("live"))
+        return live.union(archive.read().withColumn("tier", F.lit("archive"))).drop("rnum", "rn").toArrow()
+
+    for commit, finished in [(3, []), (4, ["load", "backfill"]), (5, ["load", "backfill", "compact"])]:
+        with stopped_before_commit(commit):
+            upkeep.maintain_replica(data, replica, archive)
+        assert list(replica.version().progress.get("upkeep", {}).get("finished", [])) == finished
+    for _ in range(2):
+        counts = upkeep.maintain_replica(data, replica, archive)
+        assert_matches_sql(tiers(), equivalent_sql(upkeep_jobs.maintain_replica), tangled_dir)
+        assert not replica.unused_locations() and not archive.unused_locations()
+    assert counts["load"] == counts["expire"]
+
+
+def test_upkeep_frees_nothing_if_an_event_went_missing(spark, data, replica, monkeypatch):
+    monkeypatch.setattr(maintenance, "compact_replica", lambda table: table.replace(table.read().where("entry_id > 0")))
+    with pytest.raises(RuntimeError, match="no file was freed"):
+        upkeep.maintain_replica(data, replica, Table.scratch(spark, "archive"))
+    assert replica.unused_locations()
+
+
+def test_a_rebuild_follows_its_precedence_and_replaces_its_output(spark, tmp_path):
+    stored = {"pg_replica": [event(1, at(), terminal="a")] * 2}
+    stored["mysql_replica"] = [event("01", at(), terminal="b", sql_text="UNLOCK x"), event("1e0", at())]
+    copies = Folder(spark, write_tables(tmp_path, **stored))
+    target, disputes, quarantine = (Table.scratch(spark, "output") for _ in range(3))
+    for precedence, terminal in [(["pg", "mysql"], "a"), (["mysql", "dump", "pg"], "b")]:
+        rebuild_trail(copies, target, disputes, quarantine, precedence)
+        rebuilt = bag(target.read(), "terminal", "sql_text", "origin", "origin_count", "is_disputed")
+        assert rebuilt == {(terminal, "UNLOCKx", precedence[0], 2, True): 1}
+        assert bag(disputes.read(), "origin", "terminal") == {("pg", "a"): 1, ("mysql", "b"): 1}
+        assert bag(quarantine.read(), "origin", "reason") == {("mysql", "invalid sessionid"): 1}
+
+
 REWRITES = {
     "upsert": lambda data, replica: maintenance.upsert_replica(scan_trail(data), replica),
     "backfill": lambda data, replica: maintenance.backfill_sql_text(scan_base(data), replica),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailkeeper.reports import activity, objects, security, statements
+from trailkeeper.reports import activity, context, objects, security, statements
 from trailkeeper.sources.files import Folder, scan_base, scan_legacy, scan_trail
 
 WATCHED_TERMS = ("payroll.", "drop table", "unlock", "9999")
@@ -92,3 +92,14 @@ def extract_statement_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and columns that each audited statement reads or writes."""
     data = Folder(spark, data_dir)
     return objects.extract_statement_objects(scan_base(data), data.read("column_dictionary"))
+
+
+def events_around_requests(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """What a session did just before and after each requested moment, with the SQL text."""
+    data = Folder(spark, data_dir)
+    return context.events_around_requests(data.read("lookup_requests"), scan_trail(data), scan_base(data), count)
+
+
+def unpack_bind_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that were bound to the statements of the full records, one per row."""
+    return context.unpack_bind_values(Folder(spark, data_dir).read("wide_trail"))

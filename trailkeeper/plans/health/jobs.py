@@ -24,6 +24,11 @@ def seal_replica_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table.scratch(spark, "seals").replace(seals.seal_days(Folder(spark, data_dir).read("pg_replica")))
 
 
+def broken_seals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seals of the days on which the replica, as found later, no longer has exactly the sealed rows."""
+    return seals.broken_seals(Folder(spark, data_dir).read("pg_replica_later"), seal_replica_days(spark, data_dir))
+
+
 def missing_entry_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps in each session's entry numbers at the source, and how much of each the replica holds."""
     data = Folder(spark, data_dir)

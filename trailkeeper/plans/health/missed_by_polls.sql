@@ -1,4 +1,4 @@
--- Source events and their deliveries, for the days that have any.
+-- Source events and their deliveries, for the days of polling and any others with deliveries.
 WITH named AS (
     SELECT *, [
         translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR name IN column_names
@@ -28,4 +28,5 @@ SELECT event_timestamp::DATE AS event_day, count(*) AS source_events,
     max(wait) AS longest_wait_micros
 FROM events
 GROUP BY ALL
-HAVING deliveries > 0
+HAVING deliveries > 0 OR min(event_timestamp)::DATE
+    BETWEEN (SELECT min(polled_at)::DATE FROM polled_rows) AND (SELECT max(polled_at)::DATE FROM polled_rows)

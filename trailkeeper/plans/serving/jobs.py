@@ -1,10 +1,14 @@
 """Jobs that read the replicas and the source's side tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailkeeper.layouts import TRAIL_VIEW_NAME
+from trailkeeper.layouts import EVENT_KEY, TRAIL_VIEW_NAME
 from trailkeeper.operators import lookups
-from trailkeeper.sources.files import Folder, scan_base
+from trailkeeper.replication.policies import sync_by_event_key
+from trailkeeper.sources.files import Folder, scan_base, scan_trail
 from trailkeeper.sources.json_lines import export_json
 from trailkeeper.workspace import new_folder
 
@@ -57,11 +61,24 @@ def lookup_sql_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.lookup_sql_text(scan_base(data), data.read("lookup_requests"))
 
 
-def export_mysql_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key-checked replica, written as JSON lines and read back."""
-    return export_json(Folder(spark, data_dir).read("mysql_replica"), new_folder(spark, "export")).read()
+def export_mysql_replica(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """The key-checked replica, written to `target` as JSON lines and read back."""
+    return export_json(Folder(spark, data_dir).read("mysql_replica"), target or new_folder(spark, "export"))
+
 
+def export_pg_replica(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """The page-appended replica, written to `target` as JSON lines and read back."""
+    return export_json(Folder(spark, data_dir).read("pg_replica"), target or new_folder(spark, "export"))
 
-def export_pg_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page-appended replica, written as JSON lines and read back."""
-    return export_json(Folder(spark, data_dir).read("pg_replica"), new_folder(spark, "export")).read()
+
+def run_lookup_command(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What `trailkeeper lookup` answers, under each `lookup_name`, from a replica that a load has just written."""
+    data = Folder(spark, data_dir)
+    replica = data.working_copy("pg_replica")
+    sync_by_event_key(scan_trail(data), scan_base(data), replica)
+    answers = (
+        lookups.look_up(name, replica.read(), data.read("lookup_requests")).withColumn("lookup_name", F.lit(name))
+        for name in lookups.LOOKUPS
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    return together.select("lookup_name", "request_id", *EVENT_KEY, "sql_text", "column_name")

@@ -1,9 +1,11 @@
 """Jobs that rewrite a working copy of the page-appended replica."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeeper.replication import maintenance
+from trailkeeper.replication import maintenance, upkeep
 from trailkeeper.sources.files import Folder, scan_base, scan_trail
 from trailkeeper.sources.table import Table
 
@@ -29,5 +31,17 @@ def expire_replica_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica and its archive, as `tier`, after the rows past retention have moved."""
     replica, archive = Folder(spark, data_dir).working_copy("pg_replica"), Table.scratch(spark, "archive")
     maintenance.expire_replica_rows(replica, archive)
+    return _both_tiers(replica, archive)
+
+
+def maintain_replica(spark: SparkSession, data_dir: str, days: int = maintenance.RETENTION.days) -> DataFrame:
+    """The replica and its archive, as `tier`, after a night's loading, backfilling, compacting and expiring."""
+    data = Folder(spark, data_dir)
+    replica, archive = data.working_copy("pg_replica"), Table.scratch(spark, "archive")
+    upkeep.maintain_replica(data, replica, archive, timedelta(days=days))
+    return _both_tiers(replica, archive).drop("rnum", "rn")
+
+
+def _both_tiers(replica: Table, archive: Table) -> DataFrame:
     live = replica.read().withColumn("tier", F.lit("live"))
     return live.union(archive.read().withColumn("tier", F.lit("archive")))

@@ -65,7 +65,12 @@ def poll_overflow(trail: DataFrame, interval_seconds: Sequence[int] = (10, 300),
 
 
 def missed_by_polls(trail: DataFrame, polls: DataFrame) -> DataFrame:
-    """Per day from which anything was polled: its events, those no poll fetched, and the longest wait for one."""
+    """Per day: its events, those no poll fetched, and the longest wait for one.
+
+    Every day with events from the first poll to the last is reported, also one on which polling was down, and so
+    is any other day from which a poll fetched something.
+    """
+    first_day, last_day = (polls.select(event_day(end("polled_at"))).scalar() for end in (F.min, F.max))
     fetched = usable_fields(polls, EVENT_KEY).select(
         parse_integer(F.col("sessionid")).alias("sessionid"),
         parse_integer(F.col("entry_id")).alias("entry_id"),
@@ -86,7 +91,7 @@ def missed_by_polls(trail: DataFrame, polls: DataFrame) -> DataFrame:
             F.sum("deliveries").alias("deliveries"),
             F.max("wait").alias("longest_wait_micros"),
         )
-        .where("deliveries > 0")
+        .where(F.col("event_day").between(first_day, last_day) | (F.col("deliveries") > 0))
     )
 
 
