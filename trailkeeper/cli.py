@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from trailkeeper import layouts
 from trailkeeper.operators import enrich, lookups, paging
 from trailkeeper.plans import all_jobs
-from trailkeeper.replication import maintenance, policies, requests, transfers
+from trailkeeper.replication import maintenance, policies, requests, transfers, upkeep
 from trailkeeper.session import build_session
-from trailkeeper.sources.files import Folder, Source, scan_base, scan_trail
+from trailkeeper.sources.files import Folder, FolderWithStores, Source, scan_base, scan_trail
 from trailkeeper.sources.jdbc import Database, database_replica
 from trailkeeper.sources.json_lines import as_json, export_json
 from trailkeeper.sources.replicas import Target, create_replica
 from trailkeeper.sources.table import Table
-from trailkeeper.streaming import replicate
+from trailkeeper.streaming import databases, replicate
 from trailkeeper.streaming.runner import read_arrivals
+from trailkeeper.workspace import small_frame
 
 log = logging.getLogger("trailkeeper")
 
@@ -48,9 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show pages of the newest events with their SQL text."""
-    source = _source(spark, options)
-    pages = paging.page_enriched(scan_trail(source), scan_base(source), options.page, options.size, options.fixed_size)
-    _deliver(pages, options)
+    _deliver(requests.page_source(_source(spark, options), options.page, options.size, options.fixed_size), options)
 
 
 def _day(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,11 +106,35 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({"replica_rows": replica.read().count(), "archive_rows": archive.read().count()}))
 
 
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load, backfill, compact and expire a page-appended replica in one job that resumes after a stop."""
+    replica, archive = Table(spark, options.target, layouts.PG_REPLICA), Table(spark, options.archive)
+    print(json.dumps(upkeep.maintain_replica(_source(spark, options), replica, archive, timedelta(days=options.days))))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a replica that earlier runs replaced. They may be deleted while no job is running."""
+    print(json.dumps({"unused": Table(spark, options.target).unused_locations()}))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Replicate the files that land in a source folder, continuously."""
-    source, target = Folder(spark, options.source), Table(spark, options.target)
-    trail = read_arrivals(spark, source.location("unified_trail"), layouts.TRAIL, options.files_per_batch)
+    """Replicate continuously: the files that land in a folder, or the rows that reach a database."""
+    source, target = _source(spark, options), _target(spark, options, requests.policy_named(options.policy).replica)
     timing = {"interval": options.interval} if options.interval or options.once else {}
+    if not isinstance(source, Folder) or not isinstance(target, Table):
+        if not options.state or options.policy == "append":
+            raise ValueError("a stream from or to a database needs --state, and the policy session or timestamp")
+    if not isinstance(target, Table):
+        target = databases.JournaledReplica(target, Table(spark, f"{options.state}/journal"))
+
+    if isinstance(source, Database):
+        route = source, Table(spark, f"{options.state}/landing"), target, _quarantine(spark, options), options.policy
+        if options.once:
+            databases.poll_database(*route, arrival_column=options.arrival_column)
+        else:
+            databases.replicate_database(*route, arrival_column=options.arrival_column, **timing).awaitTermination()
+        return
+    trail = read_arrivals(spark, source.location("unified_trail"), layouts.TRAIL, options.files_per_batch)
     if options.policy == "append":
         query = replicate.stream_append_all(trail, lambda: scan_base(source), target, **timing)
     else:
@@ -129,22 +152,37 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _values(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the users or the actions that occur in a replica."""
     collation = lookups.FOLDING_COLLATION if options.fold else None
-    replica = _target(spark, options, options.layout).read()
+    replica = _stored(spark, options).read()
     _deliver(lookups.distinct_values(replica, options.column, collation), options)
 
 
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ask a replica for the newest row of sessions, the rows at moments, its newest row or its columns."""
+    asked = None
+    if options.requests:
+        asked = spark.read.schema(layouts.LOOKUP_REQUESTS).parquet(options.requests)
+    elif options.session:
+        keys = [(number, session, options.time, None) for number, session in enumerate(options.session, start=1)]
+        asked = small_frame(spark, keys, layouts.LOOKUP_REQUESTS)
+    _deliver(lookups.look_up(options.lookup, _stored(spark, options).read(), asked), options)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Serve a whole replica."""
-    _deliver(_target(spark, options, options.layout).read(), options)
+    _deliver(_stored(spark, options).read(), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job over a folder of tables."""
+    """Run a ready-made job over a folder of tables. With --target, that replica stands in for the table --layout."""
+    if options.target and not options.layout:
+        raise ValueError("--target needs --layout")
+    stores = {options.layout: _stored(spark, options)} if options.target else {}
     job = all_jobs()[options.job]
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
     if unknown := dict(options.set).keys() - defaults.keys():
         raise ValueError(f"{options.job} has no parameter {', '.join(sorted(unknown))}")
-    _deliver(job(spark, options.source, **{name: _like(defaults[name], text) for name, text in options.set}), options)
+    parameters = {name: _like(defaults[name], text) for name, text in options.set}
+    _deliver(job(spark, FolderWithStores(options.source, stores), **parameters), options)
 
 
 def _like(default: object, text: str) -> object:
@@ -167,6 +205,14 @@ def _target(spark: SparkSession, options: argparse.Namespace, replica: str | Non
     return database_replica(database, options.table, replica)
 
 
+def _stored(spark: SparkSession, options: argparse.Namespace) -> Target:
+    """A replica that is only read, and so must be there."""
+    replica = _target(spark, options, options.layout)
+    if isinstance(replica, Table) and not replica.exists():
+        raise FileNotFoundError(f"there is no replica at {options.target}")
+    return replica
+
+
 def _database(spark: SparkSession, location: str, settings: Path | None) -> Database | None:
     if not location.startswith("jdbc:"):
         return None
@@ -181,7 +227,8 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> Table:
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        print(json.dumps({"written_to": export_json(rows, options.output).locations()}))
+        export_json(rows, options.output)
+        print(json.dumps({"written_to": options.output}))
         return
     lines = as_json(rows).take(PRINTABLE_ROWS + 1)
     if len(lines) > PRINTABLE_ROWS:
@@ -255,14 +302,16 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--layout", required=True, choices=REPLICAS)
     create.add_argument("--seed", required=True, help="file or folder; it must stay in place and is never changed")
 
-    expire = add(_expire)
-    expire.add_argument("--archive", required=True, help="folder of the archive")
-    expire.add_argument("--days", type=_positive, default=maintenance.RETENTION.days, help="days to keep live")
-
-    stream = add(_stream, "--quarantine")
-    for in_files_only in (create, expire, stream, add(_repair, *source), add(_compact)):
+    expire, maintain = add(_expire), add(_maintain, *source)
+    for archiving in (expire, maintain):
+        archiving.add_argument("--archive", required=True, help="folder of the archive")
+        archiving.add_argument("--days", type=_positive, default=maintenance.RETENTION.days, help="days to keep live")
+    for in_files_only in (create, expire, maintain, add(_repair, *source), add(_compact), add(_unused)):
         in_files_only.add_argument("--target", required=True, help="folder of the replica")
-    stream.add_argument("--source", required=True, help="folder of tables")
+
+    stream = add(_stream, *source, *target, "--quarantine")
+    stream.add_argument("--state", help="folder for the progress of a stream from or to a database")
+    stream.add_argument("--arrival-column", default=databases.ARRIVAL_COLUMN, help="numbers a database's new rows")
     stream.add_argument("--policy", required=True, choices=("session", "timestamp", "append"))
     stream.add_argument("--files-per-batch", type=_positive, help="work off a backlog in steps of this many files")
     timing = stream.add_mutually_exclusive_group()
@@ -276,9 +325,16 @@ def _parser() -> argparse.ArgumentParser:
     values.add_argument("column", choices=lookups.LISTED_COLUMNS)
     values.add_argument("--fold", action="store_true", help="ignore case and accents")
 
+    lookup = add(_lookup, *target, "--layout", "--output")
+    lookup.add_argument("lookup", choices=lookups.LOOKUPS)
+    lookup.add_argument("--session", type=int, nargs="+", help="sessions to ask for")
+    lookup.add_argument("--time", help="the moment, such as '2025-10-07 21:05:09.123456'")
+    lookup.add_argument("--requests", help="Parquet table of request_id, sessionid and event_time")
+
     add(_export, *target, "--layout", "--output")
 
-    run = add(_run, "--output")
+    run = add(_run, "--target-settings", "--table", "--layout", "--output")
+    run.add_argument("--target", help=_OPTIONS["--target"]["help"])
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("--source", required=True, help="folder of tables")
     run.add_argument("--set", **_ASSIGNMENTS, help="a parameter of the job, such as pages=1,2 or day=2025-10-07")

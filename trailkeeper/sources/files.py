@@ -1,12 +1,13 @@
 """Reading the source tables with their declared layouts."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeeper import layouts
-from trailkeeper.sources.replicas import create_replica
+from trailkeeper.sources.replicas import Target, create_replica
 from trailkeeper.sources.table import Table
 from trailkeeper.workspace import new_folder
 
@@ -18,6 +19,20 @@ class Source(Protocol):
 
     def read(self, table: str) -> DataFrame: ...
 
+    def newest(self, events: int) -> tuple[DataFrame, DataFrame]:
+        """At least the trail's newest `events`, and at least their base rows."""
+
+
+class FolderWithStores(str):
+    """The path of a folder of tables, together with `stores` that stand in for some of them. Any job accepts it."""
+
+    stores: Mapping[str, Target]
+
+    def __new__(cls, path: str, stores: Mapping[str, Target]) -> "FolderWithStores":
+        folder = super().__new__(cls, path)
+        folder.stores = stores
+        return folder
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -30,12 +45,24 @@ class Folder:
         return f"{self.path}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        if store := self._store(table):
+            return store.read()
         return self.spark.read.schema(layouts.BY_TABLE[table]).parquet(self.location(table))
 
+    def newest(self, events: int) -> tuple[DataFrame, DataFrame]:
+        """The whole trail and base store, since Spark narrows scans of files by itself."""
+        return scan_trail(self), scan_base(self)
+
     def working_copy(self, table: str) -> Table:
         """A writable copy of `table` in the shared folder. The original is never changed."""
-        path = new_folder(self.spark, table)
-        return create_replica(self.spark, path, layouts.BY_TABLE[table], seed=self.location(table))
+        path, store = new_folder(self.spark, table), self._store(table)
+        copy = create_replica(self.spark, path, layouts.BY_TABLE[table], seed=None if store else self.location(table))
+        if store:
+            copy.append(store.read())
+        return copy
+
+    def _store(self, table: str) -> Target | None:
+        return self.path.stores.get(table) if isinstance(self.path, FolderWithStores) else None
 
 
 def scan_trail(source: Source) -> DataFrame:

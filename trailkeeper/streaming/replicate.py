@@ -12,40 +12,48 @@ from trailkeeper.operators.enrich import attach_sql_text, ranked_batch
 from trailkeeper.operators.joins import Reach
 from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp, unranked
 from trailkeeper.sources.table import Step, Table
+from trailkeeper.streaming.databases import JournaledReplica
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import merge_appends, start_stream
 
 # The base store, or a function that reads it afresh for every micro-batch and so sees new files.
 Base = DataFrame | Callable[[], DataFrame]
 
+# A key-checked replica in files or in a database.
+Replica = Table | JournaledReplica
+
 
 def stream_by_session(
-    trail: DataFrame, base: Base, target: Table, quarantine: Table, interval: str | None = "5 minutes"
+    trail: DataFrame, base: Base, target: Replica, quarantine: Table, interval: str | None = "5 minutes"
 ) -> StreamingQuery:
     """Store one event for each session not seen before. See `sync_by_session`."""
     return _stream_policy(sync_by_session, trail, base, target, quarantine, interval)
 
 
 def stream_by_timestamp(
-    trail: DataFrame, base: Base, target: Table, quarantine: Table, interval: str | None = "10 seconds"
+    trail: DataFrame, base: Base, target: Replica, quarantine: Table, interval: str | None = "10 seconds"
 ) -> StreamingQuery:
     """Store one event for each millisecond not seen before. See `sync_by_timestamp`."""
     return _stream_policy(sync_by_timestamp, trail, base, target, quarantine, interval)
 
 
 def _stream_policy(
-    policy: Callable[[DataFrame, Table, Table], DataFrame],
+    policy: Callable[[DataFrame, Replica, Table], DataFrame],
     trail: DataFrame,
     base: Base,
-    target: Table,
+    target: Replica,
     quarantine: Table,
     interval: str | None,
 ) -> StreamingQuery:
+    growing = [quarantine]
+    if isinstance(target, Table):
+        target.layout = target.layout or MYSQL_REPLICA
+        growing.append(target)
+
     def apply(batch: DataFrame, step: Step) -> None:
         policy(ranked_batch(batch, _partners_of(batch, base)), target.once(step), quarantine.once(step))
-        merge_appends(step, target, quarantine)
+        merge_appends(step, *growing)
 
-    target.layout = target.layout or MYSQL_REPLICA
     return start_stream(trail, apply, target.create(), interval)
 
 
@@ -62,12 +70,8 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
 
 
 def _partners_of(batch: DataFrame, other_side: Base) -> DataFrame:
-    """The rows on the other side of the text join that a micro-batch can match.
-
-    Its time range limits the scan. One late row stretches that over days, so its exact times limit the shuffle.
-    """
-    reach, rows = Reach(batch), other_side if isinstance(other_side, DataFrame) else other_side()
-    return reach.by_key(reach.in_time(rows), F.col("event_timestamp"))
+    """The rows on the other side of the text join that a micro-batch can match."""
+    return Reach(batch).at_times(other_side if isinstance(other_side, DataFrame) else other_side())
 
 
 def stream_attach_text(
