@@ -21,9 +21,10 @@ from trailkeeper.workspace import small_frame
 UNMARKED = {
     "bare": "<div>Home Shop Contact</div><div>{article}</div><div>We keep all rights to this site.</div>",
     "table": "<table><tr><td>Home<br>Shop<td>{article}<td>Open daily<tr><td>We keep all rights.</table>",
-    "rotating": "<div class=x1><p>{teaser}</div><div id=y><div class=z>{article}</div><div id=w>{teaser}</div></div>",
+    "rotating": "<div class=x1>{teaser}</div><div id=y><div class=z>{article}</div><div id=w>{teaser}</div></div>",
     "optional": "{maybe}<div><div>Home Shop</div><div>{article}<div>Tell a friend</div></div></div>{maybe}",
     "closing line": "<div>Home</div><div>{article}<p>Thank you for reading.</p></div>",
+    "long comments": "<div><div>{article}</div><div>" + "<div><b>Reader</b><p>{teaser} {teaser}</div>" * 60,
     "links": "<div>{article}<ul><li><a href=/a>{teaser}</a><li><a href=/b>{teaser}</a></ul></div>",
 }
 
@@ -56,6 +57,18 @@ def test_the_wrapper_finds_articles_that_no_markup_points_to(layout):
     assert articles(*markup) == list(expected)
 
 
+def test_a_title_apart_from_its_body_is_kept_and_teasers_around_both_are_not():
+    layout = "<div id=a>{teaser}</div><div id=b>{article}</div><div id=d>{teaser}</div>"
+    markup, expected = zip(*site(layout, 12))
+    assert articles(*(page.replace("</h1>", "</h1></div><div id=c>") for page in markup)) == list(expected)
+
+
+def test_paragraphs_that_each_have_an_element_of_their_own_stay_together():
+    markup, expected = zip(*site(UNMARKED["rotating"], 12))
+    for opening, closing in [("<p class=line>", "</p>"), ("<div>", "</div>")]:
+        assert articles(*(page.replace("<p>", opening).replace("</p>", closing) for page in markup)) == list(expected)
+
+
 def test_without_companions_the_template_cannot_be_known():
     [(markup, expected)] = site(UNMARKED["closing line"], 1)
     assert articles(markup) == [f"{expected}\nThank you for reading."]
@@ -71,7 +84,7 @@ def test_without_companions_the_template_cannot_be_known():
         ("<header>no</header><article><header><h1>T</h1></header><p>a</p><footer>no</footer></article>", "T\na"),
         ("<div class='has-sidebar'><main><p>a</main><aside>much more than the article</aside></div>", "a"),
         ("<article><p>a</p><form>no</form><div id=comments><article>no no no</article></div></article>", "a"),
-        ("<div class=cookieBanner>no</div><p>a <span class=ad>no</span>", "a"),
+        ("<div class=cookieBanner>no</div><p>a <span class=ad>no</span> b", "a b"),
         ("<form><div><p>The whole page is one form.</p></div></form>", "The whole page is one form."),
         ("<div>teaser</div><article></article>", ""),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),

@@ -45,7 +45,10 @@ _DEEPEST = 64
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A container with `children`, or a leaf with the `blocks` of neighbouring paragraphs and headings."""
+    """A container with `children`, or a leaf with the `blocks` of neighbouring paragraphs and headings.
+
+    Of its `characters`, some are `in_title`, that is in an `h1`. A leaf also counts those that are `linked`.
+    """
 
     tag: str
     label: str
@@ -54,7 +57,7 @@ class Node:
     blocks: list[str] = field(default_factory=list)
     characters: int = 0
     linked: int = 0
-    has_title: bool = False
+    in_title: int = 0
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -109,9 +112,9 @@ class _TreeBuilder(HTMLParser):
                 self._pop()
 
         parent = node = self._open[-1][1]
-        if self._unseen_from or hidden or tag in _UNSEEN:
+        if self._unseen_from or hidden or tag in _UNSEEN or (furniture and tag in _INLINE):
             self._unseen_from = self._unseen_from or len(self._open)
-        elif tag in _INLINE and not furniture:
+        elif tag in _INLINE:
             self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
             if not self._open_tags[tag]:
                 return
@@ -148,7 +151,7 @@ class _TreeBuilder(HTMLParser):
         if node is not parent:
             self._in_link = False
             parent.characters += node.characters
-            parent.has_title |= node.has_title
+            parent.in_title += node.in_title
             if not node.children and node.tag not in ("article", "main"):
                 parent.children.pop()
         return tag
@@ -167,7 +170,7 @@ class _TreeBuilder(HTMLParser):
             leaf.linked += min(linked, len(block))
             for node in (leaf, container):
                 node.characters += len(block)
-                node.has_title |= self._open_tags["h1"] > 0
+                node.in_title += len(block) if self._open_tags["h1"] else 0
 
 
 def _read_attributes(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from operator import add
 
 from trailkeeper.llm.page_tree import Node
 
@@ -15,6 +16,9 @@ _FIXED_BLOCK_SHARE = 0.9
 # A child with this share of its parent's varying text holds the article.
 _DOMINANT_SHARE = 2 / 3
 
+# So does one with the page's title and this many times as much varying text, however long the comments beside it.
+_BODY_PER_TITLE = 4
+
 # More children than this are records of a list, not layout: those with the same label share one slot.
 _LIST_LENGTH = 48
 
@@ -32,6 +36,12 @@ class Slot:
     texts: Counter = field(default_factory=Counter)
     varying: int = 0
     linked: int = 0
+    in_title: int = 0
+
+    @property
+    def weight(self) -> float:
+        """The varying text, outside links, that a page has here on average."""
+        return self.varying / max(self.pages, 1)
 
     def content(self, leaf: Node, all_pages: int) -> list[str]:
         """The blocks of `leaf` that are not constant in this slot."""
@@ -102,7 +112,7 @@ def _drop_furniture(node: Node, page_characters: int) -> None:
     def frames_article(child: Node) -> bool:
         share = child.characters / max(page_characters, 1)
         whole_form = child.tag == "form" and share > 0.9 and any(inner.children for inner in child.children)
-        return whole_form or (child.has_title and share > 0.5) or any(inner.tag == "main" for inner in child.walk())
+        return whole_form or (child.in_title and share > 0.5) or any(inner.tag == "main" for inner in child.walk())
 
     node.children = [child for child in node.children if not child.furniture or frames_article(child)]
     for child in node.children:
@@ -123,54 +133,64 @@ def _insert_unmatched(node: Node, slots: dict[Node, Slot]) -> None:
         _insert_unmatched(child, slots)
 
 
-def _weigh(node: Node, slots: dict[Node, Slot], content: dict[Node, list[str]]) -> tuple[int, int]:
-    """Credit every slot with the varying characters below it, outside and inside links."""
+def _weigh(node: Node, slots: dict[Node, Slot], content: dict[Node, list[str]]) -> tuple[int, int, int]:
+    """Credit every slot with the varying characters below it: outside links, inside them, and in the title."""
     size = sum(map(len, content.get(node, ())))
-    linked = min(node.linked, size)
+    linked, in_title = min(node.linked, size), min(node.in_title, size)
     plain = size - linked
     for child in node.children:
-        more_plain, more_linked = _weigh(child, slots, content)
-        plain, linked = plain + more_plain, linked + more_linked
+        plain, linked, in_title = map(add, (plain, linked, in_title), _weigh(child, slots, content))
     slots[node].varying += plain
     slots[node].linked += linked
-    return plain, linked
+    slots[node].in_title += in_title
+    return plain, linked, in_title
 
 
 def _article(root: Node, slots: dict[Node, Slot], content: dict[Node, list[str]]) -> list[str]:
-    """The varying blocks in the article's container. One that is marked as an article is never all template."""
+    """The varying blocks of the article, less lists of links. What is marked as an article is never all template."""
 
-    def blocks(node: Node) -> Iterator[str]:
-        yield from content.get(node, ())
-        for child in node.children:
-            if child.blocks or child.has_title or slots[child].linked <= slots[child].varying:
-                yield from blocks(child)
+    def blocks(nodes: Sequence[Node]) -> Iterator[str]:
+        for node in nodes:
+            if node.blocks or node.in_title or slots[node].linked <= slots[node].varying:
+                yield from content.get(node, ())
+                yield from blocks(node.children)
 
-    container = _container(root, slots)
-    found = list(blocks(container))
-    if not found and container.tag in ("article", "main"):
+    container = _marked_container(root, slots)
+    found = list(blocks(_article_parts(container, slots)))
+    if not found and container is not root:
         return [block for node in container.walk() for block in node.blocks]
     return found
 
 
-def _container(root: Node, slots: dict[Node, Slot]) -> Node:
-    """Where the site's pages have most of their varying text. Rotating teasers vary too, but lie outside it."""
-
-    def weight(node: Node) -> float:
-        return slots[node].varying / max(slots[node].pages, 1)
-
+def _marked_container(root: Node, slots: dict[Node, Slot]) -> Node:
+    """The page's only `main` or `article` element, if that has its title or most of its text; else the page."""
     node = root
     for tag in ("main", "article"):
         marked = [inner for inner in node.walk() if inner.tag == tag]
-        if len(marked) == 1 and (marked[0].has_title or not node.has_title or weight(marked[0]) >= weight(node) / 2):
-            node = marked[0]
-    while node.tag != "article" and weight(node) and node.children:
-        heaviest = max(node.children, key=weight)
-        others = [child for child in node.children if child is not heaviest and weight(child)]
-        continued = any(
-            child.blocks or child.has_title or (child.label == heaviest.label and not heaviest.has_title)
-            for child in others
-        )
-        if heaviest.blocks or continued or weight(heaviest) < _DOMINANT_SHARE * sum(map(weight, node.children)):
-            break
-        node = heaviest
+        if len(marked) == 1:
+            inner, outer = slots[marked[0]], slots[node]
+            node = marked[0] if inner.in_title or not outer.in_title or inner.weight >= outer.weight / 2 else node
     return node
+
+
+def _article_parts(node: Node, slots: dict[Node, Slot]) -> list[Node]:
+    """The siblings in which the site's pages have their title and most of their varying text.
+
+    Rotating teasers and comments vary too, but lie before or after those.
+    """
+    varying = [child for child in node.children if slots[child].weight]
+    if node.tag == "article" or not varying:
+        return node.children
+    titled = [child for child in varying if slots[child].in_title]
+    whole = [child for child in titled if slots[child].varying >= _BODY_PER_TITLE * slots[child].in_title]
+    body = max(whole or varying, key=lambda child: slots[child].weight)
+    if not whole and slots[body].weight < _DOMINANT_SHARE * sum(slots[child].weight for child in varying):
+        return node.children
+    parts = [
+        place
+        for place, child in enumerate(node.children)
+        if slots[child].weight and (child.blocks or slots[child].in_title or (child.label == body.label and not whole))
+    ]
+    if len(parts) == 1 and not body.blocks:
+        return _article_parts(body, slots)
+    return node.children[parts[0] : None if body.blocks else parts[-1] + 1]
