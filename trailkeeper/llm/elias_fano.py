@@ -63,10 +63,17 @@ class EliasFano:
         return np.concatenate([header, high, PackedInts.encode(values & (1 << low_bits) - 1)])
 
     def take(self, indices: np.ndarray) -> np.ndarray:
-        return (self._select(indices, ones=True) - indices) << self._low_bits | self._low.take(indices)
+        return np.concatenate([self._take(some) for some in _slices(indices)])
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, and whether that value is the target itself."""
+        places, equal = zip(*map(self._successor, _slices(targets)))
+        return np.concatenate(places), np.concatenate(equal)
+
+    def _take(self, indices: np.ndarray) -> np.ndarray:
+        return (self._select(indices, ones=True) - indices) << self._low_bits | self._low.take(indices)
+
+    def _successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket = np.minimum(targets >> self._low_bits, self._buckets - 1)
         low = targets & (1 << self._low_bits) - 1
         first = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), ones=False) - bucket + 1, 0)
@@ -95,5 +102,10 @@ class EliasFano:
         return 64 * word + skipped.view(np.int64) + within
 
 
+def _slices(queries: np.ndarray) -> list[np.ndarray]:
+    """So few queries at a time that their many intermediate arrays stay in the processor's cache."""
+    return np.array_split(queries, len(queries) // 16384 + 1)
+
+
 def _word_and_bit(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places >> 6, (places & 63).astype(np.uint64)

@@ -26,6 +26,8 @@ COMMON_WORDS = 1 << 20
 # Logarithms of counts are summed as whole multiples of this, so that no order of addition changes a score.
 _UNIT = 2.0**-30
 
+_SCORED_AT_ONCE = 1 << 18
+
 _WORDS = "hash bigint, count bigint"
 _SHARDS = "group bigint, tokens bigint, trie binary"
 _SCORES = "handle bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -107,21 +109,23 @@ def score_texts(docs: DataFrame, model: LanguageModel, task_tokens: int = 1 << 2
     rows = with_handles(docs)
     texts, words = corpus_size(rows)
     order, shared = model.order, docs.sparkSession.sparkContext.broadcast(model.vocabulary)
-    asked = Parcels(1 + order, steady=1, groups=model.shards, fan_out=fan_out)
+    asked = Parcels(3 + order, steady=1, groups=model.shards, fan_out=fan_out)
     answers = min(texts + words, texts * model.shards)
     answered = Parcels(6, steady=1, groups=8 * answers // task_tokens + 1, fan_out=fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for handles, block in text_blocks(batches):
             split = Words.of(block)
-            grams, owners = shared.value.grams(split, order), np.repeat(handles["handle"].to_numpy(), split.counts + 1)
-            yield asked.pack(asked.group_of(shared.value.shard_keys(grams)), [owners, *grams])
+            grams = shared.value.grams(split, order)
+            about_texts = _text_fields(handles["handle"].to_numpy(), split.counts + 1, grams[0], shared.value)
+            yield asked.pack(asked.group_of(shared.value.shard_keys(grams)), [*about_texts, *grams])
 
     def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
         nothing = np.empty((order, 0), np.int64)
         image = shard["trie"][0].as_buffer() if len(shard) else build_shard(nothing, nothing[0], shared.value)
         trie = NgramTrie.load(image)
-        parts = [_partial_sums(records, trie, shared.value) for records in asked.unpack_in_batches(parcels)]
+        batches = asked.unpack_in_batches(parcels, _SCORED_AT_ONCE)
+        parts = [_partial_sums(records, trie, shared.value) for records in batches]
         sums = np.hstack([np.empty((answered.fields, 0), np.int64), *parts])
         return answered.pack(answered.group_of(sums[0]), sums)
 
@@ -173,14 +177,30 @@ def _sum_equal_grams(grams: np.ndarray, counts: np.ndarray | None = None) -> np.
     return np.vstack([paths.distinct(), np.bincount(paths.leaves, counts).astype(np.int64)])
 
 
+def _log_counts(counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(2 * counts + 1) / _UNIT).astype(np.int64)
+
+
+def _text_fields(handles: np.ndarray, tokens: np.ndarray, words: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Per n-gram: its text's handle. Only a text's last one has its tokens and the log counts of its common words.
+
+    Those need no shard, and summing them here leaves nearly all of the shards' answers at zero.
+    """
+    fields, ends = np.zeros((3, len(words)), np.int64), np.cumsum(tokens) - 1
+    fields[0] = np.repeat(handles, tokens)
+    fields[1:, ends] = tokens, run_sums(_log_counts(vocabulary.counts_of(words, 0)), tokens)
+    return fields
+
+
 def _partial_sums(records: np.ndarray, trie: NgramTrie, vocabulary: Vocabulary) -> np.ndarray:
-    """Per text: its handle, and its tokens, ends, known tokens, log counts and costs within one shard."""
-    handles, grams = records[0], records[1:]
+    """Per text: its handle, and one shard's part of its tokens, ends, unknown tokens, log counts and costs."""
+    (handles, tokens, log_counts), grams = records[:3], records[3:]
     counts, costs = score_grams(grams, trie, vocabulary)
-    log_counts = np.rint(np.log10(2 * counts + 1) / _UNIT).astype(np.int64)
+    rare = np.flatnonzero(grams[0] >= len(vocabulary.counts))
+    log_counts[rare] += _log_counts(counts[rare])
     starts, sizes = equal_runs(handles)
-    sums = [run_sums(values, sizes) for values in (grams[0] == vocabulary.end, counts > 0, log_counts, costs)]
-    return np.array([handles[starts], sizes, *sums])
+    sums = [run_sums(values, sizes) for values in (tokens, tokens > 0, counts == 0, log_counts, costs)]
+    return np.array([handles[starts], *sums])
 
 
 def _text_scores(partial: np.ndarray, smoothed_tokens: float) -> pa.Table:
@@ -188,12 +208,12 @@ def _text_scores(partial: np.ndarray, smoothed_tokens: float) -> pa.Table:
     order = np.argsort(partial[0])
     starts, sizes = equal_runs(partial[0][order])
     sums = np.array([run_sums(values[order], sizes) for values in partial[1:]])
-    tokens, _, known, log_counts, costs = sums // sums[1]
+    tokens, _, unknown, log_counts, costs = sums // sums[1]
     return pa.table(
         {
             "handle": partial[0][order[starts]],
             "n_tokens": tokens,
-            "n_known": known,
+            "n_known": tokens - unknown,
             "base_score": log_counts * _UNIT - tokens * np.log10(2 * smoothed_tokens),
             "score": -costs * QUANTUM,
         }

@@ -63,7 +63,7 @@ class NgramTrie:
 
     def __init__(self, mapped: mmap.mmap):
         sections = _sections(np.frombuffer(mapped, np.uint64))
-        self._words = EliasFano(next(sections))
+        self._small_words, self._large_words = EliasFano(next(sections)), EliasFano(next(sections))
         widths = next(sections).tolist()
         self._values = [[PackedInts(next(sections)) for _ in range(width)] for width in widths]
         self._links = [(EliasFano(next(sections)), EliasFano(next(sections))) for _ in widths[1:]]
@@ -71,7 +71,7 @@ class NgramTrie:
     @staticmethod
     def encode(paths: Paths, values: Sequence[Sequence[np.ndarray]]) -> bytes:
         """The image of the trie of `paths`. `values` has, for each level, any number of arrays over its nodes."""
-        sections = [EliasFano.encode(paths.words), np.array([len(level) for level in values], np.uint64)]
+        sections = [*map(EliasFano.encode, _by_size(paths.words)), np.array([*map(len, values)], np.uint64)]
         sections += [PackedInts.encode(array) for level in values for array in level]
         size = len(paths.words)
         for parents, words in paths.levels:
@@ -98,7 +98,8 @@ class NgramTrie:
 
     def look_up(self, paths: Paths) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """Level by level: the indices of those nodes of `paths` that the trie has, and their values."""
-        numbers, known = self._words.successor(paths.words)
+        small, large = map(EliasFano.successor, (self._small_words, self._large_words), _by_size(paths.words))
+        numbers, known = np.append(small[0], large[0] + len(self._small_words)), np.append(small[1], large[1])
         nodes, found = np.where(known, numbers, -1), np.flatnonzero(known)
         yield found, [stored.take(nodes[found]) for stored in self._values[0]]
         for (parents, words), (pointers, rising), values in zip(paths.levels, self._links, self._values[1:]):
@@ -112,6 +113,11 @@ class NgramTrie:
             yield found, [stored.take(nodes[found]) for stored in values]
 
 
+def _by_size(words: np.ndarray) -> list[np.ndarray]:
+    """Small word numbers, such as ranks, apart from large ones, such as hashes, which would make them as costly."""
+    return np.split(words, [np.searchsorted(words, 1 << 32)])
+
+
 def _sections(words: np.ndarray) -> Iterator[np.ndarray]:
     while len(words):
         section, words = np.split(words[1:], [int(words[0])])

@@ -56,9 +56,12 @@ class Parcels:
         """All records of routed `parcels`, with one row per field."""
         return _decode_all(parcels, self.fields, self.steady)
 
-    def unpack_in_batches(self, parcels: pa.Table) -> Iterator[np.ndarray]:
+    def unpack_in_batches(self, parcels: pa.Table, records: int = BATCH_RECORDS) -> Iterator[np.ndarray]:
         """Like `unpack`, for groups that may be too large to unpack at once."""
-        return map(self.unpack, _batches(parcels))
+        for some in _batches(parcels, records):
+            # Arrow keeps what it has freed, which NumPy cannot use.
+            pa.default_memory_pool().release_unused()
+            yield self.unpack(some)
 
     def _spans(self) -> list[int]:
         """How many groups share a parcel in each shuffle."""
@@ -81,17 +84,17 @@ class Parcels:
 
     def _repack(self, batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Table]:
         for batch in batches:
-            for parcels in _batches(pa.table(batch)):
+            for parcels in _batches(pa.table(batch), BATCH_RECORDS):
                 *fields, within = _decode_all(parcels, self.fields + 1, self.steady)
                 firsts = np.repeat(parcels["group"].to_numpy(), parcels["records"].to_numpy()) * span * self.fan_out
                 yield self._pack(firsts + within, fields, span)
 
 
-def _batches(parcels: pa.Table) -> Iterator[pa.Table]:
-    """Equal shares of `parcels` with about `BATCH_RECORDS` records each."""
+def _batches(parcels: pa.Table, records: int) -> Iterator[pa.Table]:
+    """Equal shares of `parcels` with about as many `records` each."""
     ends = np.cumsum(parcels["records"].to_numpy())
     if len(ends):
-        shares = max(round(ends[-1] / BATCH_RECORDS), 1)
+        shares = max(round(ends[-1] / records), 1)
         for start, size in zip(*equal_runs((ends - 1) * shares // ends[-1])):
             yield parcels[start : start + size]
 
