@@ -137,8 +137,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, task_tokens: int = 1 << 2
     demand = F.col("tokens") / max(model.vocabulary.tokens, 1) * (texts + words)
     tries = model.tries.withColumn("lanes", F.floor(demand / task_tokens) + 1)
     questions = asked.route(map_tables(rows.select("handle", "text"), ask, PARCEL))
+    # A retried task sends the same records, but maybe in other parcels. So lanes go by task, not by parcel.
+    questions = questions.withColumn("sender", F.spark_partition_id())
     questions = questions.join(settle(tries.where("lanes > 1").select("group", "lanes")), "group", "left")
-    questions = questions.withColumn("lane", F.pmod(F.xxhash64("content"), F.ifnull("lanes", F.lit(1))))
+    questions = questions.withColumn("lane", F.pmod("sender", F.ifnull("lanes", F.lit(1))))
     copies = tries.select("group", "trie", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
     replies = questions.groupBy("group", "lane").cogroup(copies.groupBy("group", "lane")).applyInArrow(answer, PARCEL)
     scores = answered.route(replies).groupBy("group").applyInArrow(total, _SCORES)
