@@ -124,7 +124,7 @@ def test_a_position_beyond_32_bits_is_refused_before_any_write(spark, keyed, qua
     assert not quarantine.exists()
     monkeypatch.setattr(layouts, "MYSQL_LAST_POSITION", 6)
     with pytest.raises(OverflowError):
-        policies.whole_trail_batch(page(spark), frame(spark, layouts.BASE))
+        policies.whole_trail_batch(page(spark), frame(spark, layouts.BASE), admission.session_key())
 
 
 @pytest.mark.parametrize("listed", [["sessionid"], ["sessionid", "rn", "rnum"]])
@@ -132,3 +132,11 @@ def test_a_replica_refuses_rows_without_their_ranks(spark, empty, listed):
     with pytest.raises(Exception, match="must not be null"):
         append_columns(frame(spark, layouts.PG_REPLICA, [event(1, at(), rn=1)]), empty, listed)
     assert empty.read().isEmpty()
+
+
+def test_each_route_of_a_large_batch_is_read_from_files_of_its_own(spark, keyed, quarantine):
+    trail = frame(spark, layouts.TRAIL, [event(2, at(3)), event(None, at(2)), event(3, at(1), terminal="t" * 51)])
+    batch = policies.whole_trail_batch(trail, frame(spark, layouts.BASE), admission.session_key())
+    assert all(f"route={route}/" in file for route, file in batch.select("route", F.input_file_name()).collect())
+    assert column(policies.sync_by_session(batch, keyed, quarantine), "rnum") == [1, 2]
+    assert bag(quarantine.read(), "rnum", "offending_column") == {(3, "terminal"): 1}

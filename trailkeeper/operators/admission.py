@@ -29,10 +29,15 @@ def first_per_key(batch: DataFrame, key: Column, unless_in: DataFrame | None = N
 
     A null key equals nothing, so all such rows stay. They bypass the shuffle, which they would skew.
     """
-    firsts = first_row_per_key(batch.where(key.isNotNull()).withColumn("_key", key), ["_key"], ["rn"])
+    return first_of_each_key(batch.where(key.isNotNull()), key, unless_in).unionByName(batch.where(key.isNull()))
+
+
+def first_of_each_key(keyed: DataFrame, key: Column, unless_in: DataFrame | None = None) -> DataFrame:
+    """`first_per_key` for rows that all have a key."""
+    firsts = first_row_per_key(keyed.withColumn("_key", key), ["_key"], ["rn"])
     if unless_in is not None:
         firsts = firsts.join(unless_in.select(key.alias("_key")).distinct(), "_key", "left_anti")
-    return firsts.drop("_key").unionByName(batch.where(key.isNull()))
+    return firsts.drop("_key")
 
 
 def anti_join(batch: DataFrame, replica: DataFrame, key: Column) -> DataFrame:

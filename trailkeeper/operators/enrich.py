@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.text import text_prefix
@@ -52,6 +52,6 @@ def events_of_day(trail: DataFrame, base: DataFrame, day: date | None = None) ->
     return rank_newest_first(attach_sql_text(filter_day(trail, day), filter_day(base, day)))
 
 
-def ranked_batch(trail: DataFrame, base: DataFrame) -> DataFrame:
+def ranked_batch(trail: DataFrame, base: DataFrame, **filed_by: Column) -> DataFrame:
     """All of `trail` as one page, ready for a replication policy: `rn` and `rnum` are the same."""
-    return rank_newest_first(attach_sql_text(trail, base)).withColumn("rnum", F.col("rn"))
+    return rank_newest_first(attach_sql_text(trail, base), **filed_by).withColumn("rnum", F.col("rn"))

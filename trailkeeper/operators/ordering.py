@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkeeper.workspace import pin
+from trailkeeper.workspace import has_small_inputs, pin, stage
 
 Order = Sequence[Column | str]
 
@@ -41,25 +41,30 @@ def sort_newest_first(events: DataFrame) -> DataFrame:
     return events.orderBy(newest_first(events.columns))
 
 
-def rank_newest_first(events: DataFrame, limit: int | None = None) -> DataFrame:
+def rank_newest_first(events: DataFrame, limit: int | None = None, **filed_by: Column) -> DataFrame:
     """Add `rn`, the position in `newest_first` order, to all events or to the first `limit`."""
-    return number_rows(events, newest_first(events.columns), "rn", limit)
+    return number_rows(events, newest_first(events.columns), "rn", limit, **filed_by)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], name: str, limit: int | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column], name: str, limit: int | None = None, **filed_by: Column
+) -> DataFrame:
     """Number the rows from 1 without gaps, in `order` (any order if empty), and keep the first `limit`.
 
     The rows are sorted into ranges and counted within each; a range then starts where the ones before
-    it end. Spark samples the range borders anew for every job, so the sorted rows are pinned.
+    it end. Spark samples the range borders anew for every job, so the sorted rows are stored. Large
+    ones go to Parquet, with a folder for each value of the added columns `filed_by`, so that later passes read
+    only the columns and folders they ask for.
     """
     if limit is not None and limit <= TOP_K_ROWS and order:
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return rows.orderBy(*order).limit(limit).withColumn(name, position)
+        return rows.orderBy(*order).limit(limit).withColumns({name: position, **filed_by})
 
     if order:
         # As the last sort key, the input partition lets a range border fall inside a flood of copies.
         rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    placed = pin(rows.withColumn(name, F.monotonically_increasing_id()))
+    placed = rows.withColumns({name: F.monotonically_increasing_id(), **filed_by})
+    placed = pin(placed) if has_small_inputs(placed) else stage(placed, list(filed_by))
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     within = F.col(name).bitwiseAND(2**_POSITION_BITS - 1)
     numbered = placed.withColumn(name, _first_numbers(placed, partition)[partition] + within)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailkeeper.operators.admission import millisecond_key, session_key
 from trailkeeper.operators.enrich import ranked_batch
 from trailkeeper.replication import backlog, catch_up, policies, requests
 from trailkeeper.sources.files import Folder, scan_base, scan_trail
@@ -14,14 +15,14 @@ from trailkeeper.workspace import side_by_side, small_frame
 def sync_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest event of each session that the key-checked replica lacks."""
     data = Folder(spark, data_dir)
-    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data))
+    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data), session_key())
     return policies.sync_by_session(batch, data.working_copy("mysql_replica"), Table.scratch(spark, "quarantine"))
 
 
 def sync_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one event for each millisecond that the key-checked replica lacks."""
     data = Folder(spark, data_dir)
-    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data))
+    batch = policies.whole_trail_batch(scan_trail(data), scan_base(data), millisecond_key())
     return policies.sync_by_timestamp(batch, data.working_copy("mysql_replica"), Table.scratch(spark, "quarantine"))
 
 

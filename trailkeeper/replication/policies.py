@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trailkeeper import layouts
 from trailkeeper.functions.text import clean_text
 from trailkeeper.operators import admission
-from trailkeeper.operators.columns import drop_rank, split_too_long, with_uuid
+from trailkeeper.operators.columns import drop_rank, too_long_column, with_uuid
 from trailkeeper.operators.enrich import least_texts, ranked_batch
 from trailkeeper.operators.joins import Reach, count_both, join_null_safe
 from trailkeeper.operators.ordering import first_row_per_key, newest_first, time_first
@@ -23,6 +23,8 @@ from trailkeeper.workspace import stage
 
 log = logging.getLogger(__name__)
 
+_KEYED, _KEYLESS = "keyed", "keyless"
+
 
 def unranked(rows: DataFrame) -> DataFrame:
     """Set `rn` and `rnum` to 0, which marks rows that were not loaded as part of a page."""
@@ -44,10 +46,18 @@ def sync_by_timestamp(batch: DataFrame, target: Target, quarantine: Table) -> Da
     return _store_unseen(batch, key, reach.by_key(reach.in_time(scan_replica(target)), key), target, quarantine)
 
 
-def whole_trail_batch(trail: DataFrame, base: DataFrame) -> DataFrame:
-    """`ranked_batch` for a key-checked replica. A trail too long for its `rnum` is refused before it is sorted."""
+def whole_trail_batch(trail: DataFrame, base: DataFrame, key: Column) -> DataFrame:
+    """`ranked_batch` for the policy with this `key`, stored by route so that the policy reads each row just once.
+
+    A trail that is too long for the replica's `rnum` is refused before it is sorted.
+    """
     _check_position(trail.count())
-    return ranked_batch(trail, base)
+    return ranked_batch(trail, base, route=_route(trail, key))
+
+
+def _route(rows: DataFrame, key: Column) -> Column:
+    """The column for which a row is rejected, or else whether it has a key."""
+    return F.coalesce(too_long_column(rows, layouts.MYSQL_LENGTHS), F.when(key.isNull(), _KEYLESS).otherwise(_KEYED))
 
 
 def _check_position(last: int | None) -> None:
@@ -57,10 +67,12 @@ def _check_position(last: int | None) -> None:
 
 def _store_unseen(batch: DataFrame, key: Column, stored: DataFrame, target: Target, quarantine: Table) -> DataFrame:
     """Rows too long for the replica are quarantined first, so they never stand for their key."""
-    _check_position(batch.agg(F.max("rnum")).first()[0])
-    fitting, too_long = split_too_long(batch.select(*layouts.PG_REPLICA.names), layouts.MYSQL_LENGTHS)
-    quarantine.append(too_long)
-    admitted = admission.first_per_key(fitting, key, unless_in=stored)
+    _check_position(batch.agg(F.max("rnum")).collect()[0][0])
+    route, columns = F.col("route") if "route" in batch.columns else _route(batch, key), layouts.PG_REPLICA.names
+    rejected = batch.where(~route.isin(_KEYED, _KEYLESS)).select(*columns, route.alias("offending_column"))
+    quarantine.append(rejected.hint("rebalance", "offending_column"))
+    keyed, keyless = (batch.where(route == kind).select(columns) for kind in (_KEYED, _KEYLESS))
+    admitted = admission.first_of_each_key(keyed, key, unless_in=stored).unionByName(keyless)
     return append_by_name(with_uuid(drop_rank(admitted)), target)
 
 

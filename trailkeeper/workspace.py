@@ -48,12 +48,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into Parquet. That is slower than `pin`, but Spark then knows their true size."""
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once, into Parquet.
+
+    That is slower than `pin`, but Spark then knows their true size and reads only the columns and partitions it needs.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.partitionBy(list(partition_by)).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    return staged.select(rows.columns) if partition_by else staged
 
 
 def join_side(rows: DataFrame, long_text: bool = False) -> DataFrame:
@@ -79,6 +83,12 @@ def is_small(rows: DataFrame) -> bool:
     return size is not None and size <= _broadcast_threshold(rows)
 
 
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast each of the tables that `rows` are computed from."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return all(int(inputs.apply(n).stats().sizeInBytes()) <= _broadcast_threshold(rows) for n in range(inputs.size()))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
 
