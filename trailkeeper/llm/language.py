@@ -16,6 +16,7 @@ from trailkeeper.llm.runtime import ship_code, with_text_measures
 from trailkeeper.workspace import stage
 
 UNDETERMINED = "und"
+MOST_LANGUAGES = 1000
 
 # Every fourth sampled text is kept out of its model to calibrate it, provided that makes at least ten.
 _CALIBRATION_STEP, _LEAST_CALIBRATION = 4, 10
@@ -50,7 +51,8 @@ def learn_languages(
     The languages share `sample_bytes` equally. Each takes distinct whole texts in random order until its share
     is reached, which bounds the fitting tasks and the models. The limit for rejection is set on texts that
     the model has not seen, so that about the share `false_rejections` of such texts is beyond it. A language with
-    too few texts for that rejects nothing. Rows without a label or a letter are ignored.
+    too few texts for that rejects nothing. Rows without a label or a letter are ignored, and so is a text larger
+    than the whole sample.
     """
     texts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"),
@@ -58,8 +60,11 @@ def learn_languages(
         F.octet_length("text").alias("size"),
         (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"),
     )
+    texts = texts.where(F.col("size") <= sample_bytes)
     totals = stage(texts.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first")))
-    share = sample_bytes / max(totals.count(), 1)
+    if (languages := totals.count()) > MOST_LANGUAGES:
+        raise ValueError(f"lang has {languages} different values; at most {MOST_LANGUAGES} models can be broadcast")
+    share = sample_bytes / max(languages, 1)
     likely = texts.join(totals, "lang").where(F.col("draw") <= F.col("first") + 2 * share / F.col("total"))
     in_turn = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sample = (
