@@ -44,7 +44,7 @@ class Language:
 
 
 def learn_languages(
-    labelled: DataFrame, order: int = 5, sample_bytes: int = 16 << 20, false_rejections: float = 0.001
+    labelled: DataFrame, order: int = 5, sample_bytes: int = 16 << 20, false_rejections: float = 0.005
 ) -> dict[str, Language]:
     """Fit and calibrate one model of `order` characters for each `lang`, from a bounded sample of `text`.
 
