@@ -13,6 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +47,9 @@ def find_islands(
             yield _send_shingles(block["handle"].to_numpy(), sets, hot.value, threshold, by_shingle)
 
     def count(parcels: pa.Table) -> pa.Table:
-        shared = _shared_shingles(by_shingle.unpack(parcels), parcels["group"][0].as_py())
-        return by_document.pack(by_document.group_of(shared[0]), shared)
+        repeated, group = _repeated_codes(by_shingle.unpack_in_batches(parcels)), parcels["group"][0].as_py()
+        answers = (_shared_shingles(records, *repeated, group) for records in by_shingle.unpack_in_batches(parcels))
+        return pa.concat_tables(by_document.pack(by_document.group_of(shared[0]), shared) for shared in answers)
 
     def lead(parcels: pa.Table) -> pa.Table:
         return _leading_shingles(by_document.unpack(parcels))
@@ -105,13 +107,22 @@ def _send_shingles(
     return parcels.pack(groups[sent], [handles[senders], np.maximum(spare, 0)[senders], codes[sent], is_hot[sent]])
 
 
-def _shared_shingles(records: np.ndarray, group: int) -> list[np.ndarray]:
-    """The records of the shingles that occur more than once: handle, spare, the code's scope, code and frequency."""
-    handles, spare, codes, is_hot = records
-    _, inverse, counts = np.unique(codes << 1 | is_hot, return_inverse=True, return_counts=True)
-    frequencies = np.where(is_hot, _UNCOUNTED, counts[inverse])
-    shared = np.flatnonzero(frequencies > 1)
-    return [handles[shared], spare[shared], np.where(is_hot[shared], 0, group + 1), codes[shared], frequencies[shared]]
+def _repeated_codes(batches: Iterator[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The codes of one group that occur more than once, and how often. A frequent one takes no more room than that."""
+    tallies = [np.unique(codes[is_hot == 0], return_counts=True) for *_, codes, is_hot in batches]
+    codes, counts = np.hstack(tallies)
+    order = np.argsort(codes, kind="stable")
+    starts, sizes = equal_runs(codes[order])
+    totals = run_sums(counts[order], sizes)
+    return pa.array(codes[order[starts[totals > 1]]]), totals[totals > 1]
+
+
+def _shared_shingles(records: np.ndarray, repeated: pa.Array, counts: np.ndarray, group: int) -> list[np.ndarray]:
+    """The records of hot and `repeated` shingles: handle, spare, the code's scope, code and frequency."""
+    places = pc.index_in(records[2], value_set=repeated).fill_null(-1).to_numpy()
+    frequencies = np.where(records[3], _UNCOUNTED, np.append(counts, 1)[places])
+    handles, spare, codes, is_hot = records[:, frequencies > 1]
+    return [handles, spare, np.where(is_hot, 0, group + 1), codes, frequencies[frequencies > 1]]
 
 
 def _leading_shingles(records: np.ndarray) -> pa.Table:
