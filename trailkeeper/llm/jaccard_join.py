@@ -28,7 +28,10 @@ from trailkeeper.operators.ordering import top_per_key
 TASK_WEIGHT = 1500
 _SHINGLES_PER_WEIGHT = 1000
 
-_SETS = "doc_id bigint, text_hash bigint, island bigint, n_shingles bigint, node binary, shingles binary"
+# The most 64-bit words, 32 MB, of the table that says which documents may be on an island.
+_SIEVE_WORDS = 1 << 22
+
+_SETS = "doc_id bigint, text_hash bigint, handle bigint, n_shingles bigint, node binary, text string"
 _PIVOTS = "region bigint, parts bigint, number bigint, node binary, shingles binary"
 _MEMBERS = "region bigint, node binary, weight bigint, shingles binary, pivot binary, parent_weight bigint"
 
@@ -103,12 +106,10 @@ def _group_documents(docs: DataFrame, shingle_words: int, similarity: float, tas
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     rows = with_handles(docs)
-    located = rows.join(settle(find_islands(rows, shingle_words, threshold)), "handle", "left")
-    sets = settle(_shingle_sets(located, shingle_words))
-
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    members = sets.where("island IS NOT NULL").select(F.col("island").alias("region"), "node", weight, "shingles")
-    components = connected_components(settle(join_regions(members.dropDuplicates(["node"]), threshold, task_weight)))
+    islands = settle(find_islands(rows, shingle_words, threshold))
+    sets = settle(_describe_sets(rows, islands, shingle_words))
+    members = _members(sets.where("text IS NOT NULL").join(islands, "handle").dropDuplicates(["node"]), shingle_words)
+    components = connected_components(settle(join_regions(members, threshold, task_weight)))
 
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash").alias("first")
     sets = sets.select("doc_id", "n_shingles", "node", itself)
@@ -119,17 +120,37 @@ def _group_documents(docs: DataFrame, shingle_words: int, similarity: float, tas
     return labelled.drop("first").join(settle(groups), "component").drop("component").unionByName(wordless)
 
 
-def _shingle_sets(located: DataFrame, width: int) -> DataFrame:
-    """Every document's set as a size and a fingerprint, its `node`. The shingles are kept for those on an island."""
+def _describe_sets(rows: DataFrame, islands: DataFrame, width: int) -> DataFrame:
+    """Every document's set as a size and a fingerprint, its `node`. The text stays if it may be on an island.
+
+    A bit table of bounded size tells that, so that the texts of most documents are never shuffled.
+    """
+    sieve = np.zeros(min(islands.count() + 1, _SIEVE_WORDS), np.int64)
+    bit = F.pmod(F.xxhash64("handle"), F.lit(64 * len(sieve))).alias("bit")
+    words = islands.select(bit).groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(1L << int(bit % 64))")).toArrow()
+    sieve[words[0].to_numpy()] = words[1].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(sieve)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for block, texts in text_blocks(batches):
-            sets = ShingleSets.of_texts(texts, width)
-            shingles = pc.if_else(block["island"].is_valid(), sets.to_column(), None)
-            described = {"n_shingles": sets.sizes, "node": sets.fingerprints(), "shingles": shingles}
-            yield pa.table(dict(zip(block.column_names, block.columns)) | described)
+            sets, bits = ShingleSets.of_texts(texts, width), block["bit"].to_numpy()
+            kept = pc.if_else(shared.value[bits >> 6] >> (bits & 63) & 1 == 1, texts, None).cast(pa.string())
+            described = {"n_shingles": sets.sizes, "node": sets.fingerprints(), "text": kept}
+            yield pa.table({name: block[name] for name in ("doc_id", "text_hash", "handle")} | described)
+
+    return map_tables(rows.withColumn("key", row_key()).select("key.*", "handle", bit, "text"), describe, _SETS)
 
-    return map_tables(located.withColumn("key", row_key()).select("key.*", "island", "text"), describe, _SETS)
+
+def _members(located: DataFrame, width: int) -> DataFrame:
+    """The sets of the documents on islands, as the first regions."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for block, texts in text_blocks(batches):
+            yield block.append_column("shingles", ShingleSets.of_texts(texts, width).to_column())
+
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+    regions = located.select(F.col("island").alias("region"), "node", weight, "text")
+    return map_tables(regions, shingle, "region bigint, node binary, weight bigint, shingles binary")
 
 
 def _weigh_regions(members: DataFrame) -> DataFrame:
