@@ -77,14 +77,16 @@ def test_intersections_are_exact():
 def test_windows_lose_no_link_whatever_the_pivots(seed, threshold):
     texts = tangle(seed)
     sets, coded = [shingles(text, 3) for text in texts], hashed(texts, 3)
-    members, regions, _ = voronoi.assign_regions(coded, coded.take(np.arange(25)), threshold)
+    members, regions, *_ = voronoi.assign_regions(coded, coded.take(np.arange(25)), threshold)
     assert all(set(regions[members == a]) & set(regions[members == b]) for a, b in links(sets, threshold))
-    assert np.array_equal(voronoi.join_region(coded, threshold, leaf_sets=4), first_connected(sets, threshold))
+    found = voronoi.find_links(coded, threshold, leaf_sets=4)
+    assert sorted(zip(*found)) == sorted(links(sets, threshold))
+    assert np.array_equal(least_connected(len(sets), *found), first_connected(sets, threshold))
 
 
 def test_sets_that_share_nothing_with_a_pivot_are_not_copied():
     coded = hashed([f"{n} a b c" for n in range(50)], 4)
-    members, regions, _ = voronoi.assign_regions(coded, coded.take(np.arange(5)), Fraction(4, 5))
+    members, regions, *_ = voronoi.assign_regions(coded, coded.take(np.arange(5)), Fraction(4, 5))
     assert members.tolist() == list(range(50)) and regions.tolist() == [1, 2, 3, 4, 5] + [0] * 45
 
 
@@ -96,6 +98,13 @@ def test_agrees_with_brute_force(as_if_large, width, threshold, task_weight):
     assert bag(grouped) == Counter(brute_force(docs, width, Fraction(threshold)))
 
 
+def test_every_link_is_counted_once_across_windows_tiles_and_copies(spark):
+    docs = [*enumerate(tangle(8)), *odd_documents(300)]
+    ends = Counter(end for pair in links([shingles(text, 3) for _, text in docs], Fraction(4, 5)) for end in pair)
+    grouped = near_duplicate_groups(documents(spark, docs), 3, 0.8, task_weight=24, count_links=True)
+    assert bag(grouped, "doc_id", "n_links") == Counter((doc_id, ends[n]) for n, (doc_id, _) in enumerate(docs))
+
+
 def test_no_link_leaves_an_island_and_a_common_passage_makes_none(spark):
     draw, texts = random.Random(3), tangle(7)
     passage = prose(draw, 50)
@@ -112,9 +121,9 @@ def test_a_flood_of_near_copies_needs_one_edge_each(spark):
     coded = hashed([f"{base} {n}" for n in range(600)], 4)
     ones = np.ones(600, np.int64)
     members = pa.table({"region": ones, "node": coded.fingerprints(), "weight": ones, "shingles": coded.to_column()})
-    edges = join_regions(spark.createDataFrame(members), Fraction(4, 5), task_weight=50).collect()
+    edges = join_regions(spark.createDataFrame(members.append_column("copies", [ones])), Fraction(4, 5), 50).collect()
     number = {node: n for n, node in enumerate(members["node"].to_pylist())}
-    ends = np.array([[number[source], number[target]] for source, target in edges])
+    ends = np.array([[number[source], number[target]] for source, target, _ in edges])
     assert len(edges) == 599 and not least_connected(600, *ends.T).any()
 
 

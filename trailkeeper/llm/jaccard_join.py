@@ -2,7 +2,7 @@
 
 Regions start as the islands of `islands.py`. One that is too large for a task is cut into the Voronoi regions
 of some pivots, with copies of the sets in the windows at their borders, and so on; see `voronoi.py`. A region
-that fits a task goes on being cut there. Links are passed on as spanning trees, never as all pairs.
+that fits a task goes on being cut there. Links leave a task as spanning trees and counts, never as all pairs.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from trailkeeper.llm import voronoi
 from trailkeeper.llm.batches import extend_hash, text_blocks
 from trailkeeper.llm.islands import find_islands
 from trailkeeper.llm.runtime import map_tables, row_key, settle, with_handles
-from trailkeeper.llm.shingle_sets import ShingleSets
+from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
 from trailkeeper.operators.graphs import connected_components
 from trailkeeper.operators.ordering import top_per_key
 
@@ -28,16 +28,25 @@ from trailkeeper.operators.ordering import top_per_key
 TASK_WEIGHT = 1500
 _SHINGLES_PER_WEIGHT = 1000
 
+# Regions are split at most this often, which leaves one bit of a 64-bit `guest` for each level and each tile's side.
+_DEEPEST = 60
+
 # The most 64-bit words, 32 MB, of the table that says which documents may be on an island.
 _SIEVE_WORDS = 1 << 22
 
 _SETS = "doc_id bigint, text_hash bigint, handle bigint, n_shingles bigint, node binary, text string"
 _PIVOTS = "region bigint, parts bigint, number bigint, node binary, shingles binary"
-_MEMBERS = "region bigint, node binary, weight bigint, shingles binary, pivot binary, parent_weight bigint"
+_MEMBERS = "region bigint, node binary, copies bigint, weight bigint, shingles binary"
+_PLACED = f"{_MEMBERS}, guest bigint, pivot binary, parent_weight bigint"
+_EDGES = "source binary, target binary, links bigint"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, task_weight: int = TASK_WEIGHT
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    task_weight: int = TASK_WEIGHT,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
@@ -46,12 +55,16 @@ def near_duplicate_groups(
     Two documents are linked if the Jaccard similarity of their sets is at least `threshold`. `component_id` is
     the smallest id that links lead to, and `component_size` counts the rows there. No link is missed.
 
+    `count_links` adds `n_links`, the exact number of other rows that each is linked to. For that, all the near
+    copies of one text must be compared with each other, whereas finding their group takes linear work.
+
     A null or wordless text has the empty set and is linked with nothing. Equal sets are joined once, however many
     there are. Repeated rows each get their row. Null ids take part but name no component, so a component of only
     those has a null id. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _group_documents(docs, shingle_words, threshold, task_weight)
-    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size")
+    grouped = _group_documents(docs, shingle_words, threshold, task_weight, count_links)
+    counts = ["component_size", "n_links"] if count_links else ["component_size"]
+    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), *counts)
 
 
 def drop_near_duplicates(
@@ -70,50 +83,61 @@ def drop_near_duplicates(
     return kept.withColumn("copy", F.row_number().over(by_other_columns)).where("wordless OR copy = 1").select("row.*")
 
 
-def join_regions(members: DataFrame, threshold: Fraction, task_weight: int = TASK_WEIGHT) -> DataFrame:
-    """Edges that connect just the sets that links connect within a `region`.
+def join_regions(
+    members: DataFrame, threshold: Fraction, task_weight: int = TASK_WEIGHT, count_links: bool = False
+) -> DataFrame:
+    """Edges from `source` to `target` nodes that connect just the sets that links connect within a `region`.
 
-    `members` has `region`, `node`, `weight` and non-empty `shingles`. The result has `source` and `target` nodes.
+    `members` has `region`, `node`, `copies`, `weight` and non-empty `shingles`. With `count_links`, the `links`
+    of a source's edges add up to the copies of all the sets that it is linked to.
     """
-    members = members.withColumns({"pivot": F.lit(None).cast("binary"), "parent_weight": F.lit(None).cast("bigint")})
+    members = members.selectExpr("*", "0L AS guest", "binary(NULL) AS pivot", "bigint(NULL) AS parent_weight")
     leaves, spokes = [], []
     for depth in count():
-        members = settle(members)
-        large = settle(_weigh_regions(members).where(F.col("total") > task_weight))
+        members = settle(members.withColumn("pivot", F.when(F.lit(not count_links), F.col("pivot"))))
+        large = settle(_weigh_regions(members, depth).where(F.col("total") > task_weight))
         leaves.append(members.join(large, "region", "left_anti"))
         stuck, splittable = large.select(F.count_if("stuck"), F.count_if(~F.col("stuck"))).first()
         if stuck:
             dense = members.join(large.where("stuck"), "region")
             leaves.append(_tiles(dense, task_weight))
-            spokes.append(dense.where("node <> pivot").selectExpr("node AS source", "pivot AS target"))
+            spokes.append(dense.where("node <> pivot").selectExpr("node", "pivot", "0L"))
         if not splittable:
             break
         members = _split(members.join(large.where("NOT stuck"), "region"), threshold, task_weight, depth)
 
     def join(region: pa.Table) -> pa.Table:
         region = region.sort_by("node")
-        roots = voronoi.join_region(ShingleSets.of_column(region["shingles"]), threshold)
-        tree = pa.table({"source": region["node"], "target": region["node"].take(roots)})
-        return tree.filter(roots != np.arange(len(roots)))
+        pairs = voronoi.find_links(ShingleSets.of_column(region["shingles"]), threshold)
+        pairs, nodes = voronoi.first_meetings(pairs, region["guest"].to_numpy()), region["node"]
+        links = np.bincount(pairs.ravel(), region["copies"].to_numpy()[pairs[::-1].ravel()], len(nodes))
+        roots = nodes.take(least_connected(len(nodes), *pairs))
+        return pa.table({"source": nodes, "target": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
-    fitting = reduce(DataFrame.union, (leaf.select("region", "node", "shingles") for leaf in leaves))
-    return reduce(DataFrame.union, spokes, fitting.groupBy("region").applyInArrow(join, "source binary, target binary"))
+    fitting = reduce(DataFrame.union, (leaf.select("region", "node", "copies", "guest", "shingles") for leaf in leaves))
+    return reduce(DataFrame.union, spokes, fitting.groupBy("region").applyInArrow(join, _EDGES))
 
 
-def _group_documents(docs: DataFrame, shingle_words: int, similarity: float, task_weight: int) -> DataFrame:
-    """Each row's `doc_id` and `n_shingles`, with the `first` row and the `component_size` of its group."""
+def _group_documents(
+    docs: DataFrame, shingle_words: int, similarity: float, task_weight: int, count_links: bool = False
+) -> DataFrame:
+    """Each row's `doc_id`, `n_shingles` and maybe `n_links`, with the `first` row and `component_size` of its group."""
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     rows = with_handles(docs)
     islands = settle(find_islands(rows, shingle_words, threshold))
     sets = settle(_describe_sets(rows, islands, shingle_words))
-    members = _members(sets.where("text IS NOT NULL").join(islands, "handle").dropDuplicates(["node"]), shingle_words)
-    components = connected_components(settle(join_regions(members, threshold, task_weight)))
+    members = _members(sets.where("text IS NOT NULL").join(islands, "handle"), shingle_words)
+    edges = settle(join_regions(members, threshold, task_weight, count_links))
 
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash").alias("first")
     sets = sets.select("doc_id", "n_shingles", "node", itself)
-    labelled = sets.where("n_shingles > 0").join(components, "node", "left")
+    if count_links:
+        alike = sets.selectExpr("node", "least(n_shingles, 1) AS links").union(edges.select("source", "links"))
+        others = F.greatest(F.sum("links") - 1, F.lit(0)).alias("n_links")
+        sets = sets.join(settle(alike.groupBy("node").agg(others)), "node")
+    labelled = sets.where("n_shingles > 0").join(connected_components(edges), "node", "left")
     labelled = settle(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"))
     groups = labelled.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("component_size"))
     wordless = sets.where("n_shingles = 0").drop("node").withColumn("component_size", F.lit(1))
@@ -142,24 +166,26 @@ def _describe_sets(rows: DataFrame, islands: DataFrame, width: int) -> DataFrame
 
 
 def _members(located: DataFrame, width: int) -> DataFrame:
-    """The sets of the documents on islands, as the first regions."""
+    """The distinct sets of the documents on islands, as the first regions."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for block, texts in text_blocks(batches):
             yield block.append_column("shingles", ShingleSets.of_texts(texts, width).to_column())
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
-    regions = located.select(F.col("island").alias("region"), "node", weight, "text")
-    return map_tables(regions, shingle, "region bigint, node binary, weight bigint, shingles binary")
+    distinct = located.groupBy(F.col("island").alias("region"), "node", weight)
+    regions = distinct.agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+    return map_tables(regions.select("region", "node", "copies", "weight", "text"), shingle, _MEMBERS)
 
 
-def _weigh_regions(members: DataFrame) -> DataFrame:
+def _weigh_regions(members: DataFrame, depth: int) -> DataFrame:
     """Each region's `total` weight, the `loose` part that is not linked to its pivot, and whether it is `stuck`."""
     total = F.sum("weight")
+    no_progress = total > voronoi.PROGRESS * F.max("parent_weight")
     return members.groupBy("region").agg(
         total.alias("total"),
         F.sum(F.when(F.isnull("pivot"), F.col("weight")).otherwise(0)).alias("loose"),
-        F.ifnull(total > voronoi.PROGRESS * F.max("parent_weight"), F.lit(False)).alias("stuck"),
+        F.ifnull(no_progress | F.lit(depth >= _DEEPEST), F.lit(False)).alias("stuck"),
     )
 
 
@@ -175,13 +201,17 @@ def _split(members: DataFrame, threshold: Fraction, task_weight: int, depth: int
     def assign(part: pa.Table, pivots: pa.Table) -> pa.Table:
         pivots = pivots.sort_by("number")
         sets, centres = ShingleSets.of_column(part["shingles"]), ShingleSets.of_column(pivots["shingles"])
-        placed, numbers, linked = voronoi.assign_regions(sets, centres, threshold)
-        rows = part.take(placed)
-        regions = extend_hash(rows["region"].to_numpy().view(np.uint64), numbers.astype(np.uint64))
+        placed = voronoi.assign_regions(sets, centres, threshold)
+        rows = part.take(placed.member)
+        regions = extend_hash(rows["region"].to_numpy().view(np.uint64), placed.region.astype(np.uint64))
         return pa.table(
             {"region": regions.view(np.int64)}
-            | {name: rows[name] for name in ("node", "weight", "shingles")}
-            | {"pivot": pivots["node"].take(pa.array(numbers - 1, mask=~linked)), "parent_weight": rows["total"]}
+            | {name: rows[name] for name in ("node", "copies", "weight", "shingles")}
+            | {
+                "guest": rows["guest"].to_numpy() << 1 | placed.guest,
+                "pivot": pivots["node"].take(pa.array(placed.region - 1, mask=~placed.linked)),
+                "parent_weight": rows["total"],
+            }
         )
 
     drawn = [F.xxhash64(F.lit(depth), "node"), F.col("node")]
@@ -189,7 +219,7 @@ def _split(members: DataFrame, threshold: Fraction, task_weight: int, depth: int
     pivots = top_per_key(offered, ["region"], drawn, voronoi.CANDIDATES, "number").groupBy("region")
     pivots = pivots.applyInArrow(choose, _PIVOTS).withColumn("part", _each_below(F.col("parts")))
     parts = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).groupBy("region", "part")
-    return parts.cogroup(pivots.groupBy("region", "part")).applyInArrow(assign, _MEMBERS)
+    return parts.cogroup(pivots.groupBy("region", "part")).applyInArrow(assign, _PLACED)
 
 
 def _tiles(members: DataFrame, task_weight: int) -> DataFrame:
@@ -203,7 +233,10 @@ def _tiles(members: DataFrame, task_weight: int) -> DataFrame:
     draw, is_loose = F.xxhash64("region", "node"), F.isnull("pivot")
     block = F.when(is_loose, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, linked))
     paired = members.where("loose > 0").withColumn("other", _each_below(loose + F.when(is_loose, linked).otherwise(0)))
-    return paired.withColumn("region", F.xxhash64("region", F.least(block, "other"), F.greatest(block, "other")))
+    tile = F.xxhash64("region", F.least(block, "other"), F.greatest(block, "other"))
+    # A block is a guest in every tile but its own, so that the pairs within it count once.
+    side = F.when(block < F.col("other"), 1).when(block > F.col("other"), 2).otherwise(0)
+    return paired.withColumns({"region": tile, "guest": F.shiftleft("guest", 2) + side})
 
 
 def _each_below(end: Column) -> Column:

@@ -9,10 +9,11 @@ distance. Sets that have nothing in common with any pivot are at home there and
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
-from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
+from trailkeeper.llm.shingle_sets import ShingleSets
 
 # Pivots are chosen among this many random members of a region.
 CANDIDATES = 32
@@ -41,35 +42,50 @@ def choose_pivots(candidates: ShingleSets, threshold: Fraction) -> np.ndarray:
     return np.array(chosen)
 
 
-def assign_regions(
-    sets: ShingleSets, pivots: ShingleSets, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every placement of a set in a region, at home or in a window: the set, the region, and a link to its pivot."""
+class Placements(NamedTuple):
+    """Sets in regions: the `member`, its `region`, whether it is only a `guest` there, and if `linked` to the pivot."""
+
+    member: np.ndarray
+    region: np.ndarray
+    guest: np.ndarray
+    linked: np.ndarray
+
+
+def assign_regions(sets: ShingleSets, pivots: ShingleSets, threshold: Fraction) -> Placements:
+    """Place every set at its home, and as a guest in the earlier regions in whose window it lies."""
     shared, united = sets.compare(pivots)
     distances = np.insert(1 - shared / united, 0, _outer_distance(threshold), axis=1)
-    in_window = distances <= distances.min(axis=1, keepdims=True) + _window(threshold)
-    members, regions = np.nonzero(in_window & (np.arange(len(pivots) + 1) <= distances.argmin(axis=1, keepdims=True)))
-    return members, regions, np.insert(are_linked(shared, united, threshold), 0, False, axis=1)[members, regions]
+    homes, in_window = distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + _window(threshold)
+    member, region = np.nonzero(in_window & (np.arange(len(pivots) + 1) <= homes[:, None]))
+    linked = np.insert(are_linked(shared, united, threshold), 0, False, axis=1)
+    return Placements(member, region, region != homes[member], linked[member, region])
 
 
-def join_region(sets: ShingleSets, threshold: Fraction, leaf_sets: int = LEAF_SETS) -> np.ndarray:
-    """For each of the non-empty `sets`, the first one that it is connected to by links."""
-    random, everyone = np.random.default_rng(len(sets)), np.arange(len(sets))
-    pending, spokes, hubs = [(everyone, np.inf)], [], []
+def find_links(sets: ShingleSets, threshold: Fraction, leaf_sets: int = LEAF_SETS) -> np.ndarray:
+    """Each linked pair of the non-empty `sets` of one task, once, as two rows of indices.
+
+    A set's `guest` has a bit for each level at which it was one. Two guests of a level have met elsewhere.
+    """
+    random, found = np.random.default_rng(len(sets)), []
+    pending = [(np.arange(len(sets)), np.zeros(len(sets), np.int64), np.inf)]
     while pending:
-        members, parent_size = pending.pop()
+        members, guest, parent_size = pending.pop()
         region = sets.take(members)
         if leaf_sets < len(members) <= PROGRESS * parent_size:
             candidates = region.take(random.permutation(len(members))[:CANDIDATES])
-            pivots = candidates.take(choose_pivots(candidates, threshold))
-            placed, regions, _ = assign_regions(region, pivots, threshold)
-            if np.square(np.bincount(regions)).sum() < len(members) ** 2:
-                pending += [(members[placed[regions == number]], len(members)) for number in np.unique(regions)]
+            placed = assign_regions(region, candidates.take(choose_pivots(candidates, threshold)), threshold)
+            if np.square(np.bincount(placed.region)).sum() < len(members) ** 2:
+                children = np.array([members[placed.member], guest[placed.member] << 1 | placed.guest])
+                pending += [(*children[:, placed.region == n], len(members)) for n in np.unique(placed.region)]
                 continue
-        links = np.nonzero(np.triu(are_linked(*region.compare(region), threshold), 1))
-        spokes.append(members)
-        hubs.append(members[least_connected(len(members), *links)])
-    return least_connected(len(sets), np.concatenate(spokes), np.concatenate(hubs))
+        pairs = np.array(np.nonzero(np.triu(are_linked(*region.compare(region), threshold), 1)))
+        found.append(members[first_meetings(pairs, guest)])
+    return np.hstack(found)
+
+
+def first_meetings(pairs: np.ndarray, guest: np.ndarray) -> np.ndarray:
+    """Those of `pairs` that were never both guests at the same level."""
+    return pairs[:, guest[pairs[0]] & guest[pairs[1]] == 0]
 
 
 def _window(threshold: Fraction) -> float:
