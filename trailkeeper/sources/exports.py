@@ -1,7 +1,7 @@
 """Folders for other tools to read, in which a plain reader sees every row once however often a job has run.
 
 New files are written aside and then moved into place. Those they replace are kept under `_replaced`, which
-readers skip, for the owner to delete. A stop during the moves leaves rows missing until the rerun.
+readers skip. A stop during the moves leaves rows missing until the rerun.
 """
 
 import uuid
