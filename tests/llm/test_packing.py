@@ -110,12 +110,14 @@ def test_ids_beyond_sixteen_bits_survive(spark, path):
 
 
 def test_matrices_hold_every_document_with_its_boundaries(spark, path, tokenizer, corpus, tmp_path):
-    target, pieces, cells = str(tmp_path / "matrices"), Counter(), 0
+    target, pieces, sequences, cells = str(tmp_path / "matrices"), Counter(), Counter(), 0
     write_token_matrices(documents(spark, corpus), target, path, 50256, pad_id=7, sequence_length=256, matrix_rows=10)
     for matrix in spark.read.parquet(target).collect():
         input_ids, position_ids = load_matrix(matrix.input_ids), load_matrix(matrix.position_ids)
         assert input_ids.shape == position_ids.shape == (len(matrix.cu_seqlens), 256) and len(input_ids) <= 10
         cells += input_ids.size
+        for row, ids in enumerate(input_ids):
+            sequences[matrix.matrix_id, row, ids.tobytes(), position_ids[row].tobytes()] += 1
         for ids, positions, ends, *segments in zip(input_ids, position_ids, *matrix[3:], strict=True):
             assert ends[0] == 0 and set(ids[ends[-1] :]) <= {7} and not positions[ends[-1] :].any()
             for first, end, doc_id, start in zip(ends[:-1], ends[1:], *segments, strict=True):
@@ -123,8 +125,8 @@ def test_matrices_hold_every_document_with_its_boundaries(spark, path, tokenizer
                 pieces[doc_id, start, tuple(ids[first:end])] += 1
     assert pieces == expected_pieces(tokenizer, corpus, 256, 50256)
     assert sum(len(ids) for *_, ids in pieces.elements()) > 0.96 * cells
-    sequences = bag(read_sequences(spark, target), "matrix_id", "row")
-    assert len(sequences) == sequences.total() == cells // 256
+    assert bag(read_sequences(spark, target), "matrix_id", "row", "input_ids", "position_ids") == sequences
+    assert len(sequences) == cells // 256
 
 
 def test_no_documents(spark, path, tmp_path):

@@ -7,9 +7,10 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailkeeper.llm.batches import binary_runs, binary_values, run_bounds, run_ranges, text_blocks
+from trailkeeper.llm.batches import binary_values, run_bounds, run_ranges, text_blocks
 from trailkeeper.llm.bins import best_fit
 from trailkeeper.llm.runtime import id_and_text, map_tables
 from trailkeeper.llm.token_ids import cut_pieces, encoder_for, id_type, share_tokenizer
@@ -18,10 +19,9 @@ MATRIX = (
     "matrix_id bigint, input_ids binary, position_ids binary, "
     "cu_seqlens array<array<int>>, doc_ids array<array<bigint>>, doc_starts array<array<bigint>>"
 )
-SEQUENCE = (
-    "matrix_id bigint, row int, input_ids binary, position_ids binary, "
-    "cu_seqlens array<int>, doc_ids array<bigint>, doc_starts array<bigint>"
-)
+
+# Parquet's defaults expect small values, and would have writers and readers hold hundreds of matrices at once.
+_LARGE_VALUES = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def write_token_matrices(
@@ -58,18 +58,14 @@ def write_token_matrices(
             for segments in _fill_matrices(pieces, sequence_length, matrix_rows):
                 yield _matrix(next(matrix_ids), segments, sequence_length, padding)
 
-    map_tables(id_and_text(docs), pack, MATRIX).write.parquet(path)
+    map_tables(id_and_text(docs), pack, MATRIX).write.options(**_LARGE_VALUES).parquet(path)
 
 
 def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     """The matrices at `path` as one row per sequence. Ids and positions are the raw bytes of their matrix `row`."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            for index in range(len(batch)):
-                yield _sequences(batch[index : index + 1])
-
-    return map_tables(spark.read.schema(MATRIX).parquet(path), split, SEQUENCE)
+    listed = F.arrays_zip("cu_seqlens", "doc_ids", "doc_starts")
+    rows = spark.read.schema(MATRIX).parquet(path).select("*", F.posexplode(listed).alias("row", "segments"))
+    return rows.select("matrix_id", "row", _matrix_row("input_ids"), _matrix_row("position_ids"), "segments.*")
 
 
 def load_matrix(content: bytes) -> np.ndarray:
@@ -122,11 +118,8 @@ def _saved(matrix: np.ndarray) -> bytes:
     return content.getvalue()
 
 
-def _sequences(matrix: pa.RecordBatch) -> pa.Table:
-    cells = {name: load_matrix(matrix[name][0].as_py()) for name in ("input_ids", "position_ids")}
-    rows, width = cells["input_ids"].shape
-    return pa.table(
-        {"matrix_id": np.full(rows, matrix["matrix_id"][0].as_py()), "row": np.arange(rows, dtype=np.int32)}
-        | {name: binary_runs(values.reshape(-1), np.full(rows, width)) for name, values in cells.items()}
-        | {name: matrix[name].flatten() for name in ("cu_seqlens", "doc_ids", "doc_starts")}
-    )
+def _matrix_row(name: str) -> Column:
+    """One `row` of a saved matrix. Its values follow ten bytes and a short header, whose length is in the ninth."""
+    first = 10 + F.conv(F.hex(F.substring(name, 9, 1)), 16, 10).cast("int")
+    size = ((F.octet_length(name) - first) / F.size("cu_seqlens")).cast("int")
+    return F.col(name).substr(first + F.col("row") * size + 1, size).alias(name)
