@@ -7,9 +7,11 @@ tries. The n-grams of the texts to score travel to their trie, and their scores
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,19 +98,36 @@ def train_language_model(
     return LanguageModel(order, counted.groups, vocabulary, settle(tries))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, task_tokens: int = 1 << 22, fan_out: int = FAN_OUT) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, waves: int = 2, task_tokens: int = 1 << 22, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` and `score`.
 
     `score` is the model's log10 probability of the whole text with its end. `base_score` is that under single
     words with half a count added, without quantisation. A shard that is asked for more than about
     `task_tokens` tokens, as that of a very common word pair is, gets read by several tasks.
 
+    The shuffled n-grams are as large as the plain text. So the documents are scored in `waves`, each of which is
+    stored and frees its shuffle files before the next. More waves need less disk, and read the model more often.
+
     A null or empty text is its end alone. Repeated rows and null or repeated ids each get their own row. Other
     columns are ignored, and no rows give no rows.
     """
-    rows = with_handles(docs)
-    texts, words = corpus_size(rows)
-    order, shared = model.order, docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    rows, wave = with_handles(docs), F.pmod(F.xxhash64("handle"), F.lit(waves))
+    texts, words = (size // waves for size in corpus_size(rows))
+    shared = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    scores = [
+        settle(_score_wave(rows.where(wave == number), texts, words, model, shared, task_tokens, fan_out))
+        for number in range(waves)
+    ]
+    return rows.select("handle", "doc_id").join(reduce(DataFrame.union, scores), "handle").drop("handle")
+
+
+def _score_wave(
+    rows: DataFrame, texts: int, words: int, model: LanguageModel, shared: Broadcast, task_tokens: int, fan_out: int
+) -> DataFrame:
+    """The scores by `handle` of `rows`, which have about so many `texts` and `words`."""
+    order = model.order
     asked = Parcels(3 + order, steady=1, groups=model.shards, fan_out=fan_out)
     answers = min(texts + words, texts * model.shards)
     answered = Parcels(6, steady=1, groups=8 * answers // task_tokens + 1, fan_out=fan_out)
@@ -143,8 +162,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, task_tokens: int = 1 << 2
     questions = questions.withColumn("lane", F.pmod("sender", F.ifnull("lanes", F.lit(1))))
     copies = tries.select("group", "trie", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
     replies = questions.groupBy("group", "lane").cogroup(copies.groupBy("group", "lane")).applyInArrow(answer, PARCEL)
-    scores = answered.route(replies).groupBy("group").applyInArrow(total, _SCORES)
-    return rows.select("handle", "doc_id").join(scores, "handle").drop("handle")
+    return answered.route(replies).groupBy("group").applyInArrow(total, _SCORES)
 
 
 def _learn_vocabulary(texts: DataFrame, common_words: int) -> Vocabulary:
