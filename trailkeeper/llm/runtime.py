@@ -17,7 +17,13 @@ from trailkeeper.workspace import new_folder, stage
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
 _BYTES_PER_WORD = 6
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SPARING = {
+    # Once rows are stored, nothing can need the shuffle files behind them again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held on both sides of the pipe to Python, which works on only one block at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+}
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -68,14 +74,16 @@ def with_text_measures(docs: DataFrame, start: Callable[[], Callable[[pa.Array],
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Stage `rows` and have Spark free the shuffle files behind them at once, since nothing can need them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    """Stage `rows` in a job that is sparing with disk and memory. The session's own settings are restored after it."""
+    session = rows.sparkSession.conf
+    before = {name: session.get(name) for name in _SPARING}
     try:
+        for name, value in _SPARING.items():
+            session.set(name, value)
         return stage(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            session.set(name, value)
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
