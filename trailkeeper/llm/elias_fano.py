@@ -78,16 +78,16 @@ class EliasFano:
         low = targets & (1 << self._low_bits) - 1
         first = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), ones=False) - bucket + 1, 0)
         end = self._select(bucket, ones=False) - bucket
-        equal = np.zeros(len(targets), bool)
-        unsettled = np.flatnonzero(first < end)
+        unsettled = np.flatnonzero(end - first > 1)
+        size = end[unsettled] - first[unsettled]
         while len(unsettled):
-            middle = (first[unsettled] + end[unsettled]) >> 1
-            excess = self._low.take(middle) - low[unsettled]
-            first[unsettled] = np.where(excess < 0, middle + 1, first[unsettled])
-            end[unsettled] = np.where(excess < 0, end[unsettled], middle)
-            equal[unsettled] |= excess == 0
-            unsettled = unsettled[first[unsettled] < end[unsettled]]
-        return first, equal
+            half = size >> 1
+            too_small = self._low.take(first[unsettled] + half - 1) < low[unsettled]
+            first[unsettled] += half * too_small
+            size -= half
+            unsettled, size = unsettled[size > 1], size[size > 1]
+        candidate, in_bucket = self._low.take(first), first < end
+        return first + (in_bucket & (candidate < low)), in_bucket & (candidate == low)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place of the one, or zero, of each rank: its word from the counts, then its byte, then its bit."""

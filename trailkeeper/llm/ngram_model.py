@@ -56,8 +56,9 @@ class Vocabulary:
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         numbers = (hashes >> np.uint64(2) | _RARE).view(np.int64)
-        common, places = find_sorted(self.hashes, hashes)
-        numbers[common] = self.ranks[places]
+        order = np.argsort(hashes)
+        common, places = find_sorted(self.hashes, hashes[order])
+        numbers[order[common]] = self.ranks[places]
         return numbers
 
     def grams(self, words: Words, order: int) -> np.ndarray:

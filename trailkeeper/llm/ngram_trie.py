@@ -11,11 +11,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from trailkeeper.llm.batches import run_bounds
+from trailkeeper.llm.batches import equal_runs, run_bounds, run_owners
 from trailkeeper.llm.elias_fano import EliasFano, PackedInts
 
+# Word numbers below this are taken for ranks, which lie close together.
+_SMALL = 1 << 20
+
 
 @dataclass(frozen=True)
 class Paths:
@@ -32,12 +34,11 @@ class Paths:
     @classmethod
     def of(cls, grams: np.ndarray) -> "Paths":
         """`grams` has one row per level and one column per n-gram."""
-        coded = pa.array(grams.reshape(-1)).dictionary_encode()
-        words, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-        first, *deeper = coded.indices.to_numpy().reshape(grams.shape)
-        levels, nodes, bits = [], places[first], len(words).bit_length()
+        words, places = _number_words(grams.reshape(-1))
+        first, *deeper = places.reshape(grams.shape)
+        levels, nodes, bits = [], first.astype(np.int64), len(words).bit_length()
         for codes in deeper:
-            pairs, nodes = np.unique(nodes << bits | places[codes], return_inverse=True)
+            pairs, nodes = _number_pairs(nodes << bits | codes)
             levels.append((pairs >> bits, pairs & (1 << bits) - 1))
         return cls(words, levels, nodes)
 
@@ -90,7 +91,7 @@ class NgramTrie:
             return cls(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
 
     @classmethod
-    def load(cls, image: bytes | pa.Buffer) -> "NgramTrie":
+    def load(cls, image: bytes | memoryview) -> "NgramTrie":
         """Map an image that came as a value of a table. The map is anonymous, so executors need no local folder."""
         mapped = mmap.mmap(-1, len(image))
         mapped.write(image)
@@ -113,9 +114,33 @@ class NgramTrie:
             yield found, [stored.take(nodes[found]) for stored in values]
 
 
+def _number_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct `words` and each one's index among them. Ranks go through a table instead of a sort."""
+    capped, present = np.minimum(words, _SMALL), np.zeros(_SMALL + 1, bool)
+    present[capped] = True
+    small, large = np.flatnonzero(present[:-1]), np.flatnonzero(capped == _SMALL)
+    table = np.zeros(_SMALL + 1, np.int32)
+    table[small] = np.arange(len(small))
+    places = table[capped]
+    hashes, among_hashes = np.unique(words[large], return_inverse=True)
+    places[large] = len(small) + among_hashes
+    return np.append(small, hashes), places
+
+
+def _number_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`np.unique` with its inverse. Where bits are free for each value's place, a much quicker plain sort will do."""
+    bits = len(pairs).bit_length()
+    if int(pairs.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(pairs, return_inverse=True)
+    tagged, numbers = np.sort(pairs << bits | np.arange(len(pairs))), np.empty(len(pairs), np.int64)
+    starts, sizes = equal_runs(tagged >> bits)
+    numbers[tagged & (1 << bits) - 1] = run_owners(sizes)
+    return tagged[starts] >> bits, numbers
+
+
 def _by_size(words: np.ndarray) -> list[np.ndarray]:
     """Small word numbers, such as ranks, apart from large ones, such as hashes, which would make them as costly."""
-    return np.split(words, [np.searchsorted(words, 1 << 32)])
+    return np.split(words, [np.searchsorted(words, _SMALL)])
 
 
 def _sections(words: np.ndarray) -> Iterator[np.ndarray]:

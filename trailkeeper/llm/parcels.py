@@ -75,11 +75,13 @@ class Parcels:
         order = np.argsort(targets.astype(np.min_scalar_type(self.groups // span)), kind="stable")
         fields = [*fields, groups % span] if span > 1 else fields
         starts, sizes = equal_runs(targets[order])
+        # Reading in order and writing to a few hundred places is far kinder to the cache than the reverse.
+        places, dealt = np.empty_like(order), np.empty((len(fields), len(order)), np.int64)
+        places[order] = np.arange(len(order))
+        for row, field in zip(dealt, fields):
+            row[places] = field
         compressor = zstandard.ZstdCompressor(level=1)
-        contents = [
-            _encode([field[order[start : start + size]] for field in fields], self.steady, compressor)
-            for start, size in zip(starts, sizes)
-        ]
+        contents = [_encode(dealt[:, at : at + size], self.steady, compressor) for at, size in zip(starts, sizes)]
         return pa.table({"group": targets[order[starts]], "records": sizes, "content": pa.array(contents, pa.binary())})
 
     def _repack(self, batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.Table]:
@@ -99,12 +101,12 @@ def _batches(parcels: pa.Table, records: int) -> Iterator[pa.Table]:
             yield parcels[start : start + size]
 
 
-def _encode(fields: Sequence[np.ndarray], steady: int, compressor: zstandard.ZstdCompressor) -> bytes:
+def _encode(fields: np.ndarray, steady: int, compressor: zstandard.ZstdCompressor) -> bytes:
     """Every number takes a byte; the largest byte says that it follows in two bytes, and so on up to eight.
 
     Steady fields are stored as their changes. Bytes of like meaning are compressed together.
     """
-    values = np.array(fields, np.int64).view(np.uint64)
+    values = fields.copy().view(np.uint64)
     values[:steady, 1:] ^= values[:steady, :-1].copy()
     stream, output = compressor.compressobj(), []
     for width in _WIDTHS:
