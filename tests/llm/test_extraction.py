@@ -63,6 +63,13 @@ def test_a_title_apart_from_its_body_is_kept_and_teasers_around_both_are_not():
     assert articles(*(page.replace("</h1>", "</h1></div><div id=c>") for page in markup)) == list(expected)
 
 
+def test_a_long_lead_beside_the_title_does_not_displace_the_body():
+    draw = random.Random(0)
+    texts = [[prose(draw, words) for words in (4, 30, 200)] for _ in range(6)]
+    markup = ["<div id=a><h1>{}</h1><p>{}</div><div id=b><p>{}</div>".format(*parts) for parts in texts]
+    assert articles(*markup) == ["\n".join(parts) for parts in texts]
+
+
 def test_paragraphs_that_each_have_an_element_of_their_own_stay_together():
     markup, expected = zip(*site(UNMARKED["rotating"], 12))
     for opening, closing in [("<p class=line>", "</p>"), ("<div>", "</div>")]:

@@ -181,10 +181,14 @@ def _article_parts(node: Node, slots: dict[Node, Slot]) -> list[Node]:
     varying = [child for child in node.children if slots[child].weight]
     if node.tag == "article" or not varying:
         return node.children
-    titled = [child for child in varying if slots[child].in_title]
+    heaviest = max(varying, key=lambda child: slots[child].weight)
+    dominant = slots[heaviest].weight >= _DOMINANT_SHARE * sum(slots[child].weight for child in varying)
+    # Comments come as a list of containers. Running prose that outweighs all else is the body, even after a long lead.
+    is_body = dominant and sum(leaf.characters for leaf in heaviest.children if leaf.blocks) > heaviest.characters / 2
+    titled = [child for child in varying if slots[child].in_title and (child is heaviest or not is_body)]
     whole = [child for child in titled if slots[child].varying >= _BODY_PER_TITLE * slots[child].in_title]
-    body = max(whole or varying, key=lambda child: slots[child].weight)
-    if not whole and slots[body].weight < _DOMINANT_SHARE * sum(slots[child].weight for child in varying):
+    body = max(whole, key=lambda child: slots[child].weight, default=heaviest)
+    if not whole and not dominant:
         return node.children
     parts = [
         place
