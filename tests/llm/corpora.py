@@ -18,7 +18,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
 CLASHING = (
     "key row group draw handle count size words place width shingle start length ids offset score point vector "
-    "position host node region island measures rejected shard n_tokens first total"
+    "position host node region island measures rejected shard n_tokens first total salt number rows stays"
 ).split()
 
 

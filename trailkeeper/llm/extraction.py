@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailkeeper.llm.floods import Floods
 from trailkeeper.llm.page_tree import parse_page
 from trailkeeper.llm.runtime import ship_code
 from trailkeeper.llm.wrapper import extract_articles
@@ -22,8 +23,8 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
     a page without a host or without companions that is the only evidence. Blocks are joined by line feeds.
 
     Null, empty or textless markup gives an empty text, and broken markup is read as far as it goes. Repeated
-    rows each get their row but count as one witness. Null ids and addresses pass through, other columns are
-    ignored, and no rows give no rows.
+    rows each get their row but count as one witness, and a flood of them is spread over its host's groups. Null
+    ids and addresses pass through, other columns are ignored, and no rows give no rows.
     """
     hosted = pages.select(
         F.col("page_id").cast("bigint"),
@@ -33,8 +34,10 @@ def extract_main_text(pages: DataFrame, group_pages: int = 64) -> DataFrame:
     )
     counted = hosted.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
     dealt = (
-        hosted.join(stage(counted.where("groups > 1")), "host", "left")
-        .withColumn("draw", F.xxhash64("page_id", "url", "html"))
+        Floods(hosted, ["page_id", "url"], group_pages)
+        .salted("salt")
+        .join(stage(counted.where("groups > 1")), "host", "left")
+        .withColumn("draw", F.xxhash64("page_id", "url", "html", "salt"))
         .withColumn("group", F.pmod("draw", F.ifnull("groups", F.lit(1))))
     )
     ship_code(pages.sparkSession)

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.llm.batches import equal_runs, find_sorted, run_owners, run_ranges, run_sums, text_blocks
+from trailkeeper.llm.floods import Floods
 from trailkeeper.llm.parcels import BATCH_RECORDS, FAN_OUT, PARCEL, Parcels
-from trailkeeper.llm.runtime import corpus_size, map_tables, settle
+from trailkeeper.llm.runtime import BYTES_PER_WORD, map_tables, settle
 from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
 from trailkeeper.operators.graphs import connected_components
 
@@ -36,7 +37,9 @@ def find_islands(
     rows: DataFrame, width: int, threshold: Fraction, group_shingles: int = BATCH_RECORDS, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """The `handle` and `island` of each of `rows`, with `handle` and `text`, that may have a link."""
-    _, words = corpus_size(rows)
+    # All the shingles of one handle meet in one task, so a much repeated row must take part only once.
+    floods = Floods(rows.select("handle", "text"), ["handle"], group_shingles, F.octet_length("text"))
+    rows, words = floods.merged(), floods.total // BYTES_PER_WORD
     hot = rows.sparkSession.sparkContext.broadcast(_hot_shingles(rows, width, words))
     groups = words // group_shingles + 1
     by_shingle, by_document = Parcels(4, 2, groups, fan_out), Parcels(5, 3, groups, fan_out)

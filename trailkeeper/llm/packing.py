@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trailkeeper.llm.batches import ROW_BYTES, binary_runs, binary_values, text_blocks
 from trailkeeper.llm.bins import first_fit
+from trailkeeper.llm.floods import Floods
 from trailkeeper.llm.runtime import id_and_text, map_tables
 from trailkeeper.llm.token_ids import cut_pieces, encoder_for, id_type, share_tokenizer
 
@@ -33,15 +34,17 @@ def pack_first_fit(
     (with gaps between groups), `offset` in that sequence, and `ids` as little-endian unsigned 32-bit numbers.
 
     Every document ends with `end_id`; a null or empty text is that id alone. Only a document longer than a
-    sequence is cut. Repeated rows and null ids are packed like any other. The result depends on the rows and
-    `seed`, not on their order. Other columns are ignored, and no rows give no pieces.
+    sequence is cut. Repeated rows and null ids are packed like any other, and a row whose repeats would overfill
+    a group is spread over all groups. The result depends on the rows and `seed`, not on their order. Other
+    columns are ignored, and no rows give no pieces.
     """
     if sequence_length < 1 or group_bytes < 1:
         raise ValueError("sequence_length and group_bytes must be positive")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    drawn = id_and_text(docs, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    total_bytes = drawn.select(F.sum(F.ifnull(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    groups = total_bytes // group_bytes + 1
+    size = F.zeroifnull(F.octet_length("text")) + ROW_BYTES
+    floods = Floods(id_and_text(docs), ["doc_id", "text"], group_bytes, size)
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text", "salt").alias("draw")
+    drawn, groups = floods.salted("salt").select("doc_id", "text", draw), floods.total // group_bytes + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for rows, texts in text_blocks(batches):

@@ -16,7 +16,9 @@ from trailkeeper.workspace import new_folder, stage
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
-_BYTES_PER_WORD = 6
+
+# A guess that serves only to cut work into groups of even size.
+BYTES_PER_WORD = 6
 
 _SPARING = {
     # Once rows are stored, nothing can need the shuffle files behind them again.
@@ -86,9 +88,9 @@ def settle(rows: DataFrame) -> DataFrame:
             session.set(name, value)
 
 
-def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read, so that no other column can clash with theirs."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
 def row_key() -> Column:
@@ -113,7 +115,7 @@ def with_handles(docs: DataFrame) -> DataFrame:
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """The number of texts and a guess at their words, by which work is cut into groups of even size."""
     texts, size = docs.select(F.count("*"), F.sum(F.octet_length("text"))).first()
-    return texts, (size or 0) // _BYTES_PER_WORD
+    return texts, (size or 0) // BYTES_PER_WORD
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -1,8 +1,8 @@
 """Sharding through fixed virtual slots.
 
-A record's slot depends on its key alone and never changes. A small versioned map says which shard owns each
-slot, so rebalancing edits the map and moves only the records of the edited slots. Records are handled by
-DataFrame functions only; what is collected is one row per slot.
+Unless its key is hot, a record's slot depends on that key alone and never changes. A small versioned map says
+which shard owns each slot, so rebalancing edits the map and moves only the records of the edited slots. Records
+are handled by DataFrame functions only; what is collected is one row per slot.
 """
 
 import heapq
@@ -13,6 +13,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailkeeper.llm.floods import Floods
+from trailkeeper.llm.runtime import unused_name
 from trailkeeper.sources.filesystem import FileSystem
 
 VIRTUAL_SLOTS = 8192
@@ -59,22 +61,25 @@ def shard_records(
     store: SlotMapStore,
     slots: int = VIRTUAL_SLOTS,
     tolerance: float = 0.01,
+    key_records: int = 32,
 ) -> DataFrame:
     """Add `virtual_slot`, `shard`, `position` (in the shard, gapless from 0) and `map_version`.
 
     The column `size` is summed per slot, and the stored map is rebalanced so that the shards' sums are nearly
     equal; see `rebalance`. A changed map is stored as the next version. `slots` applies to a new store only.
 
-    Records with equal `keys` share a slot, so choose keys that tell records apart, such as an id together with
-    a checksum. A hot source or a group of copies then spreads like any other rows. Null keys are hashed like
-    other values, a null size counts nothing, and repeated rows take neighbouring positions. No records give an
-    evenly dealt map. The new columns replace any of the same name.
+    Records with equal `keys` share a slot and take neighbouring positions. A key is hot if it has more than
+    `key_records` of them and a millionth of all; its records are spread over all slots, even if they are repeats
+    of one row. Null keys are hashed like other values, and a null size counts nothing. No records give an evenly
+    dealt map. The new columns replace any of the same name.
     """
     stored = store.latest()
     slots = len(stored.owners) if stored else slots
     if not 1 <= shards <= slots:
         raise ValueError(f"shards must be between 1 and the {slots} slots")
-    slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
+    salt = unused_name(records, "salt")
+    records = Floods(records, keys, key_records).salted(salt)
+    slot = F.pmod(F.xxhash64(*keys, salt), F.lit(slots)).cast("int")
     sizes, counts = [0] * slots, [0] * slots
     for number, total, rows in records.groupBy(slot).agg(F.sum(size), F.count("*")).collect():
         sizes[number], counts[number] = total or 0, rows
@@ -82,7 +87,7 @@ def shard_records(
     slot_map = rebalance(stored, sizes, shards, tolerance)
     if slot_map is not stored:
         store.publish(slot_map)
-    within_slot = F.row_number().over(Window.partitionBy(slot).orderBy(*keys)) - 1
+    within_slot = F.row_number().over(Window.partitionBy(slot).orderBy(*keys, salt)) - 1
     return records.withColumns(
         {
             "virtual_slot": slot,
@@ -90,7 +95,7 @@ def shard_records(
             "position": _by_slot(_first_positions(slot_map, counts))[slot] + within_slot,
             "map_version": F.lit(slot_map.version),
         }
-    )
+    ).drop(salt)
 
 
 def rebalance(previous: SlotMap | None, sizes: Sequence[int], shards: int, tolerance: float = 0.01) -> SlotMap:
