@@ -135,6 +135,15 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert result.columns == docs.columns and bag(result, "doc_id", "text") == Counter(kept)
 
 
+def test_the_corpus_is_shuffled_once_and_repeats_are_cut_before(as_if_large):
+    draw = random.Random(7)
+    usual, long = [(n, prose(draw, 40)) for n in range(600)], prose(draw, 800)
+    kept = drop_near_duplicates(documents(as_if_large, [*usual, *[(700, long)] * 300, (701, f"{long} ka")]))
+    above, cut, below = kept._jdf.queryExecution().executedPlan().toString().partition(", Partial")
+    assert cut and above.count("Exchange") == 1 and "Exchange" not in below.partition("Scan")[0]
+    assert bag(kept, "doc_id", "text") == Counter([*usual, (700, long)])
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -13,7 +13,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeeper.llm import voronoi
@@ -22,7 +22,7 @@ from trailkeeper.llm.islands import find_islands
 from trailkeeper.llm.runtime import map_tables, row_key, settle, with_handles
 from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
 from trailkeeper.operators.graphs import connected_components
-from trailkeeper.operators.ordering import top_per_key
+from trailkeeper.operators.ordering import first_row_per_key, top_per_key
 
 # A region fits a task if it weighs no more than this. A set weighs one for every thousand shingles or part of that.
 TASK_WEIGHT = 1500
@@ -74,13 +74,15 @@ def drop_near_duplicates(
 
     Rows with the same id are told apart by a hash of their text and then by their other columns. Wordless rows
     are each a group of their own, and all stay.
+
+    The rows are shuffled once, after each task has dropped the repeats among its own.
     """
-    grouped = _group_documents(docs, shingle_words, threshold, task_weight)
-    key = F.struct("first.doc_id", "first.text_hash").alias("key")
-    firsts = grouped.select(key, (F.col("n_shingles") == 0).alias("wordless")).distinct()
-    kept = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(firsts, "key")
-    by_other_columns = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
-    return kept.withColumn("copy", F.row_number().over(by_other_columns)).where("wordless OR copy = 1").select("row.*")
+    grouped = _group_documents(docs, shingle_words, threshold, task_weight).where("n_shingles > 0")
+    firsts = grouped.select(_flat_key(F.col("first"))).distinct()
+    worded = F.col("text").rlike(r"\S").eqNullSafe(True)
+    keyed = docs.where(worded).select(F.struct("*").alias("row"), *_flat_key(row_key()))
+    single = first_row_per_key(keyed, firsts.columns, [F.col("row").dropFields("text").cast("string")])
+    return single.join(firsts, firsts.columns).select("row.*").union(docs.where(~worded))
 
 
 def join_regions(
@@ -118,6 +120,12 @@ def join_regions(
     return reduce(DataFrame.union, spokes, fitting.groupBy("region").applyInArrow(join, _EDGES))
 
 
+def _flat_key(key: Column) -> list[Column]:
+    """A `row_key` as two numbers. With those, unlike with the struct, a window and a join share one shuffle."""
+    doc_id = key["doc_id"]
+    return [F.zeroifnull(doc_id).alias("id"), F.xxhash64(F.isnull(doc_id), key["text_hash"]).alias("check")]
+
+
 def _group_documents(
     docs: DataFrame, shingle_words: int, similarity: float, task_weight: int, count_links: bool = False
 ) -> DataFrame:
