@@ -99,7 +99,7 @@ def train_language_model(
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, waves: int = 2, task_tokens: int = 1 << 22, fan_out: int = FAN_OUT
+    docs: DataFrame, model: LanguageModel, waves: int | None = None, task_tokens: int = 1 << 22, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_tokens`, `n_known` (those seen in training), `base_score` and `score`.
 
@@ -109,28 +109,31 @@ def score_texts(
 
     The shuffled n-grams are as large as the plain text. So the documents are scored in `waves`, each of which is
     stored and frees its shuffle files before the next. More waves need less disk, and read the model more often.
+    By default there are two for each shuffle on the way to the shards, which holds the n-grams on disk at about half
+    the text however large the model is.
 
     A null or empty text is its end alone. Repeated rows and null or repeated ids each get their own row. Other
     columns are ignored, and no rows give no rows.
     """
+    asked = Parcels(3 + model.order, steady=1, groups=model.shards, fan_out=fan_out)
+    waves = waves or 2 * asked.shuffles
     rows, wave = with_handles(docs), F.pmod(F.xxhash64("handle"), F.lit(waves))
     texts, words = (size // waves for size in corpus_size(rows))
     shared = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
     scores = [
-        settle(_score_wave(rows.where(wave == number), texts, words, model, shared, task_tokens, fan_out))
+        settle(_score_wave(rows.where(wave == number), texts, words, model, shared, task_tokens, asked))
         for number in range(waves)
     ]
     return rows.select("handle", "doc_id").join(reduce(DataFrame.union, scores), "handle").drop("handle")
 
 
 def _score_wave(
-    rows: DataFrame, texts: int, words: int, model: LanguageModel, shared: Broadcast, task_tokens: int, fan_out: int
+    rows: DataFrame, texts: int, words: int, model: LanguageModel, shared: Broadcast, task_tokens: int, asked: Parcels
 ) -> DataFrame:
     """The scores by `handle` of `rows`, which have about so many `texts` and `words`."""
     order = model.order
-    asked = Parcels(3 + order, steady=1, groups=model.shards, fan_out=fan_out)
     answers = min(texts + words, texts * model.shards)
-    answered = Parcels(6, steady=1, groups=8 * answers // task_tokens + 1, fan_out=fan_out)
+    answered = Parcels(6, steady=1, groups=8 * answers // task_tokens + 1, fan_out=asked.fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for handles, block in text_blocks(batches):

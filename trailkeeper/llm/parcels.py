@@ -36,6 +36,11 @@ class Parcels:
     groups: int
     fan_out: int = FAN_OUT
 
+    @property
+    def shuffles(self) -> int:
+        """How often a record is shuffled on its way to its group."""
+        return len(self._spans())
+
     def group_of(self, keys: np.ndarray) -> np.ndarray:
         """A group for each integer key, by hash."""
         mixed = extend_hash(keys.astype(np.uint64), np.uint64(0))
