@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import bag
-from trailkeeper.llm import jobs
+from trailkeeper.llm import jobs, wrapper
 from trailkeeper.llm.extraction import extract_main_text
 from trailkeeper.llm.page_tree import parse_page
 from trailkeeper.llm.wrapper import extract_articles
@@ -114,6 +114,32 @@ def test_deep_and_wide_pages_lose_nothing():
     assert articles(deep) == articles(wide) == ["\n".join(map(str, range(3000)))]
 
 
+@pytest.mark.parametrize("item", ["<div>{}</div>", "<tr><td>{}<td>In stock</tr>"])
+@pytest.mark.parametrize("widths", [[48], [49], [500], [48, 49]])
+def test_a_constant_block_is_template_however_many_items_it_has(item, widths):
+    draw = random.Random(1)
+    items = [item.format(prose(draw, 12)) for _ in range(max(widths))]
+    markup, expected = zip(*site("<div id=a>BLOCK</div><div id=b>{article}</div>", 12))
+    blocks = ["".join(items[:width]) for width in widths] * 12
+    markup = [page.replace("h1>", "h2>").replace("BLOCK", block) for page, block in zip(markup, blocks)]
+    assert articles(*markup) == list(expected)
+
+
+def test_one_wide_page_learns_its_template_from_narrow_ones():
+    draw = random.Random(2)
+    texts = [[prose(draw, 20) for _ in range(width)] for width in (3, 4, 200, 5, 3, 4)]
+    layout = "<article>{}<div><div>Tell a friend</div></div></article>"
+    markup = [layout.format("".join(f"<div>{line}</div>" for line in lines)) for lines in texts]
+    assert articles(*markup) == ["\n".join(lines) for lines in texts]
+
+
+@pytest.mark.parametrize("layout", UNMARKED)
+def test_an_alignment_that_is_held_row_by_row_finds_the_same_articles(monkeypatch, layout):
+    monkeypatch.setattr(wrapper, "_HELD_CELLS", 1)
+    markup, expected = zip(*site(UNMARKED[layout], 12))
+    assert articles(*markup) == list(expected)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_any_markup_gives_clean_lines(soups):

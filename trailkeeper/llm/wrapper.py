@@ -1,10 +1,13 @@
 """The wrapper of a site: its pages' trees merged by simple tree matching (Yang, 1991), and what each slot holds."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from operator import add
 
+import numpy as np
+
 from trailkeeper.llm.page_tree import Node
 
 # Text that this many different pages have in one slot is template, even if most pages have another layout.
@@ -19,8 +22,8 @@ _DOMINANT_SHARE = 2 / 3
 # So does one with the page's title and this many times as much varying text, however long the comments beside it.
 _BODY_PER_TITLE = 4
 
-# More children than this are records of a list, not layout: those with the same label share one slot.
-_LIST_LENGTH = 48
+# The cells of an alignment table that are held at a time. The rows of a larger one are computed again when needed.
+_HELD_CELLS = 1 << 25
 
 Pairs = list[tuple[Node, "Slot"]]
 
@@ -31,7 +34,6 @@ class Slot:
 
     label: str
     children: list["Slot"] = field(default_factory=list)
-    records: dict[str, "Slot"] = field(default_factory=dict)
     pages: int = 0
     texts: Counter = field(default_factory=Counter)
     varying: int = 0
@@ -53,33 +55,102 @@ class Slot:
 
 
 def match_trees(node: Node, slot: Slot) -> Pairs:
-    """A largest matching of equally labelled nodes that keeps parents and the order of siblings."""
+    """A largest matching of equally labelled nodes that keeps parents and the order of siblings, however many."""
     if node.label != slot.label:
         return []
-    nodes = node.children if len(node.children) <= _LIST_LENGTH else []
-    labels = {child.label for child in nodes}
+    labels = {child.label for child in node.children} & {child.label for child in slot.children}
+    nodes = [child for child in node.children if child.label in labels]
     slots = [child for child in slot.children if child.label in labels]
-    below = [[match_trees(child, other) for other in slots] for child in nodes]
-    best = [[0] * (len(slots) + 1) for _ in range(len(nodes) + 1)]
-    for i in reversed(range(len(nodes))):
-        for j in reversed(range(len(slots))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + _worth(below[i][j]))
-
-    pairs, i, j = [(node, slot)], 0, 0
-    while best[i][j]:
-        if below[i][j] and best[i][j] == best[i + 1][j + 1] + _worth(below[i][j]):
-            pairs += below[i][j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
+    no_choice = len(nodes) == len(slots) == len(labels) and all(a.label == b.label for a, b in zip(nodes, slots))
+    pairs = [(node, slot)]
+    for child, other in zip(nodes, slots) if no_choice else _align(nodes, slots):
+        pairs += match_trees(child, other)
+    return pairs
+
+
+def _align(nodes: list[Node], slots: list[Slot]) -> Pairs:
+    """The pairs of siblings, in order, whose matchings are worth most together."""
+    table = _Peers([Slot("", slots)])
+    pairs, left = [], len(slots)
+    for node, (takes, skips) in zip(nodes, table.choices(nodes, table.empty_row)):
+        while left and not takes[left] and not skips[left]:
+            left -= 1
+        if left and takes[left]:
+            pairs.append((node, slots[-left]))
+            left -= 1
     return pairs
 
 
-def _worth(pairs: Pairs) -> int:
-    """A matched leaf counts twice if the slot has held its text, which tells apart siblings that look alike."""
-    return len(pairs) + sum(tuple(node.blocks) in slot.texts for node, slot in pairs if node.blocks)
+class _Peers:
+    """Equally labelled slots, with their alignment tables side by side so that a node meets all of them at once.
+
+    A slot has a column for none of its children, then one for each from the last to the first. Its cells count
+    from a base above all the cells to their left, so a running maximum along a row never crosses between slots.
+    """
+
+    def __init__(self, slots: list[Slot]):
+        self._slots = slots
+        widths = [len(slot.children) + 1 for slot in slots]
+        self.empty_row = np.repeat(np.arange(len(slots), dtype=np.int64) << 32, widths)
+        self._ends = np.cumsum(widths) - 1
+
+    @cached_property
+    def _below(self) -> dict[str, tuple[np.ndarray, "_Peers"]]:
+        """The slots' children by label, after their columns."""
+        children = [child for slot in self._slots for child in (None, *reversed(slot.children))]
+        columns = defaultdict(list)
+        for column, child in enumerate(children):
+            if child:
+                columns[child.label].append(column)
+        return {label: (np.array(own), _Peers([children[at] for at in own])) for label, own in columns.items()}
+
+    @cached_property
+    def _holders(self) -> dict[tuple[str, ...], list[int]]:
+        """The places of the slots that have held each leaf's text."""
+        holders = defaultdict(list)
+        for place, slot in enumerate(self._slots):
+            for text in slot.texts:
+                if isinstance(text, tuple):
+                    holders[text].append(place)
+        return holders
+
+    def worth(self, node: Node) -> np.ndarray:
+        """The size of the largest matching of `node` with each slot.
+
+        A matched leaf counts twice if the slot has held its text, which tells apart siblings that look alike.
+        """
+        if node.blocks:
+            worth = np.ones(len(self._slots), np.int64)
+            worth[self._holders.get(tuple(node.blocks), [])] = 2
+            return worth
+        return 1 + (self._first_row(node.children, self.empty_row) - self.empty_row)[self._ends]
+
+    def choices(self, nodes: list[Node], row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per node, the columns at which it is best matched and best left out. `row` is that of the nodes after."""
+        if len(nodes) > 1 and len(nodes) * len(row) > _HELD_CELLS:
+            half = len(nodes) // 2
+            yield from self.choices(nodes[:half], self._first_row(nodes[half:], row))
+            yield from self.choices(nodes[half:], row)
+            return
+        held = []
+        for node in reversed(nodes):
+            best, matched = self._row_above(node, row)
+            held.append((best == matched, best == row))
+            row = best
+        yield from reversed(held)
+
+    def _first_row(self, nodes: list[Node], row: np.ndarray) -> np.ndarray:
+        for node in reversed(nodes):
+            if node.label in self._below:
+                row, _ = self._row_above(node, row)
+        return row
+
+    def _row_above(self, node: Node, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The worth with `node` put before the nodes of `row`: at best, and if it is matched in each column."""
+        columns, peers = self._below[node.label]
+        matched = np.full_like(row, -1)
+        matched[columns] = row[columns - 1] + peers.worth(node)
+        return np.maximum.accumulate(np.maximum(row, matched)), matched
 
 
 def extract_articles(pages: Sequence[Node]) -> list[str]:
@@ -123,13 +194,10 @@ def _insert_unmatched(node: Node, slots: dict[Node, Slot]) -> None:
     """Grow the wrapper by the nodes that found no slot, each after the slot of its left sibling."""
     parent, place = slots[node], 0
     for child in node.children:
-        if len(node.children) > _LIST_LENGTH:
-            slots[child] = parent.records.setdefault(child.label, Slot(child.label))
-        else:
-            if child not in slots:
-                slots[child] = Slot(child.label)
-                parent.children.insert(place, slots[child])
-            place = parent.children.index(slots[child], place) + 1
+        if child not in slots:
+            slots[child] = Slot(child.label)
+            parent.children.insert(place, slots[child])
+        place = parent.children.index(slots[child], place) + 1
         _insert_unmatched(child, slots)
 
 
