@@ -114,6 +114,16 @@ def test_deep_and_wide_pages_lose_nothing():
     assert articles(deep) == articles(wide) == ["\n".join(map(str, range(3000)))]
 
 
+@pytest.mark.parametrize("depth", [0, 62, 63, 64, 3000])
+@pytest.mark.parametrize(
+    "frame", ["{}", "<div class=has-sidebar><main>{}</main></div>", "<form><div>{}</div></form>", "<header>{}</header>"]
+)
+def test_furniture_is_dropped_at_any_depth_unless_it_frames_the_article(depth, frame):
+    body = prose(random.Random(0), 80)
+    article = f"<nav>no</nav><h1>Title</h1><div class=ad>no</div><p>{body}</p><footer>no</footer>"
+    assert articles("<div>" * depth + frame.format(article)) == [f"Title\n{body}"]
+
+
 @pytest.mark.parametrize("item", ["<div>{}</div>", "<tr><td>{}<td>In stock</tr>"])
 @pytest.mark.parametrize("widths", [[48], [49], [500], [48, 49]])
 def test_a_constant_block_is_template_however_many_items_it_has(item, widths):

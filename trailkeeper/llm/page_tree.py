@@ -39,9 +39,6 @@ _FURNITURE_NAMES = frozenset(
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# Elements nested deeper than this give their text to their ancestor, which bounds every recursion over a tree.
-_DEEPEST = 64
-
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -120,7 +117,7 @@ class _TreeBuilder(HTMLParser):
                 return
         else:
             self._end_block()
-            if len(self._open) < _DEEPEST and (names or tag not in _PROSE):
+            if names or tag not in _PROSE:
                 kind = "main" if ("role", "main") in attrs else tag
                 node = Node(kind, " ".join([tag, *sorted(names)]), furniture)
                 parent.children.append(node)

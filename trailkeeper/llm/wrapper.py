@@ -25,6 +25,9 @@ _BODY_PER_TITLE = 4
 # The cells of an alignment table that are held at a time. The rows of a larger one are computed again when needed.
 _HELD_CELLS = 1 << 25
 
+# Once furniture is gone, containers deeper than this give their leaves to their ancestor, which bounds every recursion.
+_DEEPEST = 64
+
 Pairs = list[tuple[Node, "Slot"]]
 
 
@@ -158,7 +161,8 @@ def extract_articles(pages: Sequence[Node]) -> list[str]:
     wrapper = Slot("")
     aligned, seen = [], set()
     for root in pages:
-        _drop_furniture(root, root.characters)
+        _drop_furniture(root)
+        _flatten_depths(root)
         slots = dict(match_trees(root, wrapper))
         _insert_unmatched(root, slots)
         aligned.append(slots)
@@ -177,17 +181,28 @@ def extract_articles(pages: Sequence[Node]) -> list[str]:
     return ["\n".join(_article(*page)) for page in zip(pages, aligned, contents)]
 
 
-def _drop_furniture(node: Node, page_characters: int) -> None:
+def _drop_furniture(root: Node) -> None:
     """Remove what calls itself a menu, advert or the like, unless it is only a frame around the article."""
+    nodes, with_main = list(root.walk()), set()
+    for node in reversed(nodes):
+        if node.tag == "main" or not with_main.isdisjoint(node.children):
+            with_main.add(node)
 
     def frames_article(child: Node) -> bool:
-        share = child.characters / max(page_characters, 1)
+        share = child.characters / max(root.characters, 1)
         whole_form = child.tag == "form" and share > 0.9 and any(inner.children for inner in child.children)
-        return whole_form or (child.in_title and share > 0.5) or any(inner.tag == "main" for inner in child.walk())
+        return whole_form or (child.in_title and share > 0.5) or child in with_main
 
-    node.children = [child for child in node.children if not child.furniture or frames_article(child)]
-    for child in node.children:
-        _drop_furniture(child, page_characters)
+    for node in nodes:
+        node.children = [child for child in node.children if not child.furniture or frames_article(child)]
+
+
+def _flatten_depths(root: Node) -> None:
+    level = [root]
+    for _ in range(_DEEPEST):
+        level = [child for node in level for child in node.children if child.children]
+    for node in level:
+        node.children = [leaf for leaf in node.walk() if leaf.blocks]
 
 
 def _insert_unmatched(node: Node, slots: dict[Node, Slot]) -> None:
