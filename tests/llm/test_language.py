@@ -83,6 +83,23 @@ def test_the_sample_is_bounded(spark):
     assert 50 < len(language.model.orders[0].grams) <= 101
 
 
+def test_a_language_is_calibrated_even_if_its_share_holds_few_texts(spark):
+    learned = learn_languages(labelled(spark, samples(4, 60) * 3), sample_bytes=6000)
+    texts = [text for _, text in samples(5, 30)]
+    kept = drop_unidentified(documents(spark, enumerate([*texts, "αβγδε ζηθικ λμνξο " * 20])), learned)
+    assert all(np.isfinite(language.excess) for language in learned.values())
+    assert sorted(column(kept, "text")) == sorted(texts)
+
+
+@pytest.mark.parametrize("count", [1, 2, 9, 36])
+def test_a_rare_language_rejects_junk_and_keeps_its_own_texts(spark, count):
+    rare = [row for row in samples(6, count) if row[0] == "жи"]
+    learned = learn_languages(labelled(spark, rare + [row for row in samples(7, 60) if row[0] != "жи"]))
+    texts = [text for name, text in samples(8, 50) if name == "жи"]
+    rows = identify_language(documents(spark, enumerate([*texts, "жида αβγδε ζηθικ " * 20])), learned).collect()
+    assert all((row.lang_pred, row.rejected) == ("жи", row.doc_id == len(texts)) for row in rows)
+
+
 def test_empty_tables(spark, languages):
     nothing = learn_languages(labelled(spark, []))
     assert column(identify_language(documents(spark, [(1, "word")]), nothing), "lang_pred") == ["und"]

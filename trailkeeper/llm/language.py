@@ -3,7 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailkeeper.llm.batches import run_bounds, text_blocks
 from trailkeeper.llm.kneser_ney import CharacterGrams, KneserNey
 from trailkeeper.llm.runtime import ship_code, with_text_measures
 from trailkeeper.workspace import stage
@@ -20,6 +21,7 @@ MOST_LANGUAGES = 1000
 
 # Every fourth sampled text is kept out of its model to calibrate it, provided that makes at least ten.
 _CALIBRATION_STEP, _LEAST_CALIBRATION = 4, 10
+_LEAST_TEXTS = _CALIBRATION_STEP * (_LEAST_CALIBRATION - 1) + 1
 
 # Beyond about this many characters, texts differ more by topic than by chance.
 _SETTLED_LENGTH = 500
@@ -49,10 +51,12 @@ def learn_languages(
     """Fit and calibrate one model of `order` characters for each `lang`, from a bounded sample of `text`.
 
     The languages share `sample_bytes` equally. Each takes distinct whole texts in random order until its share
-    is reached, which bounds the fitting tasks and the models. The limit for rejection is set on texts that
-    the model has not seen, so that about the share `false_rejections` of such texts is beyond it. A language with
-    too few texts for that rejects nothing. Rows without a label or a letter are ignored, and so is a text larger
-    than the whole sample.
+    is reached, which bounds the models, and goes on to 37 texts if it has them. The limit for rejection is set on
+    texts that the model has not seen, so that about the share `false_rejections` of such texts is beyond it.
+
+    A language with fewer texts is cross-validated, and its limit is at least that pooled from the calibrated
+    languages. Only if no language has even ten texts is there no limit. Rows without a label or a letter are
+    ignored, and so is a text larger than the whole sample.
     """
     texts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"),
@@ -61,26 +65,35 @@ def learn_languages(
         (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"),
     )
     texts = texts.where(F.col("size") <= sample_bytes)
-    totals = stage(texts.groupBy("lang").agg(F.sum("size").alias("total"), F.min("draw").alias("first")))
+    in_turn = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    draws = stage(texts.select("lang", "size", "draw").distinct())
+    firsts = draws.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= _LEAST_TEXTS)
+    bounds = firsts.groupBy("lang").agg(F.min("draw").alias("first"), F.max("draw").alias("needed"))
+    totals = stage(draws.groupBy("lang").agg(F.sum("size").alias("total")).join(bounds, "lang"))
     if (languages := totals.count()) > MOST_LANGUAGES:
         raise ValueError(f"lang has {languages} different values; at most {MOST_LANGUAGES} models can be broadcast")
     share = sample_bytes / max(languages, 1)
-    likely = texts.join(totals, "lang").where(F.col("draw") <= F.col("first") + 2 * share / F.col("total"))
-    in_turn = Window.partitionBy("lang").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.greatest("needed", F.col("first") + 2 * share / F.col("total"))
+    likely = texts.join(totals, "lang").where(F.col("draw") <= last)
     sample = (
         likely.select("lang", "text", "size", "draw")
         .distinct()
-        .withColumn("before", F.sum("size").over(in_turn) - F.col("size"))
-        .where(F.col("before") < share)
+        .withColumns({"before": F.sum("size").over(in_turn) - F.col("size"), "turn": F.row_number().over(in_turn)})
+        .where((F.col("before") < share) | (F.col("turn") <= _LEAST_TEXTS))
     )
 
     def fit(rows: pa.Table) -> pa.Table:
-        language = _fit_language(rows.sort_by("draw")["text"].combine_chunks(), order, false_rejections)
-        return pa.table({"lang": rows["lang"][:1], "language": [pickle.dumps(language)]})
+        language = _fit_language(rows.sort_by("draw")["text"].combine_chunks(), order, false_rejections, share)
+        return pa.table({"lang": rows["lang"][:1], "texts": [len(rows)], "language": [pickle.dumps(language)]})
 
     ship_code(labelled.sparkSession)
-    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, language binary").collect()
-    return {name: pickle.loads(language) for name, language in sorted(fitted)}
+    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, texts bigint, language binary").collect()
+    own = [(name, count, pickle.loads(language)) for name, count, language in sorted(fitted)]
+    calibrated = [language for _, count, language in own if count >= _LEAST_CALIBRATION]
+    return {
+        name: language if count >= _LEAST_TEXTS else _pooled(language, count, calibrated)
+        for name, count, language in own
+    }
 
 
 def identify_language(docs: DataFrame, languages: Mapping[str, Language]) -> DataFrame:
@@ -113,15 +126,58 @@ def _spread(characters: np.ndarray) -> np.ndarray:
     return np.sqrt(1 / characters + 1 / _SETTLED_LENGTH)
 
 
-def _fit_language(texts: pa.Array, order: int, false_rejections: float) -> Language:
-    unseen = np.arange(len(texts)) % _CALIBRATION_STEP == 0
-    if unseen.sum() < _LEAST_CALIBRATION:
-        return Language(KneserNey.fit(CharacterGrams.of(texts, order)), 0.0, math.inf)
-    model = KneserNey.fit(CharacterGrams.of(texts.filter(~unseen), order))
-    trial = CharacterGrams.of(texts.filter(unseen), order)
-    entropies = model.bits(trial) / trial.characters()
+def _fit_language(texts: pa.Array, order: int, false_rejections: float, share: float) -> Language:
+    if len(texts) >= _LEAST_TEXTS:
+        unseen = np.arange(len(texts)) % _CALIBRATION_STEP == 0
+        model = _fit_model(texts.filter(~unseen), order, share)
+        return _calibrate(model, *_measure(model, texts.filter(unseen)), false_rejections)
+    parts = texts if len(texts) > 1 else _halves(texts[0].as_py())
+    folds = np.arange(len(parts)) % _CALIBRATION_STEP
+    trials = [
+        _measure(_fit_model(parts.filter(folds != fold), order, share), parts.filter(folds == fold))
+        for fold in np.unique(folds)
+    ]
+    return _calibrate(_fit_model(texts, order, share), *np.hstack(trials), false_rejections)
+
+
+def _halves(text: str) -> pa.Array:
+    """Two stand-ins for different texts. Each word is taken once, since a text repeats its own words most."""
+    words = " ".join(dict.fromkeys(text.lower().split()))
+    return pa.array([words[: (len(words) + 1) // 2], words[len(words) // 2 :]])
+
+
+def _fit_model(texts: pa.Array, order: int, share: float) -> KneserNey:
+    """The model of the first `texts`, as many as reach `share` bytes."""
+    before = run_bounds(pc.binary_length(texts).to_numpy())[:-1]
+    return KneserNey.fit(CharacterGrams.of(texts.filter(before < share), order))
+
+
+def _measure(model: KneserNey, texts: pa.Array) -> np.ndarray:
+    """Two rows: the cross-entropy and the characters of each text."""
+    blocks = text_blocks([pa.record_batch({"text": texts})])
+    trials = (CharacterGrams.of(block, len(model.orders)) for _, block in blocks)
+    return np.hstack([(model.bits(trial) / trial.characters(), trial.characters()) for trial in trials])
+
+
+def _pooled(language: Language, texts: int, calibrated: list[Language]) -> Language:
+    """Few `texts` understate how much a language varies, so it is given at least the room of the `calibrated` ones.
+
+    It keeps its own level where that is higher, as that of a weak model or a large alphabet is. With fewer than
+    ten texts that level is itself uncertain, and the room grows with its standard error.
+    """
+    if not calibrated:
+        return replace(language, excess=math.inf)
+    typical, excess = np.median([(other.typical, other.excess) for other in calibrated], axis=0).tolist()
+    level = max(language.typical, typical)
+    room = excess * level / typical
+    if texts < _LEAST_CALIBRATION:
+        return Language(language.model, level, room * math.sqrt(_LEAST_CALIBRATION / texts))
+    return Language(language.model, level, max(room, language.excess))
+
+
+def _calibrate(model: KneserNey, entropies: np.ndarray, characters: np.ndarray, false_rejections: float) -> Language:
     typical = np.median(entropies)
-    excesses = (entropies - typical) / _spread(trial.characters())
+    excesses = (entropies - typical) / _spread(characters)
     # A sample shows no quantile rarer than its own size, so its top tenth is continued as an exponential tail.
     knee = np.quantile(excesses, 1 - _TAIL)
     rare = knee + np.mean(excesses[excesses >= knee] - knee) * math.log(_TAIL / false_rejections)
