@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
+from hashlib import sha512
 from itertools import count
 from pathlib import Path
 from typing import Any
@@ -35,6 +37,12 @@ def event(sessionid: int | str | None, time: datetime | None, **columns: Any) ->
     return {"sessionid": sessionid, "event_timestamp": time, "event_timestamp_utc": time, **columns}
 
 
+def bulky_events(number: int, days: int) -> list[dict[str, Any]]:
+    """Events spread over `days`. Their hosts are made up for the test, so that they are long and do not compress."""
+    hosts = ("".join(sha512(f"{n} {part}".encode()).hexdigest() for part in range(8)) for n in range(number))
+    return [event(n, at(days=days * n / number), entry_id=1, userhost=host) for n, host in enumerate(hosts)]
+
+
 def arrow_table(layout: StructType, records: Iterable[Record]) -> pa.Table:
     """Columns that a record leaves out are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(layout))
@@ -89,6 +97,31 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected[:2]}\nmissing: {missing[:2]}"
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that `job` writes. They are watched, since Spark may remove them at any time."""
+    folders = list(spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirsString())
+    sizes: dict[Path, int] = {}
+
+    def seen_so_far() -> int:
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.values())
+
+    before = seen_so_far()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.05).not_done:
+            seen_so_far()
+    running.result()
+    return seen_so_far() - before
+
+
+def bytes_of_one_shuffle(rows: DataFrame) -> int:
+    """What it costs to shuffle `rows` once, as a yardstick for `shuffled_bytes`."""
+    return shuffled_bytes(rows.sparkSession, rows.repartition(*rows.columns).toArrow)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

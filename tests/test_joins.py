@@ -88,3 +88,22 @@ def test_long_text_is_not_broadcast_for_compressing_well(spark):
     texts = join_side(spark.range(4000).selectExpr("id", "repeat('x', 4000) AS text"), long_text=True)
     joined = spark.range(10).join(texts, "id", "left")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("joined_on", [["a"], ["n"]])
+def test_first_of_counted_keys_with_null_and_hot_keys(as_if_large, monkeypatch, joined_on):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    keys = [(1, 1)] * 4 + [(1, None)] * 2 + [(None, None)] * 3 + [(1, 2), (2, 9), (2, 9)]
+    rows = as_if_large.createDataFrame([(*key, n) for n, key in enumerate(keys)], "a int, b int, n int")
+    counted = rows.where("NOT a <=> 2").groupBy("a", "b").count()
+    firsts = joins.first_of_counted_keys(rows, counted, ["a", "b"], [F.desc("n")], joined_on)
+    assert firsts.columns == rows.columns and column(firsts, "n") == [3, 5, 8, 9]
+
+
+@pytest.mark.parametrize("most_words, most_passed", [(100, 200), (1, 1000)])
+def test_sifting_keeps_every_row_and_misses_no_digest(as_if_large, monkeypatch, most_words, most_passed):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", most_words)
+    rows, digest = as_if_large.range(1000), F.xxhash64("id")
+    passed, rest = (column(part, "id") for part in joins.sift(rows, digest, rows.where("id < 100").select(digest)))
+    assert passed[:100] == list(range(100)) and len(passed) <= most_passed
+    assert sorted(passed + rest) == list(range(1000))

@@ -5,7 +5,19 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, bag, column, event, frame, stopped_before_commit, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    bag,
+    bulky_events,
+    bytes_of_one_shuffle,
+    column,
+    event,
+    frame,
+    shuffled_bytes,
+    stopped_before_commit,
+    write_tables,
+)
 from trailkeeper import layouts
 from trailkeeper.plans import equivalent_sql
 from trailkeeper.plans.upkeep import jobs as upkeep_jobs
@@ -89,6 +101,19 @@ def test_upkeep_resumes_after_stops_and_frees_only_its_own_files(spark, data, re
     assert counts["load"] == counts["expire"]
 
 
+def test_upkeep_shuffles_an_event_only_to_load_it_and_to_file_it_by_day(as_if_large, tmp_path):
+    events = bulky_events(4000, days=20)
+    texts = [row | {"sql_text": "SELECT 1"} for row in events[::40]]
+    stored = [row | {"rn": rank, "rnum": rank} for row in events[:100] for rank in (1, 2)]
+    folder = write_tables(tmp_path, unified_trail=events, unified_base=texts, pg_replica=stored)
+
+    def run():
+        tiers = upkeep_jobs.maintain_replica(as_if_large, folder)
+        assert_matches_sql(tiers.toArrow(), equivalent_sql(upkeep_jobs.maintain_replica), folder)
+
+    assert shuffled_bytes(as_if_large, run) < 2.7 * bytes_of_one_shuffle(scan_trail(Folder(as_if_large, folder)))
+
+
 def test_upkeep_frees_nothing_if_an_event_went_missing(spark, data, replica, monkeypatch):
     monkeypatch.setattr(maintenance, "compact_replica", lambda table: table.replace(table.read().where("entry_id > 0")))
     with pytest.raises(RuntimeError, match="no file was freed"):

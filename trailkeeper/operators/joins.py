@@ -6,7 +6,7 @@ from functools import cached_property
 from itertools import pairwise
 from math import inf
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.functions.times import end_of_millisecond, floor_time, start_of_millisecond
@@ -63,6 +63,50 @@ def first_of_missing_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str
     return ranked.where(F.col("_stored").isNull()).drop("_stored")
 
 
+def first_of_counted_keys(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], order: Order, joined_on: Sequence[str]
+) -> DataFrame:
+    """For each key in `counted`, which holds it once with its `count` of `rows`, the first of them. Null equals null.
+
+    If the keys are many, they enter the ranking ahead of their rows, and the row that follows one is taken. One
+    shuffle then selects, deduplicates and serves a later join on `joined_on`, provided those are among the `keys`.
+    """
+
+    def firsts(wanted: DataFrame) -> DataFrame:
+        return first_row_per_key(join_null_safe(rows, wanted.select(*keys), keys, "left_semi"), keys, order)
+
+    if is_small(counted) or not set(joined_on) <= set(keys):
+        return firsts(counted)
+    hot = F.broadcast(counted.where(F.col("count") >= HOT_KEY_ROWS).select(*keys))
+    thinned = join_null_safe(rows, hot, keys, "left_anti").unionByName(firsts(hot))
+    marked = thinned.unionByName(counted.select(*keys, F.lit(True).alias("_wanted")), True)
+    ranking = Window.partitionBy(*time_first(keys)).orderBy(F.desc_nulls_last("_wanted"), *order)
+    ranked = marked.repartition(*time_first(joined_on)).withColumn("_first", F.lag("_wanted").over(ranking))
+    return ranked.where("_first").drop("_wanted", "_first")
+
+
+def sift(rows: DataFrame, digest: Column, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part `rows`, without a shuffle, into those whose `digest` may be in the one column of `digests` and the rest.
+
+    No digest is null. All rows are in the first part if they are few, or the digests too many for a Bloom filter.
+    """
+    if is_small(rows):
+        return rows, rows.limit(0)
+    digests = stage(digests.toDF("_digest"))
+    if (words := digests.count() // _KEYS_PER_FILTER_WORD + 1) > BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    summary, passes = _bloom_filter(digests, F.col("_digest"), words)
+    digested = rows.withColumn("_digest", digest)
+    return tuple(digested.join(summary, passes, how).drop("_digest") for how in ("left_semi", "left_anti"))
+
+
+def _bloom_filter(rows: DataFrame, key: Column, words: int) -> tuple[DataFrame, Column]:
+    """A broadcast summary of the `key` of `rows`, and the join condition that each of those keys meets."""
+    word, bits = bloom_position(key, words)
+    summary = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return summary, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+
 def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that spreads the hot keys of either side, null ones too. It adds the flag `_matched`.
 
@@ -159,9 +203,7 @@ class Reach:
             return rows.join(keys, key == F.col("_wanted"), "left_semi")
         if (words := size // _KEYS_PER_FILTER_WORD + 1) > affordable:
             return rows
-        word, bits = bloom_position(key, words)
-        summary = F.broadcast(self._batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-        return rows.join(summary, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+        return rows.join(*_bloom_filter(self._batch, key, words), "left_semi")
 
     def at_times(self, rows: DataFrame) -> DataFrame:
         """The rows that may have the exact time of a row of the batch."""

@@ -14,8 +14,8 @@ from trailkeeper.functions.text import clean_text
 from trailkeeper.functions.times import event_day, time_literal
 from trailkeeper.layouts import CORE_COLUMNS, EVENT_KEY, TEXT_KEY
 from trailkeeper.operators.admission import high_water_mark
-from trailkeeper.operators.enrich import least_texts
-from trailkeeper.operators.joins import join_null_safe, without_keys_of
+from trailkeeper.operators.enrich import least_texts, texts_of
+from trailkeeper.operators.joins import join_null_safe, sift, without_keys_of
 from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
 from trailkeeper.replication.policies import unranked
 from trailkeeper.sources.table import Table, partition_value
@@ -55,20 +55,27 @@ def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] |
     folders = replica.folders() if folders is None else folders
     stored, has_text = replica.read(folders), F.col("sql_text").isNotNull()
     lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
-    wanted = base.join(join_side(lacking.select(key).distinct()), key, "left_semi")
-    texts = join_side(least_texts(wanted), long_text=True)
-    filled = lacking.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
-    untouched = stored.where(has_text).withColumn("was_filled", F.lit(False))
+    wanted = texts_of(base).dropna().join(join_side(lacking.select(key).distinct()), key, "left_semi")
+    texts, digest = join_side(least_texts(wanted), long_text=True), F.xxhash64(*key)
+    fillable, unfillable = sift(lacking, digest, texts.to(lacking.select(key).schema).select(digest))
+    filled = fillable.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
+    untouched = stored.where(has_text).unionByName(unfillable, True).withColumn("was_filled", F.lit(False))
     return replica.replace(untouched.unionByName(filled), folders, notes=["was_filled"])
 
 
 def compact_replica(replica: Table) -> DataFrame:
-    """Keep the best-ranked of each set of rows that differ only in rank. Returns the table with `copies`."""
+    """Keep the best-ranked of each set of rows that differ only in rank. Returns the table with `copies`.
+
+    Digests tell which rows may have a copy. Only those are shuffled, and compared in full.
+    """
     content = time_first([*CORE_COLUMNS, "sql_text"])
-    best_rank = F.min(F.struct("rn", "rnum"))
+    best_rank, digest = F.min(F.struct("rn", "rnum")), F.xxhash64(*content)
     folders = replica.folders()
-    sets = replica.read(folders).groupBy(*content).agg(best_rank.alias("best"), F.count("*").alias("copies"))
-    return replica.replace(sets.select(*content, "best.*", "copies"), folders, notes=["copies"])
+    stored = replica.read(folders)
+    alike, single = sift(stored, digest, stored.groupBy(digest).count().where("count > 1").drop("count"))
+    sets = alike.groupBy(*content).agg(best_rank.alias("best"), F.count("*").alias("copies"))
+    kept = sets.select(*content, "best.*", "copies").union(single.select(*content, "rn", "rnum", F.lit(1)))
+    return replica.replace(kept, folders, notes=["copies"])
 
 
 def expire_replica_rows(replica: Table, archive: Table, retention: timedelta = RETENTION) -> None:

@@ -15,8 +15,8 @@ from trailkeeper.functions.text import clean_text
 from trailkeeper.operators import admission
 from trailkeeper.operators.columns import drop_rank, too_long_column, with_uuid
 from trailkeeper.operators.enrich import least_texts, ranked_batch
-from trailkeeper.operators.joins import Reach, count_both, join_null_safe
-from trailkeeper.operators.ordering import first_row_per_key, newest_first, time_first
+from trailkeeper.operators.joins import Reach, count_both, first_of_counted_keys
+from trailkeeper.operators.ordering import newest_first, time_first
 from trailkeeper.sources.replicas import Target, append_by_name, append_columns, scan_replica
 from trailkeeper.sources.table import Table
 from trailkeeper.workspace import stage
@@ -118,12 +118,12 @@ def sync_by_event_key(
     """
     stored, key = scan_replica(target), time_first(key)
     compared = count_both(trail, stored if archived is None else stored.unionByName(archived), key)
-    keys = stage(compared.where("right_rows = 0").select(key))
+    keys = stage(compared.where("right_rows = 0").select(*key, F.col("left_rows").alias("count")))
     if keys.isEmpty():
         return stored.limit(0)
     if "event_timestamp" in key:
         reach = Reach(keys)
         trail, base = reach.in_time(trail, with_null_times=True), reach.at_times(base)
-    missing = first_row_per_key(join_null_safe(trail, keys, key, "left_semi"), key, newest_first(trail.columns))
+    missing = first_of_counted_keys(trail, keys, key, newest_first(trail.columns), joined_on=layouts.TEXT_KEY)
     batch = missing.join(least_texts(base), time_first(layouts.TEXT_KEY), "left")
     return sync_append_all(unranked(batch), target)
