@@ -10,20 +10,24 @@ from tests.support import (
     assert_matches_sql,
     at,
     bag,
+    bulky_events,
+    bytes_of_one_shuffle,
     column,
     event,
     frame,
+    shuffled_bytes,
     stopped_before_commit,
     write_parquet,
 )
 from trailkeeper import layouts
 from trailkeeper.operators.admission import millisecond_key, session_key
+from trailkeeper.operators.joins import BUCKETS_SERVE_JOINS
 from trailkeeper.plans import equivalent_sql
 from trailkeeper.plans.streams import jobs
 from trailkeeper.plans.syncing import jobs as syncing
 from trailkeeper.sources.files import Folder, scan_base
 from trailkeeper.sources.table import Step, Table
-from trailkeeper.streaming import replicate, runner, summaries
+from trailkeeper.streaming import periods, replicate, runner, summaries
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import read_arrivals, replay_table, start_stream
 
@@ -104,6 +108,28 @@ def test_attach_text(landing, by_period, run_with_stops, tangled_dir):
     assert_matches_sql(by_period.read().toArrow(), equivalent_sql(jobs.stream_attach_text), tangled_dir)
 
 
+def test_attach_text_in_periods_too_large_for_one_task(as_if_large, tangled_dir, monkeypatch):
+    monkeypatch.setattr(periods, "BUCKET_ROWS", 3)
+    paired = jobs.stream_attach_text(as_if_large, tangled_dir)
+    assert_matches_sql(paired.toArrow(), equivalent_sql(jobs.stream_attach_text), tangled_dir)
+    name, value = BUCKETS_SERVE_JOINS
+    assert as_if_large.conf.get(name) != value
+
+
+def test_attach_text_shuffles_an_event_once_and_writes_one_file_per_folder(as_if_large, tmp_path):
+    landing, events = Landing(as_if_large, tmp_path / "landing"), bulky_events(4000, days=3)
+    landing.add("unified_trail", events)
+    landing.add("unified_base", [row | {"sql_text": "SELECT 1"} for row in events[::2]])
+    target = PeriodTable(as_if_large, str(tmp_path / "target"))
+
+    def run():
+        replicate.stream_attach_text(landing.stream(), landing.stream("unified_base"), target, None).awaitTermination()
+
+    assert shuffled_bytes(as_if_large, run) < 1.5 * bytes_of_one_shuffle(frame(as_if_large, layouts.TRAIL, events))
+    assert bag(target.read(), "sql_text", "matched") == {("SELECT 1", True): 2000, (None, False): 2000}
+    assert len(target.read().inputFiles()) == len(target.table.folders())
+
+
 @pytest.mark.parametrize(
     "start, expected",
     [

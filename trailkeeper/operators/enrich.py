@@ -13,16 +13,19 @@ from trailkeeper.operators.ordering import rank_newest_first, time_first
 from trailkeeper.workspace import is_small
 
 
-def attach_sql_text(trail: DataFrame, base: DataFrame, flag_matches: bool = False) -> DataFrame:
+def attach_sql_text(
+    trail: DataFrame, base: DataFrame, flag_matches: bool = False, bucket: Column | None = None
+) -> DataFrame:
     """Add `sql_text` from every base row with the event's session and exact time.
 
     No event is lost: one without a match gets null, and one with several comes once per match. With
     `flag_matches`, the column `matched` tells a missing base row from one without text. The text is
-    cut before the shuffle, and the time in the key spreads even a pooled session over all tasks.
+    cut before the shuffle, and the time in the key spreads even a pooled session over all tasks. A `bucket`
+    keeps rows together for a later write; see `left_join_flagged`.
     """
-    # A broadcast shuffles nothing, so then no key can be hot.
-    join = left_join_flagged if is_small(base) else left_join_spread
-    joined = join(trail, texts_of(base), TEXT_KEY)
+    # A broadcast without buckets shuffles nothing, so then no key can be hot.
+    join = left_join_flagged if bucket is None and is_small(base) else left_join_spread
+    joined = join(trail, texts_of(base), TEXT_KEY, bucket)
     added = ["sql_text", "_matched AS matched"] if flag_matches else ["sql_text"]
     return joined.selectExpr(*(f"`{name}`" for name in trail.columns), *added)
 

@@ -28,6 +28,9 @@ BROADCAST_HOT_KEYS = 10_000
 # A scan is given at most this many ranges of time. Beyond that, the nearest ones are joined.
 _TIME_RANGES = 32
 
+# Without this setting, Spark shuffles two sides again that are both partitioned by only one of the join keys.
+BUCKETS_SERVE_JOINS = ("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on `keys`, which appear once in the result."""
@@ -107,20 +110,21 @@ def _bloom_filter(rows: DataFrame, key: Column, words: int) -> tuple[DataFrame,
     return summary, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
-def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str], bucket: Column | None = None) -> DataFrame:
     """A left join that spreads the hot keys of either side, null ones too. It adds the flag `_matched`.
 
     Adaptive execution cannot split the right side of a left join, and overlooks copies because they
     compress so well. Here each side deals the rows of a hot key into shares, and repeats them for every
     share of the other side. Shares depend on the rows alone, so later filters still reach the scans.
+    The other keys are joined by `left_join_flagged`, with the `bucket`.
     """
     keys = time_first(keys)
     hot = _hot_keys(left, right, keys)
     if hot is None:
-        return left_join_flagged(left, right, keys)
+        return left_join_flagged(left, right, keys, bucket)
 
     right, shares = right.dropna(subset=keys), ["_left_share", "_right_share"]
-    usual = left_join_flagged(*(join_null_safe(side, hot, keys, "left_anti") for side in (left, right)), keys)
+    usual = left_join_flagged(*(join_null_safe(side, hot, keys, "left_anti") for side in (left, right)), keys, bucket)
     partners = _deal(right, hot, keys, "_right", "_left").drop("_left_shares", "_right_shares")
     pairs = (
         left_join_flagged(_deal(left, hot, keys, "_left", "_right"), partners, [*keys, *shares])
@@ -132,8 +136,17 @@ def left_join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return usual.union(pairs.select(usual.columns))
 
 
-def left_join_flagged(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A plain left join that adds the flag `_matched`."""
+def left_join_flagged(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], bucket: Column | None = None
+) -> DataFrame:
+    """A plain left join that adds the flag `_matched`.
+
+    With a `bucket`, a function of the keys that is never null, the rows of each bucket come out of one task. In a
+    session that has `BUCKETS_SERVE_JOINS`, the shuffle that gathers them is the join's only one.
+    """
+    if bucket is not None:
+        left, right = (side.withColumn("_bucket", bucket).repartition("_bucket") for side in (left, right))
+        return left_join_flagged(left, right, [*keys, "_bucket"]).drop("_bucket")
     joined = left.join(right.withColumn("_matched", F.lit(True)), time_first(keys), "left")
     return joined.withColumn("_matched", F.isnotnull("_matched"))
 

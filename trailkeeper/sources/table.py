@@ -121,15 +121,18 @@ class Table:
         """Add `rows`, matched to the layout by name, and return them as stored."""
         return self.replace(rows, folders=())
 
-    def replace(self, rows: DataFrame, folders: Iterable[str] | None = None, notes: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, folders: Iterable[str] | None = None, notes: Sequence[str] = (), gather: bool = True
+    ) -> DataFrame:
         """Swap the whole table, or some of its `folders`, for `rows` and return them as stored.
 
         `notes` are columns that describe this change. They are returned but do not join the layout.
+        For `gather`, see `write`.
         """
         current = self.version()
         if self.has_taken_step():
             return self.read([])
-        written = self.write(rows, notes=notes)
+        written = self.write(rows, notes=notes, gather=gather)
         self.commit(add=written, drop=current.folders if folders is None else folders, after=current)
         layout = StructType(self.layout.fields + [rows.schema[name] for name in notes])
         return self.read(written, layout.toNullable())
@@ -154,7 +157,7 @@ class Table:
         """Write `rows` to new folders, which stay invisible until they are committed.
 
         `split_by` names extra columns whose values get a folder each, to be committed separately. With just a
-        few folders, `gather` can be turned off to save a shuffle.
+        few folders to a task, `gather` can be turned off to save a shuffle.
         """
         self.version()
         self.layout = self.layout or rows.drop(*notes, *split_by).schema.toNullable()

@@ -1,7 +1,7 @@
 """Tables partitioned by event time, so that the work of a micro-batch follows its own size."""
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -16,6 +16,9 @@ Periods = Collection[datetime | None]
 # This many partial summaries of one period and level are merged into one of the next level.
 MERGED_AT = 8
 
+# About this many rows of one period share a task, and so a file.
+BUCKET_ROWS = 250_000
+
 
 class PeriodTable:
     """The table at `path`, with one folder per period of length `width`. Null times have their own.
@@ -60,6 +63,18 @@ class PeriodTable:
         """The periods that `rows` fall in. Their number is bounded by the calendar."""
         return {period for [period] in self.with_period(rows, time).select("period").distinct().collect()}
 
+    def sizes_of(self, rows: DataFrame, time: Column | str) -> dict[datetime | None, int]:
+        """The number of `rows` in each of the periods that they fall in."""
+        return dict(self.with_period(rows, time).groupBy("period").count().collect())
+
+    def bucket(self, sizes: Mapping[datetime | None, int], time: Column | str, keys: Collection[str]) -> Column:
+        """A number for each row's period or, in a period that `sizes` show to be large, for a part of its `keys`."""
+        period, parts = floor_time(time, self.width), F.lit(1)
+        if large := {start: size // BUCKET_ROWS + 1 for start, size in sizes.items() if size > BUCKET_ROWS}:
+            starts = F.array(*(F.xxhash64(time_literal(start)) for start in large))
+            parts = F.coalesce(F.map_from_arrays(starts, F.lit(list(large.values())))[F.xxhash64(period)], parts)
+        return F.hash(period, F.pmod(F.xxhash64(*keys), parts))
+
     def stored_periods(self) -> set[datetime | None]:
         starts = {partition_value(folder, "period") for folder in self.table.folders()}
         return {start and datetime.fromisoformat(start) for start in starts}

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailkeeper.functions.text import clean_text, text_prefix
 from trailkeeper.layouts import MYSQL_REPLICA, TEXT_KEY
 from trailkeeper.operators.enrich import attach_sql_text, ranked_batch
-from trailkeeper.operators.joins import Reach
+from trailkeeper.operators.joins import BUCKETS_SERVE_JOINS, Reach
 from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp, unranked
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.databases import JournaledReplica
@@ -81,6 +81,7 @@ def stream_attach_text(
 
     Both streams are kept by period. A micro-batch adds the pairs that have a new row on either side.
     Matched rows are final; only the unmatched ones, which have folders of their own, are rewritten.
+    A new event is shuffled once: the join itself gathers the pairs by period, and arrivals are kept as they come.
     """
     time, key = "event_timestamp", list(TEXT_KEY)
     texts = base.dropna(subset=key).select(*key, text_prefix("sql_text").alias("sql_text"))
@@ -92,18 +93,23 @@ def stream_attach_text(
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return rows.where("is_event").select(trail.columns), rows.where("NOT is_event").select(texts.columns)
 
+    def paired(events: DataFrame, partners: DataFrame, sizes: dict) -> DataFrame:
+        return attach_sql_text(events, partners, flag_matches=True, bucket=target.bucket(sizes, time, key))
+
     def apply(batch: DataFrame, step: Step) -> None:
-        periods = target.periods_of(batch, time)
-        (new_events, new_texts), (old_events, old_texts) = sides(batch), sides(arrived.read(periods))
-        waiting = target.table.folders(period=periods, matched=["false"])
-        revisited = _partners_of(new_texts, old_events)
-        pairs = (
-            attach_sql_text(new_events, new_texts.union(_partners_of(new_events, old_texts)), flag_matches=True)
-            .unionByName(attach_sql_text(revisited, new_texts, flag_matches=True).where("matched"))
-            .unionByName(target.table.read(waiting).drop("period").join(new_texts, key, "left_anti"))
-        )
+        # A micro-batch comes with the stream's own copy of the session, so the caller's keeps its settings.
+        batch.sparkSession.conf.set(*BUCKETS_SERVE_JOINS)
+        sizes = target.sizes_of(batch, time)
+        (new_events, new_texts), (old_events, old_texts) = sides(batch), sides(arrived.read(sizes))
+        waiting = target.table.folders(period=sizes, matched=["false"])
+        unmatched = target.table.read(waiting).select(*trail.columns, F.lit(True).alias("_waiting"))
+        revisited = _partners_of(new_texts, old_events).withColumn("_waiting", F.lit(False)).union(unmatched)
+        fresh = paired(new_events, new_texts.union(_partners_of(new_events, old_texts)), sizes)
+        # An old event gains its new matches, and its unmatched row stays only if there is none.
+        revised = paired(revisited, new_texts, target.sizes_of(revisited, time)).where("matched != _waiting")
+        pairs = fresh.unionByName(revised.drop("_waiting"))
         # The target commits first: a repeated micro-batch must not find itself among the old rows.
-        target.table.once(step).replace(target.with_period(pairs, time), waiting)
-        arrived.replace(batch, time, (), step)
+        target.table.once(step).replace(target.with_period(pairs, time), waiting, gather=False)
+        arrived.table.once(step).replace(arrived.with_period(batch, time), (), gather=False)
 
     return start_stream(arrivals, apply, target.table, interval)
