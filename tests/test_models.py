@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import at, bag, column, event, frame, run_sql
+from tests.support import at, bag, bytes_of_one_shuffle, column, event, frame, run_sql, shuffled_bytes
 from trailkeeper.layouts import LEGACY, TRAIL
 from trailkeeper.models import clusters, failures, forecast, rarity
 from trailkeeper.plans.modelling import jobs
@@ -77,6 +77,14 @@ def test_a_small_group_among_thousands_of_accounts_is_found(spark):
     assert sorted(bag(accounts, "cluster_no").values()) == [3, 1250, 1250, 1250, 1250]
 
 
+def test_the_steps_of_clustering_do_not_shuffle_the_accounts(spark):
+    trail = spark.range(200_000).selectExpr(
+        "concat('U', id DIV 10) AS dbusername", "concat(id DIV 10 % 2, ' WORK ', pmod(hash(id), 12)) AS action_name"
+    )
+    shuffled = shuffled_bytes(spark, lambda: clusters.cluster_accounts(trail, groups=2).accounts.toArrow())
+    assert shuffled < 8 * bytes_of_one_shuffle(trail)
+
+
 def test_the_forecast_learns_from_hours_of_any_age(spark):
     start = datetime(2025, 10, 24)
     daily = [event(1, start - timedelta(days=days)) for days in range(29, 99) for _ in range(4)]

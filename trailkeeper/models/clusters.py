@@ -1,19 +1,24 @@
 """Grouping accounts by their mix of actions, with k-means.
 
 MLlib's `KMeans` fails when fewer than k profiles differ, and cannot keep a group from ending up empty.
-So the steps are written as joins and aggregations here, on one row per profile and action. Several attempts
-run side by side, and only a few numbers per attempt and group are ever collected.
+So the steps are written as aggregations here, over one stored row per profile. Several attempts run side by side.
+Their means, one number per attempt, group and action, are collected and broadcast. A step thus only scans the
+profiles and shuffles each task's sums, however many accounts there are.
 """
 
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailkeeper.workspace import pin, small_frame, stage
 
 _GROUP = ["attempt", "cluster_no"]
+_FOUNDERS = "attempt int, profile decimal(38), founded int"
 
 # Squared distances below this are floating-point noise.
 _SAME = 1e-20
@@ -33,12 +38,14 @@ def cluster_accounts(trail: DataFrame, groups: int = 5, attempts: int = 12, tole
     missing, founds one on a profile drawn from all of them. An attempt has settled once no more than the share
     `tolerance` of the accounts would move, and when all have, the one with the least cost is taken.
     """
-    accounts, shares = _profiles(trail)
-    assigned = shares.select("profile", "weight", F.lit(0).alias("cluster_no")).distinct()
-    assigned = assigned.withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
+    spark = trail.sparkSession
+    accounts, profiles = _profiles(trail)
+    earlier, founders = F.lit([[0.0]] * attempts), []
     for step in count():
-        means = stage(_means(shares, assigned))
-        measured = pin(_measure(shares, means).join(assigned, ["profile", "attempt"]))
+        founded = small_frame(spark, founders, _FOUNDERS)
+        means = _means(_assign(profiles, attempts, founded, earlier=earlier)).toArrow()
+        squares = _squares(spark, means, attempts, groups)
+        measured = _assign(profiles, attempts, founded, earlier=earlier, squares=squares)
         summaries = _summarise(measured, step).collect()
         founders = [
             (row.attempt, row.founder, min(set(range(groups)) - set(row.taken)))
@@ -47,20 +54,17 @@ def cluster_accounts(trail: DataFrame, groups: int = 5, attempts: int = 12, tole
         ]
         if all(row.moving <= tolerance and (row.groups == groups or not row.cost) for row in summaries):
             break
-        founded = small_frame(trail.sparkSession, founders, "attempt int, profile decimal(38), founded int")
-        assigned = measured.join(F.broadcast(founded), ["attempt", "profile"], "left").select(
-            "profile", "weight", "attempt", F.coalesce("founded", "nearest.cluster_no").alias("cluster_no")
-        )
-        assigned = stage(assigned)
+        earlier = squares
 
     _, best = min(((row.cost, row.attempt) for row in summaries), default=(0, 0))
     chosen = F.col("attempt") == best
     placed = measured.where(chosen).selectExpr("profile", "cluster_no", "sqrt(squares[cluster_no]) AS distance")
-    return Clustering(accounts.join(placed, "profile").drop("profile"), means.where(chosen).drop("attempt"))
+    best_means = spark.createDataFrame(means).where(chosen).drop("attempt")
+    return Clustering(accounts.join(placed, "profile").drop("profile"), best_means)
 
 
 def _profiles(trail: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accounts with a digest of their `profile`, and each distinct profile's shares and `weight` in accounts."""
+    """The accounts with a digest of their `profile`, and each distinct profile's `mix` and `weight` in accounts."""
     counts = trail.dropna(subset=["dbusername", "action_name"]).groupBy("dbusername", "action_name").count()
     own = pin(
         counts.selectExpr("*", "sum(count) OVER (PARTITION BY dbusername) AS event_count")
@@ -68,49 +72,75 @@ def _profiles(trail: DataFrame) -> tuple[DataFrame, DataFrame]:
         .selectExpr("*", "sum(xxhash64(action_name, share)::decimal(28)) OVER (PARTITION BY dbusername) AS profile")
     )
     shares = own.groupBy("profile", "action_name", "share").agg(F.count("*").alias("weight"))
-    return own.select("dbusername", "event_count", "profile").distinct(), stage(shares)
+    mix = F.sort_array(F.collect_list(F.struct("action_name", "share")))
+    profiles = shares.groupBy("profile", "weight").agg(mix.alias("mix"))
+    return own.select("dbusername", "event_count", "profile").distinct(), stage(profiles)
 
 
-def _means(shares: DataFrame, assigned: DataFrame) -> DataFrame:
-    sizes = assigned.groupBy(_GROUP).agg(F.sum("weight").alias("size"))
-    members = shares.join(assigned.drop("weight"), "profile")
-    totals = members.groupBy(*_GROUP, "action_name").agg(F.sum(F.col("share") * F.col("weight")).alias("total"))
-    return totals.join(F.broadcast(sizes), _GROUP).selectExpr(*_GROUP, "action_name", "total / size AS mean_share")
-
+def _assign(profiles: DataFrame, attempts: int, founded: DataFrame, **distances: Column) -> DataFrame:
+    """A row per profile and attempt, with that attempt's part of the `distances` and the profile's `cluster_no`.
 
-def _measure(shares: DataFrame, means: DataFrame) -> DataFrame:
-    """Per profile and attempt: the `squares` of its distances to the means by group, and the `nearest` of them."""
-    mean = F.zeroifnull("mean_share")
-    norms = means.groupBy(_GROUP).agg(F.sum(mean**2).alias("norm"), F.count("*").alias("actions"))
-    every_group = F.inline(norms.select(F.collect_list(F.struct("*"))).scalar())
-    unshared = F.when(F.count("mean_share") < F.first("actions"), F.first("norm") - F.sum(mean**2))
-    square = F.sum((F.col("share") - mean) ** 2) + F.greatest(unshared, F.lit(0.0))
+    That is the group it has `founded`, or else the nearest by the distances named `earlier`.
+    """
     return (
-        shares.select("*", every_group)
-        .join(means, [*_GROUP, "action_name"], "left")
-        .groupBy("profile", *_GROUP)
-        .agg(square.alias("square"))
-        .groupBy("profile", "attempt")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster_no", "square"))).alias("squares"),
-            F.min(F.struct("square", "cluster_no")).alias("nearest"),
-        )
+        profiles.withColumns(distances)
+        .withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
+        .withColumns({name: F.col(name)[F.col("attempt")] for name in distances})
+        .join(F.broadcast(founded), ["attempt", "profile"], "left")
+        .withColumn("cluster_no", F.coalesce("founded", _nearest("earlier")))
     )
 
 
+def _nearest(squares: str) -> Column:
+    return (F.array_position(squares, F.array_min(squares)) - 1).cast("int")
+
+
+def _means(assigned: DataFrame) -> DataFrame:
+    members = assigned.select(*_GROUP, "weight", F.inline("mix"))
+    totals = members.groupBy(*_GROUP, "action_name").agg(F.sum(F.col("share") * F.col("weight")).alias("total"))
+    # The shares of each account add up to one.
+    size = F.round(F.sum("total").over(Window.partitionBy(_GROUP)))
+    return totals.select(*_GROUP, "action_name", (F.col("total") / size).alias("mean_share"))
+
+
+def _squares(spark: SparkSession, means: pa.Table, attempts: int, groups: int) -> Column:
+    """A profile's squared distances to the `means`, by attempt and group. A missing group is infinitely far."""
+    names = means["action_name"].unique()
+    cells = means["attempt"], pc.index_in(means["action_name"], names), means["cluster_no"]
+    matrices = np.zeros((attempts, len(names), groups))
+    matrices[tuple(index.to_numpy() for index in cells)] = means["mean_share"].to_numpy()
+    shared = spark.sparkContext.broadcast((names, matrices))
+
+    @F.arrow_udf("array<array<double>>")
+    def measure(mixes: pa.Array) -> pa.Array:
+        (known, by_attempt), entries, found = shared.value, mixes.flatten(), []
+        actions = pc.index_in(entries.field("action_name"), known).to_numpy()
+        shares, lengths = entries.field("share").to_numpy()[:, None], mixes.value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        for matrix in by_attempt:
+            met, used = matrix[actions], np.count_nonzero(matrix, axis=0)
+            unshared = np.maximum((matrix**2).sum(axis=0) - np.add.reduceat(met**2, starts), 0)
+            unshared[np.add.reduceat(met > 0, starts, dtype=int) == used] = 0
+            found.append(np.where(used, np.add.reduceat((shares - met) ** 2, starts) + unshared, np.inf))
+        by_group = pa.FixedSizeListArray.from_arrays(pa.array(np.hstack(found).ravel()), groups)
+        return pa.FixedSizeListArray.from_arrays(by_group, attempts).cast(pa.list_(pa.list_(pa.float64())))
+
+    return measure("mix")
+
+
 def _summarise(measured: DataFrame, step: int) -> DataFrame:
     """Per attempt: its cost and groups, the share of accounts that would move, and who should found a group.
 
     A founder is drawn in proportion to its squared distance, as in k-means++. The first attempt takes the
     farthest profile instead, which finds a small group that lies well apart.
     """
-    own, nearest, weight = F.expr("squares[cluster_no]"), F.col("nearest.square"), F.col("weight")
+    own, nearest, weight = F.expr("squares[cluster_no]"), F.array_min("squares"), F.col("weight")
     uniform = (F.pmod(F.xxhash64("profile", "attempt", F.lit(step)), F.lit(2**40)) + 0.5) / 2**40
     claim = F.when(F.col("attempt") == 0, nearest).otherwise(nearest * weight / -F.ln(uniform))
     return measured.groupBy("attempt").agg(
         F.sum(F.when(own > _SAME, own * weight).otherwise(0)).alias("cost"),
         F.size(F.collect_set("cluster_no")).alias("groups"),
         (F.sum(F.when(nearest < own * (1 - 1e-9), weight).otherwise(0)) / F.sum(weight)).alias("moving"),
-        F.collect_set("nearest.cluster_no").alias("taken"),
+        F.collect_set(_nearest("squares")).alias("taken"),
         F.max_by("profile", F.when(nearest > _SAME, claim)).alias("founder"),
     )
