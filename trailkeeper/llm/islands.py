@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trailkeeper.llm.batches import equal_runs, find_sorted, run_owners, run_ranges, run_sums, text_blocks
 from trailkeeper.llm.floods import Floods
 from trailkeeper.llm.parcels import BATCH_RECORDS, FAN_OUT, PARCEL, Parcels
-from trailkeeper.llm.runtime import BYTES_PER_WORD, map_tables, settle
+from trailkeeper.llm.runtime import BYTES_PER_WORD, map_groups, map_tables, settle
 from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
 from trailkeeper.operators.graphs import connected_components
 
@@ -58,8 +58,8 @@ def find_islands(
         return _leading_shingles(by_document.unpack(parcels))
 
     shingles = by_shingle.route(map_tables(rows.select("handle", "text"), spread, PARCEL))
-    counted = by_document.route(shingles.groupBy("group").applyInArrow(count, PARCEL))
-    bonds = counted.groupBy("group").applyInArrow(lead, "source bigint, bond bigint")
+    counted = by_document.route(map_groups(shingles.groupBy("group"), count, PARCEL))
+    bonds = map_groups(counted.groupBy("group"), lead, "source bigint, bond bigint")
     edges = bonds.select("source", F.min("source").over(Window.partitionBy("bond")).alias("target"))
     return connected_components(settle(edges.where("source <> target"))).toDF("handle", "island")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trailkeeper.llm import voronoi
 from trailkeeper.llm.batches import extend_hash, text_blocks
 from trailkeeper.llm.islands import find_islands
-from trailkeeper.llm.runtime import map_tables, row_key, settle, with_handles
+from trailkeeper.llm.runtime import map_groups, map_tables, row_key, settle, with_handles
 from trailkeeper.llm.shingle_sets import ShingleSets, least_connected
 from trailkeeper.operators.graphs import connected_components
 from trailkeeper.operators.ordering import first_row_per_key, top_per_key
@@ -117,7 +117,7 @@ def join_regions(
         return pa.table({"source": nodes, "target": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
     fitting = reduce(DataFrame.union, (leaf.select("region", "node", "copies", "guest", "shingles") for leaf in leaves))
-    return reduce(DataFrame.union, spokes, fitting.groupBy("region").applyInArrow(join, _EDGES))
+    return reduce(DataFrame.union, spokes, map_groups(fitting.groupBy("region"), join, _EDGES))
 
 
 def _flat_key(key: Column) -> list[Column]:

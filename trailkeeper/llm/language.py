@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailkeeper.llm.batches import run_bounds, text_blocks
 from trailkeeper.llm.kneser_ney import CharacterGrams, KneserNey
-from trailkeeper.llm.runtime import ship_code, with_text_measures
+from trailkeeper.llm.runtime import map_groups, with_text_measures
 from trailkeeper.workspace import stage
 
 UNDETERMINED = "und"
@@ -86,8 +86,7 @@ def learn_languages(
         language = _fit_language(rows.sort_by("draw")["text"].combine_chunks(), order, false_rejections, share)
         return pa.table({"lang": rows["lang"][:1], "texts": [len(rows)], "language": [pickle.dumps(language)]})
 
-    ship_code(labelled.sparkSession)
-    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, texts bigint, language binary").collect()
+    fitted = map_groups(sample.groupBy("lang"), fit, "lang string, texts bigint, language binary").collect()
     own = [(name, count, pickle.loads(language)) for name, count, language in sorted(fitted)]
     calibrated = [language for _, count, language in own if count >= _LEAST_CALIBRATION]
     return {

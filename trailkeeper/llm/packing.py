@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailkeeper.llm.batches import ROW_BYTES, binary_runs, binary_values, text_blocks
 from trailkeeper.llm.bins import first_fit
 from trailkeeper.llm.floods import Floods
-from trailkeeper.llm.runtime import id_and_text, map_tables
+from trailkeeper.llm.runtime import id_and_text, map_groups, map_tables
 from trailkeeper.llm.token_ids import cut_pieces, encoder_for, id_type, share_tokenizer
 
 _CUT = "doc_id bigint, draw bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -55,7 +55,7 @@ def pack_first_fit(
         return _place_group(pieces, sequence_length)
 
     pieces = map_tables(drawn, cut, _CUT).withColumn("group", F.pmod("draw", F.lit(groups)))
-    return pieces.groupBy("group").applyInArrow(place, _PLACED)
+    return map_groups(pieces.groupBy("group"), place, _PLACED)
 
 
 def _place_group(pieces: pa.Table, sequence_length: int) -> pa.Table:
