@@ -18,6 +18,7 @@ from tests.support import (
     shuffled_bytes,
     stopped_before_commit,
     write_parquet,
+    write_tables,
 )
 from trailkeeper import layouts
 from trailkeeper.operators.admission import millisecond_key, session_key
@@ -46,6 +47,12 @@ class Landing:
         return read_arrivals(self.spark, str(self.path / table), layouts.BY_TABLE[table])
 
 
+def rows_read_by(query):
+    """The rows that a stream has taken from its sources by its end, counted anew for every scan."""
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
@@ -130,6 +137,37 @@ def test_attach_text_shuffles_an_event_once_and_writes_one_file_per_folder(as_if
     assert len(target.read().inputFiles()) == len(target.table.folders())
 
 
+def test_attach_text_reads_each_arrival_once_among_nulls_copies_and_empty_files(as_if_large, tmp_path):
+    landing, target = Landing(as_if_large, tmp_path / "landing"), PeriodTable(as_if_large, str(tmp_path / "target"))
+    keyless = [event(None, at(1)), event(1, None), event(None, None)]
+    events = [[event(1, at(1))] * 2 + [event(2, at(2)), *keyless], [], [event(3, at(3)), event(1, at(1)), *keyless]]
+    early = [event(1, at(1), sql_text="first"), event(3, at(3), sql_text="early"), event(None, at(1), sql_text="none")]
+    texts = [early, [], [event(1, at(1), sql_text="late")] * 2 + [event(2, at(2), sql_text=""), event(3, at(3))]]
+    for new_events, new_texts in zip(events, texts):
+        landing.add("unified_trail", new_events)
+        landing.add("unified_base", new_texts)
+        query = replicate.stream_attach_text(landing.stream(), landing.stream("unified_base"), target, None)
+        assert rows_read_by(query) <= len(new_events) + len(new_texts)
+    folder = write_tables(tmp_path / "all", unified_trail=sum(events, []), unified_base=sum(texts, []))
+    assert_matches_sql(target.read().toArrow(), equivalent_sql(jobs.stream_attach_text), folder)
+
+
+def test_attach_text_keeps_a_micro_batch_once_if_it_was_stored_but_not_acknowledged(landing, by_period, monkeypatch):
+    def run():
+        streams = landing.stream(), landing.stream("unified_base")
+        replicate.stream_attach_text(*streams, by_period, None).awaitTermination()
+
+    def start_repeating(arrivals, apply, *more):
+        return start_stream(arrivals, lambda *batch: [apply(*batch), apply(*batch)], *more)
+
+    monkeypatch.setattr(replicate, "start_stream", start_repeating)
+    landing.add("unified_trail", [event(1, at())])
+    for text in ("first", "late"):
+        landing.add("unified_base", [event(1, at(), sql_text=text)])
+        run()
+    assert column(by_period.read(), "sql_text") == ["first", "late"]
+
+
 @pytest.mark.parametrize(
     "start, expected",
     [

stream_attach_text: read each micro-batch once

Symptom: Pairing 1.0 million events with 0.9 million texts read 27.0 million rows.
Evidence: Each count, sample, Bloom filter and join scanned both source streams in full, up to 13 times per micro-batch, and repeated the search for earlier partners.
Fix: Write the arrivals, which were kept anyway, before pairing, and read just the needed side and columns from those files. Search for earlier partners once and checkpoint them. The target still commits first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 979 -> 735 s, shuffle 2.24 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 3.37 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 3370 -> 3022 s, shuffle 19.23 -> 19.23 GB, spill 0.00 -> 0.00 GB, read 37.71 -> 19.71 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 975 -> 728 s, shuffle 2.52 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 3.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -15,6 +15,7 @@ from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.databases import JournaledReplica
 from trailkeeper.streaming.periods import PeriodTable
 from trailkeeper.streaming.runner import merge_appends, start_stream
+from trailkeeper.workspace import is_small, pin
 
 # The base store, or a function that reads it afresh for every micro-batch and so sees new files.
 Base = DataFrame | Callable[[], DataFrame]
@@ -82,6 +83,9 @@ def stream_attach_text(
     Both streams are kept by period. A micro-batch adds the pairs that have a new row on either side.
     Matched rows are final; only the unmatched ones, which have folders of their own, are rewritten.
     A new event is shuffled once: the join itself gathers the pairs by period, and arrivals are kept as they come.
+
+    Every use of a micro-batch reads all columns of both streams. So it is used once, to keep its rows, and the
+    pairing reads just the side and the columns that it needs from those files.
     """
     time, key = "event_timestamp", list(TEXT_KEY)
     texts = base.dropna(subset=key).select(*key, text_prefix("sql_text").alias("sql_text"))
@@ -93,23 +97,37 @@ def stream_attach_text(
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return rows.where("is_event").select(trail.columns), rows.where("NOT is_event").select(texts.columns)
 
-    def paired(events: DataFrame, partners: DataFrame, sizes: dict) -> DataFrame:
-        return attach_sql_text(events, partners, flag_matches=True, bucket=target.bucket(sizes, time, key))
+    def earlier_partners(new: DataFrame, old: DataFrame) -> DataFrame:
+        # They are counted, sampled and joined, which would each repeat the search for them.
+        partners = _partners_of(new, old)
+        return partners if is_small(old) else pin(partners)
 
     def apply(batch: DataFrame, step: Step) -> None:
         # A micro-batch comes with the stream's own copy of the session, so the caller's keeps its settings.
         batch.sparkSession.conf.set(*BUCKETS_SERVE_JOINS)
-        sizes = target.sizes_of(batch, time)
-        (new_events, new_texts), (old_events, old_texts) = sides(batch), sides(arrived.read(sizes))
+        kept = Table(batch.sparkSession, arrived.table.path).once(step)
+        if kept.has_taken_step():
+            return
+        before, written = kept.version(), kept.write(arrived.with_period(batch, time), gather=False)
+        # Spark underrates the size of the kept texts, so their source decides whether they may be broadcast.
+        few_texts = is_small(batch.select(texts.columns))
+
+        def paired(events: DataFrame, partners: DataFrame, sizes: dict) -> DataFrame:
+            partners = partners if few_texts else partners.hint("merge")
+            return attach_sql_text(events, partners, flag_matches=True, bucket=target.bucket(sizes, time, key))
+
+        new = kept.read(written)
+        sizes = target.sizes_of(new, time)
+        (new_events, new_texts), (old_events, old_texts) = sides(new), sides(arrived.read(sizes))
         waiting = target.table.folders(period=sizes, matched=["false"])
         unmatched = target.table.read(waiting).select(*trail.columns, F.lit(True).alias("_waiting"))
-        revisited = _partners_of(new_texts, old_events).withColumn("_waiting", F.lit(False)).union(unmatched)
-        fresh = paired(new_events, new_texts.union(_partners_of(new_events, old_texts)), sizes)
+        revisited = earlier_partners(new_texts, old_events).withColumn("_waiting", F.lit(False)).union(unmatched)
+        fresh = paired(new_events, new_texts.union(earlier_partners(new_events, old_texts)), sizes)
         # An old event gains its new matches, and its unmatched row stays only if there is none.
         revised = paired(revisited, new_texts, target.sizes_of(revisited, time)).where("matched != _waiting")
         pairs = fresh.unionByName(revised.drop("_waiting"))
         # The target commits first: a repeated micro-batch must not find itself among the old rows.
         target.table.once(step).replace(target.with_period(pairs, time), waiting, gather=False)
-        arrived.table.once(step).replace(arrived.with_period(batch, time), (), gather=False)
+        kept.commit(add=written, after=before)
 
     return start_stream(arrivals, apply, target.table, interval)
