@@ -1,6 +1,7 @@
 """Jobs that change a replica can be stopped before any commit, and run again, without harm."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,50 @@ def test_upkeep_shuffles_an_event_only_to_load_it_and_to_file_it_by_day(as_if_la
     assert shuffled_bytes(as_if_large, run) < 2.7 * bytes_of_one_shuffle(scan_trail(Folder(as_if_large, folder)))
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_upkeep_rewrites_a_loaded_event_only_to_file_it_by_day(as_if_large, tmp_path, monkeypatch, copies):
+    known = [event(1, at(days=-20)), event(2, at()), event(None, at()), event(None, None)]
+    missing = [event(3, at(days=-20)), event(4, at()), event(2, at(), entry_id=1), event(None, at(1)), event(5, None)]
+    trail = known + [row | {"terminal": "new"} for row in missing] * 2
+    texts = [row | {"sql_text": "SELECT 1"} for row in known[1:] + missing[2:]] + [event(4, at(), sql_text="")]
+    stored = [row | {"rn": n, "rnum": n} for row in [*known, event(2, at(), sql_text="kept")] for n in range(copies)]
+    folder = write_tables(tmp_path, unified_trail=trail, unified_base=texts, pg_replica=stored)
+    data = Folder(as_if_large, folder)
+    empty, archive = (Table.scratch(as_if_large, "table", layout=layouts.PG_REPLICA) for _ in range(2))
+    replica = data.working_copy("pg_replica") if stored else empty
+    monkeypatch.setattr(Table, "vacuum", lambda table: 0)
+
+    counts = upkeep.maintain_replica(data, replica, archive)
+
+    tiers = upkeep_jobs._both_tiers(replica, archive).drop("rnum", "rn")
+    assert_matches_sql(tiers.toArrow(), equivalent_sql(upkeep_jobs.maintain_replica), folder)
+    loaded, live, archived = len(stored or known) + len(missing), replica.read().count(), archive.read().count()
+    expected = [(loaded, 0), (loaded, 0), (live + archived, 0), (live, archived)]
+    assert [(stage["replica_rows"], stage["archive_rows"]) for stage in counts.values()] == expected
+    assert replica.read(replica.unused_locations()).where("terminal = 'new'").count() == len(missing)
+
+
+def test_a_resumed_upkeep_finds_the_text_and_copies_that_came_after_its_load(spark, tmp_path):
+    events = [event(1, at())]
+    first = Folder(spark, write_tables(tmp_path / "first", unified_trail=events))
+    later = write_tables(tmp_path / "later", unified_trail=events, unified_base=[event(1, at(), sql_text="late")])
+    replica, archive = first.working_copy("pg_replica"), Table.scratch(spark, "archive")
+    with stopped_before_commit(4):
+        upkeep.maintain_replica(first, replica, archive)
+    assert list(replica.version().progress["upkeep"]["finished"]) == ["load"]
+    replica.append(replica.read())
+    upkeep.maintain_replica(Folder(spark, later), replica, archive)
+    assert column(replica.read(), "sql_text") == ["late"]
+
+
+def test_backfill_copies_all_unfilled_rows_in_one_scan(as_if_large, tangled_dir):
+    with patch.object(Table, "write", autospec=True, side_effect=Table.write) as write:
+        filled = upkeep_jobs.backfill_sql_text(as_if_large, tangled_dir)
+    assert_matches_sql(filled.toArrow(), equivalent_sql(upkeep_jobs.backfill_sql_text), tangled_dir)
+    plan = write.call_args.args[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [audit_type") == 2
+
+
 def test_upkeep_frees_nothing_if_an_event_went_missing(spark, data, replica, monkeypatch):
     monkeypatch.setattr(maintenance, "compact_replica", lambda table: table.replace(table.read().where("entry_id > 0")))
     with pytest.raises(RuntimeError, match="no file was freed"):

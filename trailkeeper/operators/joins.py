maintain_replica: stop rereading rows that a stage cannot change

Symptom: One night's upkeep of 1.0 million events read 25.5 million rows and wrote each newly loaded event four times.
Evidence: Backfill scanned the whole replica four times and compaction three times, though a row loaded a moment ago has its text and is alone under its key. Both tables were recounted in full after every stage.
Fix: Backfill and compaction spare what the same call has loaded; a resumed run still covers every row. Backfill copies all unfilled rows in one scan, and a row count is reused while its folders remain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1071 s, shuffle 5.18 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 4.44 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 4895 -> 3961 s, shuffle 31.48 -> 30.25 GB, spill 0.00 -> 0.00 GB, read 53.95 -> 28.49 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1286 -> 1228 s, shuffle 5.48 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 4.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -88,19 +88,23 @@ def first_of_counted_keys(
     return ranked.where("_first").drop("_wanted", "_first")
 
 
-def sift(rows: DataFrame, digest: Column, digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, digest: Column, digests: DataFrame, among: Column | bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Part `rows`, without a shuffle, into those whose `digest` may be in the one column of `digests` and the rest.
 
-    No digest is null. All rows are in the first part if they are few, or the digests too many for a Bloom filter.
+    Only the rows that meet the condition `among` can be in the first part. All of those are if the rows are few, or
+    the digests too many for a Bloom filter. Neither that condition nor a digest is ever null.
     """
+    among = F.lit(among)
     if is_small(rows):
-        return rows, rows.limit(0)
+        return rows.where(among), rows.where(~among)
     digests = stage(digests.toDF("_digest"))
     if (words := digests.count() // _KEYS_PER_FILTER_WORD + 1) > BROADCAST_KEYS:
-        return rows, rows.limit(0)
+        return rows.where(among), rows.where(~among)
     summary, passes = _bloom_filter(digests, F.col("_digest"), words)
     digested = rows.withColumn("_digest", digest)
-    return tuple(digested.join(summary, passes, how).drop("_digest") for how in ("left_semi", "left_anti"))
+    return tuple(digested.join(summary, among & passes, how).drop("_digest") for how in ("left_semi", "left_anti"))
 
 
 def _bloom_filter(rows: DataFrame, key: Column, words: int) -> tuple[DataFrame, Column]:

@@ -18,8 +18,8 @@ from trailkeeper.operators.enrich import least_texts, texts_of
 from trailkeeper.operators.joins import join_null_safe, sift, without_keys_of
 from trailkeeper.operators.ordering import ascending, first_row_per_key, time_first
 from trailkeeper.replication.policies import unranked
-from trailkeeper.sources.table import Table, partition_value
-from trailkeeper.workspace import join_side
+from trailkeeper.sources.table import Table, TablePart, partition_value
+from trailkeeper.workspace import is_small, join_side, stage
 
 RETENTION = timedelta(days=14)
 
@@ -46,7 +46,7 @@ def upsert_replica(trail: DataFrame, replica: Table) -> DataFrame:
     return replica.replace(merged.unionByName(inserted, allowMissingColumns=True), folders, notes=["change_kind"])
 
 
-def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] | None = None) -> DataFrame:
+def backfill_sql_text(base: DataFrame, replica: Table | TablePart, folders: Sequence[str] | None = None) -> DataFrame:
     """Fill in text that reached the source after its event was stored. Returns the table with `was_filled`.
 
     Only the rows without text, and the texts that they ask for, take part in the join. Text is
@@ -55,15 +55,18 @@ def backfill_sql_text(base: DataFrame, replica: Table, folders: Sequence[str] |
     folders = replica.folders() if folders is None else folders
     stored, has_text = replica.read(folders), F.col("sql_text").isNotNull()
     lacking, key = stored.where(~has_text).drop("sql_text"), time_first(TEXT_KEY)
-    wanted = texts_of(base).dropna().join(join_side(lacking.select(key).distinct()), key, "left_semi")
+    # A large base is merged even with few keys. Staging keeps their aggregation out of the tasks of that join.
+    prepare = join_side if is_small(base) else stage
+    wanted = texts_of(base).dropna().join(prepare(lacking.select(key).distinct()), key, "left_semi")
     texts, digest = join_side(least_texts(wanted), long_text=True), F.xxhash64(*key)
-    fillable, unfillable = sift(lacking, digest, texts.to(lacking.select(key).schema).select(digest))
-    filled = fillable.join(texts, key, "left").withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
-    untouched = stored.where(has_text).unionByName(unfillable, True).withColumn("was_filled", F.lit(False))
+    fillable, others = sift(stored, digest, texts.to(lacking.select(key).schema).select(digest), among=~has_text)
+    joined = fillable.drop("sql_text").join(texts, key, "left")
+    filled = joined.withColumns({"sql_text": clean_text("sql_text"), "was_filled": has_text})
+    untouched = others.withColumn("was_filled", F.lit(False))
     return replica.replace(untouched.unionByName(filled), folders, notes=["was_filled"])
 
 
-def compact_replica(replica: Table) -> DataFrame:
+def compact_replica(replica: Table | TablePart) -> DataFrame:
     """Keep the best-ranked of each set of rows that differ only in rank. Returns the table with `copies`.
 
     Digests tell which rows may have a copy. Only those are shuffled, and compared in full.

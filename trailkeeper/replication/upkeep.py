@@ -6,7 +6,7 @@ from trailkeeper.layouts import EVENT_KEY
 from trailkeeper.operators.joins import count_both
 from trailkeeper.replication import maintenance, policies
 from trailkeeper.sources.files import Source, scan_base, scan_trail
-from trailkeeper.sources.table import Table
+from trailkeeper.sources.table import Table, TablePart
 
 _PROGRESS = "upkeep"
 
@@ -19,14 +19,26 @@ def maintain_replica(
     Each finished stage is recorded with the replica, and an unfinished run goes on at its first open stage.
     Archived events are not loaded again. At the end, every event of the source and of the replica as it was must
     be in exactly one of the two tables. Only then are the files freed that this run wrote and replaced.
+
+    An event that was loaded just now has the source's text already, and is the only row with its key. So backfill
+    and compaction spare those rows, unless the run was stopped since: text or copies may have come meanwhile.
     """
     trail, base = scan_trail(source), scan_base(source)
     archive.layout = replica.create().layout
     archive.create()
+    earlier, replica_rows, archive_rows = TablePart(replica), _RowCounter(replica), _RowCounter(archive)
+
+    def load() -> None:
+        before = replica.folders()
+        # Counted apart from these, the loaded rows need no recount when the earlier ones are rewritten.
+        replica_rows.count()
+        policies.sync_by_event_key(trail, base, replica, archived=archive.read())
+        earlier.spared = set(replica.folders()).difference(before)
+
     stages = {
-        "load": lambda: policies.sync_by_event_key(trail, base, replica, archived=archive.read()),
-        "backfill": lambda: maintenance.backfill_sql_text(base, replica),
-        "compact": lambda: maintenance.compact_replica(replica),
+        "load": load,
+        "backfill": lambda: maintenance.backfill_sql_text(base, earlier),
+        "compact": lambda: maintenance.compact_replica(earlier),
         "expire": lambda: maintenance.expire_replica_rows(replica, archive, retention),
     }
     run = replica.version().progress.get(_PROGRESS)
@@ -35,7 +47,7 @@ def maintain_replica(
     for name, apply in stages.items():
         if name not in run["finished"]:
             apply()
-            counts = {"replica_rows": replica.read().count(), "archive_rows": archive.read().count()}
+            counts = {"replica_rows": replica_rows.count(), "archive_rows": archive_rows.count()}
             run = run | {"finished": run["finished"] | {name: counts}}
             replica.commit(progress={_PROGRESS: run})
 
@@ -48,3 +60,18 @@ def maintain_replica(
     replica.vacuum()
     archive.vacuum()
     return run["finished"]
+
+
+class _RowCounter:
+    """Counts the rows of a changing table. Its files never change, so a count holds while all its folders remain."""
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._counts: dict[frozenset[str], int] = {}
+
+    def count(self) -> int:
+        folders = frozenset(self._table.folders())
+        self._counts = {counted: rows for counted, rows in self._counts.items() if counted <= folders}
+        if new := folders.difference(*self._counts):
+            self._counts[new] = self._table.read(sorted(new)).count()
+        return sum(self._counts.values())

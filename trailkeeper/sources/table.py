@@ -254,5 +254,22 @@ class Table:
         return f"{self.path}/_versions/{number}.json"
 
 
+@dataclass
+class TablePart:
+    """A `table` without its `spared` folders, for a rewrite that is known not to change those."""
+
+    table: Table
+    spared: Collection[str] = ()
+
+    def folders(self) -> list[str]:
+        return [folder for folder in self.table.folders() if folder not in self.spared]
+
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        return self.table.read(self.folders() if folders is None else folders)
+
+    def replace(self, rows: DataFrame, folders: Iterable[str] | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        return self.table.replace(rows, self.folders() if folders is None else folders, notes)
+
+
 def _is_load(folder: str) -> bool:
     return folder.startswith(_LOAD)
