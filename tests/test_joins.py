@@ -77,6 +77,16 @@ def test_a_late_row_adds_only_its_own_time_to_the_reach(as_if_large):
     assert set(range(-120, 3, 2)) < set(column(scattered.in_time(stored), "sessionid")) < set(range(-120, 3))
 
 
+def test_a_reach_that_is_carried_over_does_not_read_the_times_again(as_if_large):
+    stored = frame(as_if_large, TRAIL, [event(n, at(n)) for n in range(4)])
+    batch = stored.where("sessionid IN (1, 2)")
+    reach = joins.Reach(batch)
+    assert column(reach.in_time(stored), "sessionid") == [1, 2]
+    carried = reach.over(batch.union(batch).drop("event_timestamp"))
+    assert column(carried.in_time(stored), "sessionid") == [1, 2]
+    assert column(carried.by_key(stored, F.col("sessionid")), "sessionid") == [1, 2]
+
+
 def test_keys_too_many_to_broadcast_still_narrow_a_table(as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 50)
     reach = joins.Reach(frame(as_if_large, TRAIL, [event(n, at()) for n in range(300)]))

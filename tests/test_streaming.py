@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
@@ -26,6 +27,7 @@ from trailkeeper.operators.joins import BUCKETS_SERVE_JOINS
 from trailkeeper.plans import equivalent_sql
 from trailkeeper.plans.streams import jobs
 from trailkeeper.plans.syncing import jobs as syncing
+from trailkeeper.replication import policies
 from trailkeeper.sources.files import Folder, scan_base
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming import periods, replicate, runner, summaries
@@ -198,6 +200,40 @@ def test_the_first_micro_batch_with_a_key_wins(spark, landing, quarantine, start
     assert quarantine.read().count() == 1
 
 
+def test_a_policy_searches_the_base_once_and_reads_each_route_by_itself(as_if_large, tmp_path, quarantine, monkeypatch):
+    landing, target = Landing(as_if_large, tmp_path / "landing"), Table.scratch(as_if_large, "replica")
+    too_long = [event(3, at(3), terminal="t" * 51), event(3, None, userhost="h" * 51)]
+    landing.add("unified_trail", [event(1, at(1)), event(None, at(2)), event(2, None)] * 2 + too_long)
+    texts = [event(1, at(1), sql_text=text) for text in ("b", "a", None)] + [event(None, at(2), sql_text="none")]
+    scanned, files_by_route = as_if_large.sparkContext.accumulator(0), {}
+
+    @F.udf("boolean")
+    def count_row():
+        scanned.add(1)
+        return True
+
+    def watched_policy(batch, *more):
+        files_by_route.update(batch.select("route", F.input_file_name()).collect())
+        return policies.sync_by_timestamp(batch, *more)
+
+    def run():
+        base = frame(as_if_large, layouts.BASE, texts).where(count_row.asNondeterministic()())
+        replicate.stream_by_timestamp(landing.stream(), base, target, quarantine, None).awaitTermination()
+
+    monkeypatch.setattr(replicate, "sync_by_timestamp", watched_policy)
+    run()
+    assert scanned.value == len(texts)
+    assert len(files_by_route) == 3 and all(f"route={route}/" in file for route, file in files_by_route.items())
+
+    landing.add("unified_trail", [])
+    run()
+    expected = [("2", None, 1, None), ("2", None, 2, None), (None, at(2), 5, None), ("1", at(1), 7, "a")]
+    assert bag(target.read(), "sessionid", "event_timestamp", "rnum", "sql_text") == Counter(expected)
+    assert bag(quarantine.read(), "offending_column", "rnum") == {("userhost", 3): 1, ("terminal", 4): 1}
+    name, value = policies.FILE_PER_ROUTE
+    assert as_if_large.conf.get(name) != value
+
+
 def test_a_micro_batch_that_was_stored_but_not_acknowledged_is_not_stored_again(spark, landing):
     target = Table.scratch(spark, "events")
     landing.add("unified_trail", [event(None, None)])

stream_by_timestamp: stop repeating a micro-batch's scans

Symptom: Replicating 1.0 million events in three micro-batches read 19.6 million rows.
Evidence: Each micro-batch built its Bloom filter and searched the base store twice, for the hot keys and for the join. The policy then measured its times again and read all ranked rows three times, for rejected, keyed and keyless rows.
Fix: Checkpoint the texts that were found, hand the measured times to the policy, and store the ranked rows in one folder for each of those three kinds, without a further sort. stream_by_session shares this path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1582 -> 1466 s, shuffle 5.34 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 5113 -> 5134 s, shuffle 36.27 -> 36.27 GB, spill 0.00 -> 0.00 GB, read 29.04 -> 20.00 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1432 -> 1346 s, shuffle 5.16 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.45 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 180 -> 180 MB.

@@ -1,6 +1,7 @@
 """Joins for keys that hold nulls or are hot, and for small batches against large tables."""
 
 from collections.abc import Sequence
+from copy import copy
 from datetime import datetime, timedelta
 from functools import cached_property
 from itertools import pairwise
@@ -201,6 +202,12 @@ class Reach:
     def __init__(self, batch: DataFrame):
         self._batch = batch
 
+    def over(self, rows: DataFrame) -> "Reach":
+        """The reach of `rows` that hold just the batch's events, each once or more. Times are not measured again."""
+        same = copy(self)
+        same._batch = rows
+        return same
+
     def in_time(self, rows: DataFrame, with_null_times: bool = False) -> DataFrame:
         """The rows in the stretches of whole milliseconds that the batch covers, as a filter that reaches the scan."""
         in_reach = ["event_timestamp IS NOT NULL"]

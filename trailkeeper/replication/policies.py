@@ -1,7 +1,7 @@
 """Admission policies. Each appends part of a batch to a replica and returns the rows as stored.
 
 A `batch` is a page from `page_enriched` or a whole trail from `ranked_batch`. Policies read it more
-than once, so pin one that is costly to compute.
+than once, so pin one that is costly to compute. A caller that knows its `reach` saves them one pass.
 """
 
 import logging
@@ -23,7 +23,10 @@ from trailkeeper.workspace import stage
 
 log = logging.getLogger(__name__)
 
-_KEYED, _KEYLESS = "keyed", "keyless"
+_KEYED, _KEYLESS, _REJECTED = _ROUTES = "keyed", "keyless", "rejected"
+
+# With this setting a task has a file open for each route, instead of sorting its rows by route before it writes them.
+FILE_PER_ROUTE = ("spark.sql.maxConcurrentOutputFileWriters", str(len(_ROUTES)))
 
 
 def unranked(rows: DataFrame) -> DataFrame:
@@ -31,33 +34,36 @@ def unranked(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"rn": F.lit(0), "rnum": F.lit(0)})
 
 
-def sync_by_session(batch: DataFrame, target: Target, quarantine: Table) -> DataFrame:
+def sync_by_session(batch: DataFrame, target: Target, quarantine: Table, reach: Reach | None = None) -> DataFrame:
     """Store the first row of each session the replica lacks, and every row without a session.
 
     The policy is lossy: once a session is stored, its other events never are.
     """
-    key = admission.session_key()
-    return _store_unseen(batch, key, Reach(batch).by_key(scan_replica(target), key), target, quarantine)
+    key, reach = admission.session_key(), reach or Reach(batch)
+    return _store_unseen(batch, key, reach.by_key(scan_replica(target), key), target, quarantine)
 
 
-def sync_by_timestamp(batch: DataFrame, target: Target, quarantine: Table) -> DataFrame:
+def sync_by_timestamp(batch: DataFrame, target: Target, quarantine: Table, reach: Reach | None = None) -> DataFrame:
     """Store the first row of each millisecond the replica lacks, and every row without a time."""
-    key, reach = admission.millisecond_key(), Reach(batch)
+    key, reach = admission.millisecond_key(), reach or Reach(batch)
     return _store_unseen(batch, key, reach.by_key(reach.in_time(scan_replica(target)), key), target, quarantine)
 
 
-def whole_trail_batch(trail: DataFrame, base: DataFrame, key: Column) -> DataFrame:
-    """`ranked_batch` for the policy with this `key`, stored by route so that the policy reads each row just once.
+def routed_batch(trail: DataFrame, base: DataFrame, key: Column) -> DataFrame:
+    """`ranked_batch` for the policy with this `key`, stored by route so that the policy reads each row just once."""
+    return ranked_batch(trail, base, route=_route(trail, key))
 
-    A trail that is too long for the replica's `rnum` is refused before it is sorted.
-    """
+
+def whole_trail_batch(trail: DataFrame, base: DataFrame, key: Column) -> DataFrame:
+    """`routed_batch` of a whole trail. One that is too long for the replica's `rnum` is refused before it is sorted."""
     _check_position(trail.count())
-    return ranked_batch(trail, base, route=_route(trail, key))
+    return routed_batch(trail, base, key)
 
 
 def _route(rows: DataFrame, key: Column) -> Column:
-    """The column for which a row is rejected, or else whether it has a key."""
-    return F.coalesce(too_long_column(rows, layouts.MYSQL_LENGTHS), F.when(key.isNull(), _KEYLESS).otherwise(_KEYED))
+    """Whether a row is rejected, or else whether it has a key."""
+    too_long = too_long_column(rows, layouts.MYSQL_LENGTHS).isNotNull()
+    return F.when(too_long, _REJECTED).when(key.isNull(), _KEYLESS).otherwise(_KEYED)
 
 
 def _check_position(last: int | None) -> None:
@@ -69,7 +75,8 @@ def _store_unseen(batch: DataFrame, key: Column, stored: DataFrame, target: Targ
     """Rows too long for the replica are quarantined first, so they never stand for their key."""
     _check_position(batch.agg(F.max("rnum")).collect()[0][0])
     route, columns = F.col("route") if "route" in batch.columns else _route(batch, key), layouts.PG_REPLICA.names
-    rejected = batch.where(~route.isin(_KEYED, _KEYLESS)).select(*columns, route.alias("offending_column"))
+    offender = too_long_column(batch, layouts.MYSQL_LENGTHS)
+    rejected = batch.where(route == _REJECTED).select(*columns, offender.alias("offending_column"))
     quarantine.append(rejected.hint("rebalance", "offending_column"))
     keyed, keyless = (batch.where(route == kind).select(columns) for kind in (_KEYED, _KEYLESS))
     admitted = admission.first_of_each_key(keyed, key, unless_in=stored).unionByName(keyless)

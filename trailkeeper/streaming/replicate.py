@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkeeper.functions.text import clean_text, text_prefix
 from trailkeeper.layouts import MYSQL_REPLICA, TEXT_KEY
-from trailkeeper.operators.enrich import attach_sql_text, ranked_batch
+from trailkeeper.operators.admission import millisecond_key, session_key
+from trailkeeper.operators.enrich import attach_sql_text, texts_of
 from trailkeeper.operators.joins import BUCKETS_SERVE_JOINS, Reach
-from trailkeeper.replication.policies import sync_by_session, sync_by_timestamp, unranked
+from trailkeeper.replication.policies import FILE_PER_ROUTE, routed_batch, sync_by_session, sync_by_timestamp, unranked
 from trailkeeper.sources.table import Step, Table
 from trailkeeper.streaming.databases import JournaledReplica
 from trailkeeper.streaming.periods import PeriodTable
@@ -28,18 +29,19 @@ def stream_by_session(
     trail: DataFrame, base: Base, target: Replica, quarantine: Table, interval: str | None = "5 minutes"
 ) -> StreamingQuery:
     """Store one event for each session not seen before. See `sync_by_session`."""
-    return _stream_policy(sync_by_session, trail, base, target, quarantine, interval)
+    return _stream_policy(sync_by_session, session_key(), trail, base, target, quarantine, interval)
 
 
 def stream_by_timestamp(
     trail: DataFrame, base: Base, target: Replica, quarantine: Table, interval: str | None = "10 seconds"
 ) -> StreamingQuery:
     """Store one event for each millisecond not seen before. See `sync_by_timestamp`."""
-    return _stream_policy(sync_by_timestamp, trail, base, target, quarantine, interval)
+    return _stream_policy(sync_by_timestamp, millisecond_key(), trail, base, target, quarantine, interval)
 
 
 def _stream_policy(
-    policy: Callable[[DataFrame, Replica, Table], DataFrame],
+    policy: Callable[[DataFrame, Replica, Table, Reach], DataFrame],
+    key: Column,
     trail: DataFrame,
     base: Base,
     target: Replica,
@@ -52,7 +54,11 @@ def _stream_policy(
         growing.append(target)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        policy(ranked_batch(batch, _partners_of(batch, base)), target.once(step), quarantine.once(step))
+        # A micro-batch comes with the stream's own copy of the session, so the caller's keeps its settings.
+        batch.sparkSession.conf.set(*FILE_PER_ROUTE)
+        reach = Reach(batch)
+        ranked = routed_batch(batch, _texts_for(reach, base), key)
+        policy(ranked, target.once(step), quarantine.once(step), reach.over(ranked))
         merge_appends(step, *growing)
 
     return start_stream(trail, apply, target.create(), interval)
@@ -62,7 +68,7 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
     """Store every arriving event exactly once, with cleaned text, in a new table or a page-appended replica."""
 
     def apply(batch: DataFrame, step: Step) -> None:
-        events = attach_sql_text(batch, _partners_of(batch, base))
+        events = attach_sql_text(batch, _partners_of(Reach(batch), base))
         target.once(step).append(unranked(events).withColumn("sql_text", clean_text("sql_text")))
         merge_appends(step, target)
 
@@ -70,9 +76,16 @@ def stream_append_all(trail: DataFrame, base: Base, target: Table, interval: str
     return start_stream(trail, apply, target.create(), interval)
 
 
-def _partners_of(batch: DataFrame, other_side: Base) -> DataFrame:
-    """The rows on the other side of the text join that a micro-batch can match."""
-    return Reach(batch).at_times(other_side if isinstance(other_side, DataFrame) else other_side())
+def _partners_of(reach: Reach, other_side: Base) -> DataFrame:
+    """The rows on the other side of the text join that a micro-batch with this `reach` can match."""
+    return reach.at_times(other_side if isinstance(other_side, DataFrame) else other_side())
+
+
+def _texts_for(reach: Reach, base: Base) -> DataFrame:
+    """A micro-batch's partners in the base store. A large one is searched once, for both the hot keys and the join."""
+    partners = _partners_of(reach, base)
+    texts = texts_of(partners)
+    return partners if is_small(texts) else pin(texts)
 
 
 def stream_attach_text(
@@ -99,7 +112,7 @@ def stream_attach_text(
 
     def earlier_partners(new: DataFrame, old: DataFrame) -> DataFrame:
         # They are counted, sampled and joined, which would each repeat the search for them.
-        partners = _partners_of(new, old)
+        partners = _partners_of(Reach(new), old)
         return partners if is_small(old) else pin(partners)
 
     def apply(batch: DataFrame, step: Step) -> None:
