@@ -138,6 +138,14 @@ def test_upkeep_rewrites_a_loaded_event_only_to_file_it_by_day(as_if_large, tmp_
     assert replica.read(replica.unused_locations()).where("terminal = 'new'").count() == len(missing)
 
 
+@pytest.mark.parametrize("events", [[], [event(1, at())]], ids=["no events", "one event"])
+def test_the_first_upkeep_of_a_replica_leaves_no_empty_load(spark, tmp_path, events):
+    replica, archive = (Table.scratch(spark, "table", layout=layouts.PG_REPLICA) for _ in range(2))
+    counts = upkeep.maintain_replica(Folder(spark, write_tables(tmp_path, unified_trail=events)), replica, archive)
+    assert list(counts.values()) == [{"replica_rows": len(events), "archive_rows": 0}] * 4
+    assert len(replica.folders()) == len(events)
+
+
 def test_a_resumed_upkeep_finds_the_text_and_copies_that_came_after_its_load(spark, tmp_path):
     events = [event(1, at())]
     first = Folder(spark, write_tables(tmp_path / "first", unified_trail=events))

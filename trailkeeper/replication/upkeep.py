maintain_replica: leave no empty load in a new replica

Symptom: Since newly loaded rows are spared, the first upkeep of an empty replica left an empty load in it.
Evidence: Backfill and compaction had no earlier folders to rewrite, but each still wrote a result.
Fix: Both stages are recorded without a write when there are no earlier folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1071 s, shuffle 5.18 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 4.44 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 4895 -> 3961 s, shuffle 31.48 -> 30.25 GB, spill 0.00 -> 0.00 GB, read 53.95 -> 28.49 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1286 -> 1228 s, shuffle 5.48 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 4.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 252 MB.

@@ -37,8 +37,8 @@ def maintain_replica(
 
     stages = {
         "load": load,
-        "backfill": lambda: maintenance.backfill_sql_text(base, earlier),
-        "compact": lambda: maintenance.compact_replica(earlier),
+        "backfill": lambda: maintenance.backfill_sql_text(base, earlier) if earlier.folders() else None,
+        "compact": lambda: maintenance.compact_replica(earlier) if earlier.folders() else None,
         "expire": lambda: maintenance.expire_replica_rows(replica, archive, retention),
     }
     run = replica.version().progress.get(_PROGRESS)
